@@ -10,7 +10,7 @@ from tallylake.functions.money import as_double, money, ratio
 from tallylake.functions.text import match_key
 from tallylake.operators.components import connected_components
 from tallylake.operators.joins import lookup
-from tallylake.operators.ordered import running_totals
+from tallylake.operators.ordered import SlicedScan
 from tallylake.reports.totals import paid_by_customer
 from tallylake.workspace import materialize, materialize_and_measure
 
@@ -49,7 +49,7 @@ def rfm_scores(payments: DataFrame) -> DataFrame:
     }
     values = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     counted = values.groupBy("score", "merit").count()
-    ranked = running_totals(counted, {"at_most": "count"}, ["merit"], ["score"])
+    ranked = SlicedScan(["score"]).running_totals(counted, ["merit"], at_most=F.col("count"))
 
     worse = F.col("at_most") - F.col("count")
     steps = ranked.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(TOP_SCORE - 1))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import as_double, line_value, money, ratio
 from tallylake.model import CANCELLED, OPEN_STATUSES
 from tallylake.operators.joins import lookup
-from tallylake.operators.ordered import running_totals
+from tallylake.operators.ordered import SlicedScan
 from tallylake.operators.pairs import frequent_pairs
 from tallylake.reports.totals import product_revenue
 from tallylake.workspace import materialize, materialize_and_measure
@@ -51,7 +51,8 @@ def abc_classes(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     earning, found = materialize_and_measure(earning, revenue=F.sum("revenue"))
     overall = F.lit(found["revenue"]).cast(earning.schema["revenue"].dataType)
 
-    running = running_totals(earning, {"so_far": "revenue"}, [F.desc("revenue"), "productcode"])
+    best_first = [F.desc("revenue"), "productcode"]
+    running = SlicedScan().running_totals(earning, best_first, so_far=F.col("revenue"))
     before = F.col("so_far") - F.col("revenue")
     classes = [F.when(before * 100 < overall * limit, name) for name, limit in ABC_LIMITS.items()]
     return running.select(
@@ -147,7 +148,7 @@ def discount_response(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per product line, the least-squares line of ordered quantity on discount from list price."""
     quantity = F.col("quantityordered")
     sold = order_lines.where((quantity > 0) & (F.col("priceeach") > 0)).select(
-        "productcode", quantity, _cents("priceeach").alias("charged")
+        "ordernumber", "productcode", quantity, _cents("priceeach").alias("charged")
     )
     listed = products.where(F.col("msrp") > 0).select(
         "productcode", "productline", _cents("msrp").alias("listed")

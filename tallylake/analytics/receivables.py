@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import as_double, money
 from tallylake.model import CANCELLED
-from tallylake.operators.ordered import fill_forward, running_totals
+from tallylake.operators.ordered import Scan, scan_groups
 from tallylake.reports.totals import order_values, paid_by_customer
+from tallylake.workspace import materialize
 
 # Each band with the least age, in days, that falls into it. Oldest first, as they are settled.
 AGE_BANDS = {"due_over_90": 91, "due_61_90": 61, "due_31_60": 31, "due_0_30": 0}
@@ -64,29 +65,8 @@ def payment_allocation(orders: DataFrame, order_lines: DataFrame, payments: Data
         "checknumber",
         money("amount").alias("amount"),
     )
-    laid_out = running_totals(
-        owed.unionByName(received, allowMissingColumns=True),
-        {"end": "amount"},
-        order_by=["day", "ordernumber", "checknumber"],
-        group_by=["customernumber", "is_order"],
-    )
-    is_order = F.col("is_order")
-    beginnings = laid_out.select(
-        "customernumber",
-        "is_order",
-        (F.col("end") - F.col("amount")).alias("start"),
-        F.when(is_order, F.struct("ordernumber", "day", "end")).alias("order"),
-        F.when(~is_order, F.struct("checknumber", "day", "end")).alias("payment"),
-    )
-    met = fill_forward(beginnings, ["order", "payment"], ["start", "is_order"], ["customernumber"])
-    overlap = F.least("order.end", "payment.end") - F.col("start")
-    return met.dropna(subset=["order", "payment"]).where(overlap > 0).select(
-        "customernumber",
-        "payment.checknumber",
-        "order.ordernumber",
-        as_double(overlap).alias("allocated"),
-        F.datediff("payment.day", "order.day").alias("days_to_pay"),
-    )
+    queues = materialize(owed.unionByName(received, allowMissingColumns=True))
+    return scan_groups(queues, ["customernumber"], _overlaps)
 
 
 def receivables_aging(orders: DataFrame, order_lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -114,6 +94,35 @@ def receivables_aging(orders: DataFrame, order_lines: DataFrame, payments: DataF
     )
 
 
+def _overlaps(queues: DataFrame, scan: Scan) -> DataFrame:
+    is_order, amount = F.col("is_order"), F.col("amount")
+    laid_out = scan.running_totals(
+        queues,
+        ["day", "ordernumber", "checknumber"],
+        owed=F.when(is_order, amount),
+        received=F.when(~is_order, amount),
+    )
+    end = F.when(is_order, F.col("owed")).otherwise(F.col("received"))
+    met = scan.fill_forward(
+        laid_out.withColumns({"start": end - amount, "end": end}).drop("owed", "received", "amount"),
+        ["start", "is_order"],
+        order=F.when(is_order, F.struct("ordernumber", "day", "end")),
+        payment=F.when(~is_order, F.struct("checknumber", "day", "end")),
+    )
+    overlap = F.least("order.end", "payment.end") - F.col("start")
+    return (
+        met.dropna(subset=["order", "payment"])
+        .where(overlap > 0)
+        .select(
+            "customernumber",
+            "payment.checknumber",
+            "order.ordernumber",
+            as_double(overlap).alias("allocated"),
+            F.datediff("payment.day", "order.day").alias("days_to_pay"),
+        )
+    )
+
+
 def _billed_orders(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """The orders that have to be paid: not cancelled, and of positive value."""
     valued = order_values(order_lines).where(F.col("order_value") > 0)

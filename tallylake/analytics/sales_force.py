@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import as_double
 from tallylake.operators import hierarchy
-from tallylake.operators.ordered import rank_descending
+from tallylake.operators.ordered import Scan, scan_groups
 from tallylake.reports.totals import order_values, paid_by_customer
+from tallylake.workspace import materialize
 
 
 def rep_performance(
@@ -41,7 +42,7 @@ def rep_performance(
         )
     )
     staff = employees.select("employeenumber", "officecode").join(reps, "employeenumber")
-    ranked = rank_descending(staff, "office_rank", "total_sales", "employeenumber", ["officecode"])
+    ranked = scan_groups(materialize(staff), ["officecode"], _rank_in_office)
     return ranked.withColumn("total_sales", as_double("total_sales"))
 
 
@@ -73,6 +74,10 @@ def team_sales(employees: DataFrame, customers: DataFrame, payments: DataFrame)
     )
 
 
+def _rank_in_office(staff: DataFrame, scan: Scan) -> DataFrame:
+    return scan.rank_descending(staff, "office_rank", "total_sales", row_id="employeenumber")
+
+
 def _accounts(customers: DataFrame) -> DataFrame:
     return customers.select("customernumber", F.col("salesrepemployeenumber").alias("employeenumber"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import as_double, ratio
 from tallylake.model import CANCELLED
 from tallylake.operators.joins import lookup
-from tallylake.operators.ordered import running_totals
+from tallylake.operators.ordered import SlicedScan
 from tallylake.reports.totals import order_values
 
 
@@ -88,6 +88,6 @@ def daily_backlog(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
 
     measures = ["open_orders", "overdue_orders", "open_value"]
     daily = changes.unionByName(calendar, allowMissingColumns=True).groupBy("backlog_date")
-    daily = daily.agg(*(F.sum(name).alias(name) for name in measures))
-    backlog = running_totals(daily, {name: name for name in measures}, ["backlog_date"])
+    daily = daily.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
+    backlog = SlicedScan().running_totals(daily, ["backlog_date"], **{m: F.col(m) for m in measures})
     return backlog.withColumn("open_value", as_double("open_value"))

@@ -32,11 +32,11 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def value(field: Column) -> Column:
-    """The text that a field stands for, untrimmed. An empty field, quoted or not, is null."""
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(field)
+def value(field: str) -> Column:
+    """The untrimmed text of the field that the SQL ``field`` gives; null if empty, quoted or not."""
+    inside = f"substr({field}, 2, length({field}) - 2)"
+    return F.expr(
+        f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                 WHEN startswith({field}, '"') THEN replace({inside}, '""', '"')
+                 ELSE {field} END"""
     )

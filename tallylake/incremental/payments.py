@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import year_month
 from tallylake.lake import Lake
 from tallylake.model import PAYMENTS
-from tallylake.operators.versions import latest_per_key
-from tallylake.quality.payments import DELIVERY_ORDER, typed_payments
+from tallylake.quality.payments import latest_payments, typed_payments
 from tallylake.reports.standard import monthly_payments
 from tallylake.sources import files
 from tallylake.sources.partitioned import PartitionedTable
@@ -27,11 +26,6 @@ def opening_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def latest_payments(versions: DataFrame) -> DataFrame:
-    """The last delivered version of each payment."""
-    return latest_per_key(versions, PAYMENTS.primary_key, DELIVERY_ORDER)
-
-
 class PaymentLedger:
     """The curated table ``payment_ledger``, partitioned by month, and the report kept from it.
 

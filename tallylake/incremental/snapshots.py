@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import utc_date
 from tallylake.functions.money import as_double, money
 from tallylake.operators.joins import lookup
-from tallylake.operators.ordered import with_previous
 from tallylake.operators.schema import LINEAGE_COLUMNS
 from tallylake.operators.versions import latest_per_key
 from tallylake.workspace import materialize
@@ -27,7 +26,8 @@ def compact(loads: DataFrame, key: Sequence[str]) -> DataFrame:
     Joining to the result no longer multiplies sums by the number of runs.
     """
     newest = loads.agg(F.max("ingest_ts")).scalar()
-    latest = latest_per_key(loads.distinct(), key, ["ingest_ts"], run_count=F.count("*"))
+    runs = F.size(F.collect_set("ingest_ts")).cast("long")
+    latest = latest_per_key(loads, key, ["ingest_ts"], run_count=runs)
     return latest.withColumn("in_latest_run", F.col("ingest_ts") == newest)
 
 
@@ -117,25 +117,30 @@ def sales_by_country_as_of(payments: DataFrame, customer_loads: DataFrame) -> Da
 def _with_neighbours(loads: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key and run: ``columns`` as they are ``now`` and were ``before``, the adjacent runs, and
     whether those runs held the key."""
-    versions = loads.select(*key, "ingest_ts", *columns)
     in_time = Window.partitionBy(*key).orderBy("ingest_ts")
-    held_before = F.lag("ingest_ts").over(in_time) == F.col("previous_run")
-    held_after = F.lead("ingest_ts").over(in_time) == F.col("next_run")
-    return lookup(versions, _runs(loads), "ingest_ts").distinct().select(
-        *key,
-        "ingest_ts",
-        "previous_run",
-        "next_run",
-        F.struct(*columns).alias("now"),
-        F.lag(F.struct(*columns)).over(in_time).alias("before"),
-        held_before.eqNullSafe(True).alias("held_before"),
-        held_after.eqNullSafe(True).alias("held_after"),
+    versions = loads.select(*key, "ingest_ts", F.struct(*columns).alias("now")).distinct()
+    versions = versions.withColumns(
+        {
+            "before": F.lag("now").over(in_time),
+            "last_held": F.lag("ingest_ts").over(in_time),
+            "next_held": F.lead("ingest_ts").over(in_time),
+        }
+    )
+    return lookup(versions, _runs(loads), "ingest_ts", skewed_like=loads).withColumns(
+        {
+            "held_before": (F.col("last_held") == F.col("previous_run")).eqNullSafe(True),
+            "held_after": (F.col("next_held") == F.col("next_run")).eqNullSafe(True),
+        }
     )
 
 
 def _runs(loads: DataFrame) -> DataFrame:
     """Each run with the one before and the one after it."""
-    instants = loads.select("ingest_ts").distinct()
-    backward = with_previous(instants, "previous_run", F.col("ingest_ts"), ["ingest_ts"])
-    forward = backward.toDF("next_run", "ingest_ts")
-    return materialize(backward.join(forward, "ingest_ts", "left"))
+    runs = loads.agg(F.sort_array(F.collect_set("ingest_ts")).alias("runs"))
+    return materialize(
+        runs.select("runs", F.posexplode("runs").alias("run", "ingest_ts")).select(
+            "ingest_ts",
+            F.get("runs", F.col("run") - 1).alias("previous_run"),
+            F.get("runs", F.col("run") + 1).alias("next_run"),
+        )
+    )

@@ -42,7 +42,8 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the shared work folder, with database names of its own."""
-        return cls(spark, workspace.new_folder(spark, "lake"), name=f"sales_{uuid4().hex[:12]}")
+        name = f"sales_{uuid4().hex}"
+        return cls(spark, f"{workspace.shared_folder(spark)}/{name}", name=name)
 
     def zone(self, role: str, prefix: str | None = None) -> Zone:
         """The Parquet tables under ``prefix``, listed in the database ``<name>_<role>``."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
-from tallylake.operators.ordered import running_totals
+from tallylake.operators.ordered import SlicedScan
 from tallylake.session import shuffle_partitions
 from tallylake.workspace import materialize
 
@@ -74,7 +74,8 @@ def _shelve(purchases: DataFrame) -> DataFrame:
         .withColumn("shelf", F.explode(F.array("family", F.lit(_CATALOGUE))))
         .drop("family")
     )
-    return running_totals(shelved, {"place": F.lit(1)}, ["shelf", F.desc("buyers"), "productcode"])
+    in_order = ["shelf", F.desc("buyers"), "productcode"]
+    return SlicedScan().running_totals(shelved, in_order, place=F.lit(1))
 
 
 def _interests(purchases: DataFrame) -> DataFrame:

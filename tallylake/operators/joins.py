@@ -6,16 +6,16 @@ for joins that must keep every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.skew import hot_key_test
 from tallylake.session import shuffle_partitions
 
-# A key is hot if it holds more than one row in _HOT_ONE_IN, so fewer than that many keys can be.
-# Milder skew is left to adaptive execution, which splits oversized partitions by itself.
-_HOT_ONE_IN = 100
-_PROBE_FRACTION = 0.01
-_MIN_SIGHTINGS = 5
+# A key is salted if it alone would fill a shuffle partition, or holds one row in this many.
+_ALWAYS_HOT_ONE_IN = 100
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
@@ -23,7 +23,7 @@ _SALT = "_salt"
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -38,41 +38,28 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps rows of the facts only, so it cannot be {how!r}")
+    key = [key] if isinstance(key, str) else list(key)
     if _fits_broadcast(dimension):
         return facts.join(dimension, key, how)
-    hot = hot_keys(facts if skewed_like is None else skewed_like, key)
-    return salted_join(facts, dimension, key, hot, how) if hot else facts.join(dimension, key, how)
-
-
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that hold over 1% of the rows; fewer than 100.
-
-    The shares are estimated from a probe of the key column. They decide only how a join is
-    partitioned, never which rows it returns.
-    """
-    sightings = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    probed = sightings.agg(F.sum("count")).scalar()
-    seen = F.col("count")
-    hot = sightings.where((seen >= _MIN_SIGHTINGS) & (seen * _HOT_ONE_IN > probed))
-    return [row[key] for row in hot.collect()]
+    one_in = max(_ALWAYS_HOT_ONE_IN, shuffle_partitions(facts.sparkSession))
+    is_hot = hot_key_test(facts if skewed_like is None else skewed_like, key, one_in)
+    if is_hot is None:
+        return facts.join(dimension, key, how)
+    return salted_join(facts, dimension, key, is_hot, how)
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: list, how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], is_hot: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join on ``key`` with the facts of the ``hot`` values spread over all shuffle partitions.
+    """Join on ``key``, spreading the facts of each value for which ``is_hot`` holds over all tasks.
 
     The salt is a hash of the row, so a task that is run again sends each row to the same place.
+    Facts should therefore include a column that tells them apart.
     """
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*facts.columns), F.lit(salts)))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn(_SALT, own_salt.otherwise(0))
-        .join(dimension.withColumn(_SALT, F.explode(every_salt)), [key, _SALT], how)
-        .drop(_SALT)
-    )
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*key, _SALT], how).drop(_SALT)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

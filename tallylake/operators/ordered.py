@@ -1,155 +1,161 @@
 """Running totals, ranks and look-backs over groups of any size.
 
-A plain window hands each group to one task, and without groups it hands over the whole table. Here
-the rows are first cut into slices, equal ranges of the sort order, so a large group is shared among
-many tasks. Each slice is scanned by itself and then corrected by what the earlier slices carry into
-it. Only the first group of a slice can have begun earlier, so there is at most one carried row per
-shuffle partition, whatever the size of the data; that bound is why it may be broadcast.
+A window hands each group to one task, and without groups it hands over the whole table.
+:class:`Scan` is such a window, :class:`SlicedScan` gives the same results while sharing each group
+among many tasks, and :func:`scan_groups` sends every group to whichever of the two suits its size.
 
-``order_by`` must tell the rows of a group apart.
+Throughout, ``order_by`` must tell the rows of a group apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallylake.operators.skew import hot_key_test
+from tallylake.session import shuffle_partitions
 from tallylake.workspace import materialize
 
+Order = Sequence[Column | str]
+
 _SLICE = "_slice"
 _GROUP = "_group"
 _CARRIED = "_carried"
-_WHOLE_TABLE = "_whole_table"
 
-_last_known = partial(F.last, ignorenulls=True)
 
+@dataclass(frozen=True)
+class _Fold:
+    """One way of accumulating values: along a window, over a whole slice, and across a cut."""
 
-def running_totals(
-    rows: DataFrame,
-    totals: Mapping[str, Column | str],
-    order_by: Sequence[Column | str],
-    group_by: Sequence[str] = (),
-) -> DataFrame:
-    """Add a column per entry of ``totals``: the sum of its value up to and including each row."""
-    sliced, group = _cut(rows, group_by, order_by)
-    return _add_totals(sliced, totals, group, order_by).drop(_SLICE, _WHOLE_TABLE)
+    along: Callable[[Column], Column]
+    over_slice: Callable[[Column, Order], Column]
+    across: Callable[[Column, Column], Column]
 
 
-def rank_descending(
-    rows: DataFrame, name: str, measure: str, row_id: str, group_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add 1 plus the number of rows with a greater ``measure``; ties share a rank and leave a gap.
+_SUM = _Fold(
+    along=F.sum,
+    over_slice=lambda value, _: F.sum(value),
+    across=lambda earlier, own: F.coalesce(earlier + own, earlier, own),
+)
+_LAST_KNOWN = _Fold(
+    along=lambda value: F.last(value, ignorenulls=True),
+    over_slice=lambda value, order: F.max_by(value, F.when(value.isNotNull(), F.struct(*order))),
+    across=lambda earlier, own: F.coalesce(own, earlier),
+)
 
-    ``row_id`` lets a large tie span slices: a rank is the row's position in its group less its
-    position in its tie.
-    """
-    order_by = [F.desc(measure), row_id]
-    sliced, group = _cut(rows, group_by, order_by)
-    placed = _add_totals(sliced, {"_in_group": F.lit(1)}, group, order_by)
-    placed = _add_totals(sliced, {"_in_tie": F.lit(1)}, [*group, measure], [row_id], onto=placed)
-    rank = F.col("_in_group") - F.col("_in_tie") + 1
-    return placed.select(*rows.columns, rank.cast("int").alias(name))
 
+@dataclass(frozen=True)
+class _Pass:
+    """Fold each of ``values`` from the start of the group to ``frame_end``, relative to each row."""
 
-def with_previous(
-    rows: DataFrame, name: str, value: Column, order_by: Sequence[str], group_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the latest non-null ``value`` among the earlier rows of each row's group."""
-    return _look_back(rows, {name: value}, order_by, group_by, frame_end=-1)
+    fold: _Fold
+    values: Mapping[str, Column]
+    order_by: Order
+    frame_end: int = Window.currentRow
 
+    def within(self, partition_by: Sequence[str]) -> dict[str, Column]:
+        window = _up_to(partition_by, self.order_by, self.frame_end)
+        return {name: self.fold.along(value).over(window) for name, value in self.values.items()}
 
-def fill_forward(
-    rows: DataFrame, columns: Sequence[str], order_by: Sequence[str], group_by: Sequence[str] = ()
-) -> DataFrame:
-    """Replace each null in ``columns`` with the latest earlier value in its group."""
-    values = {column: F.col(column) for column in columns}
-    return _look_back(rows, values, order_by, group_by, frame_end=Window.currentRow)
 
+@dataclass(frozen=True)
+class Scan:
+    """Ordered passes over groups that each fit one task."""
 
-def _cut(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
-) -> tuple[DataFrame, list[str]]:
-    """Number the slices and store them, so that every later pass sees the same cuts."""
-    sliced = rows.repartitionByRange(*group_by, *order_by).withColumns(
-        {_SLICE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(True)}
-    )
-    return materialize(sliced), list(group_by) or [_WHOLE_TABLE]
+    group_by: Sequence[str] = ()
 
+    def running_totals(self, rows: DataFrame, order_by: Order, **values: Column) -> DataFrame:
+        """Add the sum of each of ``values`` up to and including each row."""
+        return self._run(rows, _Pass(_SUM, values, order_by))
 
-def _within_slice(
-    group: Sequence[str], order_by: Sequence[Column | str], frame_end: int
-) -> WindowSpec:
-    window = Window.partitionBy(*group, _SLICE).orderBy(*order_by)
-    return window.rowsBetween(Window.unboundedPreceding, frame_end)
+    def with_previous(self, rows: DataFrame, order_by: Order, **values: Column) -> DataFrame:
+        """Add the last non-null of each of ``values`` before each row. The order must ascend."""
+        return self._run(rows, _Pass(_LAST_KNOWN, values, order_by, frame_end=-1))
 
+    def fill_forward(self, rows: DataFrame, order_by: Order, **values: Column) -> DataFrame:
+        """Like :meth:`with_previous`, but a row's own value counts too."""
+        return self._run(rows, _Pass(_LAST_KNOWN, values, order_by))
 
-def _add_totals(
-    sliced: DataFrame,
-    totals: Mapping[str, Column | str],
-    group: Sequence[str],
-    order_by: Sequence[Column | str],
-    onto: DataFrame | None = None,
-) -> DataFrame:
-    sums = {name: F.sum(value) for name, value in totals.items()}
-    rows = _attach(sliced if onto is None else onto, _carried(sliced, group, sums, F.sum), group)
-    window = _within_slice(group, order_by, Window.currentRow)
-    running = {
-        name: F.zeroifnull(F.col(_CARRIED)[name]) + F.zeroifnull(own.over(window))
-        for name, own in sums.items()
-    }
-    return rows.withColumns(running).drop(_CARRIED)
+    def rank_descending(self, rows: DataFrame, name: str, measure: str, row_id: str) -> DataFrame:
+        """Add 1 plus the number of rows with a greater ``measure``; ``row_id`` is a unique column."""
+        greatest_first = Window.partitionBy(*self.group_by).orderBy(F.desc(measure))
+        return rows.withColumn(name, F.rank().over(greatest_first))
 
+    def _run(self, rows: DataFrame, step: _Pass) -> DataFrame:
+        return rows.withColumns(step.within(self.group_by))
 
-def _look_back(
-    rows: DataFrame,
-    values: Mapping[str, Column],
-    order_by: Sequence[str],
-    group_by: Sequence[str],
-    frame_end: int,
-) -> DataFrame:
-    sliced, group = _cut(rows, group_by, order_by)
-    last_in_slice = {
-        name: F.max_by(value, F.when(value.isNotNull(), F.struct(*order_by)))
-        for name, value in values.items()
-    }
-    carried = _carried(sliced, group, last_in_slice, _last_known)
-    window = _within_slice(group, order_by, frame_end)
-    found = {
-        name: F.coalesce(_last_known(value).over(window), F.col(_CARRIED)[name])
-        for name, value in values.items()
-    }
-    return _attach(sliced, carried, group).withColumns(found).drop(_CARRIED, _SLICE, _WHOLE_TABLE)
 
+class SlicedScan(Scan):
+    """Ordered passes over large groups, or over a whole table.
+
+    The rows are cut into slices, equal ranges of the sort order, one per shuffle partition. Each
+    slice is scanned by itself and corrected by what the earlier slices carry into it. Only the first
+    group of a slice can have begun earlier, so there is at most one carried row per slice, whatever
+    the size of the data. That bound is why the carried rows may be broadcast.
+    """
 
-def _carried(
-    sliced: DataFrame,
-    group: Sequence[str],
-    summaries: Mapping[str, Column],
-    fold: Callable[[str], Column],
+    def rank_descending(self, rows: DataFrame, name: str, measure: str, row_id: str) -> DataFrame:
+        # A rank is a row's place in its group less its place in its tie, so ties may span slices.
+        order_by = [F.desc(measure), row_id]
+        sliced = self._cut(rows, order_by)
+        in_group = _Pass(_SUM, {"_in_group": F.lit(1)}, order_by)
+        in_tie = _Pass(_SUM, {"_in_tie": F.lit(1)}, [row_id])
+        placed = _scan_slices(sliced, sliced, self.group_by, in_group)
+        placed = _scan_slices(placed, sliced, [*self.group_by, measure], in_tie)
+        rank = F.col("_in_group") - F.col("_in_tie") + 1
+        return placed.select(*rows.columns, rank.cast("int").alias(name))
+
+    def _run(self, rows: DataFrame, step: _Pass) -> DataFrame:
+        sliced = self._cut(rows, step.order_by)
+        return _scan_slices(sliced, sliced, self.group_by, step).drop(_SLICE)
+
+    def _cut(self, rows: DataFrame, order_by: Order) -> DataFrame:
+        """Number the slices and store them, so that every later pass sees the same cuts."""
+        ranges = rows.repartitionByRange(*self.group_by, *order_by)
+        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def scan_groups(
+    rows: DataFrame, group_by: Sequence[str], compute: Callable[[DataFrame, Scan], DataFrame]
 ) -> DataFrame:
-    """For each slice that continues a group, that group's ``summaries`` folded over earlier ones."""
-    at_edges = sliced.withColumn(_GROUP, F.struct(*group))
-    if list(group) != [_WHOLE_TABLE]:
-        at_edges = at_edges.join(F.broadcast(_edge_groups(at_edges)), [_SLICE, _GROUP], "left_semi")
-    per_slice = at_edges.groupBy(_GROUP, _SLICE).agg(
-        *(summary.alias(name) for name, summary in summaries.items())
-    )
-    in_order = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    folded = F.struct(*(fold(name).over(earlier).alias(name) for name in summaries))
-    continued = F.when(F.row_number().over(in_order) > 1, folded)
-    return per_slice.select(_GROUP, _SLICE, continued.alias(_CARRIED)).dropna(subset=[_CARRIED])
+    """Apply ``compute``, slicing only the groups that are larger than a shuffle partition.
 
+    ``rows`` are read several times, so they should be a stored table or a cheap view of one.
+    """
+    is_large = hot_key_test(rows, group_by, shuffle_partitions(rows.sparkSession))
+    if is_large is None:
+        return compute(rows, Scan(group_by))
+    ordinary = compute(rows.where(~is_large), Scan(group_by))
+    return ordinary.unionByName(compute(rows.where(is_large), SlicedScan(group_by)))
 
-def _edge_groups(sliced: DataFrame) -> DataFrame:
-    """The first and last group of each slice; no other can reach into a neighbouring slice."""
-    edges = sliced.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("edges"))
-    return edges.select(_SLICE, F.explode("edges").alias(_GROUP))
+
+def _up_to(partition_by: Sequence[str], order_by: Order, frame_end: int) -> WindowSpec:
+    window = Window.partitionBy(*partition_by).orderBy(*order_by)
+    return window.rowsBetween(Window.unboundedPreceding, frame_end)
 
 
-def _attach(rows: DataFrame, carried: DataFrame, group: Sequence[str]) -> DataFrame:
-    keyed = rows.withColumn(_GROUP, F.struct(*group))
-    return keyed.join(F.broadcast(carried), [_SLICE, _GROUP], "left").drop(_GROUP)
+def _scan_slices(rows: DataFrame, stored: DataFrame, group_by: Sequence[str], step: _Pass) -> DataFrame:
+    """Run ``step`` over ``rows``, which are the ``stored`` slices with any columns added so far."""
+    # As a struct, a null group joins to itself. Without groups, every row is in the same one.
+    group = F.struct(*group_by) if group_by else F.isnotnull(_SLICE)
+    summaries = stored.groupBy(group.alias(_GROUP), _SLICE).agg(
+        *(step.fold.over_slice(v, step.order_by).alias(name) for name, v in step.values.items())
+    )
+    earlier = _up_to([_GROUP], [_SLICE], -1)
+    folded = [step.fold.along(F.col(name)).over(earlier).alias(name) for name in step.values]
+    continued = F.when(F.count("*").over(earlier) > 0, F.struct(*folded))
+    carried = summaries.select(_GROUP, _SLICE, continued.alias(_CARRIED)).dropna(subset=[_CARRIED])
+
+    corrected = {
+        name: step.fold.across(F.col(_CARRIED)[name], own)
+        for name, own in step.within([*group_by, _SLICE]).items()
+    }
+    return (
+        rows.withColumn(_GROUP, group)
+        .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
+        .withColumns(corrected)
+        .drop(_GROUP, _CARRIED)
+    )

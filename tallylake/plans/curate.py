@@ -1,6 +1,6 @@
 """Curate: turn landed text into typed, lineage-stamped Parquet tables in the catalog.
 
-Each table is a single scan, projection and write. Nothing is shuffled and no record is dropped.
+Each table is a scan, a projection and a write. No record is dropped, merged or repaired.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallylake import workspace
 from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.lake import Lake
 from tallylake.model import TABLES, Table
@@ -59,8 +60,20 @@ class Curation:
         for_each(self.lake.spark, tables, self.curate_snapshot, self.concurrency)
 
     def curate_deliveries(self, deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-        """Curate delivered files. Return the rejected ones, as listed in the quarantine zone."""
-
+        """Curate delivered files. Return the rejected ones, as listed in the quarantine zone.
+
+        The files of several tables are first sorted into a folder per table, so that each table
+        reads its own files and not everyone's.
+        """
+        if len(tables) == 1:
+            return self._curate_files(deliveries, tables)
+        spark = self.lake.spark
+        with workspace.temporary_folder(spark) as folder:
+            wanted = deliveries.where(deliveries["table_name"].isin([t.name for t in tables]))
+            wanted.write.partitionBy("table_name").parquet(folder)
+            return self._curate_files(spark.read.schema(deliveries.schema).parquet(folder), tables)
+
+    def _curate_files(self, deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
         def curate(table: Table) -> DataFrame:
             return self.curate_rows(table, table_records(deliveries, table))
 

@@ -82,9 +82,9 @@ def column_rule_violations(records: DataFrame, tables: Sequence[Table] = TABLES)
     and ``out_of_range`` for a valid number that does not fit its type.
     """
     rules = per_table(tables, lambda t: f"array({', '.join(map(_column_rules, t.fields))})")
-    cells = records.select(
-        "table_name", F.inline(F.arrays_zip(rules, "values")).alias("rules", "text")
-    ).select("table_name", "rules.*", "text")
+    cells = records.select("*", F.posexplode(rules).alias("position", "rules")).select(
+        "table_name", "rules.*", F.get("values", "position").alias("text")
+    )
 
     fits = F.coalesce(parse_whole("text").between(F.col("low"), F.col("high")), F.lit(False))
     misfit = F.when(is_number("text"), "out_of_range").otherwise("bad_type")

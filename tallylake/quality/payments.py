@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.concurrency import for_each
 from tallylake.functions.parsing import parse_whole
 from tallylake.lake import Lake
 from tallylake.model import MONEY, PAYMENTS
 from tallylake.operators.joins import lookup
-from tallylake.operators.ordered import with_previous
+from tallylake.operators.ordered import Scan, scan_groups
 from tallylake.operators.schema import Coercion, Lineage, enforce_schema, stamp_lineage
-from tallylake.workspace import materialize
-
-ACCEPTED = "accepted"
+from tallylake.operators.versions import latest_per_key
 
 # Of two deliveries of one payment, the greater in these columns is the correction.
 DELIVERY_ORDER = ("landed_at", "record_id")
@@ -30,46 +27,50 @@ def typed_payments(landed: DataFrame) -> DataFrame:
     ).withColumn("checknumber", F.nullif("checknumber", F.lit("")))
 
 
-def screen_payments(landed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every delivered record, typed, with the ``verdict`` of the first constraint that it fails.
+def latest_payments(versions: DataFrame) -> DataFrame:
+    """The last delivered version of each payment."""
+    return latest_per_key(versions, PAYMENTS.primary_key, DELIVERY_ORDER)
 
-    The checks run from the record's own fields to its customer, and last to its rivals: of the
-    sound records with one key, the latest is accepted and the others are ``superseded``.
-    """
+
+def screen_payments(landed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every delivered record, typed, with the first ``failure`` among the source's constraints."""
     check_length = F.length("checknumber") <= PAYMENTS.field("checknumber").max_length
     amount_range = parse_whole("amount_text").between(*MONEY.bounds)
-    malformed = (
+    failure = (
         F.when(F.isnull("customernumber"), "bad_customer")
         .when(~check_length.eqNullSafe(True), "bad_check")
         .when(F.isnull("paymentdate"), "bad_date")
         .when(~amount_range.eqNullSafe(True), "bad_amount")
+        .when(F.isnull("known"), "unknown_customer")
     )
-    typed = typed_payments(landed).withColumn("amount_text", F.col("landed.amount"))
-    typed = typed.withColumn("verdict", malformed).drop("amount_text")
-
     known = customers.select("customernumber").distinct().withColumn("known", F.lit(True))
-    unknown = F.when(F.isnull("known"), "unknown_customer")
-    checked = lookup(typed, known, "customernumber", "left")
-    checked = materialize(checked.withColumn("verdict", F.coalesce("verdict", unknown)).drop("known"))
-    sound = checked.where(F.isnull("verdict"))
-    return checked.where(F.isnotnull("verdict")).unionByName(_judge_rivals(sound))
+    return (
+        lookup(typed_payments(landed), known, "customernumber", "left")
+        .withColumn("amount_text", F.col("landed.amount"))
+        .withColumn("failure", failure)
+        .drop("amount_text", "known")
+    )
 
 
 def quarantine_payments(
     lake: Lake, landed: DataFrame, customers: DataFrame, lineage: Lineage
 ) -> DataFrame:
-    """Curate the accepted records and quarantine the rest as they landed; list where each went."""
-    screened = materialize(screen_payments(landed, customers))
-    passed = F.col("verdict") == ACCEPTED
-    accepted = screened.where(passed).select("record_id", *PAYMENTS.columns)
-    refused = screened.where(~passed).select("record_id", "landed.*", "landed_at", "verdict")
-
-    destinations = {lake.curated: stamp_lineage(accepted, lineage), lake.quarantine: refused}
-    curated, quarantined = for_each(
-        lake.spark, destinations, lambda zone: zone.overwrite(PAYMENTS.name, destinations[zone])
+    """Curate the latest sound record of each payment, quarantine all others, and give each verdict.
+
+    The quarantine takes whatever is not found in the curated table, with its text as it landed, so
+    every record ends up in exactly one of the two.
+    """
+    screened = screen_payments(landed, customers)
+    sound = screened.where(F.isnull("failure")).select(*DELIVERY_ORDER, *PAYMENTS.columns)
+    curated = lake.curated.overwrite(PAYMENTS.name, stamp_lineage(latest_payments(sound), lineage))
+
+    verdict = F.coalesce("failure", F.lit("superseded"))
+    refused = screened.join(curated, "record_id", "left_anti").withColumn("verdict", verdict)
+    quarantined = lake.quarantine.overwrite(
+        PAYMENTS.name, refused.select("record_id", "landed.*", "landed_at", "verdict")
     )
-    loaded = curated.select("record_id", F.lit(ACCEPTED).alias("verdict"))
-    return loaded.unionByName(quarantined.select("record_id", "verdict"))
+    accepted = curated.select("record_id", F.lit("accepted").alias("verdict"))
+    return accepted.unionByName(quarantined.select("record_id", "verdict"))
 
 
 def suspected_double_payments(payments: DataFrame, within_days: int = 3) -> DataFrame:
@@ -78,9 +79,13 @@ def suspected_double_payments(payments: DataFrame, within_days: int = 3) -> Data
     Such pairs have different check numbers, so they pass the key check and still inflate revenue.
     """
     in_order = ["paymentdate", "checknumber"]
+
+    def with_predecessor(series: DataFrame, scan: Scan) -> DataFrame:
+        return scan.with_previous(series, in_order, previous=F.struct(*in_order))
+
     positive = payments.where(F.col("amount") > 0).select(*PAYMENTS.columns)
     return (
-        with_previous(positive, "previous", F.struct(*in_order), in_order, ["customernumber", "amount"])
+        scan_groups(positive, ["customernumber", "amount"], with_predecessor)
         .select(
             "customernumber",
             "checknumber",
@@ -91,12 +96,3 @@ def suspected_double_payments(payments: DataFrame, within_days: int = 3) -> Data
         )
         .where(F.col("days_apart") <= within_days)
     )
-
-
-def _judge_rivals(sound: DataFrame) -> DataFrame:
-    """Winners are matched back by record id, which stays even when one payment has many copies."""
-    winners = sound.groupBy(*PAYMENTS.primary_key).agg(
-        F.max(F.struct(*DELIVERY_ORDER))["record_id"].alias("record_id")
-    )
-    accepted = winners.select("record_id", F.lit(ACCEPTED).alias("verdict"))
-    return sound.drop("verdict").join(accepted, "record_id", "left").fillna({"verdict": "superseded"})

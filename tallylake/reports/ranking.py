@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallylake.functions.money import as_double
-from tallylake.operators.ordered import rank_descending
+from tallylake.operators.ordered import SlicedScan
 from tallylake.reports.totals import product_revenue
 
 
 def product_ranking(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """All sold products ranked together by exact revenue; ties share a rank and leave a gap."""
     sold = product_revenue(order_lines, products)
-    return rank_descending(sold, "revenue_rank", "revenue", row_id="productcode").select(
+    ranked = SlicedScan().rank_descending(sold, "revenue_rank", "revenue", row_id="productcode")
+    return ranked.select(
         "productcode", "productname", as_double("revenue").alias("total_revenue"), "revenue_rank"
     )

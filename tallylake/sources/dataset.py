@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallylake import model
 from tallylake.operators.schema import LINEAGE_FIELDS
+from tallylake.sources import files
 
 # Reads a declared table, by name, from wherever the source keeps it.
 TableReader = Callable[[str], DataFrame]
@@ -55,5 +56,8 @@ def stream_table(
 ) -> DataFrame:
     """One table of the dataset as a stream that picks up each of its files once."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # As a pattern, the path may match a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if files.exists(spark, path) and not files.is_folder(spark, path):
+        # Spark streams only from a folder or a pattern, so a lone file is named as a pattern.
+        path = f"{folder}/{{{name}}}.parquet"
+    return reader.parquet(path)

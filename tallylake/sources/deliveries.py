@@ -17,6 +17,11 @@ from tallylake.functions import csv_text
 from tallylake.functions.text import sql_name, sql_string
 from tallylake.model import TABLES, Table
 
+# A file of more bytes than this has its records dealt out to many tasks before they are parsed.
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+_RECORDS_PER_DEAL = 1000
+_IDENTITY = ("file_id", "table_name", "landed_at")
+
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``folder/<table>/*.csv`` as deliveries; ``file_id`` is a hash of the file's path."""
@@ -64,21 +69,21 @@ def records(
 ) -> DataFrame:
     """One row per record, with its text ``values`` as an array in its table's declared order.
 
-    Undeclared columns and surplus fields are dropped; what a short record lacks is null.
+    Undeclared columns and surplus fields are dropped. What a short record lacks is null, and so is
+    the end of the array for any table but the widest.
     """
     accepted = with_headers(deliveries, tables)
     if not include_rejected:
         accepted = accepted.where(F.size("missing") == 0)
 
-    identity = ["file_id", "table_name", "landed_at"]
     positions = F.transform("declared", lambda name: F.array_position("header", name) - 1)
-    picked = F.transform("positions", lambda position: F.get("fields", position.cast("int")))
-    return (
-        accepted.withColumn("positions", positions)
-        .withColumn("record", F.explode(csv_text.records(F.col("csv_text"))))
-        .select(*identity, "positions", csv_text.fields(F.col("record")).alias("fields"))
-        .select(*identity, F.transform(picked, csv_text.value).alias("values"))
-    )
+    lines = _lines(accepted.withColumn("positions", positions.cast("array<int>")))
+    split = lines.select(*_IDENTITY, "positions", csv_text.fields(F.col("record")).alias("fields"))
+
+    # Spelled out column by column, since a lambda over the array would not be compiled.
+    width = max(len(table.fields) for table in tables)
+    values = F.array(*(csv_text.value(f"get(fields, get(positions, {i}))") for i in range(width)))
+    return split.select(*_IDENTITY, values.alias("values"))
 
 
 def table_records(deliveries: DataFrame, table: Table, include_rejected: bool = False) -> DataFrame:
@@ -86,3 +91,15 @@ def table_records(deliveries: DataFrame, table: Table, include_rejected: bool =
     columns = [f"values[{i}] AS {sql_name(name)}" for i, name in enumerate(table.columns)]
     found = records(deliveries, [table], include_rejected)
     return found.selectExpr("file_id", "landed_at", *columns)
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """Each ``record`` of each file. Only the records of large files are shuffled."""
+
+    def records_of(chosen: Column) -> DataFrame:
+        numbered = F.posexplode(csv_text.records(F.col("csv_text"))).alias("number", "record")
+        return files.where(chosen).select(*_IDENTITY, "positions", numbered)
+
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    dealt = records_of(is_large).repartition("file_id", F.floor(F.col("number") / _RECORDS_PER_DEAL))
+    return records_of(~is_large).union(dealt)

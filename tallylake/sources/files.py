@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +25,11 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    system, path = _locate(spark, uri)
+    return system.isDirectory(path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted; none if the folder is missing."""
     system, path = _locate(spark, folder)
@@ -51,13 +60,18 @@ def write_text(spark: SparkSession, uri: str, text: str = "") -> None:
         stream.close()
 
 
-def remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that the caller named and filled itself in this run."""
-    system, path = _locate(spark, own_folder)
-    system.delete(path, True)
-
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, until_exit: bool = False) -> Iterator[str]:
+    """A fresh path under ``parent`` for the block to fill.
 
-def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
-    """Like :func:`remove`, but when the application ends."""
-    system, path = _locate(spark, own_folder)
-    system.deleteOnExit(path)
+    It is removed when the block has succeeded or, with ``until_exit``, when the application ends.
+    After a failure it is left, since it may hold what is needed to recover. This is the only place
+    where the library deletes anything.
+    """
+    folder = f"{parent}/tmp-{uuid4().hex}"
+    yield folder
+    system, path = _locate(spark, folder)
+    if until_exit:
+        system.deleteOnExit(path)
+    else:
+        system.delete(path, True)

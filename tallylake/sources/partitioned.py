@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,12 +68,11 @@ class PartitionedTable:
         if not partitions:
             return
         self._recover()
-        stage = f"_staged/{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{stage}")
-        pending = {"stage": stage, "partitions": [str(value) for value in partitions]}
-        files.write_text(self._spark, self._pending_file, json.dumps(pending))
-        self._swap_in(**pending)
-        files.remove(self._spark, f"{self.path}/{stage}")
+        with files.temporary_folder(self._spark, f"{self.path}/_staged") as stage:
+            rows.write.parquet(stage)
+            pending = {"stage": stage, "partitions": [str(value) for value in partitions]}
+            files.write_text(self._spark, self._pending_file, json.dumps(pending))
+            self._swap_in(**pending)
 
     def merge(
         self,
@@ -105,8 +103,7 @@ class PartitionedTable:
 
     def _swap_in(self, stage: str, partitions: Sequence[str]) -> None:
         column, name = self.partition_column, self.zone.qualified_name(self.name)
-        reader = self._spark.read.schema(self.zone.table(self.name).schema)
-        staged = reader.parquet(f"{self.path}/{stage}")
+        staged = self._spark.read.schema(self.zone.table(self.name).schema).parquet(stage)
         rows, written = workspace.measured(staged, filled=F.collect_set(column))
         parquet_writer(rows, [column]).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 

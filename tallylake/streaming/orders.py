@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.lake import Lake
 from tallylake.model import CANCELLED, ORDERS
+from tallylake.operators.joins import lookup
 from tallylake.operators.versions import latest_per_key
 from tallylake.reports.standard import order_fulfillment
 from tallylake.sources.partitioned import IdRanges, KeyedTable
@@ -62,14 +63,19 @@ def flag_unpaid_shipments(
     uncleared = Carried(lake, UNPAID_SHIPMENTS, "uncleared")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new_receipts = _receipts(batch.where(F.isnotnull("paymentdate")), grace_days)
-        new_receipts.write.parquet(f"{receipts_folder}/batch={batch_id}", mode="overwrite")
-        receipts = lake.spark.read.schema(new_receipts.schema).parquet(receipts_folder)
-
+        paid = _receipts(batch.where(F.isnotnull("paymentdate")), grace_days)
+        paid.write.parquet(f"{receipts_folder}/batch={batch_id}", mode="overwrite")
+        receipts = lake.spark.read.schema(paid.schema).parquet(receipts_folder)
+
+        # Earlier receipts have met the earlier shipments already, so only new ones need them.
+        shipped = batch.where(F.isnotnull("shippeddate")).select(*shipments.columns)
+        is_new = F.col("batch") == batch_id
+        needed = receipts.where(~is_new).join(
+            shipped.select("customernumber").distinct(), "customernumber", "left_semi"
+        )
+        relevant = needed.unionByName(receipts.where(is_new))
         waiting = uncleared.advance(
-            batch_id,
-            batch.where(F.isnotnull("shippeddate")).select(*shipments.columns),
-            lambda rows: _not_cleared(rows, receipts, grace_days),
+            batch_id, shipped, lambda rows: _not_cleared(rows, relevant, grace_days)
         )
         decided = F.col("due_date") <= receipts.agg(F.max("last_seen")).scalar()
         lake.presentation.overwrite(UNPAID_SHIPMENTS, waiting.where(decided))
@@ -106,9 +112,9 @@ def _not_cleared(shipments: DataFrame, receipts: DataFrame, grace_days: int) ->
         .agg(F.max("last_paid").alias("last_paid"), F.min("first_paid").alias("first_paid"))
     )
     cleared = (F.col("last_paid") >= F.col("shippeddate")) | (F.col("first_paid") <= F.col("due_date"))
+    dated = shipments.withColumn("period", _period("shippeddate", grace_days))
     return (
-        shipments.withColumn("period", _period("shippeddate", grace_days))
-        .join(nearest, ["customernumber", "period"], "left")
+        lookup(dated, nearest, ["customernumber", "period"], "left")
         .where(~cleared.eqNullSafe(True))
         .select(*shipments.columns)
     )

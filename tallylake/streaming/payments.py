@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.dates import utc_date
 from tallylake.functions.money import combine, tally, total
-from tallylake.incremental.payments import latest_payments, opening_payments
+from tallylake.incremental.payments import opening_payments
 from tallylake.lake import Lake
 from tallylake.model import PAYMENTS
 from tallylake.operators.schema import enforce_schema
-from tallylake.quality.payments import typed_payments
+from tallylake.quality.payments import latest_payments, typed_payments
 from tallylake.reports.standard import monthly_payments
 from tallylake.sources.partitioned import IdRanges, KeyedTable
 from tallylake.streaming.runtime import Carried, start, start_batches, start_report

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,26 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder that is removed after the block, for jobs that never end."""
-    folder = new_folder(spark, "temporary")
-    try:
-        yield folder
-    finally:
-        files.remove(spark, folder)
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder that is removed after the block, so that a job that never ends leaves no trail."""
+    return files.temporary_folder(spark, shared_folder(spark))
 
 
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
@@ -61,10 +50,9 @@ def store(rows: DataFrame, folder: str, **metrics: Column) -> tuple[DataFrame, d
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, and the aggregates in ``metrics`` at no cost of a second pass."""
-    folder = new_folder(rows.sparkSession, "step")
-    result = store(rows, folder, **metrics)
-    files.remove_on_exit(rows.sparkSession, folder)
-    return result
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark), until_exit=True) as folder:
+        return store(rows, folder, **metrics)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
