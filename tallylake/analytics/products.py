@@ -88,6 +88,41 @@ def product_line_margin(order_lines: DataFrame, orders: DataFrame, products: Dat
     )
 
 
+def price_volume_bridge(order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each product line's yearly change in ordered value into price, volume and range.
+
+    For a product with positive units in both years, the volume effect is its change in units at last
+    year's average price, and the price effect is the rest. Any other product's whole change is the
+    range effect. The three add up to ``revenue_change``.
+    """
+    yearly = (
+        _dated_lines(order_lines, orders)
+        .groupBy("productcode", F.year("orderdate").alias("year"))
+        .agg(F.sum("quantityordered").alias("units"), F.sum(line_value()).alias("value"))
+        .withColumn("order_year", F.explode(F.array("year", F.col("year") + 1)))
+        .where(F.col("order_year") <= F.year(orders.agg(F.max("orderdate")).scalar()))
+        .join(products.select("productcode", "productline"), "productcode")
+    )
+
+    def in_year(measure: str, years_back: int) -> Column:
+        counts = F.col("year") == F.col("order_year") - years_back
+        return F.sum(F.when(counts, F.col(measure)).otherwise(0))
+
+    units, earlier_units = in_year("units", 0), in_year("units", 1)
+    at_old_price = (units - earlier_units) * ratio(in_year("value", 1), earlier_units)
+    by_product = yearly.groupBy("productcode", "productline", "order_year").agg(
+        (in_year("value", 0) - in_year("value", 1)).alias("change"),
+        F.when(units > 0, at_old_price).alias("volume"),
+    )
+    like_for_like = as_double(F.sum(F.when(F.isnotnull("volume"), F.col("change"))))
+    return by_product.groupBy("productline", "order_year").agg(
+        as_double(F.sum("change")).alias("revenue_change"),
+        (like_for_like - as_double(F.sum("volume"))).alias("price_effect"),
+        as_double(F.sum("volume")).alias("volume_effect"),
+        as_double(F.sum(F.when(F.isnull("volume"), F.col("change")))).alias("range_effect"),
+    )
+
+
 def stock_cover(products: DataFrame, order_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every product's stock against its open orders and its demand in the year to the last order."""
     today = orders.agg(F.max("orderdate")).scalar()

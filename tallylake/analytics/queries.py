@@ -28,6 +28,11 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_trend(*source_tables(spark, data_dir, "payments", "customers"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in cash, by customers that came, went, grew and shrank."""
+    return revenue.revenue_bridge(*source_tables(spark, data_dir, "payments"))
+
+
 def sales_rollup_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments by territory, office and year, with subtotals."""
     tables = source_tables(spark, data_dir, "payments", "customers", "employees", "offices")
@@ -51,6 +56,12 @@ def product_line_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_line_margin(*tables)
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product line's yearly change in ordered value, by price, volume and range."""
+    tables = source_tables(spark, data_dir, "orderdetails", "orders", "products")
+    return products.price_volume_bridge(*tables)
+
+
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's stock against open and recent demand."""
     tables = source_tables(spark, data_dir, "products", "orderdetails", "orders")

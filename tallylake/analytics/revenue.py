@@ -71,6 +71,41 @@ def revenue_trend(payments: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(payments: DataFrame) -> DataFrame:
+    """Explain each year's change in cash by the customers that came, went, grew and shrank.
+
+    A customer is ``new`` in the year of its first payment, ``returned`` after a year without any and
+    ``lost`` in the first such year; otherwise it ``grew``, ``shrank`` or was ``steady``. A year's
+    changes add up to its revenue less the previous year's.
+    """
+    year, paid = F.col("payment_year"), F.col("paid")
+    by_year = Window.partitionBy("customernumber").orderBy(year)
+    years_away = year - F.lag(year).over(by_year)
+    change = paid - F.when(years_away == 1, F.lag(paid).over(by_year)).otherwise(0)
+    movement = (
+        F.when(years_away.isNull(), "new")
+        .when(years_away > 1, "returned")
+        .when(change > 0, "grew")
+        .when(change < 0, "shrank")
+        .otherwise("steady")
+    )
+    stays = F.lead(year).over(by_year).eqNullSafe(year + 1)
+    paying = (
+        payments.groupBy("customernumber", F.year("paymentdate").alias("payment_year"))
+        .agg(F.sum(money("amount")).alias("paid"))
+        .withColumns({"movement": movement, "change": change, "then": F.when(~stays, "lost")})
+    )
+    loss = (-paid).cast(paying.schema["change"].dataType)
+    events = F.stack(F.lit(2), year, "movement", "change", year + 1, "then", loss)
+    return (
+        paying.select(events.alias("payment_year", "movement", "change"))
+        .dropna(subset=["movement"])
+        .where(year <= F.year(payments.agg(F.max("paymentdate")).scalar()))
+        .groupBy("payment_year", "movement")
+        .agg(F.count("*").alias("customers"), as_double(F.sum("change")).alias("revenue_change"))
+    )
+
+
 def sales_rollup_by_territory(
     payments: DataFrame, customers: DataFrame, employees: DataFrame, offices: DataFrame
 ) -> DataFrame:

@@ -1,0 +1,195 @@
+"""Run the lake's jobs from the command line."""
+
+from __future__ import annotations
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame
+
+from tallylake.lake import Lake
+from tallylake.model import TABLES_BY_NAME, Table
+from tallylake.operators.schema import DEFAULT_SOURCE, Coercion, Lineage
+from tallylake.plans.curate import Curation
+from tallylake.plans.extract import extract_tables
+from tallylake.plans.publish import declare_reports, publish_reports
+from tallylake.plans.refresh import Refresh, latest_run
+from tallylake.plans.reload import reload_tables
+from tallylake.quality.audit import audit_landing
+from tallylake.registry import all_queries
+from tallylake.session import build_session
+from tallylake.sources import deliveries
+from tallylake.sources.database import Database
+from tallylake.sources.dataset import TableReader, source_reader
+
+# Credentials come from the environment, which keeps them out of process lists and shell history.
+CREDENTIAL_VARIABLES = {"user": "TALLYLAKE_DB_USER", "password": "TALLYLAKE_DB_PASSWORD"}
+
+_ZONES = ("landing", "curated", "presentation", "quarantine")
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallylake").setLevel(logging.INFO)
+    return args.command(args) or 0
+
+
+def refresh(args: Namespace) -> None:
+    """Extract, curate and publish everything."""
+    lake = _lake(args)
+    resumed = latest_run(lake) if args.resume else None
+    lineage = Lineage(resumed or args.run_at, args.source_label)
+    Refresh(lake, _source(args), lineage, _coercion(args)).run()
+
+
+def extract(args: Namespace) -> int:
+    """Snapshot source tables into the landing zone; fails if any table did."""
+    outcomes = extract_tables(_lake(args), _source(args), args.tables)
+    for outcome in outcomes:
+        print(f"{outcome.table}: {'failed' if outcome.error else 'landed'}")
+    return int(any(outcome.error for outcome in outcomes))
+
+
+def check(args: Namespace) -> int:
+    """Check the landed snapshot against the source's constraints; fails if it breaks any."""
+    findings = audit_landing(_lake(args))
+    for name, count in findings.items():
+        print(f"{name}: {count}")
+    return int(any(findings.values()))
+
+
+def curate(args: Namespace) -> None:
+    """Type the landed snapshot, or a folder of delivered files, into curated tables."""
+    lake = _lake(args)
+    curation = Curation(lake, Lineage(args.run_at, args.source_label), _coercion(args), args.append)
+    if args.deliveries:
+        files = deliveries.read_folder(lake.spark, args.deliveries)
+        print(f"rejected files: {curation.curate_deliveries(files, _tables(args)).count()}")
+    else:
+        curation.curate_snapshots(_tables(args))
+
+
+def publish(args: Namespace) -> None:
+    """Rebuild the five reports from the curated tables."""
+    publish_reports(_lake(args))
+
+
+def reload(args: Namespace) -> None:
+    """Drop, create and load typed copies of the source tables."""
+    reload_tables(_lake(args).zone("source"), _source(args), _tables(args))
+
+
+def sql(args: Namespace) -> None:
+    """Run SQL over the published reports."""
+    lake = _lake(args)
+    declare_reports(lake)
+    _deliver(lake.presentation.sql(args.text), args)
+
+
+def query(args: Namespace) -> None:
+    """Run a ready-made query on a dataset folder."""
+    _deliver(all_queries()[args.query](build_session(), args.data_dir), args)
+
+
+def queries(_: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name:32} {function.__doc__.splitlines()[0]}")
+
+
+def _lake(args: Namespace) -> Lake:
+    prefixes = {f"{zone}_prefix": getattr(args, f"{zone}_prefix") for zone in _ZONES}
+    return Lake(build_session(), args.root, name=args.name, **prefixes)
+
+
+def _source(args: Namespace) -> TableReader:
+    if args.source_dir:
+        return source_reader(build_session(), args.source_dir)
+    login = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    database = Database(build_session(), args.jdbc_url, login, args.slices)
+    database.check_connection(list(TABLES_BY_NAME))
+    return database.read
+
+
+def _tables(args: Namespace) -> list[Table]:
+    return [TABLES_BY_NAME[name] for name in args.tables]
+
+
+def _coercion(args: Namespace) -> Coercion:
+    formats = tuple(args.date_format)
+    return Coercion(args.keep_null_numbers, args.null_string, args.trim_strings, formats)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
+
+
+def _lake_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--root", required=True, help="path or URI of the lake")
+    parser.add_argument("--name", default="sales", help="prefix of the catalog databases")
+    for zone in _ZONES:
+        parser.add_argument(f"--{zone}-prefix", default=zone, help="folder under the root")
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--jdbc-url", help="the source database")
+    source.add_argument("--source-dir", help="a folder of src_<table>.parquet in its place")
+    parser.add_argument("--slices", type=int, default=8, help="connections per table")
+
+
+def _table_options(parser: ArgumentParser) -> None:
+    names = list(TABLES_BY_NAME)
+    parser.add_argument("--tables", nargs="+", choices=names, default=names, metavar="TABLE")
+
+
+def _typing_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    now = datetime.now(timezone.utc)
+    add("--run-at", type=datetime.fromisoformat, default=now, help="ISO instant with its zone")
+    add("--source-label", default=DEFAULT_SOURCE, help="stamped on every curated row")
+    add("--keep-null-numbers", action="store_true", help="do not fill missing numbers with 0")
+    add("--null-string", help="text to store for a missing string")
+    add("--trim-strings", action="store_true", help="remove surrounding spaces from text")
+    add("--date-format", action="append", default=[], help="a further pattern, such as MM/dd/yyyy")
+
+
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--show", type=int, default=20, help="rows to print otherwise")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallylake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        for add_options in options:
+            add_options(added)
+        return added
+
+    refreshing = command(refresh, _lake_options, _source_options, _typing_options)
+    refreshing.add_argument("--resume", action="store_true", help="finish the last refresh")
+    command(extract, _lake_options, _source_options, _table_options)
+    command(check, _lake_options)
+    curating = command(curate, _lake_options, _table_options, _typing_options)
+    curating.add_argument("--deliveries", help="a folder of <table>/*.csv files")
+    curating.add_argument("--append", action="store_true", help="add to the curated tables")
+    command(publish, _lake_options)
+    command(reload, _lake_options, _source_options, _table_options)
+    command(sql, _lake_options, _output_options).add_argument("text")
+    querying = command(query, _output_options)
+    querying.add_argument("query", choices=list(all_queries()), metavar="NAME")
+    querying.add_argument("--data-dir", required=True, help="the dataset folder")
+    command(queries)
+    return parser

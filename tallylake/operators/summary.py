@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from tallylake.functions.text import sql_name, sql_string
+from tallylake.functions.text import sql_array, sql_name, sql_string
 
 # Given a column's quoted name and type, the SQL aggregates to report for it, by name.
 Measures = Callable[[str, DataType], Mapping[str, str]]
@@ -41,4 +41,4 @@ def _describe(table: str, rows: DataFrame, measures: Measures) -> DataFrame:
             **measures(column, field.dataType),
         }
         entries.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())})")
-    return rows.selectExpr(f"array({', '.join(entries)}) AS columns").selectExpr("inline(columns)")
+    return rows.selectExpr(f"{sql_array(entries)} AS columns").selectExpr("inline(columns)")

@@ -63,10 +63,12 @@ def curate_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_customers_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate delivered customers with missing numbers left null, so that nobody gets rep 0."""
-    lake = Lake.scratch(spark)
-    curation = Curation(lake, FIXED_LINEAGE, Coercion(keep_null_numbers=True))
-    curation.curate_deliveries(read_table(spark, data_dir, "landing_files"), [model.CUSTOMERS])
-    return lake.curated.table(model.CUSTOMERS.name)
+    return _curate_delivered(spark, data_dir, model.CUSTOMERS, Coercion(keep_null_numbers=True))
+
+
+def curate_orders_null_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate delivered orders with missing text spelled ``None``, for consumers that expect it so."""
+    return _curate_delivered(spark, data_dir, model.ORDERS, Coercion(null_string="None"))
 
 
 def curate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +108,12 @@ def sql_over_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     publish_reports(lake, [LIFETIME_VALUE, ORDER_FULFILLMENT], source_reader(spark, data_dir))
     return lake.presentation.sql(CUSTOMER_SERVICE_SQL)
+
+
+def _curate_delivered(
+    spark: SparkSession, data_dir: str, table: model.Table, coercion: Coercion
+) -> DataFrame:
+    lake = Lake.scratch(spark)
+    deliveries = read_table(spark, data_dir, "landing_files")
+    Curation(lake, FIXED_LINEAGE, coercion).curate_deliveries(deliveries, [table])
+    return lake.curated.table(table.name)

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake import model
 from tallylake.functions import csv_text
 from tallylake.functions.parsing import is_number, parse_date, parse_whole
-from tallylake.functions.text import sql_string
+from tallylake.functions.text import sql_array, sql_string
 from tallylake.model import TABLES, Field, Table
 from tallylake.operators.constraints import key_violations
 from tallylake.operators.summary import union_all
@@ -63,25 +63,43 @@ def primary_key_violations(records: DataFrame, tables: Sequence[Table] = TABLES)
     compare exactly.
     """
     parts = [f"key_{i + 1}" for i in range(max(len(table.primary_key) for table in tables))]
-    keyed = records.withColumn("key", per_table(tables, _key_layout))
+    keyed = records.withColumn("key", per_table(tables, _primary_key_layout))
     for i, part in enumerate(parts):
-        layout = F.get("key", i)
-        keyed = keyed.withColumn(part, F.get("values", layout["position"])).withColumn(
-            part, F.when(layout["is_text"], F.col(part)).otherwise(parse_whole(part).cast("string"))
-        )
+        keyed = _with_key_text(keyed, part, F.get("key", i))
 
     key_size = per_table(tables, lambda table: str(len(table.primary_key)))
     holds_null = sum(F.isnotnull(part).cast("int") for part in parts) < key_size
     return key_violations(keyed, ["table_name", *parts], holds_null)
 
 
+def foreign_key_violations(records: DataFrame) -> DataFrame:
+    """Each value of a foreign key that no record of the parent table has, with its ``orphan_rows``.
+
+    Values compare as primary keys do. Missing and junk ones are left to the column rules.
+    """
+    roles = records.withColumn("role", F.explode(per_table(TABLES, _link_layout)))
+    counted = (
+        _with_key_text(roles, "missing_key", F.col("role"))
+        .groupBy("table_name", "role.child_column", "missing_key", "role.parent_table")
+        .agg(F.count("*").alias("orphan_rows"))
+        .withColumnRenamed("table_name", "child_table")
+    )
+    # After counting, a value has one row for its parent and one for each column that points at it.
+    same_value = Window.partitionBy("parent_table", "missing_key")
+    return (
+        counted.withColumn("has_parent", F.bool_or(F.isnull("child_column")).over(same_value))
+        .where(F.isnotnull("missing_key") & ~F.col("has_parent"))
+        .drop("has_parent")
+    )
+
+
 def column_rule_violations(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """How many values of each column break each of the source's rules; a value breaks at most one.
 
     The rules are ``not_null``, ``max_length``, ``bad_type`` for junk in a number or date column,
     and ``out_of_range`` for a valid number that does not fit its type.
     """
-    rules = per_table(tables, lambda t: f"array({', '.join(map(_column_rules, t.fields))})")
+    rules = per_table(tables, lambda table: sql_array(map(_column_rules, table.fields)))
     cells = records.select("*", F.posexplode(rules).alias("position", "rules")).select(
         "table_name", "rules.*", F.get("values", "position").alias("text")
     )
@@ -102,13 +120,31 @@ def column_rule_violations(records: DataFrame, tables: Sequence[Table] = TABLES)
     )
 
 
-def _key_layout(table: Table) -> str:
-    positions = [table.columns.index(column) for column in table.primary_key]
-    parts = [
-        f"struct({i} AS position, {table.fields[i].kind == model.TEXT} AS is_text)"
-        for i in positions
-    ]
-    return f"array({', '.join(parts)})"
+def _with_key_text(records: DataFrame, name: str, layout: Column) -> DataFrame:
+    """Add the key column that ``layout`` describes, with integers in plain digits."""
+    plain = F.when(layout["is_text"], F.col(name)).otherwise(parse_whole(name).cast("string"))
+    return records.withColumn(name, F.get("values", layout["position"])).withColumn(name, plain)
+
+
+def _layout(table: Table, column: str) -> str:
+    is_text = table.field(column).kind == model.TEXT
+    return f"{table.columns.index(column)} AS position, {is_text} AS is_text"
+
+
+def _primary_key_layout(table: Table) -> str:
+    return sql_array(f"struct({_layout(table, column)})" for column in table.primary_key)
+
+
+def _link_layout(table: Table) -> str:
+    """A table's foreign keys, and with a null ``child_column`` the key that others may point at."""
+    ends = [(f.name, f.parent, sql_string(f.name)) for f in table.fields if f.parent]
+    if len(table.primary_key) == 1:
+        ends.append((table.primary_key[0], table.name, "string(NULL)"))
+    return sql_array(
+        f"struct({_layout(table, column)}, {sql_string(parent)} AS parent_table,"
+        f" {child} AS child_column)"
+        for column, parent, child in ends
+    )
 
 
 def _column_rules(field: Field) -> str:

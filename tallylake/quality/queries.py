@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.lake import Lake
-from tallylake.operators.schema import Lineage
+from tallylake.operators.schema import Coercion, Lineage
+from tallylake.plans.curate import Curation
+from tallylake.plans.extract import extract_tables, require_all_landed
 from tallylake.plans.publish import publish_reports
 from tallylake.quality import integrity, landed, payments, profile, reconcile
 from tallylake.reports.standard import ORDER_FULFILLMENT, REPORTS
@@ -30,6 +32,12 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.column_rule_violations(records)
 
 
+def check_landed_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphans among the delivered files, found before curation turns missing keys into 0."""
+    records = deliveries.records(read_table(spark, data_dir, "landing_files"))
+    return landed.foreign_key_violations(records)
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans under the eight foreign keys of the source tables."""
     return integrity.foreign_key_violations(source_reader(spark, data_dir))
@@ -60,6 +68,18 @@ def profile_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_text_columns(read_table(spark, data_dir, "src_customers"))
 
 
+def verify_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and curate the source tables, and count the rows that did not arrive unchanged.
+
+    CSV cannot tell an empty string from null, so rows that hold one are expected to differ.
+    """
+    lake = Lake.scratch(spark)
+    read_source = source_reader(spark, data_dir)
+    require_all_landed(extract_tables(lake, read_source))
+    Curation(lake, coercion=Coercion(keep_null_numbers=True)).curate_snapshots()
+    return reconcile.compare_copies(read_source, lake.curated.table)
+
+
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four money reports and tie their totals back to the source tables."""
     lake = Lake.scratch(spark)

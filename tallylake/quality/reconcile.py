@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import as_double, combine, tally, total
+from tallylake.functions.text import sql_name, sql_string
+from tallylake.model import TABLES, Table
 from tallylake.operators.summary import union_all
 from tallylake.reports import standard
 from tallylake.sources.dataset import TableReader
@@ -41,6 +45,44 @@ def reconcile_reports(read_table: TableReader, read_report: TableReader) -> Data
     return sources.join(built, "report", "left").withColumn("report_total", as_double("report_total"))
 
 
+def compare_copies(
+    read_source: TableReader, read_copy: TableReader, tables: Sequence[Table] = TABLES
+) -> DataFrame:
+    """For each table with any rows: how many each side has, and how many have no equal on the other.
+
+    Row counts can agree while values were mangled on the way, so whole rows are compared, in their
+    curated types. Only a 64-bit fingerprint of each row is shuffled.
+    """
+
+    def fingerprints(rows: DataFrame, table: Table, is_source: bool) -> DataFrame:
+        values = [f"CAST({sql_name(f.name)} AS {f.dataType.simpleString()})" for f in table.curated_schema]
+        # A hash skips nulls, so their places have to be hashed as well.
+        nulls = [f"{value} IS NULL" for value in values]
+        return rows.selectExpr(
+            f"{sql_string(table.name)} AS table_name",
+            f"xxhash64({', '.join([*values, *nulls])}) AS fingerprint",
+            f"{is_source} AS is_source",
+        )
+
+    both_sides = union_all(
+        fingerprints(read(table.name), table, is_source)
+        for table in tables
+        for read, is_source in ((read_source, True), (read_copy, False))
+    )
+    surplus = F.col("source") - F.col("copy")
+    return (
+        both_sides.groupBy("table_name", "fingerprint")
+        .agg(F.count_if("is_source").alias("source"), F.count_if(~F.col("is_source")).alias("copy"))
+        .groupBy("table_name")
+        .agg(
+            F.sum("source").alias("source_rows"),
+            F.sum("copy").alias("copied_rows"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("only_in_source"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("only_in_copy"),
+        )
+    )
+
+
 def _source_by_key(source: DataFrame, value: Column, parent: DataFrame, key: str) -> DataFrame:
     known = parent.select(key).distinct().withColumn("known", F.lit(True))
     by_key = source.groupBy(key).agg(F.count("*").alias("rows"), value.alias("value"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import csv_text
-from tallylake.functions.text import sql_name, sql_string
+from tallylake.functions.text import sql_array, sql_name, sql_string
 from tallylake.model import TABLES, Table
 
 # A file of more bytes than this has its records dealt out to many tasks before they are parsed.
@@ -47,7 +47,7 @@ def per_table(tables: Sequence[Table], constant: Callable[[Table], str]) -> Colu
 
 def with_headers(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """The files of ``tables``, with the name lists ``header``, ``declared`` and ``missing``."""
-    declared = per_table(tables, lambda t: f"array({', '.join(map(sql_string, t.columns))})")
+    declared = per_table(tables, lambda table: sql_array(map(sql_string, table.columns)))
     return (
         deliveries.where(F.col("table_name").isin([table.name for table in tables]))
         .withColumns({"header": csv_text.header(F.col("csv_text")), "declared": declared})
