@@ -27,16 +27,12 @@ def records(text: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """The fields of one record, still quoted."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def value(field: str) -> Column:
-    """The untrimmed text of the field that the SQL ``field`` gives; null if empty, quoted or not."""
-    inside = f"substr({field}, 2, length({field}) - 2)"
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                 WHEN startswith({field}, '"') THEN replace({inside}, '""', '"')
-                 ELSE {field} END"""
-    )
+    """The untrimmed text of each field. Most records have no quote and need only a plain split."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

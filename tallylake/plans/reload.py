@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.model import TABLES, Table
-from tallylake.sources.catalog import Zone
+from tallylake.sources.catalog import Zone, parquet_writer
 from tallylake.sources.dataset import TableReader
 
 
@@ -19,8 +19,9 @@ def reload_tables(
     """Drop each table if it exists, create it from its declared schema and load all its rows."""
 
     def reload(table: Table) -> None:
-        rows = read_table(table.name).select(*table.columns)
+        rows = read_table(table.name).select(*table.columns).to(table.source_schema)
         zone.declare(table.name, table.source_schema)
-        rows.write.insertInto(zone.qualified_name(table.name), overwrite=True)
+        parquet_writer(rows).parquet(zone.path(table.name))
+        zone.spark.catalog.refreshTable(zone.qualified_name(table.name))
 
     for_each(zone.spark, tables, reload, concurrency)

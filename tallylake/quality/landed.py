@@ -1,8 +1,7 @@
 """Checks on landed text. Run them before curation, which hides bad values as zeros and nulls.
 
-The key and column checks take *records*: rows of ``table_name`` and ``values``, the text of that
-table's columns in declared order. All eight tables thus share one scan and one aggregation. Records
-come from ``deliveries.records`` or from :func:`snapshot_records`.
+The key and column checks take the *records* of all eight tables together, so they need one scan and
+one aggregation. Records come from ``deliveries.records`` or from :func:`snapshot_records`.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from tallylake.functions.text import sql_array, sql_string
 from tallylake.model import TABLES, Field, Table
 from tallylake.operators.constraints import key_violations
 from tallylake.operators.summary import union_all
-from tallylake.sources.deliveries import per_table, with_headers
+from tallylake.sources.deliveries import declared_value, per_table, with_headers
 from tallylake.sources.landing import LandingZone
 
 
@@ -27,7 +26,9 @@ def snapshot_records(landing: LandingZone, tables: Sequence[Table] = TABLES) ->
     """The snapshots in a landing zone as records."""
     return union_all(
         landing.read(table.name).select(
-            F.lit(table.name).alias("table_name"), F.array(*table.columns).alias("values")
+            F.lit(table.name).alias("table_name"),
+            F.array(*table.columns).alias("fields"),
+            F.lit(list(range(len(table.fields)))).alias("positions"),
         )
         for table in tables
     )
@@ -65,7 +66,7 @@ def primary_key_violations(records: DataFrame, tables: Sequence[Table] = TABLES)
     parts = [f"key_{i + 1}" for i in range(max(len(table.primary_key) for table in tables))]
     keyed = records.withColumn("key", per_table(tables, _primary_key_layout))
     for i, part in enumerate(parts):
-        keyed = _with_key_text(keyed, part, F.get("key", i))
+        keyed = _with_key_text(keyed, part, f"get(key, {i})")
 
     key_size = per_table(tables, lambda table: str(len(table.primary_key)))
     holds_null = sum(F.isnotnull(part).cast("int") for part in parts) < key_size
@@ -79,7 +80,7 @@ def foreign_key_violations(records: DataFrame) -> DataFrame:
     """
     roles = records.withColumn("role", F.explode(per_table(TABLES, _link_layout)))
     counted = (
-        _with_key_text(roles, "missing_key", F.col("role"))
+        _with_key_text(roles, "missing_key", "role")
         .groupBy("table_name", "role.child_column", "missing_key", "role.parent_table")
         .agg(F.count("*").alias("orphan_rows"))
         .withColumnRenamed("table_name", "child_table")
@@ -101,7 +102,7 @@ def column_rule_violations(records: DataFrame, tables: Sequence[Table] = TABLES)
     """
     rules = per_table(tables, lambda table: sql_array(map(_column_rules, table.fields)))
     cells = records.select("*", F.posexplode(rules).alias("position", "rules")).select(
-        "table_name", "rules.*", F.get("values", "position").alias("text")
+        "table_name", "rules.*", declared_value("position").alias("text")
     )
 
     fits = F.coalesce(parse_whole("text").between(F.col("low"), F.col("high")), F.lit(False))
@@ -120,10 +121,11 @@ def column_rule_violations(records: DataFrame, tables: Sequence[Table] = TABLES)
     )
 
 
-def _with_key_text(records: DataFrame, name: str, layout: Column) -> DataFrame:
-    """Add the key column that ``layout`` describes, with integers in plain digits."""
-    plain = F.when(layout["is_text"], F.col(name)).otherwise(parse_whole(name).cast("string"))
-    return records.withColumn(name, F.get("values", layout["position"])).withColumn(name, plain)
+def _with_key_text(records: DataFrame, name: str, layout: str) -> DataFrame:
+    """Add the key column that the SQL ``layout`` describes, with integers in plain digits."""
+    digits = parse_whole(name).cast("string")
+    plain = F.when(F.expr(f"{layout}.is_text"), F.col(name)).otherwise(digits)
+    return records.withColumn(name, declared_value(f"{layout}.position")).withColumn(name, plain)
 
 
 def _layout(table: Table, column: str) -> str:

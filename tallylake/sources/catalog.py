@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructField
 from tallylake.functions.text import sql_name, sql_string
 from tallylake.sources import files
 
+# Tables are written side by side, and a metastore may fail one of two racing creations.
+_DATABASE_CREATION = Lock()
+
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together for few, large files; Spark splits a hot partition."""
@@ -45,7 +49,7 @@ class Zone:
         return f"{sql_name(self.database)}.{sql_name(table)}"
 
     def has_files(self, table: str) -> bool:
-        return files.exists(self.spark, self.path(table))
+        return files.has_entries(self.spark, self.path(table))
 
     def is_complete(self, table: str) -> bool:
         """Whether the last overwrite of a table ran to its end."""
@@ -75,9 +79,10 @@ class Zone:
     def create_database(self) -> None:
         """Create the database if it is missing, in a folder that holds no table's files."""
         location = sql_string(f"{self.folder}/_database")
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} LOCATION {location}"
-        )
+        with _DATABASE_CREATION:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} LOCATION {location}"
+            )
 
     def drop(self, table: str) -> None:
         """Forget a table if it is declared. A managed table is refused: its files would go too."""
@@ -94,6 +99,7 @@ class Zone:
         """Declare, or redeclare, an external table over the folder. It may omit stored columns."""
         self.create_database()
         self.drop(table)
+        files.make_folder(self.spark, self.path(table))
         partitioning = ", ".join(map(sql_name, partition_by))
         self.spark.sql(
             f"CREATE TABLE {self.qualified_name(table)} ({_column_list(fields)})"
@@ -101,7 +107,7 @@ class Zone:
             + (f" PARTITIONED BY ({partitioning})" if partition_by else "")
             + f" LOCATION {sql_string(self.path(table))}"
         )
-        if partition_by and self.has_files(table):
+        if partition_by:
             self.spark.catalog.recoverPartitions(self.qualified_name(table))
 
     def overwrite(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import csv_text
-from tallylake.functions.text import sql_array, sql_name, sql_string
+from tallylake.functions.text import sql_array, sql_string
 from tallylake.model import TABLES, Table
 
 # A file of more bytes than this has its records dealt out to many tasks before they are parsed.
@@ -67,30 +67,29 @@ def rejected_files(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> D
 def records(
     deliveries: DataFrame, tables: Sequence[Table] = TABLES, include_rejected: bool = False
 ) -> DataFrame:
-    """One row per record, with its text ``values`` as an array in its table's declared order.
-
-    Undeclared columns and surplus fields are dropped. What a short record lacks is null, and so is
-    the end of the array for any table but the widest.
-    """
+    """One row per record: its file's identity, its text ``fields`` and, for each declared column,
+    its place among them in ``positions``. Read the columns with :func:`declared_value`."""
     accepted = with_headers(deliveries, tables)
     if not include_rejected:
         accepted = accepted.where(F.size("missing") == 0)
 
     positions = F.transform("declared", lambda name: F.array_position("header", name) - 1)
     lines = _lines(accepted.withColumn("positions", positions.cast("array<int>")))
-    split = lines.select(*_IDENTITY, "positions", csv_text.fields(F.col("record")).alias("fields"))
+    return lines.select(*_IDENTITY, "positions", csv_text.fields(F.col("record")).alias("fields"))
+
 
-    # Spelled out column by column, since a lambda over the array would not be compiled.
-    width = max(len(table.fields) for table in tables)
-    values = F.array(*(csv_text.value(f"get(fields, get(positions, {i}))") for i in range(width)))
-    return split.select(*_IDENTITY, values.alias("values"))
+def declared_value(index: int | str) -> Column:
+    """A record's text for the declared column at ``index``, a number or SQL that gives one.
+
+    An empty field is null, and so is one that a short record or the file's header lacks.
+    """
+    return F.expr(f"nullif(get(fields, get(positions, {index})), '')")
 
 
 def table_records(deliveries: DataFrame, table: Table, include_rejected: bool = False) -> DataFrame:
     """One table's records: ``file_id``, ``landed_at`` and each declared column as text."""
-    columns = [f"values[{i}] AS {sql_name(name)}" for i, name in enumerate(table.columns)]
-    found = records(deliveries, [table], include_rejected)
-    return found.selectExpr("file_id", "landed_at", *columns)
+    columns = [declared_value(index).alias(name) for index, name in enumerate(table.columns)]
+    return records(deliveries, [table], include_rejected).select("file_id", "landed_at", *columns)
 
 
 def _lines(files: DataFrame) -> DataFrame:

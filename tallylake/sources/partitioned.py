@@ -102,19 +102,22 @@ class PartitionedTable:
             self._swap_in(**json.loads(pending))
 
     def _swap_in(self, stage: str, partitions: Sequence[str]) -> None:
-        column, name = self.partition_column, self.zone.qualified_name(self.name)
+        column, table = self.partition_column, self.zone.qualified_name(self.name)
         staged = self._spark.read.schema(self.zone.table(self.name).schema).parquet(stage)
         rows, written = workspace.measured(staged, filled=F.collect_set(column))
-        parquet_writer(rows, [column]).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = parquet_writer(rows, [column]).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
 
+        clauses = {p: f"PARTITION ({sql_name(column)} = {sql_string(p)})" for p in partitions}
+        self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses.values())}")
         # A dynamic overwrite skips partitions that get no rows, which would keep their old ones.
-        for emptied in set(partitions) - {str(value) for value in written()["filled"]}:
+        for emptied in clauses.keys() - {str(value) for value in written()["filled"]}:
             self._spark.sql(
-                f"INSERT OVERWRITE {name} WITH (partitionOverwriteMode = 'static')"
-                f" PARTITION ({sql_name(column)} = {sql_string(emptied)}) FROM {{nothing}} SELECT *",
+                f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'static')"
+                f" {clauses[emptied]} SELECT * FROM {{nothing}}",
                 nothing=staged.drop(column).where(F.lit(False)),
             )
-        self._spark.catalog.recoverPartitions(name)
+        self._spark.catalog.refreshTable(table)
         files.write_text(self._spark, self._pending_file)
 
 
