@@ -28,24 +28,29 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, tile_size: int = 500) -
     if found["n"] == 0:
         counted = _count_pairs(_whole_baskets(entries))
     else:
-        counted = _count_with_large_baskets(entries, large, min_baskets - 1, tile_size)
+        counted = _count_with_large_baskets(entries, large, min_baskets, tile_size)
     return counted.where(F.col("baskets") >= min_baskets)
 
 
 def _count_with_large_baskets(
-    entries: DataFrame, large: DataFrame, withhold: int, tile_size: int
+    entries: DataFrame, large: DataFrame, min_baskets: int, tile_size: int
 ) -> DataFrame:
-    in_large = materialize(lookup(entries, large, "basket"))
+    frequent = entries.groupBy("item").count().where(F.col("count") >= min_baskets)
+    sized = lookup(entries, large, "basket")
+    in_large = materialize(lookup(sized, materialize(frequent), "item", "left_semi", entries))
+
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     placed = in_large.withColumn("place", F.row_number().over(largest_first))
-    withheld = materialize(placed.where(F.col("place") <= withhold).select(*_ENTRY))
+    withheld = materialize(placed.where(F.col("place") < min_baskets).select(*_ENTRY))
     remaining = materialize(in_large.select(*_ENTRY).join(withheld, _ENTRY, "left_anti"))
 
     ordinary = lookup(entries, large, "basket", "left_anti")
     tiles = _whole_baskets(ordinary).unionByName(_tiled_baskets(remaining, tile_size))
     candidates = materialize(_count_pairs(tiles))
-    shared = candidates.unionByName(_withheld_matches(candidates, withheld, in_large))
-    return shared.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+    missed = materialize(_count_withheld(candidates, withheld, in_large))
+    return candidates.join(missed, _PAIR, "left").select(
+        *_PAIR, (F.col("baskets") + F.zeroifnull("missed")).alias("baskets")
+    )
 
 
 def _whole_baskets(entries: DataFrame) -> DataFrame:
@@ -82,16 +87,13 @@ def _count_pairs(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _withheld_matches(candidates: DataFrame, withheld: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per candidate pair and shared basket that either of its items was withheld from."""
-    by_item = materialize(withheld.groupBy("item").agg(F.collect_list("basket")))
-    pairs = candidates.select(*_PAIR)
-    pairs = lookup(pairs, by_item.toDF("item_a", "from_a"), "item_a", "left")
-    pairs = lookup(pairs, by_item.toDF("item_b", "from_b"), "item_b", "left", skewed_like=candidates)
+def _count_withheld(candidates: DataFrame, withheld: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per candidate pair, the shared baskets that were ``missed`` because an item was withheld."""
 
-    only_from_b = F.coalesce(F.array_except("from_b", "from_a"), "from_b")
-    probes = pairs.select(*_PAIR, F.explode("from_a"), "item_b").union(
-        pairs.select(*_PAIR, F.explode(only_from_b), "item_a")
-    )
-    matches = probes.toDF(*_PAIR, *_ENTRY).join(entries, _ENTRY, "left_semi")
-    return matches.select(*_PAIR, F.lit(1).cast("long").alias("baskets"))
+    def probes(own: str, other: str) -> DataFrame:
+        absences = lookup(candidates, withheld.withColumnRenamed("item", own), own)
+        return absences.select(*_PAIR, "basket", F.col(other).alias("item"))
+
+    both_ways = probes("item_a", "item_b").union(probes("item_b", "item_a"))
+    shared = both_ways.join(entries, _ENTRY, "left_semi")
+    return shared.groupBy(*_PAIR).agg(F.count_distinct("basket").alias("missed"))

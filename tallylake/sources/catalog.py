@@ -15,11 +15,24 @@ from tallylake.sources import files
 
 # Tables are written side by side, and a metastore may fail one of two racing creations.
 _DATABASE_CREATION = Lock()
+_WRITERS_PER_PARTITION = 32
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together for few, large files; Spark splits a hot partition."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def clustered(
+    rows: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Bring each partition's rows together, for few and large files.
+
+    Spark splits an oversized partition by itself. Where there are too few partitions to keep the
+    tasks busy, ``spread_by`` names columns whose hash shares each one among several writers.
+    """
+    if not partition_by:
+        return rows
+    if not spread_by:
+        return rows.hint("rebalance", *partition_by)
+    writer = F.pmod(F.xxhash64(*spread_by), F.lit(_WRITERS_PER_PARTITION))
+    spread = rows.withColumn("_writer", writer).hint("rebalance", *partition_by, "_writer")
+    return spread.drop("_writer")
 
 
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -115,10 +128,12 @@ class Zone:
         table: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
         hidden: Collection[str] = (),
     ) -> DataFrame:
         """Replace a table's files and definition; ``hidden`` columns are stored but not declared."""
-        parquet_writer(clustered(rows, partition_by), partition_by).parquet(self.path(table))
+        arranged = clustered(rows, partition_by, spread_by)
+        parquet_writer(arranged, partition_by).parquet(self.path(table))
         self.declare(table, [f for f in rows.schema if f.name not in hidden], partition_by)
         return self.table(table)
 

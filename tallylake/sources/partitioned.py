@@ -27,12 +27,15 @@ _ID_RANGE = "id_range"
 class PartitionedTable:
     """A table of ``zone`` that is partitioned by one column, which is never null."""
 
-    def __init__(self, zone: Zone, name: str, partition_column: str) -> None:
+    def __init__(
+        self, zone: Zone, name: str, partition_column: str, spread_by: Sequence[str] = ()
+    ) -> None:
         self.zone = zone
         self.name = name
         self.partition_column = partition_column
         self.path = zone.path(name)
         self._spark = zone.spark
+        self._spread_by = spread_by
         self._schema_file = f"{self.path}/_schema.json"
         self._pending_file = f"{self.path}/_pending.json"
 
@@ -42,7 +45,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` and declare it."""
-        self.zone.overwrite(self.name, rows, [self.partition_column])
+        self.zone.overwrite(self.name, rows, [self.partition_column], self._spread_by)
         files.write_text(self._spark, self._schema_file, rows.schema.json())
         files.write_text(self._spark, self._pending_file)
 
@@ -56,7 +59,7 @@ class PartitionedTable:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange shuffled rows so that they are written as few files per partition."""
-        return clustered(rows, [self.partition_column])
+        return clustered(rows, [self.partition_column], self._spread_by)
 
     def replace(self, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``; other partitions are not touched.
@@ -147,7 +150,7 @@ class KeyedTable:
         resolve: Resolver | None = None,
         ranges: IdRanges = IdRanges(),
     ) -> None:
-        self._table = PartitionedTable(zone, name, _ID_RANGE)
+        self._table = PartitionedTable(zone, name, _ID_RANGE, spread_by=key)
         self._key = key
         self._resolve = resolve
         self._range = ranges.of(key[0])
