@@ -67,7 +67,7 @@ def rfm_scores(payments: DataFrame) -> DataFrame:
 def cohort_lifetime_value(payments: DataFrame) -> DataFrame:
     """Retention and value per customer for each month since a cohort's month of first payment.
 
-    Payments are reduced to one row per customer and month first, so the calendar bounds every window.
+    Payments are first reduced to a row per customer and month, so the calendar bounds every window.
     """
     first_month = F.min("month").over(Window.partitionBy("customernumber"))
     activity = (
@@ -126,7 +126,7 @@ def duplicate_groups(customers: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _traits(customers: DataFrame) -> DataFrame:
-    """Each account ``a`` with every ``trait`` that could tie it to another. Placeholders tie none."""
+    """Each account ``a`` with every ``trait`` that could tie it to another; no placeholders."""
     digits = F.regexp_replace("phone", "[^0-9]", "")
     name, city = match_key("customername"), match_key("city")
     phone = F.when((F.length(digits) >= MIN_PHONE_DIGITS) & digits.rlike("[1-9]"), digits)

@@ -20,7 +20,7 @@ def order_line_fact(
     employees: DataFrame,
     offices: DataFrame,
 ) -> DataFrame:
-    """Every order line with its order, product, customer, rep and office; a broken link gives nulls.
+    """Every line with its order, product, customer, rep and office; a broken link gives nulls.
 
     The chain is joined from its small end, so the lines themselves take part in only two joins.
     """

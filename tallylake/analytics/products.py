@@ -63,22 +63,26 @@ def abc_classes(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_line_margin(order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def product_line_margin(
+    order_lines: DataFrame, orders: DataFrame, products: DataFrame
+) -> DataFrame:
     """Gross margin, and discount from list price, per product line and quarter.
 
     Cost and list price are per product, so they are applied to each product's summed units and the
     lines themselves are never joined to the products.
     """
-    period = [F.year("orderdate").alias("order_year"), F.quarter("orderdate").alias("order_quarter")]
-    revenue, cost, at_list = F.sum("revenue"), F.sum(line_value("buyprice")), F.sum(line_value("msrp"))
+    period = {"order_year": F.year("orderdate"), "order_quarter": F.quarter("orderdate")}
+    units, revenue = F.sum("quantityordered"), F.sum("revenue")
+    cost, at_list = F.sum(line_value("buyprice")), F.sum(line_value("msrp"))
     return (
         _dated_lines(order_lines, orders)
+        .withColumns(period)
         .groupBy("productcode", *period)
-        .agg(F.sum("quantityordered").alias("quantityordered"), F.sum(line_value()).alias("revenue"))
+        .agg(units.alias("quantityordered"), F.sum(line_value()).alias("revenue"))
         .join(products.select("productcode", "productline", "buyprice", "msrp"), "productcode")
         .groupBy("productline", "order_year", "order_quarter")
         .agg(
-            F.sum("quantityordered").alias("units"),
+            units.alias("units"),
             as_double(revenue).alias("revenue"),
             as_double(cost).alias("total_cost"),
             as_double(at_list).alias("list_value"),
@@ -88,10 +92,12 @@ def product_line_margin(order_lines: DataFrame, orders: DataFrame, products: Dat
     )
 
 
-def price_volume_bridge(order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def price_volume_bridge(
+    order_lines: DataFrame, orders: DataFrame, products: DataFrame
+) -> DataFrame:
     """Split each product line's yearly change in ordered value into price, volume and range.
 
-    For a product with positive units in both years, the volume effect is its change in units at last
+    If a product has positive units in both years, the volume effect is its change in units at last
     year's average price, and the price effect is the rest. Any other product's whole change is the
     range effect. The three add up to ``revenue_change``.
     """
@@ -124,7 +130,7 @@ def price_volume_bridge(order_lines: DataFrame, orders: DataFrame, products: Dat
 
 
 def stock_cover(products: DataFrame, order_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every product's stock against its open orders and its demand in the year to the last order."""
+    """Every product's stock against open orders, and demand in the year up to the last order."""
     today = orders.agg(F.max("orderdate")).scalar()
     recent = (F.col("status") != CANCELLED) & (F.datediff(today, "orderdate") < DEMAND_DAYS)
     flagged = orders.select(
@@ -167,6 +173,7 @@ def bought_together(order_lines: DataFrame, min_orders: int = 3) -> DataFrame:
         pairs = lookup(pairs, support.toDF(product, orders), product, skewed_like=in_lines)
 
     together = F.col("pair_orders").cast("double")
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select(
         "product_a",
         "product_b",
@@ -175,7 +182,7 @@ def bought_together(order_lines: DataFrame, min_orders: int = 3) -> DataFrame:
         "orders_b",
         ratio(together, "orders_a").alias("confidence_a_to_b"),
         ratio(together, "orders_b").alias("confidence_b_to_a"),
-        ratio(together * baskets, F.col("orders_a").cast("double") * F.col("orders_b")).alias("lift"),
+        ratio(together * baskets, by_chance).alias("lift"),
     )
 
 
@@ -191,6 +198,7 @@ def discount_response(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     discounts_vary = F.min("discount") < F.max("discount")
     quantities_vary = F.min(quantity) < F.max(quantity)
     slope = F.when(discounts_vary, F.regr_slope(quantity, "discount"))
+    explained = F.regr_r2(quantity, "discount")
     return (
         lookup(sold, listed, "productcode")
         .withColumn("discount", 1 - ratio("charged", "listed"))
@@ -199,7 +207,7 @@ def discount_response(order_lines: DataFrame, products: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"),
             slope.alias("slope"),
             (F.avg(quantity) - slope * F.avg("discount")).alias("intercept"),
-            F.when(discounts_vary & quantities_vary, F.regr_r2(quantity, "discount")).alias("r_squared"),
+            F.when(discounts_vary & quantities_vary, explained).alias("r_squared"),
         )
     )
 

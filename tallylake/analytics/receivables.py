@@ -18,7 +18,7 @@ AGE_BANDS = {"due_over_90": 91, "due_61_90": 61, "due_31_60": 31, "due_0_30": 0}
 def customer_balances(
     customers: DataFrame, orders: DataFrame, order_lines: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    """Ordered against paid for every customer number seen anywhere, and whether it is over its limit."""
+    """Ordered against paid, and against the credit limit, for every customer number in use."""
     billed = F.when(F.col("status") != CANCELLED, F.col("order_value"))
     ordered = (
         orders.join(order_values(order_lines), "ordernumber", "left")
@@ -104,7 +104,7 @@ def _overlaps(queues: DataFrame, scan: Scan) -> DataFrame:
     )
     end = F.when(is_order, F.col("owed")).otherwise(F.col("received"))
     met = scan.fill_forward(
-        laid_out.withColumns({"start": end - amount, "end": end}).drop("owed", "received", "amount"),
+        laid_out.withColumns({"start": end - amount, "end": end}).drop("owed", "received"),
         ["start", "is_order"],
         order=F.when(is_order, F.struct("ordernumber", "day", "end")),
         payment=F.when(~is_order, F.struct("checknumber", "day", "end")),

@@ -74,7 +74,7 @@ def revenue_trend(payments: DataFrame, customers: DataFrame) -> DataFrame:
 def revenue_bridge(payments: DataFrame) -> DataFrame:
     """Explain each year's change in cash by the customers that came, went, grew and shrank.
 
-    A customer is ``new`` in the year of its first payment, ``returned`` after a year without any and
+    A customer is ``new`` in the year of its first payment, ``returned`` after a year with none and
     ``lost`` in the first such year; otherwise it ``grew``, ``shrank`` or was ``steady``. A year's
     changes add up to its revenue less the previous year's.
     """
@@ -128,7 +128,7 @@ def sales_rollup_by_territory(
         .withColumn("new_customers", (F.col("payment_year") == first_year).cast("int"))
     )
     reps = customers.select("customernumber", F.col("salesrepemployeenumber").alias("rep"))
-    staff = employees.select(F.col("employeenumber").alias("rep"), F.col("officecode").alias("office"))
+    staff = employees.select("employeenumber", "officecode").toDF("rep", "office")
     known_offices = offices.select(F.col("officecode").alias("office"), "officecode", "territory")
     by_rep = summed(by_customer.join(reps, "customernumber", "left"), "rep")
     by_office = summed(by_rep.join(staff, "rep", "left"), "office")

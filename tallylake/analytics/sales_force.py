@@ -47,7 +47,7 @@ def rep_performance(
 
 
 def reporting_chain(employees: DataFrame) -> DataFrame:
-    """Where each employee's chain of managers ends: at a ``top``, a ``missing_manager`` or a ``cycle``."""
+    """Where each chain of managers ends: at a ``top``, a ``missing_manager`` or in a ``cycle``."""
     chains = hierarchy.resolve_roots(_reporting_lines(employees))
     return chains.replace(hierarchy.BROKEN, "missing_manager", "ending").select(
         F.col("node").alias("employeenumber"),
@@ -58,7 +58,7 @@ def reporting_chain(employees: DataFrame) -> DataFrame:
 
 
 def team_sales(employees: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each employee's own sales, and the size and sales of the whole team below and including them."""
+    """Each employee's own sales, and the size and sales of their whole team, them included."""
     own = (
         paid_by_customer(payments)
         .join(_accounts(customers), "customernumber")
@@ -79,7 +79,7 @@ def _rank_in_office(staff: DataFrame, scan: Scan) -> DataFrame:
 
 
 def _accounts(customers: DataFrame) -> DataFrame:
-    return customers.select("customernumber", F.col("salesrepemployeenumber").alias("employeenumber"))
+    return customers.selectExpr("customernumber", "salesrepemployeenumber AS employeenumber")
 
 
 def _reporting_lines(employees: DataFrame) -> DataFrame:

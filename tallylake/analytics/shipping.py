@@ -37,7 +37,10 @@ def service_levels(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
     whole = Window.partitionBy(*group)
     cumulative = histogram.withColumns(
-        {"within": F.sum("shipped").over(whole.orderBy("days")), "all": F.sum("shipped").over(whole)}
+        {
+            "within": F.sum("shipped").over(whole.orderBy("days")),
+            "all": F.sum("shipped").over(whole),
+        }
     )
 
     def percentile(percent: int) -> Column:
@@ -65,7 +68,7 @@ def daily_backlog(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     overdue_from = F.greatest(placed, F.date_add("requireddate", 1))
 
     def change(start: Column, opens: int, overdue: int) -> list[Column]:
-        """Enter on ``start`` and leave on shipping, provided the order is unshipped on ``start``."""
+        """Enter on ``start`` and leave on shipping, if the order is unshipped on ``start``."""
         waits = shipped.isNull() | (shipped > start)
         return [
             F.struct(
@@ -83,11 +86,16 @@ def daily_backlog(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
         .select(F.inline(F.array(*change(placed, 1, 0), *change(overdue_from, 0, 1))))
         .where(F.col("backlog_date") <= orders.agg(F.max(placed)).scalar())
     )
-    span = orders.agg(F.sequence(F.unix_date(F.min(placed)), F.unix_date(F.max(placed))).alias("days"))
-    calendar = span.select(F.explode("days")).select(F.date_from_unix_date("col").alias("backlog_date"))
+    days = F.sequence(F.unix_date(F.min(placed)), F.unix_date(F.max(placed)))
+    calendar = (
+        orders.agg(days.alias("days"))
+        .select(F.explode("days").alias("day"))
+        .select(F.date_from_unix_date("day").alias("backlog_date"))
+    )
 
     measures = ["open_orders", "overdue_orders", "open_value"]
     daily = changes.unionByName(calendar, allowMissingColumns=True).groupBy("backlog_date")
     daily = daily.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
-    backlog = SlicedScan().running_totals(daily, ["backlog_date"], **{m: F.col(m) for m in measures})
+    totals = {name: F.col(name) for name in measures}
+    backlog = SlicedScan().running_totals(daily, ["backlog_date"], **totals)
     return backlog.withColumn("open_value", as_double("open_value"))

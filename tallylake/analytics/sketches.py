@@ -14,7 +14,7 @@ from tallylake.reports.totals import order_values
 # 2**14 registers give a standard error of 0.8%, so 5% is six standard errors away.
 _HLL_LOG_REGISTERS = 14
 # Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 4_000
 # Counts are off by at most 3.5 parts in this many of all lines.
 _TRACKED_PRODUCTS = 10_000
 # The tasks' sketches are merged in this many groups first, so that no task merges them all.
@@ -25,7 +25,8 @@ def buyer_sketches(order_lines: DataFrame, orders: DataFrame, products: DataFram
     """Per product line and month, the number of lines and a HyperLogLog sketch of the buyers."""
     lines = order_lines.select("ordernumber", "productcode")
     classed = lookup(lines, products.select("productcode", "productline"), "productcode")
-    buyers = orders.select("ordernumber", "customernumber", month_number("orderdate").alias("month"))
+    month = month_number("orderdate").alias("month")
+    buyers = orders.select("ordernumber", "customernumber", month)
     return (
         lookup(classed, buyers, "ordernumber", skewed_like=lines)
         .groupBy("productline", "month")
@@ -56,7 +57,7 @@ def order_value_percentiles(
     customers: DataFrame,
     percents: Sequence[int] = (25, 50, 75, 90, 99),
 ) -> DataFrame:
-    """Percentiles of order value per country. Each is the value of a real order of nearly that rank."""
+    """Percentiles of order value per country, each that of a real order of nearly that rank."""
     placed = orders.select("ordernumber", "customernumber")
     located = lookup(placed, customers.select("customernumber", "country"), "customernumber")
     fractions = [percent / 100 for percent in percents]
@@ -66,7 +67,7 @@ def order_value_percentiles(
         .groupBy("country")
         .agg(F.count("*").alias("order_count"), values.alias("values"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "values")))
-        .select("country", F.col("key").alias("pct"), "order_count", F.col("value").alias("approx_value"))
+        .selectExpr("country", "key AS pct", "order_count", "value AS approx_value")
     )
 
 
@@ -85,9 +86,7 @@ def best_sellers(order_lines: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.sum("lines").alias("total_lines"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})").alias("sketch"),
     )
-    # No more than 1 / bar products can hold that share each.
+    # Only 1 / bar products can hold that share each; twice that leaves room for overestimates.
     leaders = F.expr(f"approx_top_k_estimate(sketch, {int(2 / bar)})")
-    return (
-        merged.select(F.inline(leaders).alias("productcode", "approx_lines"), "total_lines")
-        .where(F.col("approx_lines") >= bar * F.col("total_lines"))
-    )
+    found = merged.select(F.inline(leaders).alias("productcode", "approx_lines"), "total_lines")
+    return found.where(F.col("approx_lines") >= bar * F.col("total_lines"))

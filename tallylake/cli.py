@@ -110,7 +110,7 @@ def _lake(args: Namespace) -> Lake:
 def _source(args: Namespace) -> TableReader:
     if args.source_dir:
         return source_reader(build_session(), args.source_dir)
-    login = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    login = {key: os.environ[var] for key, var in CREDENTIAL_VARIABLES.items() if var in os.environ}
     database = Database(build_session(), args.jdbc_url, login, args.slices)
     database.check_connection(list(TABLES_BY_NAME))
     return database.read

@@ -35,7 +35,7 @@ def as_double(amount: Column | str) -> Column:
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """A quotient in doubles, since decimal division drops digits; null unless the divisor is > 0."""
+    """A quotient in doubles, as decimal division drops digits; null unless the divisor is > 0."""
     divisor = _column(denominator).cast("double")
     return F.when(divisor > 0, F.try_divide(_column(numerator).cast("double"), divisor))
 

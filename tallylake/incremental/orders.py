@@ -1,4 +1,4 @@
-"""Nightly order loads: merge them, repair days that ran twice, and follow orders between statuses."""
+"""Nightly order loads: merge them, repair days that ran twice, and follow status changes."""
 
 from __future__ import annotations
 
@@ -54,7 +54,8 @@ def with_change_type(merged: DataFrame, original: DataFrame) -> DataFrame:
         .when(F.struct(*ORDERS.columns) == F.col("before"), "unchanged")
         .otherwise("updated")
     )
-    return merged.join(before, "ordernumber", "left").withColumn("change_type", change).drop("before")
+    labelled = merged.join(before, "ordernumber", "left").withColumn("change_type", change)
+    return labelled.drop("before")
 
 
 def store_by_load_date(zone: Zone, loads: DataFrame) -> PartitionedTable:
@@ -70,8 +71,9 @@ def replace_doubled_days(table: PartitionedTable) -> list[date]:
     Only those partitions are rewritten. One instant per such date is all that leaves the cluster.
     """
     instant = F.unix_micros("ingest_ts")
-    days = table.read().groupBy("load_date").agg(F.min(instant).alias("a"), F.max(instant).alias("z"))
-    last_runs = dict(days.where("a < z").select("load_date", "z").collect())
+    extremes = [F.min(instant).alias("first_run"), F.max(instant).alias("last_run")]
+    days = table.read().groupBy("load_date").agg(*extremes)
+    last_runs = dict(days.where("first_run < last_run").drop("first_run").collect())
     kept = table.read(last_runs).where(instant.isin(list(last_runs.values()))).distinct()
     table.replace(last_runs, table.clustered(kept))
     return sorted(last_runs)
@@ -79,7 +81,8 @@ def replace_doubled_days(table: PartitionedTable) -> list[date]:
 
 def load_days(table: PartitionedTable, replaced: list[date]) -> DataFrame:
     """The rows, orders and last run that are stored for each load date."""
-    return table.read().groupBy("load_date").agg(
+    by_date = table.read().groupBy("load_date")
+    return by_date.agg(
         F.col("load_date").isin(replaced).alias("replaced"),
         F.count("*").alias("row_count"),
         F.count_distinct("ordernumber").alias("order_count"),

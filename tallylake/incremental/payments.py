@@ -91,7 +91,8 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the monthly report side by side; a month that one of them lacks shows zeros."""
     earlier = before.toDF("year_month", "payments_before", "revenue_before")
     later = after.toDF("year_month", "payments_after", "revenue_after")
-    return earlier.join(later, "year_month", "full").fillna(0).select(
+    both = earlier.join(later, "year_month", "full").fillna(0)
+    return both.select(
         "year_month", "payments_before", "payments_after", "revenue_before", "revenue_after"
     )
 

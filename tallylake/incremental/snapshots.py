@@ -41,10 +41,8 @@ def changes(loads: DataFrame, key: Sequence[str]) -> DataFrame:
     differing = [
         F.when(~F.col("now")[name].eqNullSafe(F.col("before")[name]), name) for name in compared
     ]
-    arrival = (
-        F.when(F.col("held_before"), F.when(F.col("now") != F.col("before"), "updated"))
-        .when(F.isnotnull("previous_run"), "inserted")
-    )
+    updated = F.when(F.col("now") != F.col("before"), "updated")
+    arrival = F.when(F.col("held_before"), updated).when(F.isnotnull("previous_run"), "inserted")
     events = F.stack(
         F.lit(2),
         F.col("ingest_ts"),
@@ -110,7 +108,9 @@ def sales_by_country_as_of(payments: DataFrame, customer_loads: DataFrame) -> Da
         .withColumn("load", in_force)
         .dropna(subset=["payments", "load"])
         .groupBy(F.year("day").alias("payment_year"), "load.country")
-        .agg(F.sum("payments").alias("payment_count"), as_double(F.sum("paid")).alias("total_sales"))
+        .agg(
+            F.sum("payments").alias("payment_count"), as_double(F.sum("paid")).alias("total_sales")
+        )
     )
 
 

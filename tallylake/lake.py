@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from tallylake.sources import files
 from tallylake.sources.catalog import Zone
 from tallylake.sources.landing import LandingZone
 
+log = logging.getLogger(__name__)
+
 
 class Lake:
     """The zones under one root, which may be any URI that Spark can write to.
@@ -43,7 +46,9 @@ class Lake:
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the shared work folder, with database names of its own."""
         name = f"sales_{uuid4().hex}"
-        return cls(spark, f"{workspace.shared_folder(spark)}/{name}", name=name)
+        lake = cls(spark, f"{workspace.shared_folder(spark)}/{name}", name=name)
+        log.info("writing to a new lake at %s", lake.root)
+        return lake
 
     def zone(self, role: str, prefix: str | None = None) -> Zone:
         """The Parquet tables under ``prefix``, listed in the database ``<name>_<role>``."""

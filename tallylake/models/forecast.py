@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.analytics.revenue import revenue_by_country_and_month
@@ -31,12 +31,13 @@ def forecast_monthly_revenue(payments: DataFrame, customers: DataFrame, start: d
     monthly = materialize(revenue_by_country_and_month(payments, customers))
     ahead = F.col("month") - first_month
 
-    pooled = dict(monthly.where(ahead < 0).groupBy(ahead).agg(as_double(F.sum("revenue"))).collect())
+    all_countries = monthly.where(ahead < 0).groupBy(ahead).agg(as_double(F.sum("revenue")))
+    pooled = dict(all_countries.collect())
     history = [max(pooled.get(month, 0.0), 0.0) for month in range(min(pooled, default=0), 0)]
     growth = _growth(history)
     factors = [growth * share for share in _season(history)]
 
-    def revenue_in(first: int, last: int):
+    def revenue_in(first: int, last: int) -> Column:
         return as_double(F.sum(F.when(ahead.between(first, last), F.col("revenue"))))
 
     countries = monthly.groupBy("country").agg(
@@ -44,7 +45,8 @@ def forecast_monthly_revenue(payments: DataFrame, customers: DataFrame, start: d
         revenue_in(-12, -1).alias("last_year"),
         F.array(*(revenue_in(month, month) for month in range(12))).alias("actuals"),
     )
-    months = countries.where("since < 0").select("*", F.posexplode("actuals").alias("ahead", "actual"))
+    actuals = F.posexplode("actuals").alias("ahead", "actual")
+    months = countries.where("since < 0").select("*", actuals)
     level = F.greatest("last_year", F.lit(0.0))
     return months.select(
         "country",

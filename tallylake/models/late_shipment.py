@@ -67,7 +67,9 @@ def predict_late_shipment(
 def _describe(orders: DataFrame, order_lines: DataFrame, customers: DataFrame) -> DataFrame:
     line_counts = order_lines.groupBy("ordernumber").count()
     countries = customers.select("customernumber", match_key("country").alias("country"))
-    dates = orders.select("ordernumber", "customernumber", "orderdate", "requireddate", "shippeddate")
+    dates = orders.select(
+        "ordernumber", "customernumber", "orderdate", "requireddate", "shippeddate"
+    )
     return (
         lookup(dates, countries, "customernumber", "left")
         .join(line_counts, "ordernumber", "left")

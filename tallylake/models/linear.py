@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tallylake.workspace import materialize_and_measure
 
-# Just enough of a penalty to keep the fit defined when features are constant or separate the labels.
+# Just enough of a penalty to keep the fit defined if features are constant or separate the labels.
 _RIDGE = 1e-4
 _TOLERANCE = 1e-2
 _MAX_SCORE = 30.0
 
 
-def fit_probability(rows: DataFrame, features: Sequence[Column], label: Column, weight: Column) -> Column:
+def fit_probability(
+    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column
+) -> Column:
     """Logistic regression; ``label`` is the share of a row's ``weight`` that came out true."""
     return _fit(rows, features, label, weight, "binomial")
 

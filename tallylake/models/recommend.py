@@ -33,7 +33,7 @@ _PLACES_PER_ROW = 1024
 def recommend_products(
     order_lines: DataFrame, orders: DataFrame, products: DataFrame, before: date, count: int = 10
 ) -> DataFrame:
-    """The best ``count`` new products for each customer, from purchases ordered ``before`` a date."""
+    """The best ``count`` new products for each customer, from orders placed ``before`` a date."""
     purchases = materialize(_purchases(order_lines, orders, products, before))
     places = materialize(_shelve(purchases))
     offers = _offers(_interests(purchases), places, count)
@@ -92,7 +92,9 @@ def _interests(purchases: DataFrame) -> DataFrame:
 def _offers(interests: DataFrame, places: DataFrame, count: int) -> DataFrame:
     """The scored products at the head of each shelf that a customer is interested in."""
     shelves = places.groupBy("shelf").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.sum("buyers").alias("all_buyers")
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.sum("buyers").alias("all_buyers"),
     )
     reach = F.least("last", F.col("first") + F.col("owned") + count - 1)
     pieces = lookup(interests, shelves, "shelf").select(

@@ -51,7 +51,7 @@ def customer_segments(payments: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _nearest(centres: Sequence[Point]) -> Column:
-    """The squared ``distance`` from ``point`` to the closest centre, and that centre's ``segment``."""
+    """The ``segment`` whose centre is closest to ``point``, and the squared ``distance`` to it."""
     options = []
     for segment, centre in enumerate(centres):
         distance = " + ".join(f"pow(point[{i}] - ({x!r}d), 2)" for i, x in enumerate(centre))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def key_violations(
     rows: DataFrame, key: Sequence[str], holds_null: Column | None = None
 ) -> DataFrame:
-    """Each value of ``key`` that holds a null or is repeated, with ``record_count`` and ``problem``.
+    """Each ``key`` that holds a null or is repeated, with its ``record_count`` and ``problem``.
 
     By default a key holds a null if any of its columns is null.
     """

@@ -103,7 +103,7 @@ def _double_reach(state: DataFrame) -> DataFrame:
     """Take the state from a reach of n steps to one of 2n.
 
     ``ancestor`` is the node n steps up, if any. ``size`` and ``total`` cover the descendants fewer
-    than n steps down. ``lowest`` is the least node fewer than n steps up, which comes to name a ring.
+    than n steps down. ``lowest``, the least node fewer than n steps up, comes to name a ring.
     """
     climbing = state.where(F.isnotnull("ancestor"))
     above = state.select(

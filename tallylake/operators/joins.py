@@ -56,7 +56,8 @@ def salted_join(
     The salt is a hash of the row, so a task that is run again sends each row to the same place.
     Facts should therefore include a column that tells them apart.
     """
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    many = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    salts = F.when(is_hot, many).otherwise(1)
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, _SALT], how).drop(_SALT)

@@ -49,7 +49,7 @@ _LAST_KNOWN = _Fold(
 
 @dataclass(frozen=True)
 class _Pass:
-    """Fold each of ``values`` from the start of the group to ``frame_end``, relative to each row."""
+    """Fold each of ``values`` from the start of the group to ``frame_end`` rows past each row."""
 
     fold: _Fold
     values: Mapping[str, Column]
@@ -80,7 +80,7 @@ class Scan:
         return self._run(rows, _Pass(_LAST_KNOWN, values, order_by))
 
     def rank_descending(self, rows: DataFrame, name: str, measure: str, row_id: str) -> DataFrame:
-        """Add 1 plus the number of rows with a greater ``measure``; ``row_id`` is a unique column."""
+        """Add 1 plus the number of rows with a greater ``measure``. ``row_id`` must be unique."""
         greatest_first = Window.partitionBy(*self.group_by).orderBy(F.desc(measure))
         return rows.withColumn(name, F.rank().over(greatest_first))
 
@@ -92,7 +92,7 @@ class SlicedScan(Scan):
     """Ordered passes over large groups, or over a whole table.
 
     The rows are cut into slices, equal ranges of the sort order, one per shuffle partition. Each
-    slice is scanned by itself and corrected by what the earlier slices carry into it. Only the first
+    one is scanned by itself and corrected by what the earlier slices carry into it. Only the first
     group of a slice can have begun earlier, so there is at most one carried row per slice, whatever
     the size of the data. That bound is why the carried rows may be broadcast.
     """
@@ -137,7 +137,9 @@ def _up_to(partition_by: Sequence[str], order_by: Order, frame_end: int) -> Wind
     return window.rowsBetween(Window.unboundedPreceding, frame_end)
 
 
-def _scan_slices(rows: DataFrame, stored: DataFrame, group_by: Sequence[str], step: _Pass) -> DataFrame:
+def _scan_slices(
+    rows: DataFrame, stored: DataFrame, group_by: Sequence[str], step: _Pass
+) -> DataFrame:
     """Run ``step`` over ``rows``, which are the ``stored`` slices with any columns added so far."""
     # As a struct, a null group joins to itself. Without groups, every row is in the same one.
     group = F.struct(*group_by) if group_by else F.isnotnull(_SLICE)

@@ -22,7 +22,7 @@ _PAIR = ["item_a", "item_b"]
 
 
 def frequent_pairs(entries: DataFrame, min_baskets: int, tile_size: int = 500) -> DataFrame:
-    """From distinct ``(basket, item)`` rows, each ``item_a < item_b`` with its shared ``baskets``."""
+    """From distinct ``(basket, item)`` rows, each ``item_a < item_b`` and their ``baskets``."""
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large, found = materialize_and_measure(sizes.where(F.col("size") > tile_size), n=F.count("*"))
     if found["n"] == 0:

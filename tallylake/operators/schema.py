@@ -66,7 +66,7 @@ def enforce_schema(
     """Give ``rows`` the columns and types of ``schema`` in one projection. No row is dropped.
 
     Columns are found by name, in any order and case; a missing one is an error. Undeclared columns
-    are dropped, except those in ``keep``, which come first. A column declared as anything other than
+    are dropped, except those in ``keep``, which come first. A column that is not declared as
     an integer, double, string, date or timestamp passes through as it is.
     """
     present = {column.name.lower(): column.dataType for column in rows.schema}

@@ -14,11 +14,13 @@ _MIN_SIGHTINGS = 5
 def hot_key_test(rows: DataFrame, key: Sequence[str], one_in: int) -> Column | None:
     """A condition that holds for values of ``key`` with more than one row in ``one_in``, if any.
 
-    Fewer than ``one_in`` values can be that frequent, which bounds what is collected. The shares are
-    estimated from a probe of the key columns; they only ever decide how work is divided, never which
+    Fewer than ``one_in`` values can be that frequent, which bounds what is collected. Shares are
+    estimated from a probe of the key columns; they only decide how work is divided, never which
     rows come out. The condition applies to any frame that has the key columns.
     """
-    fingerprint = F.xxhash64(*(F.col(f.name).try_cast(f.dataType) for f in rows.select(*key).schema))
+    # Equal values hash alike only if their types agree, so other frames' keys are cast to these.
+    typed_key = [F.col(f.name).try_cast(f.dataType) for f in rows.select(*key).schema]
+    fingerprint = F.xxhash64(*typed_key)
     probe = rows.select(fingerprint.alias("fingerprint")).sample(_PROBE_FRACTION, seed=0)
     sightings = probe.groupBy("fingerprint").count()
     seen, probed = F.col("count"), sightings.agg(F.sum("count")).scalar()

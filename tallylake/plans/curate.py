@@ -42,7 +42,7 @@ class Curation:
     concurrency: int = DEFAULT_CONCURRENCY
 
     def curate_rows(self, table: Table, text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Type, stamp, write and register one table; ``keep`` names undeclared columns to retain."""
+        """Type, stamp, write and register a table; ``keep`` names undeclared columns to retain."""
         typed = enforce_schema(text, table.curated_schema, self.coercion, keep)
         write = self.lake.curated.append if self.append else self.lake.curated.overwrite
         stored = write(
@@ -59,7 +59,9 @@ class Curation:
         """Curate what the extract landed."""
         for_each(self.lake.spark, tables, self.curate_snapshot, self.concurrency)
 
-    def curate_deliveries(self, deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+    def curate_deliveries(
+        self, deliveries: DataFrame, tables: Sequence[Table] = TABLES
+    ) -> DataFrame:
         """Curate delivered files. Return the rejected ones, as listed in the quarantine zone.
 
         The files of several tables are first sorted into a folder per table, so that each table
@@ -78,7 +80,8 @@ class Curation:
             return self.curate_rows(table, table_records(deliveries, table))
 
         def report_rejected() -> DataFrame:
-            return self.lake.quarantine.overwrite(REJECTED_FILES, rejected_files(deliveries, tables))
+            rejected = rejected_files(deliveries, tables)
+            return self.lake.quarantine.overwrite(REJECTED_FILES, rejected)
 
         steps = [report_rejected, *(partial(curate, table) for table in tables)]
         rejected, *_ = for_each(self.lake.spark, steps, lambda step: step(), self.concurrency)

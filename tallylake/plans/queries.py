@@ -67,7 +67,7 @@ def curate_customers_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def curate_orders_null_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate delivered orders with missing text spelled ``None``, for consumers that expect it so."""
+    """Curate delivered orders with missing text spelled ``None``, as some consumers expect."""
     return _curate_delivered(spark, data_dir, model.ORDERS, Coercion(null_string="None"))
 
 

@@ -35,7 +35,7 @@ def snapshot_records(landing: LandingZone, tables: Sequence[Table] = TABLES) ->
 
 
 def header_drift(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """For each delivered file: missing, extra and reordered columns, and records of the wrong width."""
+    """For each file: missing, extra and reordered columns, and records of the wrong width."""
 
     def is_ragged(record: Column) -> Column:
         return F.size(csv_text.fields(record)) != F.size("header")

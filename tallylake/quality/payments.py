@@ -18,7 +18,7 @@ DELIVERY_ORDER = ("landed_at", "record_id")
 
 
 def typed_payments(landed: DataFrame) -> DataFrame:
-    """Delivered records typed, with null for whatever is unusable and the text kept in ``landed``."""
+    """Delivered records typed, with null for what is unusable and the text kept in ``landed``."""
     return enforce_schema(
         landed.withColumn("landed", F.struct(*PAYMENTS.columns)),
         PAYMENTS.curated_schema,

@@ -13,7 +13,8 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     the most frequent value go to the smallest.
     """
     columns = [name for name, kind in rows.dtypes if kind == "string"]
-    counted = rows.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+    cells = rows.unpivot([], columns, "column_name", "value")
+    counted = cells.groupBy("column_name", "value").count()
     # A count of nothing for each column, so that an empty table still gets its rows.
     blank = rows.sparkSession.range(1).select(
         F.explode(F.lit(columns)), F.lit(None).cast("string"), F.lit(0).cast("long")

@@ -42,20 +42,24 @@ def reconcile_reports(read_table: TableReader, read_report: TableReader) -> Data
         for report in (standard.SALES_BY_COUNTRY, standard.PRODUCT_PERFORMANCE, *unjoined)
     )
     built = measures.groupBy("report").agg(total(tally("measure")).alias("report_total"))
-    return sources.join(built, "report", "left").withColumn("report_total", as_double("report_total"))
+    tied = sources.join(built, "report", "left")
+    return tied.withColumn("report_total", as_double("report_total"))
 
 
 def compare_copies(
     read_source: TableReader, read_copy: TableReader, tables: Sequence[Table] = TABLES
 ) -> DataFrame:
-    """For each table with any rows: how many each side has, and how many have no equal on the other.
+    """For each table with rows: how many each side has, and how many have no equal on the other.
 
     Row counts can agree while values were mangled on the way, so whole rows are compared, in their
     curated types. Only a 64-bit fingerprint of each row is shuffled.
     """
 
     def fingerprints(rows: DataFrame, table: Table, is_source: bool) -> DataFrame:
-        values = [f"CAST({sql_name(f.name)} AS {f.dataType.simpleString()})" for f in table.curated_schema]
+        values = [
+            f"CAST({sql_name(field.name)} AS {field.dataType.simpleString()})"
+            for field in table.curated_schema
+        ]
         # A hash skips nulls, so their places have to be hashed as well.
         nulls = [f"{value} IS NULL" for value in values]
         return rows.selectExpr(

@@ -1,4 +1,4 @@
-"""Find the ready-made queries: the functions of ``(spark, data_dir)`` in each ``queries`` module."""
+"""Find the ready-made queries: the functions of ``(spark, data_dir)`` in ``queries`` modules."""
 
 from __future__ import annotations
 

@@ -36,8 +36,9 @@ def clustered(
 
 
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces its target with Snappy Parquet."""
-    return rows.write.mode("overwrite").option("compression", "snappy").partitionBy(*partition_by)
+    """A writer that replaces its whole target with Snappy Parquet."""
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    return writer.options(compression="snappy", partitionOverwriteMode="static")
 
 
 def _column_list(fields: Sequence[StructField]) -> str:
@@ -131,7 +132,7 @@ class Zone:
         spread_by: Sequence[str] = (),
         hidden: Collection[str] = (),
     ) -> DataFrame:
-        """Replace a table's files and definition; ``hidden`` columns are stored but not declared."""
+        """Replace a table's files and definition. ``hidden`` columns are stored, not declared."""
         arranged = clustered(rows, partition_by, spread_by)
         parquet_writer(arranged, partition_by).parquet(self.path(table))
         self.declare(table, [f for f in rows.schema if f.name not in hidden], partition_by)

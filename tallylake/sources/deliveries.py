@@ -2,7 +2,7 @@
 
 Another system's extract cannot be trusted to keep one layout: columns get reordered, added and
 left out from file to file, and Spark's CSV reader would apply the first header to them all. Here a
-*delivery* is a row ``(file_id, table_name, landed_at, csv_text)``, and every file is read by its own
+*delivery* is a row ``(file_id, table_name, landed_at, csv_text)``, and each one is read by its own
 header. A file that lacks a declared column is rejected whole.
 """
 
@@ -23,10 +23,15 @@ _RECORDS_PER_DEAL = 1000
 _IDENTITY = ("file_id", "table_name", "landed_at")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``folder/<table>/*.csv`` as deliveries; ``file_id`` is a hash of the file's path."""
-    found = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.csv", recursiveFileLookup=True
+def read_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
+    """The files ``folder/<table>/*.csv`` as deliveries; ``file_id`` is a hash of the path."""
+    reader = spark.readStream if as_stream else spark.read
+    found = reader.load(
+        folder,
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        pathGlobFilter="*.csv",
+        recursiveFileLookup=True,
     )
     return found.select(
         F.xxhash64("path").alias("file_id"),
@@ -100,5 +105,6 @@ def _lines(files: DataFrame) -> DataFrame:
         return files.where(chosen).select(*_IDENTITY, "positions", numbered)
 
     is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    dealt = records_of(is_large).repartition("file_id", F.floor(F.col("number") / _RECORDS_PER_DEAL))
+    deal = F.floor(F.col("number") / _RECORDS_PER_DEAL)
+    dealt = records_of(is_large).repartition("file_id", deal)
     return records_of(~is_large).union(dealt)

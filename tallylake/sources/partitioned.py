@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,10 @@ class PartitionedTable:
         files.write_text(self._spark, self._schema_file, rows.schema.json())
         files.write_text(self._spark, self._pending_file)
 
+    def stored_schema(self) -> StructType:
+        """The schema that the table was created with, which a catalog may have forgotten."""
+        return StructType.fromJson(json.loads(files.read_text(self._spark, self._schema_file)))
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table, or some of its partitions, after finishing any update that was cut short."""
         self._recover()
@@ -93,14 +97,14 @@ class PartitionedTable:
         stored = self.read(partitions)
         changed_keys = changes.select(*key)
         if resolve:
-            changes = resolve(stored.join(changed_keys, list(key), "left_semi").unionByName(changes))
+            rivals = stored.join(changed_keys, list(key), "left_semi")
+            changes = resolve(rivals.unionByName(changes))
         untouched = stored.join(changed_keys, list(key), "left_anti")
         self.replace(partitions, untouched.unionByName(self.clustered(changes)))
 
     def _recover(self) -> None:
         if not self.zone.is_declared(self.name):
-            schema = StructType.fromJson(json.loads(files.read_text(self._spark, self._schema_file)))
-            self.zone.declare(self.name, schema, [self.partition_column])
+            self.zone.declare(self.name, self.stored_schema(), [self.partition_column])
         if pending := files.read_text(self._spark, self._pending_file):
             self._swap_in(**json.loads(pending))
 
@@ -114,11 +118,11 @@ class PartitionedTable:
         clauses = {p: f"PARTITION ({sql_name(column)} = {sql_string(p)})" for p in partitions}
         self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses.values())}")
         # A dynamic overwrite skips partitions that get no rows, which would keep their old ones.
+        nulls = ", ".join(["NULL"] * (len(staged.columns) - 1))
         for emptied in clauses.keys() - {str(value) for value in written()["filled"]}:
             self._spark.sql(
                 f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'static')"
-                f" {clauses[emptied]} SELECT * FROM {{nothing}}",
-                nothing=staged.drop(column).where(F.lit(False)),
+                f" {clauses[emptied]} SELECT {nulls} WHERE false"
             )
         self._spark.catalog.refreshTable(table)
         files.write_text(self._spark, self._pending_file)
@@ -129,14 +133,16 @@ class IdRanges:
     """Partition by runs of ``width`` consecutive ids, reusing ``count`` partitions in turn.
 
     Loads mostly touch recent ids, so ranges confine a merge to few partitions, where a hash would
-    scatter it over all of them. A table must keep the ranges it was created with.
+    scatter it over all of them. A table keeps the ranges that it was created with.
     """
 
     width: int = 1 << 20
     count: int = 256
 
-    def of(self, id_column: str) -> Column:
-        return F.expr(f"int(pmod({sql_name(id_column)} div {self.width}, {self.count}))")
+    def assign(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """Add the partition column, which carries these settings as its metadata."""
+        id_range = F.expr(f"int(pmod({sql_name(id_column)} div {self.width}, {self.count}))")
+        return rows.withColumn(_ID_RANGE, id_range).withMetadata(_ID_RANGE, asdict(self))
 
 
 class KeyedTable:
@@ -153,14 +159,14 @@ class KeyedTable:
         self._table = PartitionedTable(zone, name, _ID_RANGE, spread_by=key)
         self._key = key
         self._resolve = resolve
-        self._range = ranges.of(key[0])
+        self._ranges = ranges
 
     def exists(self) -> bool:
         return self._table.exists()
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``, which hold each key once."""
-        self._table.create(rows.withColumn(_ID_RANGE, self._range))
+        self._table.create(self._ranges.assign(rows, self._key[0]))
 
     def read(self, id_ranges: Collection[int] | None = None) -> DataFrame:
         """The table, or only the ranges that an upsert returned."""
@@ -172,13 +178,15 @@ class KeyedTable:
         Without a resolver the changes must hold each key once. Upserting the same changes again
         alters nothing. Returns the id ranges that were touched.
         """
-        if self._resolve:
-            changes = self._resolve(changes)
+        exists = self.exists()
+        ranges = self._ranges
+        if exists:
+            ranges = IdRanges(**self._table.stored_schema()[_ID_RANGE].metadata)
+        changes = ranges.assign(self._resolve(changes) if self._resolve else changes, self._key[0])
+
         with workspace.temporary_folder(changes.sparkSession) as folder:
-            changes, found = workspace.store(
-                changes.withColumn(_ID_RANGE, self._range), folder, ranges=F.collect_set(_ID_RANGE)
-            )
-            if self.exists():
+            changes, found = workspace.store(changes, folder, ranges=F.collect_set(_ID_RANGE))
+            if exists:
                 self._table.merge(changes, self._key, found["ranges"], self._resolve)
             else:
                 self._table.create(changes)

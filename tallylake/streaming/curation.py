@@ -38,8 +38,8 @@ def curate_deliveries(
     name = streamed_name(table)
 
     def append(rows: DataFrame, zone: Zone, job: str) -> StreamingQuery:
-        sink = rows.writeStream.format("parquet").options(path=zone.path(name), compression="snappy")
-        return start(sink, lake, job, every)
+        sink = rows.writeStream.format("parquet").option("compression", "snappy")
+        return start(sink.option("path", zone.path(name)), lake, job, every)
 
     return [
         append(stamped.drop("landed_at"), lake.curated, name),

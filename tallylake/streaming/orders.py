@@ -22,7 +22,8 @@ def fulfillment_report(lake: Lake, ranges: IdRanges = IdRanges()) -> KeyedTable:
     """The report that :func:`track_fulfillment` keeps: each order's newest load, and its first."""
 
     def newest(loads: DataFrame) -> DataFrame:
-        return latest_per_key(loads, ORDERS.primary_key, ["ingest_ts"], first_seen=F.min("first_seen"))
+        first_seen = F.min("first_seen")
+        return latest_per_key(loads, ORDERS.primary_key, ["ingest_ts"], first_seen=first_seen)
 
     return KeyedTable(lake.presentation, FULFILLMENT, ORDERS.primary_key, newest, ranges)
 
@@ -32,7 +33,7 @@ def track_fulfillment(
 ) -> StreamingQuery:
     """Upsert order loads, which may arrive repeated and out of order, into the fulfillment report.
 
-    The report is the only state. A late load can lower ``first_seen`` but never replaces a newer one.
+    The report is the only state. A late load may lower ``first_seen`` but replaces no newer one.
     """
     rows = order_fulfillment(loads).select(
         *ORDERS.columns, "fulfillment_days", F.col("ingest_ts").alias("first_seen"), "ingest_ts"
@@ -41,7 +42,11 @@ def track_fulfillment(
 
 
 def flag_unpaid_shipments(
-    lake: Lake, orders: DataFrame, payments: DataFrame, grace_days: int = 30, every: str | None = None
+    lake: Lake,
+    orders: DataFrame,
+    payments: DataFrame,
+    grace_days: int = 30,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of the shipments after which the customer paid nothing for ``grace_days``.
 
@@ -91,7 +96,8 @@ def _period(day: str, grace_days: int) -> Column:
 def _receipts(payments: DataFrame, grace_days: int) -> DataFrame:
     """Per customer and period: the first and last day with money, and the last with any payment."""
     paid_on = F.when(F.col("amount") > 0, F.col("paymentdate"))
-    return payments.groupBy("customernumber", _period("paymentdate", grace_days).alias("period")).agg(
+    period = _period("paymentdate", grace_days)
+    return payments.groupBy("customernumber", period.alias("period")).agg(
         F.min(paid_on).alias("first_paid"),
         F.max(paid_on).alias("last_paid"),
         F.max("paymentdate").alias("last_seen"),
@@ -111,7 +117,7 @@ def _not_cleared(shipments: DataFrame, receipts: DataFrame, grace_days: int) ->
         .groupBy("customernumber", "period")
         .agg(F.max("last_paid").alias("last_paid"), F.min("first_paid").alias("first_paid"))
     )
-    cleared = (F.col("last_paid") >= F.col("shippeddate")) | (F.col("first_paid") <= F.col("due_date"))
+    cleared = F.expr("last_paid >= shippeddate OR first_paid <= due_date")
     dated = shipments.withColumn("period", _period("shippeddate", grace_days))
     return (
         lookup(dated, nearest, ["customernumber", "period"], "left")

@@ -23,8 +23,10 @@ LIFETIME_VALUE = "live_clv"
 LANDING_MONITOR = "landing_monitor"
 
 
-def track_monthly_revenue(lake: Lake, landed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """The batch report's own logic over the stream. Every record counts; the state is a row a month."""
+def track_monthly_revenue(
+    lake: Lake, landed: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """The batch report's own logic over the stream. Every record counts; state is a row a month."""
     totals = monthly_payments(enforce_schema(landed, PAYMENTS.curated_schema))
     return start_report(totals, lake, MONTHLY_REVENUE, every)
 
@@ -102,7 +104,8 @@ def track_lifetime_value(
     Each batch is merged into a table that holds the latest version of every payment. Its customers
     are then summed again from that table, so a correction replaces an amount and never adds to it.
     """
-    ledger = KeyedTable(lake.curated, "live_payments", PAYMENTS.primary_key, latest_payments, ranges)
+    key = PAYMENTS.primary_key
+    ledger = KeyedTable(lake.curated, "live_payments", key, latest_payments, ranges)
     report = lifetime_values(lake, ranges)
 
     def summed(payments: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs over a dataset folder. Each catches up in a scratch lake and returns its table."""
+"""The streams over a dataset folder. Each catches up in a scratch lake and returns its table."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from tallylake.streaming.runtime import finish
 def stream_curate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered order files, curated as they land."""
     lake = Lake.scratch(spark)
-    finish(*curation.curate_deliveries(lake, stream_table(spark, data_dir, "landing_files"), ORDERS))
+    deliveries = stream_table(spark, data_dir, "landing_files")
+    finish(*curation.curate_deliveries(lake, deliveries, ORDERS))
     return lake.curated.read(curation.streamed_name(ORDERS))
 
 

@@ -47,12 +47,13 @@ def start_batches(
 
 
 def start_report(totals: DataFrame, lake: Lake, report: str, every: str | None) -> StreamingQuery:
-    """Start a job that publishes an aggregate whole after each batch; for groups a calendar bounds."""
+    """Start a job that republishes an aggregate after each batch; for groups a calendar bounds."""
 
     def publish(batch: DataFrame, _: int) -> None:
         lake.presentation.overwrite(report, batch)
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), lake, report, every)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, lake, report, every)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -78,7 +79,7 @@ class Carried:
     def advance(
         self, batch_id: int, new_rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Store ``reduce`` of the earlier table and ``new_rows`` together, and return the result."""
+        """Store and return ``reduce`` of the earlier table and ``new_rows`` together."""
         rows = new_rows
         if batch_id > 0:
             rows = rows.unionByName(self._spark.read.parquet(self._slot(batch_id - 1)))

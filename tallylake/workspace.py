@@ -28,12 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
-    """A new folder that is removed after the block, so that a job that never ends leaves no trail."""
+    """A new folder that is removed after the block, so that an endless job leaves no trail."""
     return files.temporary_folder(spark, shared_folder(spark))
 
 
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
-    """``rows``, and a function that gives the aggregates ``metrics`` once they have been written."""
+    """``rows``, and a function that gives the aggregates ``metrics`` once they are written."""
     if not metrics:
         return rows, dict
     observation = Observation()

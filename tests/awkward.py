@@ -75,7 +75,8 @@ class Awkward(Random):
         return values[7] if self.random() < 1 / 3 else self.choice(values)
 
     def day(self) -> date:
-        return date(2022, 1, 1) + timedelta(self.choice([0, 300, 640, 700, 760]) + self.randrange(70))
+        busy_spell = self.choice([0, 300, 640, 700, 760])
+        return date(2022, 1, 1) + timedelta(busy_spell + self.randrange(70))
 
     def instant(self) -> datetime:
         offset = timedelta(hours=6 * self.randrange(30), microseconds=self.choice([0, 0, -1]))
@@ -146,7 +147,9 @@ class Awkward(Random):
         original = self.choice(payments[:150])
         sound = [str(original[column]) for column in model.PAYMENTS.columns]
         others = [NUMBER_TEXTS, [None, "", "x" * 50, "x" * 51, "Ay"], DATE_TEXTS, NUMBER_TEXTS]
-        fields = [self.choice(bad) if self.random() < 0.25 else ok for ok, bad in zip(sound, others)]
+        fields = [
+            self.choice(junk) if self.random() < 0.25 else text for text, junk in zip(sound, others)
+        ]
         return (record_id, *fields, self.instant())
 
     def file(self, file_id: int, table: model.Table) -> tuple:

@@ -86,7 +86,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).to_view(name)
     return connection
 
 
@@ -107,7 +108,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
     assert layout(actual) == layout(expected), f"{layout(actual)} != {layout(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for got, wanted in zip(*(sorted(tuples(t), key=exact_values_first) for t in (actual, expected))):
+    in_order = [sorted(tuples(table), key=exact_values_first) for table in (actual, expected)]
+    for got, wanted in zip(*in_order):
         assert all(map(same, got, wanted)), f"{got} != {wanted}"
 
 

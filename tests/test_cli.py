@@ -56,7 +56,8 @@ def test_curating_a_folder_of_delivered_files(lake, run, tmp_path, capsys):
 
 def test_a_query_is_written_where_asked(spark, tmp_path):
     output = str(tmp_path / "result")
-    main(["query", "profile_customer_columns", "--data-dir", supplied("sf0.001"), "--output", output])
+    options = ["--data-dir", supplied("sf0.001"), "--output", output]
+    main(["query", "profile_customer_columns", *options])
     assert spark.read.parquet(output).count() == 10
 
 

@@ -23,7 +23,8 @@ TEXTS += ["None", "NULL", "null", "NA", "007", 'a "long", text\n' * 10_000]
 
 
 def delivered(spark, table: str, *texts: str):
-    return frame(spark, SCHEMAS["landing_files"], [(i, table, None, t) for i, t in enumerate(texts)])
+    files = [(file_id, table, None, text) for file_id, text in enumerate(texts)]
+    return frame(spark, SCHEMAS["landing_files"], files)
 
 
 def test_any_text_survives_landing(spark, lake):
@@ -70,7 +71,8 @@ def test_any_text_survives_delivery_under_any_header(spark):
     writer.writerow(["image", "note", "productline", "htmldescription", "textdescription"])
     writer.writerows([text, text, str(i), "", text] for i, text in enumerate(TEXTS))
 
-    found = deliveries.table_records(delivered(spark, "productlines", buffer.getvalue()), PRODUCT_LINES)
+    files = delivered(spark, "productlines", buffer.getvalue())
+    found = deliveries.table_records(files, PRODUCT_LINES)
     expected = Counter((str(i), text, None, text) for i, text in enumerate(TEXTS))
     assert bag(found.select(*PRODUCT_LINES.columns)) == expected
 
@@ -86,7 +88,8 @@ def test_short_long_and_empty_records_and_rejected_files(spark):
     accepted = {("1", "A", None, None), ("2", "B", "d", "5"), (None,) * 4}
 
     def records(**options) -> set:
-        return set(bag(deliveries.table_records(files, PAYMENTS, **options).select(PAYMENTS.columns)))
+        found = deliveries.table_records(files, PAYMENTS, **options)
+        return set(bag(found.select(PAYMENTS.columns)))
 
     assert records() == accepted
     assert records(include_rejected=True) == accepted | {("3", None, "d", None)}

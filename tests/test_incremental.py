@@ -35,8 +35,8 @@ def ledger(spark, lake) -> PaymentLedger:
 @pytest.fixture
 def corrections(spark):
     """Moves January's only payment to March, adds one, and holds one made-up junk record."""
-    records = [("1.0", "A", "2024-03-01", "11"), ("2", "A", "2024-03-02", "5.5"), ("1", "B", "?", "9")]
-    return delivery(spark, 20, *records)
+    moved, added = ("1.0", "A", "2024-03-01", "11"), ("2", "A", "2024-03-02", "5.5")
+    return delivery(spark, 20, moved, added, ("1", "B", "?", "9"))
 
 
 def test_a_correction_can_empty_a_month_and_is_never_undone(spark, lake, ledger, corrections):
@@ -73,7 +73,8 @@ def test_a_merge_that_dies_before_its_report_is_written_is_made_good(
 
 def test_order_loads_may_be_merged_backwards_and_twice(spark, lake, awkward_dir):
     source = read_table(spark, awkward_dir, "src_orders")
-    older, newer = orders.in_batches(read_table(spark, awkward_dir, "order_loads").drop("source"), 2)
+    loads = read_table(spark, awkward_dir, "order_loads").drop("source")
+    older, newer = orders.in_batches(loads, 2)
     table = orders.current_orders(lake.curated, IdRanges(width=5, count=4))
     table.create(source.withColumn("ingest_ts", F.lit(None).cast("timestamp")))
     for batch in (newer, older, older):

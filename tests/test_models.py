@@ -39,7 +39,8 @@ def test_the_forecast_beats_a_flat_repeat_of_last_year(spark, size):
 def test_the_forecast_reports_true_actuals_and_never_learns_from_them(spark, awkward_dir):
     payments, customers = source_tables(spark, awkward_dir, "payments", "customers")
     earlier = payments.where(F.col("paymentdate") < HELD_OUT_FROM)
-    full, blind = (forecast_monthly_revenue(p, customers, HELD_OUT_FROM) for p in (payments, earlier))
+    full = forecast_monthly_revenue(payments, customers, HELD_OUT_FROM)
+    blind = forecast_monthly_revenue(earlier, customers, HELD_OUT_FROM)
     expected = duck(awkward_dir).sql(
         """SELECT country, printf('2024-%02d', m) AS year_month,
                   sum(if(year(paymentdate) = 2023, amount, 0))::DOUBLE / 12 AS baseline_revenue,
@@ -101,7 +102,8 @@ def test_customer_value_reports_true_sums_and_never_learns_from_later_ones(spark
     earlier = payments.where(F.col("paymentdate") < HELD_OUT_FROM)
     full, blind = (predict_customer_value(rows, HELD_OUT_FROM) for rows in (payments, earlier))
     expected = duck(awkward_dir).sql(
-        """SELECT customernumber, sum(if(year(paymentdate) < 2024, amount, 0))::DOUBLE AS past_value,
+        """SELECT customernumber,
+                  sum(if(year(paymentdate) < 2024, amount, 0))::DOUBLE AS past_value,
                   sum(if(year(paymentdate) = 2024, amount, 0))::DOUBLE AS actual_value
            FROM src_payments GROUP BY ALL HAVING min(paymentdate) < '2024-01-01'"""
     )
@@ -125,7 +127,9 @@ def test_segments_are_tight_and_settled(spark, size):
     assert own.sum() <= 0.35 * (points.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize("amounts", [["1"], ["1", "-4", "9"], ["1", "50", "9000", "9000.01", "9000.02"]])
+@pytest.mark.parametrize(
+    "amounts", [["1"], ["1", "-4", "9"], ["1", "50", "9000", "9000.01", "9000.02"]]
+)
 def test_each_of_a_few_distinct_points_gets_a_segment(spark, amounts):
     rows = [(i, "A", date(2024, 1, 1), Decimal(a)) for i, a in enumerate(amounts + ["1"] * 300)]
     found = customer_segments(frame(spark, SCHEMAS["src_payments"], rows))

@@ -54,7 +54,9 @@ def test_a_small_dimension_is_left_for_spark_to_broadcast(spark, skewed):
 
 
 PASSES = {
-    "running_totals": lambda rows, scan: scan.running_totals(rows, [F.desc("id")], x=F.col("value")),
+    "running_totals": lambda rows, scan: scan.running_totals(
+        rows, [F.desc("id")], x=F.col("value")
+    ),
     "with_previous": lambda rows, scan: scan.with_previous(rows, ["id"], x=F.col("value")),
     "fill_forward": lambda rows, scan: scan.fill_forward(
         rows, ["id"], x=F.when(F.col("id").isin(300, 24_000), F.col("id"))
@@ -91,7 +93,7 @@ def random_parents() -> dict:
 
 PARENTS = {
     "deep chain": {node: node - 1 if node else None for node in range(70)},
-    "ring with a long tail": {node: (node * 7 + 7) % 32 if node < 32 else node - 1 for node in range(70)},
+    "ring with a long tail": {n: (n * 7 + 7) % 32 if n < 32 else n - 1 for n in range(70)},
     "one long ring": {node: (node + 11) % 37 for node in range(37)},
     "random": random_parents(),
 }
@@ -107,14 +109,18 @@ def test_hierarchies_against_walking_every_chain(spark, shape):
             chain.append(parents[chain[-1]])
         beyond = parents[chain[-1]]
         ending = hierarchy.TOP if beyond is None else hierarchy.BROKEN
-        found = (hierarchy.CYCLE, None, None) if beyond in chain else (ending, chain[-1], len(chain) - 1)
+        found = (ending, chain[-1], len(chain) - 1)
+        if beyond in chain:
+            found = (hierarchy.CYCLE, None, None)
         roots.add((node, *found))
         sizes.update(chain)
         totals.update(dict.fromkeys(chain, node - 20))
 
-    nodes = frame(spark, "node long, parent long, value long", [(n, p, n - 20) for n, p in parents.items()])
+    rows = [(node, parent, node - 20) for node, parent in parents.items()]
+    nodes = frame(spark, "node long, parent long, value long", rows)
+    rolled_up = [(node, value, sizes[node], totals[node]) for node, _, value in rows]
     assert bag(hierarchy.resolve_roots(nodes)) == Counter(roots)
-    assert bag(hierarchy.subtree_totals(nodes)) == Counter((n, n - 20, sizes[n], totals[n]) for n in parents)
+    assert bag(hierarchy.subtree_totals(nodes)) == Counter(rolled_up)
 
 
 def test_components_against_merging_sets(spark):
@@ -153,4 +159,5 @@ def test_giant_baskets_are_never_paired_up(spark):
 
 def test_composite_keys_may_be_neither_null_nor_repeated(spark):
     rows = frame(spark, "a int, b string", [(1, "x"), (1, "x"), (1, "x "), (2, None)])
-    assert set(bag(key_violations(rows, ["a", "b"]))) == {(1, "x", 2, "duplicate"), (2, None, 1, "null_key")}
+    expected = {(1, "x", 2, "duplicate"), (2, None, 1, "null_key")}
+    assert set(bag(key_violations(rows, ["a", "b"]))) == expected

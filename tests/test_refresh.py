@@ -7,12 +7,14 @@ import re
 import pytest
 
 from tallylake import Lake, Lineage, model
+from tallylake.analytics.receivables import payment_allocation
 from tallylake.plans import inventory
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import ExtractError, extract_tables
+from tallylake.plans.publish import publish_report
 from tallylake.plans.refresh import Refresh, latest_run
 from tallylake.quality.reconcile import compare_copies, reconcile_reports
-from tallylake.reports.standard import ORDER_FULFILLMENT, REPORTS, SALES_BY_COUNTRY
+from tallylake.reports.standard import LIFETIME_VALUE, ORDER_FULFILLMENT, REPORTS, SALES_BY_COUNTRY
 from tallylake.sources.dataset import source_reader
 from tests.support import bag, data_files, physical_plan, supplied
 
@@ -36,7 +38,8 @@ def contents(lake: Lake) -> dict:
 
 
 def instants(lake: Lake) -> set:
-    return {row for t in model.TABLES for row in bag(lake.curated.table(t.name).select("ingest_ts"))}
+    stamps = [lake.curated.table(table.name).select("ingest_ts") for table in model.TABLES]
+    return set().union(*map(bag, stamps))
 
 
 def test_zones_follow_their_prefixes(unbroken):
@@ -61,15 +64,31 @@ def test_lineage_stays_in_the_fulfillment_files_but_out_of_its_table(unbroken):
 
 
 def test_reports_read_only_the_columns_they_need(unbroken):
-    scans = re.findall(r"ReadSchema: (\S+)", physical_plan(SALES_BY_COUNTRY.build(unbroken.curated.read)))
+    plan = physical_plan(SALES_BY_COUNTRY.build(unbroken.curated.read))
 
-    assert set(scans) == {
+    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {
         "struct<customernumber:bigint,amount:double>",
         "struct<customernumber:bigint,country:string>",
     }
     assert "Exchange" not in physical_plan(ORDER_FULFILLMENT.build(unbroken.curated.read))
 
 
+def test_analyses_are_as_exact_on_curated_doubles_as_on_source_decimals(unbroken, source):
+    inputs = ["orders", "orderdetails", "payments"]
+    from_curated = payment_allocation(*map(unbroken.curated.table, inputs))
+    assert bag(from_curated) == bag(payment_allocation(*map(source, inputs)))
+
+
+def test_a_file_landed_by_another_tool_reaches_the_reports(lake, tmp_path):
+    landing = tmp_path / "lake" / "landing"
+    landing.mkdir(parents=True)
+    (landing / "payments.csv").write_text(
+        "customerNumber,checkNumber,paymentDate,amount\n8.0,A,2024-10-19,0.1\n8,B,,0.2\n,C,,\n"
+    )
+    Curation(lake).curate_snapshot(model.PAYMENTS)
+    assert set(bag(publish_report(lake, LIFETIME_VALUE))) == {(8, 0.3), (0, 0.0)}
+
+
 def test_reconciling_exposes_a_doubled_report_and_a_mangled_copy(unbroken, source):
     def doubled(name: str):
         report = unbroken.presentation.table(name)
@@ -106,7 +125,11 @@ def test_a_stopped_refresh_resumes_without_redoing_or_doubling(lake, source, unb
     lineage = Lineage()
     with pytest.raises(RuntimeError, match="power cut"):
         DiesOnOrders(lake, source, lineage, concurrency=1).run()
-    finished = {k: v for k, v in data_files(lake.root).items() if not k.startswith("curated/orders/")}
+    finished = {
+        name: written
+        for name, written in data_files(lake.root).items()
+        if not name.startswith("curated/orders/")
+    }
     assert not lake.curated.has_files("payments") and data_files(lake.presentation.folder) == {}
 
     lake.curated.drop("customers")
@@ -127,7 +150,8 @@ def test_a_stopped_refresh_resumes_without_redoing_or_doubling(lake, source, unb
 def test_curation_can_append_and_partition(lake, source):
     extract_tables(lake, source, ["orders"])
     for _ in range(2):
-        Curation(lake, append=True, partition_by={"orders": ["status"]}).curate_snapshot(model.ORDERS)
+        curation = Curation(lake, append=True, partition_by={"orders": ["status"]})
+        curation.curate_snapshot(model.ORDERS)
 
     runs = bag(lake.curated.table("orders").select("ingest_ts"))
     assert list(runs.values()) == [source("orders").count()] * 2

@@ -23,7 +23,10 @@ def landed(spark):
     return frame(
         spark,
         "Amount string, note string, paymentDate string, checkNumber string, customerNumber string",
-        [("12.5", "extra", "2003-01-06 10:11:12", " A1 ", "1370.0"), ("NaN", None, "6.1.03", None, "x")],
+        [
+            ("12.5", "extra", "2003-01-06 10:11:12", " A1 ", "1370.0"),
+            ("NaN", None, "6.1.03", None, "x"),
+        ],
     )
 
 

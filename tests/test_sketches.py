@@ -63,11 +63,12 @@ def assert_best_sellers(found, counts: dict[str, int]) -> None:
 
 def test_best_sellers(spark, data_dir):
     exact = duck(data_dir).sql("SELECT productcode, count(*) FROM src_orderdetails GROUP BY ALL")
-    assert_best_sellers(queries.approx_best_sellers(spark, data_dir).collect(), dict(exact.fetchall()))
+    found = queries.approx_best_sellers(spark, data_dir).collect()
+    assert_best_sellers(found, dict(exact.fetchall()))
 
 
 def test_best_sellers_among_more_products_than_the_sketch_can_track(spark):
-    code = "CASE WHEN id % 100 = 0 THEN 'just in' WHEN id % 210 = 1 THEN 'just out' ELSE string(id) END"
+    code = "CASE WHEN id % 100 = 0 THEN 'in' WHEN id % 210 = 1 THEN 'out' ELSE string(id) END"
     lines = spark.range(300_000).selectExpr(f"{code} AS productcode")
     counts = lines.groupBy("productcode").count().toArrow().to_pydict()
     assert_best_sellers(sketches.best_sellers(lines).collect(), dict(zip(*counts.values())))

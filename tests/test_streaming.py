@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallylake.model import ORDERS
+from tallylake.model import ORDERS, PAYMENTS
 from tallylake.sources.dataset import read_table, stream_table
-from tallylake.sources.deliveries import rejected_files
+from tallylake.sources.deliveries import read_folder, rejected_files
 from tallylake.sources.partitioned import IdRanges
 from tallylake.streaming import curation, orders, payments, queries
 from tallylake.streaming.runtime import finish
@@ -23,7 +23,7 @@ RANGES = IdRanges(width=20, count=3)
 
 @pytest.fixture
 def run_with_crash(spark, lake, awkward_dir, tmp_path):
-    """Run a job over two batches, undo its last commit so that one is replayed, then feed a third."""
+    """Run a job over two batches, undo its last commit to force a replay, then feed a third."""
 
     def deliver(table: str, batch: int) -> None:
         rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
@@ -60,8 +60,23 @@ def test_files_are_curated_or_rejected_exactly_once(spark, lake, awkward_dir, ru
 
     name = curation.streamed_name(ORDERS)
     rejected = rejected_files(read_table(spark, awkward_dir, "landing_files"), [ORDERS])
-    assert bag(lake.quarantine.read(name).select("file_id")) == bag(rejected.select("file_id")) != {}
-    assert_matches_definition(lake.curated.read(name), queries.stream_curate_landing_files, awkward_dir)
+    reported = bag(lake.quarantine.read(name).select("file_id"))
+    assert reported == bag(rejected.select("file_id")) != {}
+    curated = lake.curated.read(name)
+    assert_matches_definition(curated, queries.stream_curate_landing_files, awkward_dir)
+
+
+def test_files_are_picked_up_from_a_folder_as_they_arrive(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "payments").mkdir(parents=True)
+    for customer in (1, 2):
+        text = f"customernumber,checknumber,paymentdate,amount\n{customer},A,2025-01-09,5\n"
+        (inbox / "payments" / f"{customer}.csv").write_text(text)
+        files = read_folder(spark, str(inbox), as_stream=True)
+        finish(*curation.curate_deliveries(lake, files, PAYMENTS))
+
+    curated = lake.curated.read(curation.streamed_name(PAYMENTS))
+    assert bag(curated.select("customernumber")) == {(1,): 1, (2,): 1}
 
 
 def test_monthly_revenue(lake, awkward_dir, run_with_crash):

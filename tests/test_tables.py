@@ -65,7 +65,8 @@ def months(spark, lake) -> PartitionedTable:
 def test_replace_fills_empties_and_adds_only_the_named_partitions(spark, months, session_mode):
     untouched = data_files(f"{months.path}/month=01")
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
-        months.replace(["02", "03", "04"], frame(spark, "n int, month string", [(9, "02"), (8, "04")]))
+        rows = frame(spark, "n int, month string", [(9, "02"), (8, "04")])
+        months.replace(["02", "03", "04"], rows)
 
     assert set(bag(months.read())) == {(1, "01"), (9, "02"), (8, "04")}
     assert set(bag(spark.read.parquet(months.path).select("n"))) == {(1,), (9,), (8,)}
@@ -100,7 +101,9 @@ def test_upserts_touch_few_ranges_and_may_come_late_or_twice(spark, lake):
     table.upsert(versions((1, None, "first"), (11, None, "first"), (12, None, "first")))
     untouched = data_files(f"{lake.curated.path('t')}/id_range=0")
 
-    newer, older = versions((11, 2, None), (-15, 2, "new")), versions((11, 1, "late"), (12, 1, "late"))
+    table = KeyedTable(lake.curated, "t", ["id"], newest, IdRanges(width=3))
+    newer = versions((11, 2, None), (-15, 2, "new"))
+    older = versions((11, 1, "late"), (12, 1, "late"))
     for batch in (newer, older, newer, versions()):
         table.upsert(batch)
 
