@@ -165,21 +165,13 @@ def bought_together(order_lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
     entries = order_lines.select("ordernumber", "productcode").toDF("basket", "item")
     baskets = entries.agg(F.count_distinct("basket")).scalar()
-    support = materialize(entries.groupBy("item").count())
-
-    pairs = frequent_pairs(entries, min_orders).toDF("product_a", "product_b", "pair_orders")
-    for product, orders in (("product_a", "orders_a"), ("product_b", "orders_b")):
-        in_lines = entries.withColumnRenamed("item", product)
-        pairs = lookup(pairs, support.toDF(product, orders), product, skewed_like=in_lines)
-
+    pairs = frequent_pairs(entries, min_orders).toDF(
+        "product_a", "product_b", "pair_orders", "orders_a", "orders_b"
+    )
     together = F.col("pair_orders").cast("double")
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select(
-        "product_a",
-        "product_b",
-        "pair_orders",
-        "orders_a",
-        "orders_b",
+        "*",
         ratio(together, "orders_a").alias("confidence_a_to_b"),
         ratio(together, "orders_b").alias("confidence_b_to_a"),
         ratio(together * baskets, by_chance).alias("lift"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
+_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
 
 def header(text: Column) -> Column:
@@ -20,19 +20,27 @@ def header(text: Column) -> Column:
     return F.split(F.substring_index(text, "\n", 1), ",")
 
 
+def body(text: Column) -> Column:
+    """Everything after the header."""
+    return F.substr(text, F.length(F.substring_index(text, "\n", 1)) + 1)
+
+
+def pieces(text: Column, records_each: int) -> Column:
+    """The text cut, between records only, into runs of at most ``records_each``."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}\n*+){{1,{records_each}}}+"), 0)
+
+
 def records(text: Column) -> Column:
-    """The records after the header. An empty line outside quotes is no record."""
-    body = F.substr(text, F.length(F.substring_index(text, "\n", 1)) + 1)
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    """The records of a body or a piece. An empty line outside quotes is no record."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def fields(record: Column) -> Column:
-    """The untrimmed text of each field. Most records have no quote and need only a plain split."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    unquoted = F.transform(as_written, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    """Each field, untrimmed and ready for :func:`value`. Most records need only a plain split."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+def value(field: str) -> Column:
+    """The text of the field that the SQL ``field`` gives; null if it is empty."""
+    return F.expr(f"""nullif(replace({field}, '""', '"'), '')""")

@@ -1,7 +1,8 @@
 """Read numbers, dates and instants from text. Junk gives null and never fails a job.
 
 Spark's own casts are too generous (``1d``, ``NaN`` and ``2025-1`` all pass) and too strict
-(``1370.0`` is no integer), so a pattern decides what is valid before anything is cast. Surrounding
+(``1370.0`` is no integer), so a pattern decides what is valid before anything is cast. Matching
+costs several times as much as casting, so ordinary values are recognised without it. Surrounding
 spaces are ignored. No result depends on ANSI mode or on the session's time zone.
 
 Each function takes the name of a string column.
@@ -18,6 +19,7 @@ from tallylake.functions.text import sql_name, sql_string
 
 _PLAIN_NUMBER = sql_string(r"^ *[+-]?[0-9]++(\.[0-9]*+)? *\z")
 _NUMBER = sql_string(r"^ *[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)? *\z")
+_TWENTIETH_DIGIT = sql_string(r"^([^1-9eE]*+(?:[0-9]\.?){19})[0-9]")
 _ISO_DATE = sql_string(
     r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)? *\z"
@@ -32,36 +34,35 @@ def is_number(column: str) -> Column:
 def parse_whole(column: str) -> Column:
     """The number cut toward zero, as a bigint; null for junk and beyond 64 bits.
 
-    The digits are cut as text, since a double would corrupt ids above 2**53 and a decimal would
-    lift ``0.999…`` to 1. For forms such as ``1.25e3``, doubles only say how many digits stand
-    before the point.
+    A double would corrupt ids above 2**53, so the digits are cut as text. Forms such as ``1.25e3``
+    are read as decimals, with the twentieth digit zeroed lest rounding lift ``0.999…`` to 1.
     """
     text = sql_name(column)
-    digits = f"trim(LEADING '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))"
-    magnitude = f"rint(log10(abs(double({text}))) - log10(double('0.' || {digits})))"
-    whole_digits = f"rpad({digits}, int(least(coalesce({magnitude}, 0), 20)), '0')"
-    return F.expr(
-        f"""try_cast(CASE
-            WHEN {text} RLIKE {_PLAIN_NUMBER} THEN substring_index({text}, '.', 1)
-            WHEN {text} RLIKE {_NUMBER}
-                THEN if(startswith(ltrim({text}), '-'), '-0', '0') || {whole_digits}
-        END AS bigint)"""
-    )
+    size = f"abs(try_cast({text} AS double))"
+    digits = f"""CASE
+        WHEN {_is_bare(text)} AND NOT contains({text}, '.') THEN {text}
+        WHEN {text} RLIKE {_PLAIN_NUMBER} THEN substring_index({text}, '.', 1)
+    END"""
+    decimal = f"""try_cast(CASE
+        WHEN {text} NOT RLIKE {_NUMBER} THEN NULL
+        WHEN {size} < 0.5 THEN '0'
+        WHEN {size} < 1e19 THEN regexp_replace({text}, {_TWENTIETH_DIGIT}, '$1' || '0')
+    END AS decimal(38,19))"""
+    return F.expr(f"coalesce(try_cast({digits} AS bigint), try_cast({decimal} AS bigint))")
 
 
 def parse_double(column: str) -> Column:
     """The number as a finite double; null for junk and overflow. Zero is never negative."""
     text = sql_name(column)
-    number = f"try_cast({text} AS double)"
-    return F.expr(
-        f"CASE WHEN {text} RLIKE {_NUMBER} AND abs({number}) < double('inf') THEN {number} + 0d END"
-    )
+    # A remainder by infinity leaves a finite number as it is, and makes NaN of an overflow.
+    finite = f"nanvl(try_cast({text} AS double) % double('inf'), NULL)"
+    return F.expr(f"CASE WHEN {_is_bare(text)} OR {text} RLIKE {_NUMBER} THEN {finite} + 0d END")
 
 
 def parse_date(column: str, formats: Sequence[str] = ()) -> Column:
     """A real ``yyyy-MM-dd`` without its time of day, else the first of ``formats`` that fits."""
     text = sql_name(column)
-    iso = f"CASE WHEN {text} RLIKE {_ISO_DATE} THEN try_cast({text} AS date) END"
+    iso = f"CASE WHEN {_looks_iso(text)} THEN try_cast({text} AS date) END"
     others = [f"date(try_to_timestamp(trim({text}), {sql_string(form)}))" for form in formats]
     return F.expr(f"coalesce({', '.join([iso, *others])})")
 
@@ -71,6 +72,21 @@ def parse_timestamp(column: str, formats: Sequence[str] = ()) -> Column:
     text = sql_name(column)
     bare = f"trim({text})"
     in_utc = f"{bare} || if(length({bare}) = 10, 'T00:00:00Z', 'Z')"
-    iso = f"CASE WHEN {text} RLIKE {_ISO_DATE} THEN try_cast({in_utc} AS timestamp) END"
+    iso = f"CASE WHEN {_looks_iso(text)} THEN try_cast({in_utc} AS timestamp) END"
     others = [f"try_to_timestamp({bare} || ' Z', {sql_string(form + ' X')})" for form in formats]
     return F.expr(f"coalesce({', '.join([iso, *others])})")
+
+
+def _is_bare(text: str) -> str:
+    """Whether the text starts with 1 to 9 and ends in a digit.
+
+    It then has none of the padding, words, prefixes and suffixes that a cast would wrongly accept.
+    """
+    return f"({text} >= '1' AND {text} < ':' AND contains('0123456789', substr({text}, -1)))"
+
+
+def _looks_iso(text: str) -> str:
+    """Whether the text is an ISO date or instant, or else something that a cast will refuse."""
+    dashes = f"substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
+    ordinary = f"octet_length({text}) = 10 AND {dashes} AND {_is_bare(text)}"
+    return f"({ordinary} OR {text} RLIKE {_ISO_DATE})"

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.sizing import fits_broadcast
 from tallylake.operators.skew import hot_key_test
 from tallylake.session import shuffle_partitions
 
@@ -29,9 +30,9 @@ def lookup(
 ) -> DataFrame:
     """Join many ``facts`` to each row of ``dimension``; the result equals a plain join's.
 
-    A dimension within the session's broadcast threshold is joined as it is, and Spark broadcasts
-    it. Beyond that, the facts of each hot key are salted over all tasks, and only those keys'
-    dimension rows are copied to meet them.
+    If either side is within the session's broadcast threshold, the join is left to Spark. Beyond
+    that, the facts of each hot key are salted over all tasks, and only those keys' dimension rows
+    are copied to meet them.
 
     Finding the hot keys evaluates ``facts``. If that is costly, pass a cheaper frame with the same
     spread of ``key``, such as the table they were scanned from, as ``skewed_like``.
@@ -39,7 +40,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps rows of the facts only, so it cannot be {how!r}")
     key = [key] if isinstance(key, str) else list(key)
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension) or fits_broadcast(facts):
         return facts.join(dimension, key, how)
     one_in = max(_ALWAYS_HOT_ONE_IN, shuffle_partitions(facts.sparkSession))
     is_hot = hot_key_test(facts if skewed_like is None else skewed_like, key, one_in)
@@ -61,9 +62,3 @@ def salted_join(
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, _SALT], how).drop(_SALT)
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= threshold

@@ -1,7 +1,10 @@
 """Count, exactly, the pairs of items that share at least a few baskets.
 
-Pairing up a basket costs the square of its size, so only baskets of bounded size are paired
-directly. Large ones go through a prefix filter (Bayardo, Ma and Srikant, "Scaling up all pairs
+Most pairs meet only once, so listing them all would shuffle far more than the input. Each pair is
+left to its rarer item instead, which gathers its partners into a sorted list and passes on only
+those that repeat often enough.
+
+Very large baskets go through a prefix filter (Bayardo, Ma and Srikant, "Scaling up all pairs
 similarity search", WWW 2007): a pair that shares k baskets must share one that is not among the k-1
 largest of either item. Each item is therefore withheld from its k-1 largest baskets, which empties
 the giant ones, and these are merely probed for the pairs found elsewhere. What remains of a large
@@ -10,7 +13,7 @@ basket is cut into tiles, so that no task gets more than one tile's worth of wor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
@@ -19,50 +22,112 @@ from tallylake.workspace import materialize, materialize_and_measure
 
 _ENTRY = ["basket", "item"]
 _PAIR = ["item_a", "item_b"]
+# Items are paired as numbers. From this bit up, a number holds the base-2 logarithm of its item's
+# basket count, so rarer items sort first.
+_FREQUENCY_BIT = 56
+# An item in more than 2**this baskets shares them among several lists, which bounds every list.
+_LOG_BASKETS_PER_LIST = 11
 
 
 def frequent_pairs(entries: DataFrame, min_baskets: int, tile_size: int = 500) -> DataFrame:
-    """From distinct ``(basket, item)`` rows, each ``item_a < item_b`` and their ``baskets``."""
+    """From distinct ``(basket, item)`` rows: each ``item_a < item_b``, the ``baskets`` that they
+    share, and the ``baskets_a`` and ``baskets_b`` that each one is in."""
+    items = materialize(_numbered_items(entries, min_baskets))
+    numbered = lookup(entries, items.drop("count"), "item").select("basket", "number").toDF(*_ENTRY)
+
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large, found = materialize_and_measure(sizes.where(F.col("size") > tile_size), n=F.count("*"))
     if found["n"] == 0:
-        counted = _count_pairs(_whole_baskets(entries))
+        counted = _count_partners(_partner_lists(numbered), F.lit(min_baskets))
     else:
-        counted = _count_with_large_baskets(entries, large, min_baskets, tile_size)
-    return counted.where(F.col("baskets") >= min_baskets)
+        counted = _count_with_large_baskets(materialize(numbered), large, min_baskets, tile_size)
+    return _named(materialize(counted.where(F.col("baskets") >= min_baskets)), items)
+
+
+def _numbered_items(entries: DataFrame, min_baskets: int) -> DataFrame:
+    """Each ``item`` that is in enough baskets, with their ``count`` and a unique ``number``."""
+    frequent = entries.groupBy("item").count().where(F.col("count") >= min_baskets)
+    frequency = F.shiftleft(F.ceil(F.log2("count")), _FREQUENCY_BIT)
+    return frequent.withColumn("number", frequency + F.monotonically_increasing_id())
+
+
+def _named(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Put the items back in place of their numbers, the lesser first."""
+    described = items.select("number", F.struct("item", "count"))
+    half = lookup(pairs, described.toDF("item_a", "one"), "item_a")
+    both = lookup(half, described.toDF("item_b", "other"), "item_b", skewed_like=pairs)
+    a, b = F.least("one", "other"), F.greatest("one", "other")
+    named = both.select(a["item"], b["item"], "baskets", a["count"], b["count"])
+    return named.toDF(*_PAIR, "baskets", "baskets_a", "baskets_b")
+
+
+def _partner_lists(entries: DataFrame) -> DataFrame:
+    """Each ``item_a`` with the sorted ``partners`` that follow it in its baskets, and how many such
+    ``lists`` it has."""
+    # An explicit count stops Spark from merging partitions that are small only until they expand.
+    tasks = shuffle_partitions(entries.sparkSession)
+    frequency = F.shiftright("item_a", _FREQUENCY_BIT)
+    lists = F.ceil(F.pow(2, frequency - _LOG_BASKETS_PER_LIST))
+    return (
+        entries.repartition(tasks, "basket")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("*", F.posexplode("items").alias("place", "item_a"))
+        .where(F.col("place") + 1 < F.size("items"))
+        .select(
+            "item_a",
+            F.pmod(F.xxhash64("basket"), lists).alias("list"),
+            F.slice("items", F.col("place") + 2, F.size("items")).alias("later"),
+        )
+        .repartition(tasks, "item_a", "list")
+        .groupBy("item_a", "list")
+        .agg(F.sort_array(F.flatten(F.collect_list("later"))).alias("partners"))
+        .withColumn("lists", lists)
+    )
+
+
+def _count_partners(lists: DataFrame, needed: Column) -> DataFrame:
+    """The ``baskets`` of each pair. Pairs with fewer than ``needed`` may be left out.
+
+    Where one list holds all of an item's baskets, the first few sightings of every partner are
+    skipped, and are added back for the partners that outlast them.
+    """
+    repeated = F.expr("filter(partners, (partner, i) -> partner = get(partners, i + skipped))")
+    return (
+        lists.withColumn("skipped", F.when(F.col("lists") == 1, needed - 1).otherwise(0))
+        .select("item_a", F.explode(repeated).alias("item_b"), "skipped")
+        .groupBy(*_PAIR)
+        .agg((F.count("*") + F.max("skipped")).alias("baskets"))
+    )
 
 
 def _count_with_large_baskets(
     entries: DataFrame, large: DataFrame, min_baskets: int, tile_size: int
 ) -> DataFrame:
-    frequent = entries.groupBy("item").count().where(F.col("count") >= min_baskets)
-    sized = lookup(entries, large, "basket")
-    in_large = materialize(lookup(sized, materialize(frequent), "item", "left_semi", entries))
-
+    in_large = materialize(lookup(entries, large, "basket"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     placed = in_large.withColumn("place", F.row_number().over(largest_first))
     withheld = materialize(placed.where(F.col("place") < min_baskets).select(*_ENTRY))
     remaining = materialize(in_large.select(*_ENTRY).join(withheld, _ENTRY, "left_anti"))
 
-    ordinary = lookup(entries, large, "basket", "left_anti")
-    tiles = _whole_baskets(ordinary).unionByName(_tiled_baskets(remaining, tile_size))
-    candidates = materialize(_count_pairs(tiles))
+    # Every large basket that an item is in is one that its pairs need not find among the others.
+    chances = in_large.groupBy(F.col("item").alias("item_a"), F.lit(0).alias("list")).count()
+    needed = F.greatest(min_baskets - F.zeroifnull("count"), F.lit(1)).cast("int")
+    lists = _partner_lists(lookup(entries, large, "basket", "left_anti"))
+    candidates = materialize(
+        _count_partners(lists.join(chances, ["item_a", "list"], "left"), needed)
+        .unionByName(_tiled_pairs(remaining, tile_size))
+        .groupBy(*_PAIR)
+        .agg(F.sum("baskets").alias("baskets"))
+    )
     missed = materialize(_count_withheld(candidates, withheld, in_large))
     return candidates.join(missed, _PAIR, "left").select(
         *_PAIR, (F.col("baskets") + F.zeroifnull("missed")).alias("baskets")
     )
 
 
-def _whole_baskets(entries: DataFrame) -> DataFrame:
-    """Each basket as one tile that meets itself."""
-    # An explicit count stops Spark from merging partitions that are small only until they expand.
-    spread = entries.repartition(shuffle_partitions(entries.sparkSession), "basket")
-    baskets = spread.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return baskets.select(F.col("items").alias("items_a"), F.col("items").alias("items_b"))
-
-
-def _tiled_baskets(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Each basket as tiles of about ``tile_size`` items, every tile meeting every other."""
+def _tiled_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs of each basket, from tiles of about ``tile_size`` items that all meet each other."""
     counts = entries.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = (
         lookup(entries, counts, "basket")
@@ -74,16 +139,11 @@ def _tiled_baskets(entries: DataFrame, tile_size: int) -> DataFrame:
     tasks = shuffle_partitions(entries.sparkSession)
     side_a = tiles.toDF("basket", "tile_a", "tile_b", "items_a").repartition(tasks, *meeting)
     side_b = tiles.toDF("basket", "tile_b", "tile_a", "items_b").repartition(tasks, *meeting)
-    return side_a.join(side_b, meeting).select("items_a", "items_b")
-
-
-def _count_pairs(tiles: DataFrame) -> DataFrame:
     return (
-        tiles.select(F.explode("items_a").alias("item_a"), "items_b")
-        .select("item_a", F.explode("items_b").alias("item_b"))
+        side_a.join(side_b, meeting)
+        .select(F.explode("items_a").alias("item_a"), "items_b")
+        .select("item_a", F.explode("items_b").alias("item_b"), F.lit(1).alias("baskets"))
         .where(F.col("item_a") < F.col("item_b"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("baskets"))
     )
 
 

@@ -17,7 +17,7 @@ from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.lake import Lake
 from tallylake.model import TABLES, Table
 from tallylake.operators.schema import Coercion, Lineage, enforce_schema, stamp_lineage
-from tallylake.sources.deliveries import rejected_files, table_records
+from tallylake.sources.deliveries import rejected_files, table_records, with_headers
 
 log = logging.getLogger(__name__)
 
@@ -68,20 +68,22 @@ class Curation:
         reads its own files and not everyone's.
         """
         if len(tables) == 1:
-            return self._curate_files(deliveries, tables)
+            return self._curate_files(deliveries, deliveries, tables)
         spark = self.lake.spark
+        files = with_headers(deliveries, tables).select(*deliveries.columns, "rejected")
         with workspace.temporary_folder(spark) as folder:
-            wanted = deliveries.where(deliveries["table_name"].isin([t.name for t in tables]))
-            wanted.write.partitionBy("table_name").parquet(folder)
-            return self._curate_files(spark.read.schema(deliveries.schema).parquet(folder), tables)
+            files.write.partitionBy("table_name", "rejected").parquet(folder)
+            files = spark.read.schema(files.schema).parquet(folder)
+            return self._curate_files(files.where("NOT rejected"), files.where("rejected"), tables)
 
-    def _curate_files(self, deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    def _curate_files(
+        self, to_curate: DataFrame, to_report: DataFrame, tables: Sequence[Table]
+    ) -> DataFrame:
         def curate(table: Table) -> DataFrame:
-            return self.curate_rows(table, table_records(deliveries, table))
+            return self.curate_rows(table, table_records(to_curate, table))
 
         def report_rejected() -> DataFrame:
-            rejected = rejected_files(deliveries, tables)
-            return self.lake.quarantine.overwrite(REJECTED_FILES, rejected)
+            return self.lake.quarantine.overwrite(REJECTED_FILES, rejected_files(to_report, tables))
 
         steps = [report_rejected, *(partial(curate, table) for table in tables)]
         rejected, *_ = for_each(self.lake.spark, steps, lambda step: step(), self.concurrency)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallylake.concurrency import for_each
-from tallylake.functions.text import sql_string
+from tallylake.functions.text import sql_name, sql_string
 from tallylake.lake import Lake
 from tallylake.model import TABLES, Table
 from tallylake.operators.summary import describe_columns, union_all
@@ -31,13 +31,13 @@ def landed_columns(lake: Lake, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Records, nulls and total text length of every landed column, to hold against the source."""
 
     def describe(table: Table) -> DataFrame:
-        text_columns = [f.name for f in table.source_schema if f.dataType == T.StringType()]
-        described = describe_columns(
-            {table.name: lake.landing.read(table.name)},
-            lambda column, _: {"length": f"coalesce(sum(length({column})), 0)"},
-        )
-        is_text = F.lower("column_name").isin(text_columns)
-        return described.withColumn("text_length", F.when(is_text, F.col("length"))).drop("length")
+        text = {sql_name(f.name) for f in table.source_schema if f.dataType == T.StringType()}
+
+        def text_length(column: str, _: T.DataType) -> dict[str, str]:
+            total = f"coalesce(sum(length({column})), 0)"
+            return {"text_length": total if column.lower() in text else "bigint(NULL)"}
+
+        return describe_columns({table.name: lake.landing.read(table.name)}, text_length)
 
     described = union_all(for_each(lake.spark, tables, describe))
     return described.withColumnRenamed("row_count", "record_count")

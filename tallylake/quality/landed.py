@@ -8,17 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake import model
-from tallylake.functions import csv_text
 from tallylake.functions.parsing import is_number, parse_date, parse_whole
 from tallylake.functions.text import sql_array, sql_string
 from tallylake.model import TABLES, Field, Table
 from tallylake.operators.constraints import key_violations
 from tallylake.operators.summary import union_all
-from tallylake.sources.deliveries import declared_value, per_table, with_headers
+from tallylake.sources.deliveries import declared_value, per_table, split_records, with_headers
 from tallylake.sources.landing import LandingZone
 
 
@@ -36,25 +35,25 @@ def snapshot_records(landing: LandingZone, tables: Sequence[Table] = TABLES) ->
 
 def header_drift(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """For each file: missing, extra and reordered columns, and records of the wrong width."""
-
-    def is_ragged(record: Column) -> Column:
-        return F.size(csv_text.fields(record)) != F.size("header")
-
+    files = with_headers(deliveries, tables)
+    counts = (
+        split_records(files.withColumn("width", F.size("header")), keep=["width"])
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(F.size("fields") != F.col("width")).alias("ragged_records"),
+        )
+    )
     in_header_order = F.array_intersect("header", "declared")
     in_declared_order = F.array_intersect("declared", "header")
-    return (
-        with_headers(deliveries, tables)
-        .withColumn("records", csv_text.records(F.col("csv_text")))
-        .select(
-            "file_id",
-            "table_name",
-            F.array_join("missing", ",").alias("missing_columns"),
-            F.array_join(F.array_except("header", "declared"), ",").alias("extra_columns"),
-            (in_header_order != in_declared_order).alias("reordered"),
-            F.size("records").cast("long").alias("record_count"),
-            F.size(F.filter("records", is_ragged)).cast("long").alias("ragged_records"),
-        )
+    layouts = files.select(
+        "file_id",
+        "table_name",
+        F.array_join("missing", ",").alias("missing_columns"),
+        F.array_join(F.array_except("header", "declared"), ",").alias("extra_columns"),
+        (in_header_order != in_declared_order).alias("reordered"),
     )
+    return layouts.join(counts, "file_id", "left").fillna(0, ["record_count", "ragged_records"])
 
 
 def primary_key_violations(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -113,11 +112,12 @@ def column_rule_violations(records: DataFrame, tables: Sequence[Table] = TABLES)
         .when(F.col("is_date"), F.when(parse_date("text").isNull(), "bad_type"))
         .when(F.length("text") > F.col("max_length"), "max_length")
     )
+    # Sound cells are dropped after counting: a filter on the rule would parse each cell many times.
     return (
         cells.withColumn("rule_name", broken)
-        .dropna(subset=["rule_name"])
         .groupBy("table_name", "column_name", "rule_name")
-        .agg(F.count("*").alias("violations"))
+        .agg(F.count("rule_name").alias("violations"))
+        .where(F.col("violations") > 0)
     )
 
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tallylake.functions import csv_text
 from tallylake.functions.text import sql_array, sql_string
 from tallylake.model import TABLES, Table
+from tallylake.operators.sizing import occupies_all_cores
 
-# A file of more bytes than this has its records dealt out to many tasks before they are parsed.
-LARGE_FILE_BYTES = 8 * 1024 * 1024
-_RECORDS_PER_DEAL = 1000
-_IDENTITY = ("file_id", "table_name", "landed_at")
+# A file of more bytes than this is cut into pieces, so that several tasks can share it.
+LARGE_FILE_BYTES = 256 * 1024
+_RECORDS_PER_PIECE = 1000
 
 
 def read_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
@@ -51,12 +51,14 @@ def per_table(tables: Sequence[Table], constant: Callable[[Table], str]) -> Colu
 
 
 def with_headers(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """The files of ``tables``, with the name lists ``header``, ``declared`` and ``missing``."""
+    """The files of ``tables``, with the name lists ``header``, ``declared`` and ``missing``, and
+    whether the file is ``rejected``."""
     declared = per_table(tables, lambda table: sql_array(map(sql_string, table.columns)))
     return (
         deliveries.where(F.col("table_name").isin([table.name for table in tables]))
         .withColumns({"header": csv_text.header(F.col("csv_text")), "declared": declared})
         .withColumn("missing", F.array_except("declared", "header"))
+        .withColumn("rejected", F.size("missing") > 0)
     )
 
 
@@ -64,11 +66,28 @@ def rejected_files(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> D
     """Each file that lacks declared columns, with their names."""
     return (
         with_headers(deliveries, tables)
-        .where(F.size("missing") > 0)
+        .where("rejected")
         .select("file_id", "table_name", "landed_at", F.col("missing").alias("missing_columns"))
     )
 
 
+def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per record, with its ``fields``, its ``file_id`` and its file's ``keep`` columns.
+
+    Text packs so well that minutes of parsing can lie in one split, or in one file. Unless the scan
+    is large enough to occupy every core regardless, the text is first dealt out among them.
+    """
+    body = csv_text.body(F.col("csv_text"))
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    cut = F.when(is_large, csv_text.pieces(body, _RECORDS_PER_PIECE)).otherwise(F.array(body))
+    pieces = files.select("file_id", *keep, F.posexplode(cut).alias("number", "piece"))
+    if not occupies_all_cores(files):
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        pieces = pieces.repartition(cores, "file_id", "number")
+    lines = pieces.withColumn("record", F.explode(csv_text.records(F.col("piece"))))
+    return lines.select("file_id", *keep, csv_text.fields(F.col("record")).alias("fields"))
+
+
 def records(
     deliveries: DataFrame, tables: Sequence[Table] = TABLES, include_rejected: bool = False
 ) -> DataFrame:
@@ -76,11 +95,11 @@ def records(
     its place among them in ``positions``. Read the columns with :func:`declared_value`."""
     accepted = with_headers(deliveries, tables)
     if not include_rejected:
-        accepted = accepted.where(F.size("missing") == 0)
+        accepted = accepted.where(~F.col("rejected"))
 
     positions = F.transform("declared", lambda name: F.array_position("header", name) - 1)
-    lines = _lines(accepted.withColumn("positions", positions.cast("array<int>")))
-    return lines.select(*_IDENTITY, "positions", csv_text.fields(F.col("record")).alias("fields"))
+    placed = accepted.withColumn("positions", positions.cast("array<int>"))
+    return split_records(placed, keep=["table_name", "landed_at", "positions"])
 
 
 def declared_value(index: int | str) -> Column:
@@ -88,23 +107,10 @@ def declared_value(index: int | str) -> Column:
 
     An empty field is null, and so is one that a short record or the file's header lacks.
     """
-    return F.expr(f"nullif(get(fields, get(positions, {index})), '')")
+    return csv_text.value(f"get(fields, get(positions, {index}))")
 
 
 def table_records(deliveries: DataFrame, table: Table, include_rejected: bool = False) -> DataFrame:
     """One table's records: ``file_id``, ``landed_at`` and each declared column as text."""
     columns = [declared_value(index).alias(name) for index, name in enumerate(table.columns)]
     return records(deliveries, [table], include_rejected).select("file_id", "landed_at", *columns)
-
-
-def _lines(files: DataFrame) -> DataFrame:
-    """Each ``record`` of each file. Only the records of large files are shuffled."""
-
-    def records_of(chosen: Column) -> DataFrame:
-        numbered = F.posexplode(csv_text.records(F.col("csv_text"))).alias("number", "record")
-        return files.where(chosen).select(*_IDENTITY, "positions", numbered)
-
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    deal = F.floor(F.col("number") / _RECORDS_PER_DEAL)
-    dealt = records_of(is_large).repartition("file_id", deal)
-    return records_of(~is_large).union(dealt)

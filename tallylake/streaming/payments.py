@@ -15,7 +15,7 @@ from tallylake.operators.schema import enforce_schema
 from tallylake.quality.payments import latest_payments, typed_payments
 from tallylake.reports.standard import monthly_payments
 from tallylake.sources.partitioned import IdRanges, KeyedTable
-from tallylake.streaming.runtime import Carried, start, start_batches, start_report
+from tallylake.streaming.runtime import Carried, start_batches, start_distinct, start_report
 
 MONTHLY_REVENUE = "live_monthly_revenue"
 SALES_BY_COUNTRY = "live_sales_by_country"
@@ -82,9 +82,8 @@ def track_sales_by_country(
         )
         lake.presentation.overwrite(SALES_BY_COUNTRY, report)
 
-    distinct = enforce_schema(landed, PAYMENTS.curated_schema).dropDuplicates()
-    writer = distinct.writeStream.foreachBatch(add)
-    return start(writer, lake, SALES_BY_COUNTRY, every, large_state=True)
+    typed = enforce_schema(landed, PAYMENTS.curated_schema)
+    return start_distinct(typed, lake, SALES_BY_COUNTRY, every, add)
 
 
 def lifetime_values(lake: Lake, ranges: IdRanges = IdRanges()) -> KeyedTable:

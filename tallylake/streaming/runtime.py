@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylake.lake import Lake
@@ -46,6 +47,29 @@ def start_batches(
     return start(rows.writeStream.foreachBatch(lambda batch, _: apply(batch)), lake, job, every)
 
 
+def start_distinct(
+    rows: DataFrame,
+    lake: Lake,
+    job: str,
+    every: str | None,
+    apply: Callable[[DataFrame, int], object],
+) -> StreamingQuery:
+    """Start a job that hands ``apply`` each distinct row once, with the first batch that holds it.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation thins the copies
+    out where they are read, and a row is new if only one batch has seen it. A batch's timestamp is
+    in the checkpoint, so a replay comes to the same verdict.
+    """
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        apply(batch.where("_new").drop("_new"), batch_id)
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(pass_on)
+    return start(writer, lake, job, every, large_state=True)
+
+
 def start_report(totals: DataFrame, lake: Lake, report: str, every: str | None) -> StreamingQuery:
     """Start a job that republishes an aggregate after each batch; for groups a calendar bounds."""
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +26,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+_PRINTING = Lock()
+
 
 def supplied(name: str) -> str:
     """One of the supplied dataset folders, such as ``sf0.01``."""
@@ -74,9 +77,10 @@ def data_files(folder: str | Path) -> dict[str, int]:
     }
 
 
-def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    # There is only one standard output, so threads take turns at redirecting it.
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
     return printed.getvalue()
 
 

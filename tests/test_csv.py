@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections import Counter
 from datetime import date
 from itertools import product
@@ -11,11 +12,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.model import PAYMENTS, PRODUCT_LINES
+from tallylake.model import PAYMENTS, PRODUCT_LINES, TABLES
+from tallylake.operators.schema import enforce_schema
 from tallylake.sources import deliveries
-from tallylake.sources.dataset import SCHEMAS
+from tallylake.sources.dataset import SCHEMAS, read_table
 from tallylake.sources.landing import LandingZone
-from tests.support import AS_IF_LARGE, bag, data_files, frame, settings
+from tests.support import AS_IF_LARGE, bag, data_files, frame, physical_plan, settings
 
 TROUBLE = '",\n\r\\ a\0#﻿\t\U0001f682'
 TEXTS = ["".join(chars) for size in (1, 2, 3) for chars in product(TROUBLE, repeat=size)]
@@ -106,3 +108,32 @@ def test_a_large_file_is_parsed_by_many_tasks(spark, monkeypatch):
         per_task = bag(found.select(F.spark_partition_id()))
     assert per_task.total() == found.distinct().count() == 40_000
     assert max(per_task.values()) <= 12_000
+
+
+def test_many_small_files_in_one_split_are_parsed_by_every_core(spark):
+    texts = [f"{','.join(PAYMENTS.columns)}\n{i},A,d,5" for i in range(2000)]
+    found = deliveries.table_records(delivered(spark, "payments", *texts).coalesce(1), PAYMENTS)
+    assert len(bag(found.select(F.spark_partition_id()))) == spark.sparkContext.defaultParallelism
+
+
+def test_a_scan_that_occupies_every_core_is_read_once_and_not_shuffled(
+    spark, awkward_dir, monkeypatch
+):
+    files = read_table(spark, awkward_dir, "landing_files")
+    dealt_out = bag(deliveries.table_records(files, PAYMENTS))
+    monkeypatch.setattr(deliveries, "occupies_all_cores", lambda _: True)
+    in_place = deliveries.table_records(files, PAYMENTS)
+    plan = physical_plan(in_place, "simple")
+
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert bag(in_place) == dealt_out
+
+
+@pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
+def test_typing_a_table_generates_no_method_too_large_for_the_jvm_to_compile(
+    spark, awkward_dir, table
+):
+    records = deliveries.table_records(read_table(spark, awkward_dir, "landing_files"), table)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = physical_plan(enforce_schema(records, table.curated_schema), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

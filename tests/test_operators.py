@@ -138,23 +138,27 @@ def test_components_against_merging_sets(spark):
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, groups))
 
 
-@pytest.mark.parametrize("tile_size, min_baskets", [(500, 3), (6, 3), (6, 1), (1, 2)])
+@pytest.mark.parametrize("tile_size, min_baskets", [(500, 3), (150, 3), (6, 3), (6, 1), (1, 2)])
 def test_pairs_against_listing_them_all(spark, tile_size, min_baskets):
     random = Random(0)
     baskets = [random.sample(range(60), random.choice([1, 2, 4, 6, 7, 25])) for _ in range(40)]
     baskets += [range(200), range(30, 150)]
+    # These items are in too many baskets for one list, and two of them meet only three times.
+    baskets += [[-1, -2]] * 5000 + [[-3]] * 5000 + [[-1, -3, 5]] * 3
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    alone = Counter(item for _, item in entries)
 
     found = frequent_pairs(frame(spark, "basket long, item long", entries), min_baskets, tile_size)
-    assert bag(found) == Counter((*pair, n) for pair, n in counts.items() if n >= min_baskets)
+    expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in counts.items() if n >= min_baskets]
+    assert bag(found) == Counter(expected)
 
 
 def test_giant_baskets_are_never_paired_up(spark):
     """Listing the pairs of these two baskets would take forty billion rows."""
     giants = spark.range(400_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     small = frame(spark, "basket long, item long", [(5, 10), (5, 20), (5, -1)])
-    assert bag(frequent_pairs(giants.union(small), min_baskets=3)) == {(10, 20, 3): 1}
+    assert bag(frequent_pairs(giants.union(small), min_baskets=3)) == {(10, 20, 3, 3, 3): 1}
 
 
 def test_composite_keys_may_be_neither_null_nor_repeated(spark):

@@ -46,9 +46,13 @@ def test_whole_numbers_are_cut_toward_zero_without_losing_digits(session):
         "0." + "9" * 60: 0,
         "9" * 60 + "e-59": 9,
         "0" * 60 + "5": 5,
+        "." + "9" * 20: 0,
+        "9223372036854775807" + "9" * 30 + "e-30": 2**63 - 1,
+        "1e-999999999": 0,
         "1e-99999999999": 0,
         "0e99999999999": 0,
     } | dict.fromkeys(["9223372036854775808", "1e19", "1e99999999999", "12x", "7\n", "", None])
+    expected |= dict.fromkeys(["1e2147483647", "1 2", "1\t", "1_0", "1٧1", "9" * 100_000])
     assert parsed(session, parse_whole, expected) == expected
 
 
@@ -94,6 +98,18 @@ def test_dates_and_instants_must_be_real_and_are_read_as_utc(session):
     assert parsed(session, parse_date, instants) == dates
 
 
+def test_every_text_shaped_like_a_plain_date_is_judged_as_the_calendar_does(spark):
+    def real_date(text: str) -> date | None:
+        try:
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+        except ValueError:
+            return None
+
+    tails = ["".join(chars) for chars in product("013- T", repeat=6)]
+    expected = {text: real_date(text) for tail in tails for text in (f"2025{tail}", f"2-25{tail}")}
+    assert parsed(spark, parse_date, expected) == expected
+
+
 def test_further_formats_are_tried_in_order(session):
     formats = ["MM/dd/yyyy", "dd/MM/yyyy"]
     dates = {
