@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def year_month(date: Column | str) -> Column:
@@ -26,3 +27,8 @@ def month_label(number: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The unrounded hours from one timestamp to another."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_HOUR

@@ -40,10 +40,15 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(divisor > 0, F.try_divide(_column(numerator).cast("double"), divisor))
 
 
+def is_exact(amount: str) -> Column:
+    """Whether an amount is small enough for a tally to hold it in whole cents."""
+    return F.abs(F.col(amount).cast("double")) < _EXACT_BELOW
+
+
 def tally(amount: str, times: str | None = None) -> Column:
     """Aggregate ``amount``, optionally multiplied by the whole number ``times``, into a tally."""
     value = F.col(amount).cast("double")
-    cents = F.when(F.abs(value) < _EXACT_BELOW, F.rint(value * 100).cast("long")).otherwise(0)
+    cents = F.when(is_exact(amount), F.rint(value * 100).cast("long")).otherwise(0)
     exact, rest = cents.cast("decimal(16,0)"), value - cents / 100
     if times:
         exact, rest = exact * F.col(times), rest * F.col(times)

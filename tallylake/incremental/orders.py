@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.dates import utc_date
+from tallylake.functions.dates import hours_between, utc_date
 from tallylake.model import ORDERS
 from tallylake.operators.versions import latest_per_key
 from tallylake.sources.catalog import Zone
 from tallylake.sources.partitioned import IdRanges, KeyedTable, PartitionedTable
 
-_MICROS_PER_HOUR = 3_600_000_000
+CURRENT_ORDERS = "current_orders"
 
 
 def current_orders(zone: Zone, ranges: IdRanges = IdRanges()) -> KeyedTable:
@@ -24,7 +24,7 @@ def current_orders(zone: Zone, ranges: IdRanges = IdRanges()) -> KeyedTable:
     """
     return KeyedTable(
         zone,
-        ORDERS.name,
+        CURRENT_ORDERS,
         ORDERS.primary_key,
         lambda versions: latest_per_key(versions, ORDERS.primary_key, ["ingest_ts"]),
         ranges,
@@ -98,12 +98,11 @@ def status_transitions(loads: DataFrame) -> DataFrame:
     """
     seen = loads.select("ordernumber", "ingest_ts", "status").dropna(subset=["status"]).distinct()
     in_time = Window.partitionBy("ordernumber").orderBy("ingest_ts")
-    instant = F.unix_micros("ingest_ts")
     spells = seen.withColumn("from_status", F.lag("status").over(in_time)).where(
         ~F.col("from_status").eqNullSafe(F.col("status"))
     )
     return (
-        spells.withColumn("hours", (instant - F.lag(instant).over(in_time)) / _MICROS_PER_HOUR)
+        spells.withColumn("hours", hours_between(F.lag("ingest_ts").over(in_time), "ingest_ts"))
         .dropna(subset=["from_status"])
         .groupBy("from_status", F.col("status").alias("to_status"))
         .agg(

@@ -12,12 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallylake import workspace
 from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.lake import Lake
 from tallylake.model import TABLES, Table
 from tallylake.operators.schema import Coercion, Lineage, enforce_schema, stamp_lineage
-from tallylake.sources.deliveries import rejected_files, table_records, with_headers
+from tallylake.sources.deliveries import rejected_files, sorted_by_table, table_records
 
 log = logging.getLogger(__name__)
 
@@ -62,29 +61,16 @@ class Curation:
     def curate_deliveries(
         self, deliveries: DataFrame, tables: Sequence[Table] = TABLES
     ) -> DataFrame:
-        """Curate delivered files. Return the rejected ones, as listed in the quarantine zone.
-
-        The files of several tables are first sorted into a folder per table, so that each table
-        reads its own files and not everyone's.
-        """
-        if len(tables) == 1:
-            return self._curate_files(deliveries, deliveries, tables)
-        spark = self.lake.spark
-        files = with_headers(deliveries, tables).select(*deliveries.columns, "rejected")
-        with workspace.temporary_folder(spark) as folder:
-            files.write.partitionBy("table_name", "rejected").parquet(folder)
-            files = spark.read.schema(files.schema).parquet(folder)
-            return self._curate_files(files.where("NOT rejected"), files.where("rejected"), tables)
-
-    def _curate_files(
-        self, to_curate: DataFrame, to_report: DataFrame, tables: Sequence[Table]
-    ) -> DataFrame:
-        def curate(table: Table) -> DataFrame:
-            return self.curate_rows(table, table_records(to_curate, table))
+        """Curate delivered files. Return the rejected ones, as listed in the quarantine zone."""
+        with sorted_by_table(deliveries, tables) as files:
+
+            def curate(table: Table) -> DataFrame:
+                return self.curate_rows(table, table_records(files, table))
 
-        def report_rejected() -> DataFrame:
-            return self.lake.quarantine.overwrite(REJECTED_FILES, rejected_files(to_report, tables))
+            def report_rejected() -> DataFrame:
+                rejected = rejected_files(files.where("rejected"), tables)
+                return self.lake.quarantine.overwrite(REJECTED_FILES, rejected)
 
-        steps = [report_rejected, *(partial(curate, table) for table in tables)]
-        rejected, *_ = for_each(self.lake.spark, steps, lambda step: step(), self.concurrency)
-        return rejected
+            steps = [report_rejected, *(partial(curate, table) for table in tables)]
+            reported, *_ = for_each(self.lake.spark, steps, lambda step: step(), self.concurrency)
+        return reported

@@ -51,7 +51,8 @@ def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_landing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered product record as untyped text, matched to columns by its file's header."""
     deliveries = read_table(spark, data_dir, "landing_files")
-    return table_records(deliveries, model.PRODUCTS, include_rejected=True).drop("landed_at")
+    records = table_records(deliveries, model.PRODUCTS, include_rejected=True)
+    return records.select("file_id", *model.PRODUCTS.columns)
 
 
 def curate_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,23 @@
-"""Screen payments: hold delivered records to the source's constraints, and spot double payments."""
+"""Screen delivered payments against the source's constraints, and spot doubled or mistyped ones."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.money import as_double, money
 from tallylake.functions.parsing import parse_whole
 from tallylake.lake import Lake
 from tallylake.model import MONEY, PAYMENTS
 from tallylake.operators.joins import lookup
 from tallylake.operators.ordered import Scan, scan_groups
-from tallylake.operators.schema import Coercion, Lineage, enforce_schema, stamp_lineage
+from tallylake.operators.schema import Lineage
 from tallylake.operators.versions import latest_per_key
+from tallylake.quality.screening import admit, typed_records, verdicts
+from tallylake.reports.totals import order_values
 
 # Of two deliveries of one payment, the greater in these columns is the correction.
 DELIVERY_ORDER = ("landed_at", "record_id")
@@ -19,12 +25,8 @@ DELIVERY_ORDER = ("landed_at", "record_id")
 
 def typed_payments(landed: DataFrame) -> DataFrame:
     """Delivered records typed, with null for what is unusable and the text kept in ``landed``."""
-    return enforce_schema(
-        landed.withColumn("landed", F.struct(*PAYMENTS.columns)),
-        PAYMENTS.curated_schema,
-        Coercion(keep_null_numbers=True),
-        keep=[*DELIVERY_ORDER, "landed"],
-    ).withColumn("checknumber", F.nullif("checknumber", F.lit("")))
+    typed = typed_records(landed, PAYMENTS, ["record_id"])
+    return typed.withColumn("checknumber", F.nullif("checknumber", F.lit("")))
 
 
 def latest_payments(versions: DataFrame) -> DataFrame:
@@ -55,22 +57,9 @@ def screen_payments(landed: DataFrame, customers: DataFrame) -> DataFrame:
 def quarantine_payments(
     lake: Lake, landed: DataFrame, customers: DataFrame, lineage: Lineage
 ) -> DataFrame:
-    """Curate the latest sound record of each payment, quarantine all others, and give each verdict.
-
-    The quarantine takes whatever is not found in the curated table, with its text as it landed, so
-    every record ends up in exactly one of the two.
-    """
-    screened = screen_payments(landed, customers)
-    sound = screened.where(F.isnull("failure")).select(*DELIVERY_ORDER, *PAYMENTS.columns)
-    curated = lake.curated.overwrite(PAYMENTS.name, stamp_lineage(latest_payments(sound), lineage))
-
-    verdict = F.coalesce("failure", F.lit("superseded"))
-    refused = screened.join(curated, "record_id", "left_anti").withColumn("verdict", verdict)
-    quarantined = lake.quarantine.overwrite(
-        PAYMENTS.name, refused.select("record_id", "landed.*", "landed_at", "verdict")
-    )
-    accepted = curated.select("record_id", F.lit("accepted").alias("verdict"))
-    return accepted.unionByName(quarantined.select("record_id", "verdict"))
+    """Curate the last sound record of each payment, quarantine the rest, and give the verdicts."""
+    admit(lake, PAYMENTS, screen_payments(landed, customers), ["record_id"], lineage)
+    return verdicts(lake, PAYMENTS, ["record_id"])
 
 
 def suspected_double_payments(payments: DataFrame, within_days: int = 3) -> DataFrame:
@@ -96,3 +85,37 @@ def suspected_double_payments(payments: DataFrame, within_days: int = 3) -> Data
         )
         .where(F.col("days_apart") <= within_days)
     )
+
+
+def suspected_mistyped_payments(
+    payments: DataFrame,
+    orders: DataFrame,
+    order_lines: DataFrame,
+    slips: Sequence[str] = ("10", "0.1"),
+) -> DataFrame:
+    """Payments that equal none of the customer's orders, but would if the decimal point were moved.
+
+    ``slips`` are the factors to look for. Each payment comes with the first order that explains it,
+    and with how much it ``overpaid`` that order, which is negative if it fell short.
+    """
+    factors = [Decimal(factor) for factor in ("1", *slips)]
+    slipped = (F.col("factor") != 1).alias("slipped")
+    readings = (
+        orders.join(order_values(order_lines).where(F.col("order_value") > 0), "ordernumber")
+        .withColumn("factor", F.explode(F.lit(factors)))
+        .withColumn("amount", (F.col("order_value") * F.col("factor")).try_cast("decimal(18,2)"))
+        .groupBy("customernumber", "amount")
+        .agg(F.min(F.struct(slipped, "ordernumber", "order_value")).alias("reading"))
+        .where("reading.slipped")
+    )
+    positive = payments.where(F.col("amount") > 0).select(*PAYMENTS.columns)
+    exact = positive.withColumn("amount", money("amount"))
+    return lookup(exact, readings, ["customernumber", "amount"]).select(
+        "customernumber",
+        "checknumber",
+        "paymentdate",
+        as_double("amount").alias("amount"),
+        "reading.ordernumber",
+        as_double("reading.order_value").alias("order_value"),
+        as_double(F.col("amount") - F.col("reading.order_value")).alias("overpaid"),
+    )

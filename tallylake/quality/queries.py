@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.lake import Lake
+from tallylake.model import CUSTOMERS, ORDERS
 from tallylake.operators.schema import Coercion, Lineage
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import extract_tables, require_all_landed
 from tallylake.plans.publish import publish_reports
-from tallylake.quality import integrity, landed, payments, profile, reconcile
+from tallylake.quality import integrity, landed, payments, profile, reconcile, runs, screening
 from tallylake.reports.standard import ORDER_FULFILLMENT, REPORTS
 from tallylake.sources import deliveries
 from tallylake.sources.dataset import read_table, source_reader, source_tables
@@ -58,11 +59,29 @@ def quarantine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def screen_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered records that keep all constraints, and count why the others did not."""
+    files = read_table(spark, data_dir, "landing_files")
+    return screening.screen_deliveries(Lake.scratch(spark), files, Lineage())
+
+
 def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums that were probably paid twice under different check numbers."""
     return payments.suspected_double_payments(read_table(spark, data_dir, "src_payments"))
 
 
+def suspected_mistyped_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that are ten times, or a tenth of, one of the customer's orders."""
+    tables = source_tables(spark, data_dir, "payments", "orders", "orderdetails")
+    return payments.suspected_mistyped_payments(*tables)
+
+
+def audit_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, repeats and timing of every run that appended customers or orders."""
+    loads = {CUSTOMERS: "customer_loads", ORDERS: "order_loads"}
+    return runs.run_history({t: read_table(spark, data_dir, name) for t, name in loads.items()})
+
+
 def profile_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, padding and dominant values in the customers' text columns."""
     return profile.profile_text_columns(read_table(spark, data_dir, "src_customers"))

@@ -8,16 +8,20 @@ header. A file that lacks a declared column is rejected whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake import workspace
 from tallylake.functions import csv_text
 from tallylake.functions.text import sql_array, sql_string
 from tallylake.model import TABLES, Table
 from tallylake.operators.sizing import occupies_all_cores
 
+# The columns that tell records apart, and put those of one file in order.
+RECORD_ID = ("file_id", "record_number")
 # A file of more bytes than this is cut into pieces, so that several tasks can share it.
 LARGE_FILE_BYTES = 256 * 1024
 _RECORDS_PER_PIECE = 1000
@@ -71,8 +75,24 @@ def rejected_files(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> D
     )
 
 
+@contextmanager
+def sorted_by_table(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> Iterator[DataFrame]:
+    """The files of ``tables``, marked if ``rejected``, for a block that takes one table at a time.
+
+    Those of several tables are copied into a folder each, so that no table reads another's text.
+    """
+    spark = deliveries.sparkSession
+    files = with_headers(deliveries, tables).select(*deliveries.columns, "rejected")
+    if len(tables) == 1:
+        yield files
+        return
+    with workspace.temporary_folder(spark) as folder:
+        files.write.partitionBy("table_name", "rejected").parquet(folder)
+        yield spark.read.schema(files.schema).parquet(folder)
+
+
 def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record, with its ``fields``, its ``file_id`` and its file's ``keep`` columns.
+    """One row per record, with its ``fields``, its ``RECORD_ID`` and its file's ``keep`` columns.
 
     Text packs so well that minutes of parsing can lie in one split, or in one file. Unless the scan
     is large enough to occupy every core regardless, the text is first dealt out among them.
@@ -84,8 +104,13 @@ def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     if not occupies_all_cores(files):
         cores = files.sparkSession.sparkContext.defaultParallelism
         pieces = pieces.repartition(cores, "file_id", "number")
-    lines = pieces.withColumn("record", F.explode(csv_text.records(F.col("piece"))))
-    return lines.select("file_id", *keep, csv_text.fields(F.col("record")).alias("fields"))
+    lines = F.posexplode(csv_text.records(F.col("piece"))).alias("place", "record")
+    return pieces.select("*", lines).select(
+        "file_id",
+        (F.col("number") * _RECORDS_PER_PIECE + F.col("place") + 1).alias("record_number"),
+        *keep,
+        csv_text.fields(F.col("record")).alias("fields"),
+    )
 
 
 def records(
@@ -111,6 +136,6 @@ def declared_value(index: int | str) -> Column:
 
 
 def table_records(deliveries: DataFrame, table: Table, include_rejected: bool = False) -> DataFrame:
-    """One table's records: ``file_id``, ``landed_at`` and each declared column as text."""
+    """One table's records: ``RECORD_ID``, ``landed_at`` and each declared column as text."""
     columns = [declared_value(index).alias(name) for index, name in enumerate(table.columns)]
-    return records(deliveries, [table], include_rejected).select("file_id", "landed_at", *columns)
+    return records(deliveries, [table], include_rejected).select(*RECORD_ID, "landed_at", *columns)

@@ -12,7 +12,8 @@ from tallylake.operators.joins import lookup
 from tallylake.operators.versions import latest_per_key
 from tallylake.reports.standard import order_fulfillment
 from tallylake.sources.partitioned import IdRanges, KeyedTable
-from tallylake.streaming.runtime import Carried, start, start_batches
+from tallylake.streaming.runtime import start, start_batches
+from tallylake.streaming.state import Carried, Journal
 
 FULFILLMENT = "live_order_fulfillment"
 UNPAID_SHIPMENTS = "unpaid_shipments"
@@ -64,13 +65,12 @@ def flag_unpaid_shipments(
     events = shipments.unionByName(
         payments.select("customernumber", "paymentdate", "amount"), allowMissingColumns=True
     )
-    receipts_folder = f"{lake.state(UNPAID_SHIPMENTS)}/receipts"
+    paid = Journal(lake, UNPAID_SHIPMENTS, "receipts")
     uncleared = Carried(lake, UNPAID_SHIPMENTS, "uncleared")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        paid = _receipts(batch.where(F.isnotnull("paymentdate")), grace_days)
-        paid.write.parquet(f"{receipts_folder}/batch={batch_id}", mode="overwrite")
-        receipts = lake.spark.read.schema(paid.schema).parquet(receipts_folder)
+        paid.record(batch_id, _receipts(batch.where(F.isnotnull("paymentdate")), grace_days))
+        receipts = paid.read()
 
         # Earlier receipts have met the earlier shipments already, so only new ones need them.
         shipped = batch.where(F.isnotnull("shippeddate")).select(*shipments.columns)

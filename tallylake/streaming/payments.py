@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.dates import utc_date
-from tallylake.functions.money import combine, tally, total
+from tallylake.functions.money import combine, is_exact, tally, total
 from tallylake.incremental.payments import opening_payments
 from tallylake.lake import Lake
 from tallylake.model import PAYMENTS
 from tallylake.operators.schema import enforce_schema
-from tallylake.quality.payments import latest_payments, typed_payments
+from tallylake.quality.payments import DELIVERY_ORDER, typed_payments
 from tallylake.reports.standard import monthly_payments
 from tallylake.sources.partitioned import IdRanges, KeyedTable
-from tallylake.streaming.runtime import Carried, start_batches, start_distinct, start_report
+from tallylake.streaming.runtime import start, start_distinct, start_report
+from tallylake.streaming.state import Carried, Journal
 
 MONTHLY_REVENUE = "live_monthly_revenue"
 SALES_BY_COUNTRY = "live_sales_by_country"
 LIFETIME_VALUE = "live_clv"
 LANDING_MONITOR = "landing_monitor"
 
+_BOOKED = (*PAYMENTS.primary_key, *DELIVERY_ORDER, "amount")
+
 
 def track_monthly_revenue(
     lake: Lake, landed: DataFrame, every: str | None = None
@@ -100,26 +103,53 @@ def track_lifetime_value(
 ) -> StreamingQuery:
     """Lifetime values from the ``opening`` payments and a stream of new, resent and corrected ones.
 
-    Each batch is merged into a table that holds the latest version of every payment. Its customers
-    are then summed again from that table, so a correction replaces an amount and never adds to it.
+    Payments are booked in a journal that is never rewritten. A correction books the new amount and
+    reverses the old one, so it replaces an amount and never adds to it. The customers that a batch
+    touched are then summed again from the journal.
     """
-    key = PAYMENTS.primary_key
-    ledger = KeyedTable(lake.curated, "live_payments", key, latest_payments, ranges)
+    journal = Journal(lake, LIFETIME_VALUE, "bookings")
     report = lifetime_values(lake, ranges)
 
-    def summed(payments: DataFrame) -> DataFrame:
-        return payments.groupBy("customernumber").agg(
-            F.count("*").alias("payment_count"),
-            total(tally("amount")).alias("customer_lifetime_value"),
-        )
-
-    def merge(payments: DataFrame) -> None:
-        touched = ledger.read(ledger.upsert(payments))
-        changed = payments.select("customernumber").distinct()
-        report.upsert(summed(touched).join(changed, "customernumber", "left_semi"))
+    def book(payments: DataFrame, batch_id: int) -> None:
+        batch = F.col("batch")
+        journal.record(batch_id, _bookings(payments, journal.read().where(batch < batch_id)))
+        booked = journal.read()
+        touched = booked.where(batch == batch_id).select("customernumber").distinct()
+        report.upsert(_balances(booked).join(touched, "customernumber", "left_semi"))
 
     if not report.exists():
-        ledger.create(opening_payments(opening))
-        report.create(summed(opening))
-    usable = typed_payments(landed).drop("landed").dropna(subset=[*PAYMENTS.primary_key, "amount"])
-    return start_batches(usable, lake, LIFETIME_VALUE, every, merge)
+        journal.record(Journal.OPENING, opening_payments(opening).selectExpr(*_BOOKED, "1 AS sign"))
+        report.create(_balances(journal.read()))
+    usable = typed_payments(landed).select(*_BOOKED).dropna()
+    return start(usable.writeStream.foreachBatch(book), lake, LIFETIME_VALUE, every)
+
+
+def _bookings(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each payment that ``arrived`` in a newer version: that one, and the old one reversed."""
+    key = list(PAYMENTS.primary_key)
+    version = F.struct(*DELIVERY_ORDER, "amount")
+    rivals = earlier.join(arrived.select(*key).distinct(), key, "left_semi")
+    newer = (
+        arrived.unionByName(rivals, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.max(version).alias("new"), F.max(F.when(F.isnotnull("sign"), version)).alias("old"))
+        .where("new IS DISTINCT FROM old")
+    )
+    entries = newer.selectExpr(*key, "stack(2, new, 1, old, -1) AS (version, sign)")
+    return entries.dropna(subset=["version"]).select(*key, "version.*", "sign")
+
+
+def _balances(bookings: DataFrame) -> DataFrame:
+    """Each customer's number and sum of payments, net of reversals."""
+    # A mistyped 1e300 has to cancel against its reversal before it can swallow any other amount.
+    outsized = F.when(~is_exact("amount"), F.col("amount"))
+    return (
+        bookings.groupBy("customernumber", outsized)
+        .agg(F.sum("sign").alias("payments"), tally("amount", times="sign").alias("paid"))
+        .where(F.col("payments") > 0)
+        .groupBy("customernumber")
+        .agg(
+            F.sum("payments").alias("payment_count"),
+            total(combine("paid")).alias("customer_lifetime_value"),
+        )
+    )

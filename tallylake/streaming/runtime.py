@@ -88,28 +88,3 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-class Carried:
-    """A table that each batch derives from the one left by the batch before.
-
-    Two folders take turns, so a batch that is replayed still finds its predecessor's table intact.
-    """
-
-    def __init__(self, lake: Lake, job: str, name: str) -> None:
-        self._spark = lake.spark
-        self._folder = f"{lake.state(job)}/{name}"
-
-    def advance(
-        self, batch_id: int, new_rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Store and return ``reduce`` of the earlier table and ``new_rows`` together."""
-        rows = new_rows
-        if batch_id > 0:
-            rows = rows.unionByName(self._spark.read.parquet(self._slot(batch_id - 1)))
-        table = reduce(rows)
-        table.write.parquet(self._slot(batch_id), mode="overwrite")
-        return self._spark.read.schema(table.schema).parquet(self._slot(batch_id))
-
-    def _slot(self, batch_id: int) -> str:
-        return f"{self._folder}/{'odd' if batch_id % 2 else 'even'}"
