@@ -31,6 +31,14 @@ def current_orders(zone: Zone, ranges: IdRanges = IdRanges()) -> KeyedTable:
     )
 
 
+def merge_order_loads(zone: Zone, loads: DataFrame) -> None:
+    """Merge ``loads`` into the current orders, which start as a copy of the zone's ``orders``."""
+    table, columns = current_orders(zone), [*ORDERS.columns, "ingest_ts"]
+    if not table.exists():
+        table.create(zone.read(ORDERS.name).select(*columns))
+    table.upsert(loads.select(*columns))
+
+
 def in_batches(loads: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog of loads into at most ``count`` batches that span equal lengths of time."""
     instant = F.unix_micros("ingest_ts")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import year_month
@@ -39,7 +39,7 @@ class PaymentLedger:
         self._stale_months_file = f"{lake.state('payment_ledger')}/stale_months"
 
     def create(self, payments: DataFrame) -> None:
-        """Start over from a snapshot of dated payments."""
+        """Start over from a snapshot of the payments."""
         self.payments.create(_with_month(opening_payments(payments)))
         self.lake.presentation.overwrite(_REPORT, monthly_payments(self.payments.read()))
 
@@ -82,7 +82,7 @@ class PaymentLedger:
         if not zone.is_complete(_REPORT):
             zone.overwrite(_REPORT, monthly_payments(self.payments.read()))
         elif months:
-            unaffected = self.report().where(~F.col("year_month").isin(list(months)))
+            unaffected = self.report().where(~_partition(F.col("year_month")).isin(list(months)))
             restated = unaffected.unionByName(monthly_payments(self.payments.read(months)))
             zone.overwrite(_REPORT, materialize(restated))
 
@@ -98,4 +98,8 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _with_month(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("year_month", year_month("paymentdate"))
+    return payments.withColumn("year_month", _partition(year_month("paymentdate")))
+
+
+def _partition(month: Column) -> Column:
+    return F.coalesce(month, F.lit("undated"))

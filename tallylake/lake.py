@@ -54,6 +54,11 @@ class Lake:
         """The Parquet tables under ``prefix``, listed in the database ``<name>_<role>``."""
         return Zone(self.spark, f"{self.name}_{role}", f"{self.root}/{prefix or role}")
 
+    def restore_catalog(self) -> None:
+        """Declare every stored table that this session's catalog does not know."""
+        for zone in (self.curated, self.presentation, self.quarantine):
+            zone.restore()
+
     def state(self, job: str) -> str:
         """Where ``job`` keeps what it needs to resume: progress records and checkpoints."""
         return f"{self.root}/state/{job}"

@@ -31,10 +31,10 @@ _PLACES_PER_ROW = 1024
 
 
 def recommend_products(
-    order_lines: DataFrame, orders: DataFrame, products: DataFrame, before: date, count: int = 10
+    order_lines: DataFrame, orders: DataFrame, products: DataFrame, start: date, count: int = 10
 ) -> DataFrame:
-    """The best ``count`` new products for each customer, from orders placed ``before`` a date."""
-    purchases = materialize(_purchases(order_lines, orders, products, before))
+    """The best ``count`` new products for each customer, from orders placed before ``start``."""
+    purchases = materialize(_purchases(order_lines, orders, products, start))
     places = materialize(_shelve(purchases))
     offers = _offers(_interests(purchases), places, count)
 

@@ -37,11 +37,3 @@ def publish_reports(
     for_each(
         lake.spark, reports, lambda report: publish_report(lake, report, read_table), concurrency
     )
-
-
-def declare_reports(lake: Lake, reports: Sequence[Report] = REPORTS) -> None:
-    """Declare the reports that are already stored, for a catalog that has not seen them."""
-    zone = lake.presentation
-    for name in (report.name for report in reports):
-        if zone.has_files(name) and not zone.is_declared(name):
-            zone.declare(name, [f for f in zone.read(name).schema if f.name not in LINEAGE_COLUMNS])

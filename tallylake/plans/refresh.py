@@ -12,7 +12,7 @@ from tallylake.model import TABLES, Table
 from tallylake.operators.schema import Coercion, Lineage
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import Outcome, extract_table, require_all_landed
-from tallylake.plans.publish import declare_reports, publish_report
+from tallylake.plans.publish import publish_report
 from tallylake.reports.standard import REPORTS, Report
 from tallylake.sources import files
 from tallylake.sources.dataset import TableReader
@@ -93,7 +93,7 @@ class Refresh:
         for_each(spark, progress.remaining(CURATED, TABLES), curate, self.concurrency)
         for_each(spark, progress.remaining(PRESENTATION, REPORTS), publish, self.concurrency)
         if progress.finished:
-            self._declare_earlier_work()
+            self.lake.restore_catalog()
 
     def progress(self) -> Progress:
         """Which tables this refresh has finished, and in which attempt."""
@@ -102,10 +102,3 @@ class Refresh:
     def curate_table(self, table: Table) -> None:
         """Curate one landed table. Override this to treat a table specially."""
         Curation(self.lake, self.lineage, self.coercion).curate_snapshot(table)
-
-    def _declare_earlier_work(self) -> None:
-        """A catalog without a metastore forgets the tables of an attempt when its session ends."""
-        curated = self.lake.curated
-        for name in (table.name for table in TABLES if not curated.is_declared(table.name)):
-            curated.declare(name, curated.read(name).schema)
-        declare_reports(self.lake)

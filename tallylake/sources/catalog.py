@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tallylake.functions.text import sql_name, sql_string
 from tallylake.sources import files
@@ -49,7 +50,8 @@ def _column_list(fields: Sequence[StructField]) -> str:
 class Zone:
     """Tables stored at ``folder/<table>`` and known to SQL as ``database.<table>``.
 
-    Every table is external: dropping or redefining it leaves its files alone.
+    Every table is external: dropping or redefining it leaves its files alone. Its definition is
+    also kept beside those files, as a catalog without a metastore forgets it with the session.
     """
 
     spark: SparkSession
@@ -110,19 +112,26 @@ class Zone:
     def declare(
         self, table: str, fields: Sequence[StructField], partition_by: Sequence[str] = ()
     ) -> None:
-        """Declare, or redeclare, an external table over the folder. It may omit stored columns."""
-        self.create_database()
-        self.drop(table)
-        files.make_folder(self.spark, self.path(table))
-        partitioning = ", ".join(map(sql_name, partition_by))
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified_name(table)} ({_column_list(fields)})"
-            " USING parquet OPTIONS (compression 'snappy')"
-            + (f" PARTITIONED BY ({partitioning})" if partition_by else "")
-            + f" LOCATION {sql_string(self.path(table))}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified_name(table))
+        """Declare an external table over the folder. It may omit stored columns.
+
+        A declaration that already says the same is kept, and with it any grants and comments.
+        """
+        self._save_definition(table, fields, partition_by)
+        if not partition_by and self._is_declared_as(table, fields):
+            self.spark.catalog.refreshTable(self.qualified_name(table))
+        else:
+            self.drop(table)
+            self._create_table(table, fields, partition_by)
+
+    def stored_schema(self, table: str) -> StructType:
+        """The schema that a table was last declared with, read without the catalog."""
+        return StructType.fromJson(self._definition(table)["schema"])
+
+    def restore(self, *tables: str) -> None:
+        """Declare again those of ``tables``, by default all, that the catalog has forgotten."""
+        for table in tables or files.names_in(self.spark, self.folder):
+            if (definition := self._definition(table)) and not self.is_declared(table):
+                self._create_table(table, self.stored_schema(table), definition["partitions"])
 
     def overwrite(
         self,
@@ -144,6 +153,7 @@ class Zone:
         A new column is added to the definition and reads as null from the older files, which are
         not touched. A column that ``rows`` lack is stored as null.
         """
+        self.restore(table)
         if not self.is_declared(table):
             reader = self.spark.read.option("mergeSchema", True)
             known = reader.parquet(self.path(table)) if self.has_files(table) else rows
@@ -152,6 +162,7 @@ class Zone:
         name = self.qualified_name(table)
         declared = {column.lower() for column in self.table(table).columns}
         if added := [f for f in rows.schema if f.name.lower() not in declared]:
+            self._save_definition(table, [*self.table(table).schema, *added], partition_by)
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
 
         given = {column.lower() for column in rows.columns}
@@ -161,3 +172,41 @@ class Zone:
         ]
         clustered(rows.select(aligned), partition_by).write.insertInto(name)
         return self.table(table)
+
+    def _definition_file(self, table: str) -> str:
+        return f"{self.path(table)}/_definition.json"
+
+    def _definition(self, table: str) -> dict | None:
+        return json.loads(files.read_text(self.spark, self._definition_file(table)) or "null")
+
+    def _save_definition(
+        self, table: str, fields: Sequence[StructField], partition_by: Sequence[str]
+    ) -> None:
+        definition = {"schema": StructType(list(fields)).jsonValue(), "partitions": partition_by}
+        files.write_text(self.spark, self._definition_file(table), json.dumps(definition))
+
+    def _is_declared_as(self, table: str, fields: Sequence[StructField]) -> bool:
+        """Whether the catalog has ``table`` over its folder, unpartitioned, with these fields."""
+        if not self.is_declared(table):
+            return False
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified_name(table)} AS JSON")
+        entry = json.loads(described.first()[0])
+        return (
+            files.qualified(self.spark, entry.get("location", "/")) == self.path(table)
+            and not entry.get("partition_columns")
+            and _column_list(self.table(table).schema) == _column_list(fields)
+        )
+
+    def _create_table(
+        self, table: str, fields: Sequence[StructField], partition_by: Sequence[str]
+    ) -> None:
+        self.create_database()
+        partitioning = ", ".join(map(sql_name, partition_by))
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified_name(table)} ({_column_list(fields)})"
+            " USING parquet OPTIONS (compression 'snappy')"
+            + (f" PARTITIONED BY ({partitioning})" if partition_by else "")
+            + f" LOCATION {sql_string(self.path(table))}"
+        )
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified_name(table))

@@ -30,11 +30,6 @@ def is_folder(spark: SparkSession, uri: str) -> bool:
     return system.isDirectory(path)
 
 
-def make_folder(spark: SparkSession, uri: str) -> None:
-    system, path = _locate(spark, uri)
-    system.mkdirs(path)
-
-
 def has_entries(spark: SparkSession, folder: str) -> bool:
     system, path = _locate(spark, folder)
     return system.exists(path) and system.listStatusIterator(path).hasNext()

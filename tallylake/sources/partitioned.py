@@ -36,7 +36,6 @@ class PartitionedTable:
         self.path = zone.path(name)
         self._spark = zone.spark
         self._spread_by = spread_by
-        self._schema_file = f"{self.path}/_schema.json"
         self._pending_file = f"{self.path}/_pending.json"
 
     def exists(self) -> bool:
@@ -46,13 +45,8 @@ class PartitionedTable:
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` and declare it."""
         self.zone.overwrite(self.name, rows, [self.partition_column], self._spread_by)
-        files.write_text(self._spark, self._schema_file, rows.schema.json())
         files.write_text(self._spark, self._pending_file)
 
-    def stored_schema(self) -> StructType:
-        """The schema that the table was created with, which a catalog may have forgotten."""
-        return StructType.fromJson(json.loads(files.read_text(self._spark, self._schema_file)))
-
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table, or some of its partitions, after finishing any update that was cut short."""
         self._recover()
@@ -103,8 +97,7 @@ class PartitionedTable:
         self.replace(partitions, untouched.unionByName(self.clustered(changes)))
 
     def _recover(self) -> None:
-        if not self.zone.is_declared(self.name):
-            self.zone.declare(self.name, self.stored_schema(), [self.partition_column])
+        self.zone.restore(self.name)
         if pending := files.read_text(self._spark, self._pending_file):
             self._swap_in(**json.loads(pending))
 
@@ -181,7 +174,8 @@ class KeyedTable:
         exists = self.exists()
         ranges = self._ranges
         if exists:
-            ranges = IdRanges(**self._table.stored_schema()[_ID_RANGE].metadata)
+            stored = self._table.zone.stored_schema(self._table.name)
+            ranges = IdRanges(**stored[_ID_RANGE].metadata)
         changes = ranges.assign(self._resolve(changes) if self._resolve else changes, self._key[0])
 
         with workspace.temporary_folder(changes.sparkSession) as folder:

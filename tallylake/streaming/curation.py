@@ -38,6 +38,7 @@ def curate_deliveries(
     name = streamed_name(table)
 
     def append(rows: DataFrame, zone: Zone, job: str) -> StreamingQuery:
+        zone.declare(name, rows.schema)
         sink = rows.writeStream.format("parquet").option("compression", "snappy")
         return start(sink.option("path", zone.path(name)), lake, job, every)
 

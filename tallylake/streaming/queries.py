@@ -16,7 +16,7 @@ def stream_curate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame
     lake = Lake.scratch(spark)
     deliveries = stream_table(spark, data_dir, "landing_files")
     finish(*curation.curate_deliveries(lake, deliveries, ORDERS))
-    return lake.curated.read(curation.streamed_name(ORDERS))
+    return lake.curated.table(curation.streamed_name(ORDERS))
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,9 +82,10 @@ def start_report(totals: DataFrame, lake: Lake, report: str, every: str | None)
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for ``queries`` to end. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

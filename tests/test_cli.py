@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from types import SimpleNamespace
 
 import pytest
 
-from tallylake import workspace
+from tallylake import Lineage, workspace
+from tallylake.analytics.queries import stock_cover
 from tallylake.cli import main
-from tests.support import bag, data_files, supplied
+from tallylake.model import TABLES
+from tallylake.plans.curate import Curation
+from tallylake.sources.dataset import source_reader
+from tallylake.streaming import queries as streams
+from tests.support import assert_matches_definition, bag, data_files, settings, supplied
 
 
 @pytest.fixture
@@ -16,6 +22,16 @@ def run(lake):
     return lambda command, *args: main([command, "--root", lake.root, "--name", lake.name, *args])
 
 
+@pytest.fixture
+def dataset(spark, lake) -> str:
+    """A dataset folder whose source tables were curated into the lake before any of its loads."""
+    folder = supplied("sf0.001")
+    curation = Curation(lake, Lineage(datetime(2024, 12, 31, tzinfo=timezone.utc)))
+    for table in TABLES:
+        curation.curate_rows(table, source_reader(spark, folder)(table.name))
+    return folder
+
+
 def test_the_jobs_one_after_another(lake, run, capsys):
     assert run("extract", "--source-dir", supplied("sf0.001")) == 0
     assert run("check") == 1
@@ -54,6 +70,45 @@ def test_curating_a_folder_of_delivered_files(lake, run, tmp_path, capsys):
     assert set(bag(curated)) == {(1, 5.0), (2, 6.0)}
 
 
+def test_analyses_are_published_for_sql(lake, run, dataset):
+    assert run("analyze", "stock_cover", "forecast_monthly_revenue", "--as-of", "2025-01-01") == 0
+
+    assert_matches_definition(lake.presentation.table("stock_cover"), stock_cover, dataset)
+    months = "SELECT min(year_month), max(year_month) FROM forecast_monthly_revenue"
+    assert lake.presentation.sql(months).first() == ("2025-01", "2025-12")
+
+
+def test_merges_start_from_the_curated_tables_and_leave_them_alone(spark, lake, run, dataset):
+    snapshot = data_files(lake.curated.folder)
+    loads, records = f"{dataset}/order_loads.parquet", f"{dataset}/landing_payments.parquet"
+    assert run("merge-orders", "--loads", loads) == 0
+    assert run("merge-payments", "--records", records, "--delivery", "spring") == 0
+
+    versions = lake.curated.table("orders").unionByName(spark.read.parquet(loads))
+    merged = lake.curated.table("current_orders").select("ordernumber", "ingest_ts")
+    assert bag(merged) == bag(versions.groupBy("ordernumber").agg({"ingest_ts": "max"}))
+    assert lake.curated.table("payment_ledger").count() > lake.curated.table("payments").count()
+    assert snapshot.items() < data_files(lake.curated.folder).items()
+
+
+def test_streams_run_side_by_side_on_a_lake(spark, lake, run, dataset):
+    reports = {
+        "live_monthly_revenue": streams.stream_monthly_revenue,
+        "live_sales_by_country": streams.stream_sales_by_country,
+        "live_clv": streams.stream_customer_lifetime_value,
+        "live_order_fulfillment": streams.stream_order_fulfillment,
+        "landing_monitor": streams.stream_landing_monitor,
+        "unpaid_shipments": streams.stream_unpaid_shipments,
+    }
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert run("stream", *reports, "streamed_orders", "--feed", dataset) == 0
+
+    for table, query in reports.items():
+        assert_matches_definition(lake.presentation.table(table).drop("id_range"), query, dataset)
+    curated = lake.curated.table("streamed_orders")
+    assert_matches_definition(curated, streams.stream_curate_landing_files, dataset)
+
+
 def test_a_query_is_written_where_asked(spark, tmp_path):
     output = str(tmp_path / "result")
     options = ["--data-dir", supplied("sf0.001"), "--output", output]

@@ -52,6 +52,16 @@ def test_a_correction_can_empty_a_month_and_is_never_undone(spark, lake, ledger,
     assert bag(quarantined) == {("?", "second"): 1}
 
 
+def test_a_correction_can_date_a_payment_that_curation_left_undated(spark, lake):
+    ledger = PaymentLedger(lake)
+    opening = [(1, "A", None, Decimal(10)), (1, "B", None, Decimal(20))]
+    ledger.create(frame(spark, SCHEMAS["src_payments"], opening))
+    ledger.merge(delivery(spark, 10, ("1", "A", "2024-04-01", "10")), "first")
+    ledger.merge(delivery(spark, 11, ("1", "C", "2024-04-02", "5")), "second")
+
+    assert bag(ledger.report()) == {(None, 1, 20.0): 1, ("2024-04", 2, 15.0): 1}
+
+
 @pytest.mark.parametrize("report_lost", [False, True])
 def test_a_merge_that_dies_before_its_report_is_written_is_made_good(
     lake, ledger, corrections, monkeypatch, report_lost

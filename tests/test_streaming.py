@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -10,12 +12,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallylake.model import ORDERS, PAYMENTS
-from tallylake.sources.dataset import read_table, stream_table
+from tallylake.sources.dataset import SCHEMAS, read_table, stream_table
 from tallylake.sources.deliveries import read_folder, rejected_files
 from tallylake.sources.partitioned import IdRanges
 from tallylake.streaming import curation, orders, payments, queries
 from tallylake.streaming.runtime import finish
-from tests.support import assert_matches_definition, bag, settings
+from tests.support import arrow_table, assert_matches_definition, bag, data_files, frame, settings
 
 BATCHES = 3
 RANGES = IdRanges(width=20, count=3)
@@ -110,6 +112,27 @@ def test_lifetime_value(spark, lake, awkward_dir, run_with_crash):
     assert_matches_definition(report, queries.stream_customer_lifetime_value, awkward_dir)
 
 
+def test_a_corrected_absurd_amount_leaves_no_trace_and_no_booking_is_rewritten(
+    spark, lake, tmp_path
+):
+    opening = frame(spark, SCHEMAS["src_payments"], [(1, "A", None, Decimal("0.10"))])
+    folder = tmp_path / "feed" / "landing_payments.parquet"
+    folder.mkdir(parents=True)
+    # These amounts are made up for the test.
+    batches = [{"B": "1e300", "C": "1e20", "D": "0.005"}, {"B": "1", "C": "2"}]
+    written = []
+    for day, amounts in enumerate(batches, start=1):
+        landed_at = datetime(2025, 1, day, tzinfo=timezone.utc)
+        records = [(day, "1", check, None, text, landed_at) for check, text in amounts.items()]
+        pq.write_table(arrow_table(SCHEMAS["landing_payments"], records), folder / f"{day}.parquet")
+        landed = stream_table(spark, str(folder.parent), "landing_payments")
+        finish(payments.track_lifetime_value(lake, opening, landed))
+        written.append(data_files(f"{lake.state(payments.LIFETIME_VALUE)}/bookings"))
+
+    assert payments.lifetime_values(lake).read().collect() == [(1, 4, pytest.approx(3.105))]
+    assert written[0].items() < written[1].items()
+
+
 def test_order_fulfillment(lake, awkward_dir, run_with_crash):
     run_with_crash(lambda loads: orders.track_fulfillment(lake, loads, RANGES), "order_loads")
     report = orders.fulfillment_report(lake, RANGES).read()

@@ -24,6 +24,27 @@ def test_overwrite_replaces_rows_and_definition(spark, tmp_path):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_an_overwrite_with_the_same_columns_keeps_the_catalog_entry(spark, tmp_path):
+    zone = Lake(spark, str(tmp_path / "Côte d'Ulm"), name="commented").curated
+    zone.overwrite("t", spark.range(3))
+    zone.sql("COMMENT ON TABLE t IS 'kept'")
+
+    assert zone.overwrite("t", spark.range(5)).count() == 5
+    assert spark.catalog.getTable(zone.qualified_name("t")).description == "kept"
+
+    moved = Lake(spark, str(tmp_path / "elsewhere"), name="commented").curated
+    assert moved.overwrite("t", spark.range(7)).count() == 7
+
+
+def test_a_forgotten_catalog_is_restored_from_the_stored_definitions(spark, lake):
+    rows = frame(spark, "a int, secret int, part string", [(1, 2, "007")])
+    lake.presentation.overwrite("t", rows, partition_by=["part"], hidden=["secret"])
+    spark.sql(f"DROP DATABASE {lake.presentation.database} CASCADE")
+    lake.restore_catalog()
+
+    assert bag(lake.presentation.table("t")) == {(1, "007"): 1}
+
+
 def test_dropping_a_table_leaves_its_files(spark, lake):
     lake.presentation.overwrite("t", spark.range(3))
     lake.presentation.sql("DROP TABLE t")
