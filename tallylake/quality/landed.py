@@ -86,11 +86,9 @@ def foreign_key_violations(records: DataFrame) -> DataFrame:
     )
     # After counting, a value has one row for its parent and one for each column that points at it.
     same_value = Window.partitionBy("parent_table", "missing_key")
-    return (
-        counted.withColumn("has_parent", F.bool_or(F.isnull("child_column")).over(same_value))
-        .where(F.isnotnull("missing_key") & ~F.col("has_parent"))
-        .drop("has_parent")
-    )
+    is_parent_or_null = F.isnull("child_column") | F.isnull("missing_key")
+    settled = counted.withColumn("settled", F.bool_or(is_parent_or_null).over(same_value))
+    return settled.where("NOT settled").drop("settled")
 
 
 def column_rule_violations(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:

@@ -99,14 +99,17 @@ def suspected_mistyped_payments(
     and with how much it ``overpaid`` that order, which is negative if it fell short.
     """
     factors = [Decimal(factor) for factor in ("1", *slips)]
-    slipped = (F.col("factor") != 1).alias("slipped")
     readings = (
         orders.join(order_values(order_lines).where(F.col("order_value") > 0), "ordernumber")
         .withColumn("factor", F.explode(F.lit(factors)))
         .withColumn("amount", (F.col("order_value") * F.col("factor")).try_cast("decimal(18,2)"))
         .groupBy("customernumber", "amount")
-        .agg(F.min(F.struct(slipped, "ordernumber", "order_value")).alias("reading"))
-        .where("reading.slipped")
+        .agg(
+            F.min("ordernumber").alias("ordernumber"),
+            F.min_by("order_value", "ordernumber").alias("order_value"),
+            F.bool_and(F.col("factor") != 1).alias("only_by_a_slip"),
+        )
+        .where("only_by_a_slip")
     )
     positive = payments.where(F.col("amount") > 0).select(*PAYMENTS.columns)
     exact = positive.withColumn("amount", money("amount"))
@@ -115,7 +118,7 @@ def suspected_mistyped_payments(
         "checknumber",
         "paymentdate",
         as_double("amount").alias("amount"),
-        "reading.ordernumber",
-        as_double("reading.order_value").alias("order_value"),
-        as_double(F.col("amount") - F.col("reading.order_value")).alias("overpaid"),
+        "ordernumber",
+        as_double("order_value").alias("order_value"),
+        as_double(F.col("amount") - F.col("order_value")).alias("overpaid"),
     )
