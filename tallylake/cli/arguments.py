@@ -36,6 +36,7 @@ def build_parser() -> ArgumentParser:
     add = command(commands.curate, _lake, _tables, _lineage, _typing)
     add("--deliveries", help="a folder of <table>/*.csv files")
     add("--append", action="store_true", help="add to the curated tables")
+    add("--partition-by", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMN,..."))
 
     add = command(commands.screen, _lake, _lineage)
     add("--deliveries", required=True, help="a folder of <table>/*.csv files")

@@ -61,7 +61,9 @@ def check(args: Namespace) -> int:
 def curate(args: Namespace) -> None:
     """Type the landed snapshot, or a folder of delivered files, into curated tables."""
     lake = _lake(args)
-    curation = Curation(lake, Lineage(args.run_at, args.source_label), _coercion(args), args.append)
+    partition_by = {table: columns.split(",") for table, columns in args.partition_by}
+    lineage = Lineage(args.run_at, args.source_label)
+    curation = Curation(lake, lineage, _coercion(args), args.append, partition_by)
     if args.deliveries:
         files = deliveries.read_folder(lake.spark, args.deliveries)
         print(f"rejected files: {curation.curate_deliveries(files, _tables(args)).count()}")

@@ -7,6 +7,8 @@ holding either of them or a quote stands in double quotes, with inner quotes dou
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,16 @@ _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 _FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
 
+def normalized(text: Column) -> Column:
+    """A file from any system in this dialect, with a lower-case header and no byte order mark.
+
+    A carriage return is removed only where it ends a record, so quoted text stays as it was.
+    """
+    first_line = F.substring_index(text, "\n", 1)
+    names = F.translate(first_line, ascii_uppercase + "\ufeff\r", ascii_lowercase)
+    return F.concat(names, F.regexp_replace(body(text), r'("[^"]*+")|\r(?=\n)', "$1"))
+
+
 def header(text: Column) -> Column:
     """The column names on the first line."""
     return F.split(F.substring_index(text, "\n", 1), ",")

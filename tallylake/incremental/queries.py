@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.incremental import orders, payments, snapshots
 from tallylake.lake import Lake
-from tallylake.model import CUSTOMERS, ORDERS
+from tallylake.model import CUSTOMERS
 from tallylake.sources.dataset import read_table
 from tallylake.workspace import materialize
 

@@ -103,14 +103,14 @@ class SlicedScan(Scan):
         sliced = self._cut(rows, order_by)
         in_group = _Pass(_SUM, {"_in_group": F.lit(1)}, order_by)
         in_tie = _Pass(_SUM, {"_in_tie": F.lit(1)}, [row_id])
-        placed = _scan_slices(sliced, sliced, self.group_by, in_group)
+        placed = _scan_slices(_one_task_each(sliced), sliced, self.group_by, in_group)
         placed = _scan_slices(placed, sliced, [*self.group_by, measure], in_tie)
         rank = F.col("_in_group") - F.col("_in_tie") + 1
         return placed.select(*rows.columns, rank.cast("int").alias(name))
 
     def _run(self, rows: DataFrame, step: _Pass) -> DataFrame:
         sliced = self._cut(rows, step.order_by)
-        return _scan_slices(sliced, sliced, self.group_by, step).drop(_SLICE)
+        return _scan_slices(_one_task_each(sliced), sliced, self.group_by, step).drop(_SLICE)
 
     def _cut(self, rows: DataFrame, order_by: Order) -> DataFrame:
         """Number the slices and store them, so that every later pass sees the same cuts."""
@@ -137,6 +137,11 @@ def _up_to(partition_by: Sequence[str], order_by: Order, frame_end: int) -> Wind
     return window.rowsBetween(Window.unboundedPreceding, frame_end)
 
 
+def _one_task_each(sliced: DataFrame) -> DataFrame:
+    """Place the slices by number. A window would hash them, and give some tasks several."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
 def _scan_slices(
     rows: DataFrame, stored: DataFrame, group_by: Sequence[str], step: _Pass
 ) -> DataFrame:

@@ -127,7 +127,7 @@ def _count_with_large_baskets(
 
 
 def _tiled_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs of each basket, from tiles of about ``tile_size`` items that all meet each other."""
+    """Each basket's pairs, from tiles of about ``tile_size`` items, each meeting every other."""
     counts = entries.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = (
         lookup(entries, counts, "basket")

@@ -70,9 +70,9 @@ def screen_deliveries(lake: Lake, deliveries: DataFrame, lineage: Lineage) -> Da
     """Screen the files of all eight tables, parents first, and count each table's verdicts.
 
     A record fails as ``bad_<column>`` on the first column that breaks a rule, and otherwise as
-    ``unknown_<column>`` on the first required reference to a row that was not admitted. So a
-    refused customer takes its orders with it, and they take their lines. Optional references, such
-    as a customer's sales rep, are not enforced. A column that a file lacks counts as null.
+    ``unknown_<column>`` on the first required foreign key whose parent was not admitted. So a
+    refused customer takes its orders with it, and they take their lines. Optional keys, such as a
+    customer's sales rep, are not enforced. A column that a file lacks counts as null.
     """
     in_turn = TopologicalSorter({t.name: [f.parent for f in _required_links(t)] for t in TABLES})
     in_turn.prepare()

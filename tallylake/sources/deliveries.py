@@ -41,7 +41,7 @@ def read_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> Da
         F.xxhash64("path").alias("file_id"),
         F.element_at(F.split("path", "/"), -2).alias("table_name"),
         F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
+        csv_text.normalized(F.col("content").cast("string")).alias("csv_text"),
     )
 
 
@@ -102,8 +102,7 @@ def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     cut = F.when(is_large, csv_text.pieces(body, _RECORDS_PER_PIECE)).otherwise(F.array(body))
     pieces = files.select("file_id", *keep, F.posexplode(cut).alias("number", "piece"))
     if not occupies_all_cores(files):
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        pieces = pieces.repartition(cores, "file_id", "number")
+        pieces = pieces.repartition("file_id", "number")
     lines = F.posexplode(csv_text.records(F.col("piece"))).alias("place", "record")
     return pieces.select("*", lines).select(
         "file_id",

@@ -11,7 +11,6 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallylake import workspace
 from tallylake.functions.text import sql_name, sql_string
@@ -130,7 +129,7 @@ class IdRanges:
     """
 
     width: int = 1 << 20
-    count: int = 256
+    count: int = 4096
 
     def assign(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Add the partition column, which carries these settings as its metadata."""

@@ -70,7 +70,7 @@ def flag_unpaid_shipments(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         paid.record(batch_id, _receipts(batch.where(F.isnotnull("paymentdate")), grace_days))
-        receipts = paid.read()
+        receipts = paid.read(batch_id)
 
         # Earlier receipts have met the earlier shipments already, so only new ones need them.
         shipped = batch.where(F.isnotnull("shippeddate")).select(*shipments.columns)

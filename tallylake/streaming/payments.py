@@ -103,23 +103,22 @@ def track_lifetime_value(
 ) -> StreamingQuery:
     """Lifetime values from the ``opening`` payments and a stream of new, resent and corrected ones.
 
-    Payments are booked in a journal that is never rewritten. A correction books the new amount and
-    reverses the old one, so it replaces an amount and never adds to it. The customers that a batch
-    touched are then summed again from the journal.
+    Payments are booked in a journal that only grows. A correction books the new amount and reverses
+    the old one, so it replaces an amount and never adds to it. The customers that a batch touched
+    are then summed again from the journal.
     """
     journal = Journal(lake, LIFETIME_VALUE, "bookings")
     report = lifetime_values(lake, ranges)
 
     def book(payments: DataFrame, batch_id: int) -> None:
-        batch = F.col("batch")
-        journal.record(batch_id, _bookings(payments, journal.read().where(batch < batch_id)))
-        booked = journal.read()
-        touched = booked.where(batch == batch_id).select("customernumber").distinct()
+        journal.record(batch_id, _bookings(payments, journal.read(batch_id - 1)))
+        booked = journal.read(batch_id)
+        touched = booked.where(F.col("batch") == batch_id).select("customernumber").distinct()
         report.upsert(_balances(booked).join(touched, "customernumber", "left_semi"))
 
     if not report.exists():
         journal.record(Journal.OPENING, opening_payments(opening).selectExpr(*_BOOKED, "1 AS sign"))
-        report.create(_balances(journal.read()))
+        report.create(_balances(journal.read(Journal.OPENING)))
     usable = typed_payments(landed).select(*_BOOKED).dropna()
     return start(usable.writeStream.foreachBatch(book), lake, LIFETIME_VALUE, every)
 

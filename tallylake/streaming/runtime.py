@@ -7,37 +7,43 @@ payment counts however late it lands.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylake.lake import Lake
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Every batch commits every state partition, so a few hundred groups should not have thousands.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# State that grows with the data is kept off the heap, and a batch uploads only what it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_CHANGING_SETTINGS = Lock()
 
 
 def start(
-    writer: DataStreamWriter, lake: Lake, job: str, every: str | None, large_state: bool = False
+    writer: DataStreamWriter,
+    lake: Lake,
+    job: str,
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``job``, to run a batch ``every`` so often or, if that is None, until it has caught up.
 
-    ``large_state`` keeps state in RocksDB and off the heap, unless the session names its own store.
+    A query copies the session's settings as it starts, so ``settings`` do not outlast this call.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).queryName(f"{lake.name}_{job}")
-    writer = writer.option("checkpointLocation", f"{lake.state(job)}/checkpoint")
-    settings = lake.spark.conf
-    if not large_state or settings.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings as it starts, so the change need not outlast this call.
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
+    with _changed(lake.spark, settings or {}):
+        return writer.option("checkpointLocation", f"{lake.state(job)}/checkpoint").start()
 
 
 def start_batches(
@@ -67,7 +73,7 @@ def start_distinct(
         apply(batch.where("_new").drop("_new"), batch_id)
 
     writer = seen.writeStream.outputMode("update").foreachBatch(pass_on)
-    return start(writer, lake, job, every, large_state=True)
+    return start(writer, lake, job, every, _LARGE_STATE)
 
 
 def start_report(totals: DataFrame, lake: Lake, report: str, every: str | None) -> StreamingQuery:
@@ -77,7 +83,7 @@ def start_report(totals: DataFrame, lake: Lake, report: str, every: str | None)
         lake.presentation.overwrite(report, batch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, lake, report, every)
+    return start(writer, lake, report, every, _SMALL_STATE)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -89,3 +95,19 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -8,26 +8,46 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.lake import Lake
+from tallylake.sources.files import exists
 
 
 class Journal:
-    """A table to which each batch adds rows, at a cost that does not grow with what is stored."""
+    """A table to which each batch adds its rows without rewriting the others.
+
+    Every ``gather_every``-th batch also copies all earlier rows into its own folder, which keeps
+    the files few and large. The folders before it are then free, and are reused in turn.
+    """
 
     # The batch number for rows that are there before the stream starts.
     OPENING = -1
 
-    def __init__(self, lake: Lake, job: str, name: str) -> None:
+    def __init__(self, lake: Lake, job: str, name: str, gather_every: int = 100) -> None:
         self._spark = lake.spark
         self._folder = f"{lake.state(job)}/{name}"
+        self._gather_every = gather_every
 
     def record(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._folder}/batch={batch_id}", mode="overwrite")
+        """Add a batch's rows, replacing any that an earlier try at the batch added."""
+        rows = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        if batch_id == self._last_gathering(batch_id) and batch_id != self.OPENING:
+            rows = rows.unionByName(self.read(batch_id - 1))
+        rows.write.parquet(self._slot(batch_id), mode="overwrite")
+
+    def read(self, batch_id: int) -> DataFrame:
+        """All rows up to and including ``batch_id``, each with the number of its ``batch``."""
+        slots = list(map(self._slot, range(self._last_gathering(batch_id), batch_id + 1)))
+        if self._last_gathering(batch_id) == self.OPENING and not exists(self._spark, slots[0]):
+            slots.pop(0)
+        return self._spark.read.parquet(*slots)
+
+    def _last_gathering(self, batch_id: int) -> int:
+        return batch_id - (batch_id - self.OPENING) % self._gather_every
 
-    def read(self) -> DataFrame:
-        """All rows so far, each with the number of its ``batch``."""
-        return self._spark.read.parquet(self._folder)
+    def _slot(self, batch_id: int) -> str:
+        return f"{self._folder}/{batch_id % (2 * self._gather_every)}"
 
 
 class Carried:

@@ -6,10 +6,8 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
-from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -26,8 +24,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
-_PRINTING = Lock()
-
 
 def supplied(name: str) -> str:
     """One of the supplied dataset folders, such as ``sf0.01``."""
@@ -78,10 +74,8 @@ def data_files(folder: str | Path) -> dict[str, int]:
 
 
 def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
-    # There is only one standard output, so threads take turns at redirecting it.
-    with _PRINTING, redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print. Capturing its output is not safe among threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

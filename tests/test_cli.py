@@ -35,10 +35,11 @@ def dataset(spark, lake) -> str:
 def test_the_jobs_one_after_another(lake, run, capsys):
     assert run("extract", "--source-dir", supplied("sf0.001")) == 0
     assert run("check") == 1
-    assert run("curate", "--source-label", "shop") == 0
+    assert run("curate", "--source-label", "shop", "--partition-by", "orders", "status") == 0
     assert run("publish") == 0
     assert "primary_key_violations: 0" in capsys.readouterr().out
     assert set(bag(lake.curated.table("offices").select("source"))) == {("shop",)}
+    assert all(name.startswith("status=") for name in data_files(lake.curated.path("orders")))
 
     lake.presentation.drop("clv")
     assert run("sql", "SELECT count(*) > 0 AS has_customers FROM clv") == 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.model import PAYMENTS, PRODUCT_LINES, TABLES
 from tallylake.operators.schema import enforce_schema
+from tallylake.session import shuffle_partitions
 from tallylake.sources import deliveries
 from tallylake.sources.dataset import SCHEMAS, read_table
 from tallylake.sources.landing import LandingZone
@@ -79,6 +80,16 @@ def test_any_text_survives_delivery_under_any_header(spark):
     assert bag(found.select(*PRODUCT_LINES.columns)) == expected
 
 
+def test_a_delivery_may_have_capitals_a_byte_order_mark_and_carriage_returns(spark, tmp_path):
+    lines = ["\ufeffcustomerNumber,checkNumber,paymentDate,Amount", '1,"A\r\nB",d,5', "", "2,C,d,"]
+    (tmp_path / "payments").mkdir()
+    (tmp_path / "payments" / "1.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+
+    found = deliveries.table_records(deliveries.read_folder(spark, str(tmp_path)), PAYMENTS)
+    expected = [("1", "A\r\nB", "d", "5"), ("2", "C", "d", None)]
+    assert bag(found.select(PAYMENTS.columns)) == Counter(expected)
+
+
 def test_short_long_and_empty_records_and_rejected_files(spark):
     files = delivered(
         spark,
@@ -110,10 +121,11 @@ def test_a_large_file_is_parsed_by_many_tasks(spark, monkeypatch):
     assert max(per_task.values()) <= 12_000
 
 
-def test_many_small_files_in_one_split_are_parsed_by_every_core(spark):
+def test_many_small_files_in_one_split_are_parsed_by_every_task(spark):
     texts = [f"{','.join(PAYMENTS.columns)}\n{i},A,d,5" for i in range(2000)]
     found = deliveries.table_records(delivered(spark, "payments", *texts).coalesce(1), PAYMENTS)
-    assert len(bag(found.select(F.spark_partition_id()))) == spark.sparkContext.defaultParallelism
+    with settings(spark, AS_IF_LARGE):
+        assert len(bag(found.select(F.spark_partition_id()))) == shuffle_partitions(spark)
 
 
 def test_a_scan_that_occupies_every_core_is_read_once_and_not_shuffled(

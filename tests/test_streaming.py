@@ -9,14 +9,15 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tallylake.model import ORDERS, PAYMENTS
 from tallylake.sources.dataset import SCHEMAS, read_table, stream_table
 from tallylake.sources.deliveries import read_folder, rejected_files
 from tallylake.sources.partitioned import IdRanges
 from tallylake.streaming import curation, orders, payments, queries
-from tallylake.streaming.runtime import finish
+from tallylake.streaming.runtime import finish, start_batches
+from tallylake.streaming.state import Journal
 from tests.support import arrow_table, assert_matches_definition, bag, data_files, frame, settings
 
 BATCHES = 3
@@ -102,6 +103,13 @@ def test_sales_by_country(spark, lake, awkward_dir, run_with_crash):
     assert_matches_definition(report, queries.stream_sales_by_country, awkward_dir)
 
 
+def test_sales_by_country_before_there_are_any_customers(spark, lake, awkward_dir, empty_dir):
+    landed = stream_table(spark, awkward_dir, "landing_payments")
+    customers = read_table(spark, empty_dir, "src_customers")
+    finish(payments.track_sales_by_country(lake, landed, customers))
+    assert lake.presentation.table(payments.SALES_BY_COUNTRY).isEmpty()
+
+
 def test_lifetime_value(spark, lake, awkward_dir, run_with_crash):
     opening = read_table(spark, awkward_dir, "src_payments")
     run_with_crash(
@@ -147,6 +155,27 @@ def test_unpaid_shipments(lake, awkward_dir, run_with_crash):
     assert_matches_definition(report, queries.stream_unpaid_shipments, awkward_dir)
 
 
+@pytest.mark.parametrize("first", [Journal.OPENING, 0])
+def test_a_journal_holds_each_batch_once_in_a_bounded_number_of_folders(spark, lake, first):
+    journal = Journal(lake, "job", "rows", gather_every=2)
+    for batch_id in sorted([*range(first, 7), 3, 4]):
+        journal.record(batch_id, spark.range(1).coalesce(1))
+        assert bag(journal.read(batch_id)) == {(0, n): 1 for n in range(first, batch_id + 1)}
+
+    assert len({name.split("/")[0] for name in data_files(f"{lake.state('job')}/rows")}) == 4
+
+
+def test_one_failed_job_stops_the_endless_ones_beside_it(spark, lake, awkward_dir):
+    def fail(_):
+        raise RuntimeError("power cut")
+
+    loads = stream_table(spark, awkward_dir, "order_loads")
+    endless = start_batches(loads, lake, "endless", "1 second", lambda _: None)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        finish(endless, start_batches(loads, lake, "failing", "1 second", fail))
+    assert not endless.isActive
+
+
 def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_table(spark, str(tmp_path), "order_loads")
