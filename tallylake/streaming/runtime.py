@@ -7,18 +7,15 @@ payment counts however late it lands.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylake.lake import Lake
 
-# Every batch commits every state partition, so a few hundred groups should not have thousands.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # State that grows with the data is kept off the heap, and a batch uploads only what it changed.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,24 +23,30 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_CHANGING_SETTINGS = Lock()
+_STARTING = Lock()
 
 
 def start(
-    writer: DataStreamWriter,
-    lake: Lake,
-    job: str,
-    every: str | None,
-    settings: Mapping[str, str] | None = None,
+    writer: DataStreamWriter, lake: Lake, job: str, every: str | None, large_state: bool = False
 ) -> StreamingQuery:
     """Start ``job``, to run a batch ``every`` so often or, if that is None, until it has caught up.
 
-    A query copies the session's settings as it starts, so ``settings`` do not outlast this call.
+    ``large_state`` keeps state in RocksDB, unless the session names a store of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).queryName(f"{lake.name}_{job}")
-    with _changed(lake.spark, settings or {}):
-        return writer.option("checkpointLocation", f"{lake.state(job)}/checkpoint").start()
+    writer = writer.option("checkpointLocation", f"{lake.state(job)}/checkpoint")
+    # A query copies the session's settings as it starts, so the change need not outlast this call.
+    with _STARTING:
+        settings = lake.spark.conf
+        added = [key for key in _LARGE_STATE if large_state and not settings.get(key, None)]
+        try:
+            for key in added:
+                settings.set(key, _LARGE_STATE[key])
+            return writer.start()
+        finally:
+            for key in added:
+                settings.unset(key)
 
 
 def start_batches(
@@ -73,7 +76,7 @@ def start_distinct(
         apply(batch.where("_new").drop("_new"), batch_id)
 
     writer = seen.writeStream.outputMode("update").foreachBatch(pass_on)
-    return start(writer, lake, job, every, _LARGE_STATE)
+    return start(writer, lake, job, every, large_state=True)
 
 
 def start_report(totals: DataFrame, lake: Lake, report: str, every: str | None) -> StreamingQuery:
@@ -83,7 +86,7 @@ def start_report(totals: DataFrame, lake: Lake, report: str, every: str | None)
         lake.presentation.overwrite(report, batch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, lake, report, every, _SMALL_STATE)
+    return start(writer, lake, report, every)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -95,19 +98,3 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    with _CHANGING_SETTINGS:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

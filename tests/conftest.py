@@ -15,6 +15,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # The rest only trim the overhead of running thousands of tiny jobs.
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.retainedJobs": "50",
             "spark.ui.retainedStages": "50",

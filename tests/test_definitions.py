@@ -43,7 +43,7 @@ def runs(request, spark, awkward_dir, empty_dir):
         return physical_plan(result), result.toArrow()
 
     with settings(spark, overrides):
-        pool = ThreadPoolExecutor(4)
+        pool = ThreadPoolExecutor(6)
         yield data_dir, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
@@ -53,6 +53,7 @@ def test_query_returns_what_its_definition_states(runs, name):
     data_dir, results = runs
     plan, result = results[name].result()
 
+    assert "Physical Plan" in plan
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if name not in ESTIMATES:
         assert_same_table(result, duck(data_dir).sql(definition(QUERIES[name])).to_arrow_table())
