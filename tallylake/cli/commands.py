@@ -87,7 +87,7 @@ def publish(args: Namespace) -> None:
 
 def reload(args: Namespace) -> None:
     """Drop, create and load typed copies of the source tables."""
-    reload_tables(_lake(args).zone("source"), _source(args), _tables(args))
+    reload_tables(_lake(args).source, _source(args), _tables(args))
 
 
 def merge_orders(args: Namespace) -> None:

@@ -18,9 +18,9 @@ log = logging.getLogger(__name__)
 class Lake:
     """The zones under one root, which may be any URI that Spark can write to.
 
-    ``landing`` holds CSV snapshots, ``curated`` typed Parquet, ``presentation`` the reports and
-    ``quarantine`` what was set aside. The last three are listed in the catalog databases
-    ``<name>_curated``, ``<name>_presentation`` and ``<name>_quarantine``.
+    ``landing`` holds CSV snapshots, ``curated`` typed Parquet, ``presentation`` the reports,
+    ``quarantine`` what was set aside and ``source`` exact copies of the source tables. All but the
+    first are listed in catalog databases named like ``<name>_curated``.
     """
 
     def __init__(
@@ -38,9 +38,10 @@ class Lake:
         self.name = name
         self.root = files.qualified(spark, root)
         self.landing = LandingZone(spark, f"{self.root}/{landing_prefix}")
-        self.curated = self.zone("curated", curated_prefix)
-        self.presentation = self.zone("presentation", presentation_prefix)
-        self.quarantine = self.zone("quarantine", quarantine_prefix)
+        self.curated = self._zone("curated", curated_prefix)
+        self.presentation = self._zone("presentation", presentation_prefix)
+        self.quarantine = self._zone("quarantine", quarantine_prefix)
+        self.source = self._zone("source", "source")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -50,15 +51,14 @@ class Lake:
         log.info("writing to a new lake at %s", lake.root)
         return lake
 
-    def zone(self, role: str, prefix: str | None = None) -> Zone:
-        """The Parquet tables under ``prefix``, listed in the database ``<name>_<role>``."""
-        return Zone(self.spark, f"{self.name}_{role}", f"{self.root}/{prefix or role}")
-
     def restore_catalog(self) -> None:
         """Declare every stored table that this session's catalog does not know."""
-        for zone in (self.curated, self.presentation, self.quarantine):
+        for zone in (self.curated, self.presentation, self.quarantine, self.source):
             zone.restore()
 
     def state(self, job: str) -> str:
         """Where ``job`` keeps what it needs to resume: progress records and checkpoints."""
         return f"{self.root}/state/{job}"
+
+    def _zone(self, role: str, prefix: str) -> Zone:
+        return Zone(self.spark, f"{self.name}_{role}", f"{self.root}/{prefix}")

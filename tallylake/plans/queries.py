@@ -97,7 +97,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load typed copies of the source tables, reload them in place, and describe each column."""
-    zone = Lake.scratch(spark).zone("source")
+    zone = Lake.scratch(spark).source
     read_source = source_reader(spark, data_dir)
     reload_tables(zone, read_source)
     reload_tables(zone, read_source)

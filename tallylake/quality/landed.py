@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake import model
+from tallylake.functions import csv_text
 from tallylake.functions.parsing import is_number, parse_date, parse_whole
 from tallylake.functions.text import sql_array, sql_string
 from tallylake.model import TABLES, Field, Table
 from tallylake.operators.constraints import key_violations
 from tallylake.operators.summary import union_all
-from tallylake.sources.deliveries import declared_value, per_table, split_records, with_headers
+from tallylake.sources.deliveries import declared_value, per_table, pieces, with_headers
 from tallylake.sources.landing import LandingZone
 
 
@@ -35,25 +36,23 @@ def snapshot_records(landing: LandingZone, tables: Sequence[Table] = TABLES) ->
 
 def header_drift(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """For each file: missing, extra and reordered columns, and records of the wrong width."""
-    files = with_headers(deliveries, tables)
-    counts = (
-        split_records(files.withColumn("width", F.size("header")), keep=["width"])
-        .groupBy("file_id")
+    in_header_order = F.array_intersect("header", "declared")
+    layout = {
+        "missing_columns": F.array_join("missing", ","),
+        "extra_columns": F.array_join(F.array_except("header", "declared"), ","),
+        "reordered": in_header_order != F.array_intersect("declared", "header"),
+    }
+    files = with_headers(deliveries, tables).withColumns({**layout, "width": F.size("header")})
+    widths = F.transform(csv_text.records(F.col("piece")), lambda r: F.size(csv_text.fields(r)))
+    return (
+        pieces(files, keep=["table_name", *layout, "width"])
+        .withColumn("widths", F.coalesce(widths, F.array()))
+        .groupBy("file_id", "table_name", *layout)
         .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(F.size("fields") != F.col("width")).alias("ragged_records"),
+            F.sum(F.size("widths")).alias("record_count"),
+            F.sum(F.size(F.array_remove("widths", F.col("width")))).alias("ragged_records"),
         )
     )
-    in_header_order = F.array_intersect("header", "declared")
-    in_declared_order = F.array_intersect("declared", "header")
-    layouts = files.select(
-        "file_id",
-        "table_name",
-        F.array_join("missing", ",").alias("missing_columns"),
-        F.array_join(F.array_except("header", "declared"), ",").alias("extra_columns"),
-        (in_header_order != in_declared_order).alias("reordered"),
-    )
-    return layouts.join(counts, "file_id", "left").fillna(0, ["record_count", "ragged_records"])
 
 
 def primary_key_violations(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:

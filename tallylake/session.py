@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Results never depend on these; they only make the jobs faster or their output easier to read.
-RECOMMENDED_SETTINGS = {
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,11 +24,18 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Leave ``master`` out to take it from ``spark-submit``."""
+    """Get or create a session. Leave ``master`` out to take it from ``spark-submit``.
+
+    A default applies only where neither ``settings`` nor the cluster says otherwise.
+    """
     builder = SparkSession.builder.appName("tallylake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

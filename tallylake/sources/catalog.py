@@ -153,8 +153,10 @@ class Zone:
         A new column is added to the definition and reads as null from the older files, which are
         not touched. A column that ``rows`` lack is stored as null.
         """
-        self.restore(table)
-        if not self.is_declared(table):
+        if definition := self._definition(table):
+            partition_by = definition["partitions"]
+            self.restore(table)
+        elif not self.is_declared(table):
             reader = self.spark.read.option("mergeSchema", True)
             known = reader.parquet(self.path(table)) if self.has_files(table) else rows
             self.declare(table, known.schema, partition_by)

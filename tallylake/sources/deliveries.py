@@ -91,39 +91,37 @@ def sorted_by_table(deliveries: DataFrame, tables: Sequence[Table] = TABLES) ->
         yield spark.read.schema(files.schema).parquet(folder)
 
 
-def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record, with its ``fields``, its ``RECORD_ID`` and its file's ``keep`` columns.
+def pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each file's records as text, in at least one ``piece``, with the file's ``keep`` columns.
 
     Text packs so well that minutes of parsing can lie in one split, or in one file. Unless the scan
-    is large enough to occupy every core regardless, the text is first dealt out among them.
+    is large enough to occupy every core regardless, the pieces are dealt out among them.
     """
     body = csv_text.body(F.col("csv_text"))
     is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
     cut = F.when(is_large, csv_text.pieces(body, _RECORDS_PER_PIECE)).otherwise(F.array(body))
-    pieces = files.select("file_id", *keep, F.posexplode(cut).alias("number", "piece"))
-    if not occupies_all_cores(files):
-        pieces = pieces.repartition("file_id", "number")
-    lines = F.posexplode(csv_text.records(F.col("piece"))).alias("place", "record")
-    return pieces.select("*", lines).select(
-        "file_id",
-        (F.col("number") * _RECORDS_PER_PIECE + F.col("place") + 1).alias("record_number"),
-        *keep,
-        csv_text.fields(F.col("record")).alias("fields"),
-    )
+    found = files.select("file_id", *keep, F.posexplode_outer(cut).alias("piece_number", "piece"))
+    return found if occupies_all_cores(files) else found.repartition("file_id", "piece_number")
 
 
 def records(
     deliveries: DataFrame, tables: Sequence[Table] = TABLES, include_rejected: bool = False
 ) -> DataFrame:
-    """One row per record: its file's identity, its text ``fields`` and, for each declared column,
-    its place among them in ``positions``. Read the columns with :func:`declared_value`."""
+    """One row per record: its identity, its text ``fields`` and, for each declared column, its
+    place among them in ``positions``. Read the columns with :func:`declared_value`."""
     accepted = with_headers(deliveries, tables)
     if not include_rejected:
         accepted = accepted.where(~F.col("rejected"))
 
     positions = F.transform("declared", lambda name: F.array_position("header", name) - 1)
-    placed = accepted.withColumn("positions", positions.cast("array<int>"))
-    return split_records(placed, keep=["table_name", "landed_at", "positions"])
+    of_file = ["table_name", "landed_at", "positions"]
+    number = F.col("piece_number") * _RECORDS_PER_PIECE + F.col("place") + 1
+    return (
+        pieces(accepted.withColumn("positions", positions.cast("array<int>")), of_file)
+        .select("*", F.posexplode(csv_text.records(F.col("piece"))).alias("place", "record"))
+        .withColumns({"record_number": number, "fields": csv_text.fields(F.col("record"))})
+        .select(*RECORD_ID, *of_file, "fields")
+    )
 
 
 def declared_value(index: int | str) -> Column:

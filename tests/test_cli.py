@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallylake import Lineage, workspace
+from tallylake import Lineage, build_session, workspace
 from tallylake.analytics.queries import stock_cover
 from tallylake.cli import main
 from tallylake.model import TABLES
@@ -117,6 +117,12 @@ def test_a_query_is_written_where_asked(spark, tmp_path):
     assert spark.read.parquet(output).count() == 10
 
 
+def test_default_settings_yield_to_those_already_made(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

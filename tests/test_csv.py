@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.model import PAYMENTS, PRODUCT_LINES, TABLES
 from tallylake.operators.schema import enforce_schema
+from tallylake.quality.landed import header_drift
 from tallylake.session import shuffle_partitions
 from tallylake.sources import deliveries
 from tallylake.sources.dataset import SCHEMAS, read_table
@@ -121,6 +122,19 @@ def test_a_large_file_is_parsed_by_many_tasks(spark, monkeypatch):
     assert max(per_task.values()) <= 12_000
 
 
+def test_a_file_counts_the_same_however_it_is_cut(spark, monkeypatch):
+    header = ",".join(PAYMENTS.columns)
+    texts = header + '\n1,"A\n\nB",d,5\n\n2,C' * 1500, header + "\n" * 9
+    files = delivered(spark, "payments", *texts)
+    counts = ["file_id", "record_count", "ragged_records"]
+    whole = bag(header_drift(files).select(counts))
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 0)
+
+    assert bag(header_drift(files).select(counts)) == whole == {(0, 3000, 1500): 1, (1, 0, 0): 1}
+    numbers = deliveries.records(files).select("record_number")
+    assert bag(numbers) == {(number,): 1 for number in range(1, 3001)}
+
+
 def test_many_small_files_in_one_split_are_parsed_by_every_task(spark):
     texts = [f"{','.join(PAYMENTS.columns)}\n{i},A,d,5" for i in range(2000)]
     found = deliveries.table_records(delivered(spark, "payments", *texts).coalesce(1), PAYMENTS)
