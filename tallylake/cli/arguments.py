@@ -27,13 +27,13 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added.add_argument
 
-    add = command(commands.refresh, _lake, _source, _lineage, _typing)
+    add = command(commands.refresh, _lake, _source, _lineage, _curation)
     add("--resume", action="store_true", help="finish the last refresh")
 
     command(commands.extract, _lake, _source, _tables)
     command(commands.check, _lake)
 
-    add = command(commands.curate, _lake, _tables, _lineage, _typing)
+    add = command(commands.curate, _lake, _tables, _lineage, _curation)
     add("--deliveries", help="a folder of <table>/*.csv files")
     add("--append", action="store_true", help="add to the curated tables")
     add("--partition-by", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMN,..."))
@@ -97,12 +97,13 @@ def _lineage(parser: ArgumentParser) -> None:
     add("--source-label", default=DEFAULT_SOURCE, help="stamped on every curated row")
 
 
-def _typing(parser: ArgumentParser) -> None:
+def _curation(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--keep-null-numbers", action="store_true", help="do not fill missing numbers with 0")
     add("--null-string", help="text to store for a missing string")
     add("--trim-strings", action="store_true", help="remove surrounding spaces from text")
     add("--date-format", action="append", default=[], help="a further pattern, such as MM/dd/yyyy")
+    add("--order-buckets", type=int, help="bucket orders and their lines, to join them unshuffled")
 
 
 def _output(parser: ArgumentParser) -> None:

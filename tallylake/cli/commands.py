@@ -39,7 +39,7 @@ def refresh(args: Namespace) -> None:
     lake = _lake(args)
     resumed = latest_run(lake) if args.resume else None
     lineage = Lineage(resumed or args.run_at, args.source_label)
-    Refresh(lake, _source(args), lineage, _coercion(args)).run()
+    Refresh(lake, _source(args), lineage, _coercion(args), args.order_buckets).run()
 
 
 def extract(args: Namespace) -> int:
@@ -61,9 +61,14 @@ def check(args: Namespace) -> int:
 def curate(args: Namespace) -> None:
     """Type the landed snapshot, or a folder of delivered files, into curated tables."""
     lake = _lake(args)
-    partition_by = {table: columns.split(",") for table, columns in args.partition_by}
-    lineage = Lineage(args.run_at, args.source_label)
-    curation = Curation(lake, lineage, _coercion(args), args.append, partition_by)
+    curation = Curation(
+        lake,
+        Lineage(args.run_at, args.source_label),
+        _coercion(args),
+        append=args.append,
+        partition_by={table: columns.split(",") for table, columns in args.partition_by},
+        order_buckets=args.order_buckets,
+    )
     if args.deliveries:
         files = deliveries.read_folder(lake.spark, args.deliveries)
         print(f"rejected files: {curation.curate_deliveries(files, _tables(args)).count()}")

@@ -92,7 +92,8 @@ def publish_analyses(
     """Rebuild the named analyses from the curated zone and declare them for SQL."""
 
     def publish(name: str) -> None:
-        lake.presentation.overwrite(name, build_analysis(name, lake.curated.read, as_of))
+        lake.presentation.overwrite(name, build_analysis(name, lake.curated.table, as_of))
         log.info("published %s", name)
 
+    lake.curated.restore()
     for_each(lake.spark, dict.fromkeys(names), publish, concurrency)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.lake import Lake
-from tallylake.model import TABLES, Table
+from tallylake.model import ORDER_DETAILS, ORDERS, TABLES, Table
 from tallylake.operators.schema import Coercion, Lineage, enforce_schema, stamp_lineage
 from tallylake.sources.deliveries import rejected_files, sorted_by_table, table_records
 
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 REJECTED_FILES = "rejected_files"
 
+_BY_ORDER = {ORDERS.name, ORDER_DETAILS.name}
+
 
 @dataclass(frozen=True)
 class Curation:
@@ -31,6 +33,8 @@ class Curation:
         append: Add to the stored tables. By default they are replaced, since a second full snapshot
             beside the first would double every sum.
         partition_by: Partition columns, by table name.
+        order_buckets: Store the orders and their lines in this many buckets of the order number.
+            That costs one shuffle here, and saves one in every analysis that joins or sums them.
     """
 
     lake: Lake
@@ -38,15 +42,17 @@ class Curation:
     coercion: Coercion = Coercion()
     append: bool = False
     partition_by: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    order_buckets: int | None = None
     concurrency: int = DEFAULT_CONCURRENCY
 
+    def __post_init__(self) -> None:
+        if self.order_buckets and (self.append or self.partition_by.keys() & _BY_ORDER):
+            raise ValueError("bucketed orders can be neither appended to nor partitioned")
+
     def curate_rows(self, table: Table, text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Type, stamp, write and register a table; ``keep`` names undeclared columns to retain."""
         typed = enforce_schema(text, table.curated_schema, self.coercion, keep)
-        write = self.lake.curated.append if self.append else self.lake.curated.overwrite
-        stored = write(
-            table.name, stamp_lineage(typed, self.lineage), self.partition_by.get(table.name, ())
-        )
+        stored = self._store(table.name, stamp_lineage(typed, self.lineage))
         log.info("curated %s", table.name)
         return stored
 
@@ -74,3 +80,10 @@ class Curation:
             steps = [report_rejected, *(partial(curate, table) for table in tables)]
             reported, *_ = for_each(self.lake.spark, steps, lambda step: step(), self.concurrency)
         return reported
+
+    def _store(self, table: str, rows: DataFrame) -> DataFrame:
+        zone = self.lake.curated
+        if self.order_buckets and table in _BY_ORDER:
+            return zone.overwrite_bucketed(table, rows, "ordernumber", self.order_buckets)
+        write = zone.append if self.append else zone.overwrite
+        return write(table, rows, self.partition_by.get(table, ()))

@@ -65,6 +65,7 @@ class Refresh:
     read_table: TableReader
     lineage: Lineage = field(default_factory=Lineage)
     coercion: Coercion = Coercion()
+    order_buckets: int | None = None
     concurrency: int = DEFAULT_CONCURRENCY
 
     def run(self) -> None:
@@ -101,4 +102,5 @@ class Refresh:
 
     def curate_table(self, table: Table) -> None:
         """Curate one landed table. Override this to treat a table specially."""
-        Curation(self.lake, self.lineage, self.coercion).curate_snapshot(table)
+        options = {"coercion": self.coercion, "order_buckets": self.order_buckets}
+        Curation(self.lake, self.lineage, **options).curate_snapshot(table)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.model import TABLES, Table
-from tallylake.sources.catalog import Zone
+from tallylake.sources.catalog import TableDefinition, Zone
 from tallylake.sources.dataset import TableReader
 
 
@@ -21,7 +21,7 @@ def reload_tables(
     def reload(table: Table) -> None:
         rows = read_table(table.name).select(*table.columns).to(table.source_schema)
         zone.drop(table.name)
-        zone.declare(table.name, table.source_schema)
+        zone.declare(table.name, TableDefinition(table.source_schema))
         zone.overwrite(table.name, rows)
 
     for_each(zone.spark, tables, reload, concurrency)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -42,10 +42,37 @@ def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     return writer.options(compression="snappy", partitionOverwriteMode="static")
 
 
-def _column_list(fields: Sequence[StructField]) -> str:
+def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{sql_name(f.name)} {f.dataType.simpleString()}" for f in fields)
 
 
+@dataclass(frozen=True)
+class TableDefinition:
+    """What the catalog is told about a table. The schema may omit columns that are stored."""
+
+    schema: StructType
+    partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
+    buckets: int = 0
+
+    @classmethod
+    def from_json(cls, text: str) -> TableDefinition:
+        values = json.loads(text)
+        return cls(StructType.fromJson(values.pop("schema")), **values)
+
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+
+    def to_sql(self) -> str:
+        """The part of ``CREATE TABLE`` between the name and the location."""
+        clauses = [f"({_column_list(self.schema)}) USING parquet OPTIONS (compression 'snappy')"]
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, self.partition_by))})")
+        if self.bucket_by:
+            clauses.append(f"CLUSTERED BY ({sql_name(self.bucket_by)}) INTO {self.buckets} BUCKETS")
+        return " ".join(clauses)
+
+
 @dataclass(frozen=True)
 class Zone:
     """Tables stored at ``folder/<table>`` and known to SQL as ``database.<table>``.
@@ -74,6 +101,11 @@ class Zone:
     def is_declared(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name(table))
 
+    def definition(self, table: str) -> TableDefinition | None:
+        """How a table was last declared, if it ever was. This needs no catalog."""
+        text = files.read_text(self.spark, self._definition_file(table))
+        return TableDefinition.from_json(text) if text else None
+
     def read(self, table: str) -> DataFrame:
         """Read a table by path, without the catalog."""
         return self.spark.read.parquet(self.path(table))
@@ -109,29 +141,23 @@ class Zone:
             raise ValueError(f"{name} is not an external table, so this zone will not drop it")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def declare(
-        self, table: str, fields: Sequence[StructField], partition_by: Sequence[str] = ()
-    ) -> None:
-        """Declare an external table over the folder. It may omit stored columns.
+    def declare(self, table: str, definition: TableDefinition) -> None:
+        """Declare an external table over the table's folder.
 
-        A declaration that already says the same is kept, and with it any grants and comments.
+        A plain table that is already declared alike is kept, and with it any grants and comments.
         """
-        self._save_definition(table, fields, partition_by)
-        if not partition_by and self._is_declared_as(table, fields):
+        files.write_text(self.spark, self._definition_file(table), definition.to_json())
+        if self._is_declared_as(table, definition):
             self.spark.catalog.refreshTable(self.qualified_name(table))
         else:
             self.drop(table)
-            self._create_table(table, fields, partition_by)
-
-    def stored_schema(self, table: str) -> StructType:
-        """The schema that a table was last declared with, read without the catalog."""
-        return StructType.fromJson(self._definition(table)["schema"])
+            self._create_table(table, definition)
 
     def restore(self, *tables: str) -> None:
         """Declare again those of ``tables``, by default all, that the catalog has forgotten."""
         for table in tables or files.names_in(self.spark, self.folder):
-            if (definition := self._definition(table)) and not self.is_declared(table):
-                self._create_table(table, self.stored_schema(table), definition["partitions"])
+            if (definition := self.definition(table)) and not self.is_declared(table):
+                self._create_table(table, definition)
 
     def overwrite(
         self,
@@ -144,27 +170,43 @@ class Zone:
         """Replace a table's files and definition. ``hidden`` columns are stored, not declared."""
         arranged = clustered(rows, partition_by, spread_by)
         parquet_writer(arranged, partition_by).parquet(self.path(table))
-        self.declare(table, [f for f in rows.schema if f.name not in hidden], partition_by)
+        shown = StructType([field for field in rows.schema if field.name not in hidden])
+        self.declare(table, TableDefinition(shown, partition_by))
+        return self.table(table)
+
+    def overwrite_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Replace a table with one file for each hash bucket of ``key``.
+
+        Read through the catalog, tables bucketed alike group and join on it without a shuffle.
+        """
+        self.create_database()
+        self.drop(table)
+        writer = parquet_writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
+        writer.saveAsTable(self.qualified_name(table), path=self.path(table))
+        definition = TableDefinition(rows.schema, bucket_by=key, buckets=buckets)
+        files.write_text(self.spark, self._definition_file(table), definition.to_json())
         return self.table(table)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, creating it if need be, and matching columns by name.
+        """Add rows to a table, creating it with ``partition_by`` if need be.
 
-        A new column is added to the definition and reads as null from the older files, which are
-        not touched. A column that ``rows`` lack is stored as null.
+        Columns are matched by name. A new one is added to the definition and reads as null from the
+        older files, which are not touched. One that ``rows`` lack is stored as null.
         """
-        if definition := self._definition(table):
-            partition_by = definition["partitions"]
+        definition = self.definition(table)
+        if definition:
             self.restore(table)
-        elif not self.is_declared(table):
+        else:
             reader = self.spark.read.option("mergeSchema", True)
             known = reader.parquet(self.path(table)) if self.has_files(table) else rows
-            self.declare(table, known.schema, partition_by)
+            definition = TableDefinition(known.schema, partition_by)
+            self.declare(table, definition)
 
-        name = self.qualified_name(table)
-        declared = {column.lower() for column in self.table(table).columns}
+        name, schema = self.qualified_name(table), self.table(table).schema
+        declared = {column.lower() for column in schema.names}
         if added := [f for f in rows.schema if f.name.lower() not in declared]:
-            self._save_definition(table, [*self.table(table).schema, *added], partition_by)
+            widened = replace(definition, schema=StructType([*schema, *added]))
+            files.write_text(self.spark, self._definition_file(table), widened.to_json())
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
 
         given = {column.lower() for column in rows.columns}
@@ -172,43 +214,27 @@ class Zone:
             F.col(sql_name(f.name)) if f.name.lower() in given else F.lit(None).alias(f.name)
             for f in self.table(table).schema
         ]
-        clustered(rows.select(aligned), partition_by).write.insertInto(name)
+        clustered(rows.select(aligned), definition.partition_by).write.insertInto(name)
         return self.table(table)
 
     def _definition_file(self, table: str) -> str:
         return f"{self.path(table)}/_definition.json"
 
-    def _definition(self, table: str) -> dict | None:
-        return json.loads(files.read_text(self.spark, self._definition_file(table)) or "null")
-
-    def _save_definition(
-        self, table: str, fields: Sequence[StructField], partition_by: Sequence[str]
-    ) -> None:
-        definition = {"schema": StructType(list(fields)).jsonValue(), "partitions": partition_by}
-        files.write_text(self.spark, self._definition_file(table), json.dumps(definition))
-
-    def _is_declared_as(self, table: str, fields: Sequence[StructField]) -> bool:
-        """Whether the catalog has ``table`` over its folder, unpartitioned, with these fields."""
+    def _is_declared_as(self, table: str, definition: TableDefinition) -> bool:
+        """Whether the catalog has a table without partitions or buckets that needs no change."""
         if not self.is_declared(table):
             return False
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified_name(table)} AS JSON")
         entry = json.loads(described.first()[0])
         return (
             files.qualified(self.spark, entry.get("location", "/")) == self.path(table)
-            and not entry.get("partition_columns")
-            and _column_list(self.table(table).schema) == _column_list(fields)
+            and not (entry.get("partition_columns") or entry.get("bucket_columns"))
+            and TableDefinition(self.table(table).schema).to_sql() == definition.to_sql()
         )
 
-    def _create_table(
-        self, table: str, fields: Sequence[StructField], partition_by: Sequence[str]
-    ) -> None:
+    def _create_table(self, table: str, definition: TableDefinition) -> None:
         self.create_database()
-        partitioning = ", ".join(map(sql_name, partition_by))
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified_name(table)} ({_column_list(fields)})"
-            " USING parquet OPTIONS (compression 'snappy')"
-            + (f" PARTITIONED BY ({partitioning})" if partition_by else "")
-            + f" LOCATION {sql_string(self.path(table))}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified_name(table))
+        name, location = self.qualified_name(table), sql_string(self.path(table))
+        self.spark.sql(f"CREATE TABLE {name} {definition.to_sql()} LOCATION {location}")
+        if definition.partition_by:
+            self.spark.catalog.recoverPartitions(name)

@@ -173,7 +173,7 @@ class KeyedTable:
         exists = self.exists()
         ranges = self._ranges
         if exists:
-            stored = self._table.zone.stored_schema(self._table.name)
+            stored = self._table.zone.definition(self._table.name).schema
             ranges = IdRanges(**stored[_ID_RANGE].metadata)
         changes = ranges.assign(self._resolve(changes) if self._resolve else changes, self._key[0])
 

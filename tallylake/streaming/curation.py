@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.lake import Lake
 from tallylake.model import Table
 from tallylake.operators.schema import DEFAULT_SOURCE, Coercion, enforce_schema
-from tallylake.sources.catalog import Zone
+from tallylake.sources.catalog import TableDefinition, Zone
 from tallylake.sources.deliveries import rejected_files, table_records
 from tallylake.streaming.runtime import start
 
@@ -38,7 +38,7 @@ def curate_deliveries(
     name = streamed_name(table)
 
     def append(rows: DataFrame, zone: Zone, job: str) -> StreamingQuery:
-        zone.declare(name, rows.schema)
+        zone.declare(name, TableDefinition(rows.schema))
         sink = rows.writeStream.format("parquet").option("compression", "snappy")
         return start(sink.option("path", zone.path(name)), lake, job, every)
 

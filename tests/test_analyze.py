@@ -6,13 +6,13 @@ import pytest
 
 from tallylake import Coercion, Lake
 from tallylake.definitions import definition
-from tallylake.model import TABLES
+from tallylake.model import ORDER_DETAILS, ORDERS, PAYMENTS, PRODUCTS, TABLES
 from tallylake.models.queries import HELD_OUT_FROM
-from tallylake.plans.analyze import ANALYSES, publish_analyses
+from tallylake.plans.analyze import ANALYSES, build_analysis, publish_analyses
 from tallylake.plans.curate import Curation
 from tallylake.registry import all_queries
 from tallylake.sources.dataset import source_reader
-from tests.support import assert_matches_definition, supplied
+from tests.support import AS_IF_LARGE, assert_matches_definition, physical_plan, settings, supplied
 
 QUERIES = all_queries()
 
@@ -34,3 +34,27 @@ def test_an_analysis_of_the_curated_tables_equals_that_of_the_source(analysed, n
         assert_matches_definition(published, QUERIES[name], supplied("sf0.001"))
     else:
         assert not published.isEmpty()
+
+
+def test_bucketed_orders_meet_their_lines_without_a_shuffle(spark, lake):
+    data_dir = supplied("sf0.001")
+
+    def shuffled_by_order(buckets: int | None, forget: bool = False) -> set[bool]:
+        curation = Curation(lake, order_buckets=buckets)
+        for table in (ORDERS, ORDER_DETAILS, PAYMENTS, PRODUCTS):
+            curation.curate_rows(table, source_reader(spark, data_dir)(table.name))
+        if forget:
+            spark.sql(f"DROP DATABASE {lake.curated.database} CASCADE")
+            lake.restore_catalog()
+
+        plans = []
+        for name in ("receivables_aging", "product_line_margin"):
+            result = build_analysis(name, lake.curated.table, HELD_OUT_FROM)
+            plans.append(physical_plan(result))
+            assert_matches_definition(result, QUERIES[name], data_dir)
+        return {"hashpartitioning(ordernumber" in plan for plan in plans}
+
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_by_order(buckets=3) == {False}
+        assert shuffled_by_order(buckets=4, forget=True) == {False}
+        assert shuffled_by_order(buckets=None) == {True}
