@@ -129,7 +129,7 @@ class IdRanges:
     """
 
     width: int = 1 << 20
-    count: int = 4096
+    count: int = 256
 
     def assign(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Add the partition column, which carries these settings as its metadata."""
