@@ -48,11 +48,16 @@ def records(text: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """Each field, untrimmed and ready for :func:`value`. Most records need only a plain split."""
+    """Each field, with its inner quotes still doubled. Most records need only a plain split."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
+def as_field(column: str) -> Column:
+    """Text that has already been read, in the form that :func:`fields` gives."""
+    return F.replace(column, F.lit('"'), F.lit('""'))
+
+
 def value(field: str) -> Column:
     """The text of the field that the SQL ``field`` gives; null if it is empty."""
     return F.expr(f"""nullif(replace({field}, '""', '"'), '')""")

@@ -27,7 +27,7 @@ def snapshot_records(landing: LandingZone, tables: Sequence[Table] = TABLES) ->
     return union_all(
         landing.read(table.name).select(
             F.lit(table.name).alias("table_name"),
-            F.array(*table.columns).alias("fields"),
+            F.array(*map(csv_text.as_field, table.columns)).alias("fields"),
             F.lit(list(range(len(table.fields)))).alias("positions"),
         )
         for table in tables

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.model import PAYMENTS, PRODUCT_LINES, TABLES
 from tallylake.operators.schema import enforce_schema
-from tallylake.quality.landed import header_drift
+from tallylake.quality.landed import header_drift, primary_key_violations, snapshot_records
 from tallylake.session import shuffle_partitions
 from tallylake.sources import deliveries
 from tallylake.sources.dataset import SCHEMAS, read_table
@@ -37,6 +37,15 @@ def test_any_text_survives_landing(spark, lake):
     assert bag(lake.landing.read("texts")) == bag(rows)
 
 
+def test_the_checks_see_a_snapshots_text_exactly_as_it_was_landed(spark, lake):
+    rows = [{"productline": text} for text in [*TEXTS, '""a']]
+    lake.landing.write(PRODUCT_LINES.name, frame(spark, PRODUCT_LINES.source_schema, rows))
+
+    records = snapshot_records(lake.landing, [PRODUCT_LINES])
+    found = primary_key_violations(records, [PRODUCT_LINES])
+    assert bag(found) == {("productlines", '""a', 2, "duplicate"): 1}
+
+
 def test_landed_files_are_standard_csv(spark, tmp_path):
     rows = [('say "hi", ok', "", date(2025, 1, 9), b"\x00\xff"), (None, None, None, None)]
     landing = LandingZone(spark, str(tmp_path))
