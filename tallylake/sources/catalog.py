@@ -16,24 +16,18 @@ from tallylake.sources import files
 
 # Tables are written side by side, and a metastore may fail one of two racing creations.
 _DATABASE_CREATION = Lock()
-_WRITERS_PER_PARTITION = 32
 
 
-def clustered(
-    rows: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """Bring each partition's rows together, for few and large files.
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that they are written as few files, by tasks with equal shares.
 
-    Spark splits an oversized partition by itself. Where there are too few partitions to keep the
-    tasks busy, ``spread_by`` names columns whose hash shares each one among several writers.
+    Ranges keep each small partition in one task and cut a large one among many. Copies of one row
+    stay as spread out as they were read, and a task that is run again places each row alike.
     """
     if not partition_by:
         return rows
-    if not spread_by:
-        return rows.hint("rebalance", *partition_by)
-    writer = F.pmod(F.xxhash64(*spread_by), F.lit(_WRITERS_PER_PARTITION))
-    spread = rows.withColumn("_writer", writer).hint("rebalance", *partition_by, "_writer")
-    return spread.drop("_writer")
+    scattered = rows.withColumn("_lot", F.xxhash64("*", F.spark_partition_id()))
+    return scattered.repartitionByRange(*partition_by, "_lot").drop("_lot")
 
 
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -164,12 +158,10 @@ class Zone:
         table: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        spread_by: Sequence[str] = (),
         hidden: Collection[str] = (),
     ) -> DataFrame:
         """Replace a table's files and definition. ``hidden`` columns are stored, not declared."""
-        arranged = clustered(rows, partition_by, spread_by)
-        parquet_writer(arranged, partition_by).parquet(self.path(table))
+        parquet_writer(clustered(rows, partition_by), partition_by).parquet(self.path(table))
         shown = StructType([field for field in rows.schema if field.name not in hidden])
         self.declare(table, TableDefinition(shown, partition_by))
         return self.table(table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylake import Lake
 from tallylake.operators.versions import latest_per_key
 from tallylake.sources.partitioned import IdRanges, KeyedTable, PartitionedTable
-from tests.support import bag, data_files, frame, physical_plan, settings
+from tests.support import AS_IF_LARGE, bag, data_files, frame, physical_plan, settings
 
 
 def test_overwrite_replaces_rows_and_definition(spark, tmp_path):
@@ -45,6 +45,19 @@ def test_a_forgotten_catalog_is_restored_from_the_stored_definitions(spark, lake
     assert bag(lake.presentation.table("t")) == {(1, "007"): 1}
 
 
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "copies"])
+def test_a_hot_partition_is_shared_among_writers_without_scattering_the_rest(spark, lake, value):
+    rows = spark.range(60_000, numPartitions=16).selectExpr(
+        f"{value} AS value", "if(id % 3 = 0, 0, id % 40) AS day"
+    )
+    with settings(spark, AS_IF_LARGE):
+        stored = lake.curated.overwrite("t", rows, partition_by=["day"])
+
+    per_file = bag(stored.select(F.input_file_name()))
+    assert per_file.total() == 60_000
+    assert max(per_file.values()) < 12_000 and len(per_file) < 40 + 8
+
+
 def test_dropping_a_table_leaves_its_files(spark, lake):
     lake.presentation.overwrite("t", spark.range(3))
     lake.presentation.sql("DROP TABLE t")
