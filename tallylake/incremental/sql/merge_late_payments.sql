@@ -21,6 +21,8 @@ SELECT strftime(paymentdate, '%Y-%m') AS year_month,
        count(*) FILTER (NOT merged) AS payments_before,
        count(*) FILTER (merged) AS payments_after,
        coalesce(fsum(amount) FILTER (NOT merged), 0) AS revenue_before,
-       coalesce(fsum(amount) FILTER (merged), 0) AS revenue_after
+       -- Huge amounts are summed apart, lest they swallow the others before they cancel.
+       fsum(if(merged AND abs(amount) < 1e13, amount, 0))
+           + fsum(if(merged AND abs(amount) >= 1e13, amount, 0)) AS revenue_after
 FROM states
 GROUP BY year_month
