@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def unicode_lower(text: Column) -> Column:
+    """Lower case by Unicode's rules. A plain ``lower`` follows the JVM's locale beyond ASCII."""
+    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
+
 def match_key(column: str) -> Column:
     """Text without surrounding spaces, in lower case. Inner spaces and accents are kept."""
-    return F.lower(F.trim(column))
+    return unicode_lower(F.trim(column))
 
 
 def sql_name(name: str) -> str:
