@@ -4,11 +4,14 @@ In each pass every node joins the neighbour, or itself, whose hash is least, and
 rewritten between the merged nodes. The graph shrinks by a constant factor in expectation, whatever
 its shape, so the passes are logarithmic in number and linear in their total size. See Bögeholz,
 Brand and Todor, "In-database connected component analysis", ICDE 2020.
+
+The first pass goes by the nodes themselves instead of their hashes. Callers usually link each group
+to its least member, and such a star then collapses at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
@@ -42,11 +45,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a_is_less = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    lesser = F.when(a_is_less, F.col("a")).otherwise(F.col("b"))
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+
+    lesser = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lesser.alias("offer"))
-    leader = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    return offers.groupBy("node").agg(leader.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -57,10 +57,14 @@ def read_text(spark: SparkSession, uri: str) -> str:
 
 def write_text(spark: SparkSession, uri: str, text: str = "") -> None:
     """Create or replace a control file, along with its folders."""
+    write_bytes(spark, uri, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     system, path = _locate(spark, uri)
     stream = system.create(path, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
