@@ -1,7 +1,8 @@
 """Estimate how accurate some labellers are from their agreements alone, without any true label.
 
-This is the one-coin form of Dawid and Skene, "Maximum likelihood estimation of observer error-rates
-using the EM algorithm", Applied Statistics 1979.
+See Dawid and Skene, "Maximum likelihood estimation of observer error-rates using the EM algorithm",
+Applied Statistics 1979. Abstaining counts as a third answer: a labeller that only ever objects says
+something by keeping silent, and without that it would be explained best as always wrong.
 """
 
 from __future__ import annotations
@@ -10,43 +11,52 @@ from dataclasses import dataclass
 
 import numpy as np
 
-GOOD, ABSTAIN, BAD = 1, 0, -1
+# The answers of a labeller. The first two are also the classes.
+BAD, GOOD, ABSTAIN = 0, 1, 2
 
-# Every labeller is presumed better than chance, with the weight of a few votes.
-_PRIOR_ACCURACY = 0.75
-_PRIOR_VOTES = 8
+_PRIOR_VOTES = 0.5
 _TOLERANCE = 1e-7
 _MAX_STEPS = 100_000
 
 
 @dataclass(frozen=True, eq=False)
 class LabelModel:
-    """The share of good documents, and the chance that each labeller is right when it votes."""
+    """The ``shares`` of the classes, and the chance of each answer by class and labeller."""
 
-    good_share: float
-    accuracies: np.ndarray
+    shares: np.ndarray
+    answers: np.ndarray
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Run expectation-maximisation on distinct ``patterns`` of votes and their ``counts``."""
-        model = cls(0.5, np.full(patterns.shape[1], _PRIOR_ACCURACY))
-        cast = counts @ (patterns != ABSTAIN)
+        """Run expectation-maximisation on distinct ``patterns`` of votes and their ``counts``.
+
+        It starts from the guess that every objection halves the chance of a document being good.
+        """
+        given = np.eye(3)[patterns.astype(int)]
+        good = 0.5 ** (patterns == BAD).sum(axis=1)
         for _ in range(_MAX_STEPS):
-            good = counts * model.posterior(patterns)
-            right = good @ (patterns == GOOD) + (counts - good) @ (patterns == BAD)
-            accuracies = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
-            share = float((good.sum() + 1) / (counts.sum() + 2))
-            change = max(abs(share - model.good_share), np.abs(accuracies - model.accuracies).max())
-            model = cls(share, accuracies)
-            if change < _TOLERANCE:
+            members = counts * np.stack([1 - good, good])
+            model = cls(
+                _proportions(members.sum(axis=1)),
+                _proportions(np.einsum("cp,pla->cla", members, given)),
+            )
+            before, good = good, model.posterior(patterns)
+            if np.abs(good - before).max(initial=0) < _TOLERANCE:
                 return model
         raise RuntimeError(f"the labellers' accuracies did not settle in {_MAX_STEPS} steps")
 
+    @property
+    def accuracies(self) -> np.ndarray:
+        """The chance that each labeller is right when it does not abstain."""
+        joint = self.shares[:, None, None] * self.answers[:, :, :ABSTAIN]
+        return np.einsum("clc->l", joint) / joint.sum(axis=(0, 2))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document with these ``votes`` is good."""
-        evidence = _log_odds(self.good_share) + votes @ _log_odds(self.accuracies)
-        return (1 + np.tanh(evidence / 2)) / 2
+        likelihood = self.answers[:, np.arange(votes.shape[-1]), votes.astype(int)].prod(axis=-1)
+        bad, good = (self.shares[label] * likelihood[label] for label in (BAD, GOOD))
+        return good / (bad + good)
 
 
-def _log_odds(chance: float | np.ndarray) -> np.ndarray:
-    return np.log(chance / (1 - chance))
+def _proportions(counts: np.ndarray) -> np.ndarray:
+    return (counts + _PRIOR_VOTES) / (counts + _PRIOR_VOTES).sum(axis=-1, keepdims=True)
