@@ -14,10 +14,6 @@ from tallylake.workspace import materialize_and_measure
 # Short histories say little, so each is padded with this many quiet days and typical payments.
 _PRIOR_DAYS = 180
 _PRIOR_PAYMENTS = 3
-# In the fit nobody outweighs a customer that pays monthly, or the largest would decide it alone.
-_MAX_WEIGHT = 12
-# No customer is expected to more than double its pace.
-_MAX_RETENTION = 2.0
 
 
 def predict_customer_value(payments: DataFrame, start: date) -> DataFrame:
@@ -25,7 +21,8 @@ def predict_customer_value(payments: DataFrame, start: date) -> DataFrame:
     and actual.
 
     How much of its pace a customer keeps is learned by standing a year earlier and regressing what
-    followed on how long it had been silent, both in days and against its own usual gap.
+    followed on how long it had been silent, both in days and against its own usual gap. Weights
+    grow only with the logarithm of the pace, or the largest customer would decide the fit alone.
     """
     histories, found = materialize_and_measure(
         _histories(payments, start),
@@ -42,11 +39,11 @@ def predict_customer_value(payments: DataFrame, start: date) -> DataFrame:
             histories.where("years_back = 1"),
             [F.log1p(gaps_missed) ** 2, silence / 365],
             label=F.col("next_payments") / pace,
-            weight=F.least(pace, F.lit(_MAX_WEIGHT)),
+            weight=F.log1p(pace),
         )
     padding = _PRIOR_PAYMENTS * (found["typical"] or 0.0)
     size = F.greatest((F.col("past_value") + padding) / (count + _PRIOR_PAYMENTS), F.lit(0.0))
-    predicted = pace * F.least(retention, F.lit(_MAX_RETENTION)) * size
+    predicted = pace * retention * size
     return histories.where("years_back = 0").select(
         "customernumber", "past_value", predicted.alias("predicted_value"), "actual_value"
     )

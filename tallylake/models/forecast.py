@@ -1,14 +1,15 @@
-"""Forecast a year of monthly revenue per country as level × growth × season.
+"""Forecast a year of monthly revenue per country as level × trend × season.
 
 Most countries have too few payments to show a trend or a season of their own, so those two are
-learned from all countries together and only the level is each country's own.
+learned from all countries together and only the level is each country's own. Every earlier month
+counts, the older ones less.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +18,16 @@ from tallylake.functions.dates import month_label
 from tallylake.functions.money import as_double
 from tallylake.workspace import materialize
 
-# The weight of a year relative to the next, and the part of last year's growth that carries on.
-_DAMPING = 0.7
-_GROWTH_LIMITS = (0.5, 1.5)
+# The weight of a year relative to the next, for the shared pattern and for a country's level.
+_PATTERN_MEMORY = 0.7
+_LEVEL_MEMORY = 0.3
+# A trend flattens out over about this many years, looking back as well as ahead.
+_TREND_YEARS = 4
+# Draws the trend and the season towards none, with the weight of this much of a month.
+_SHRINKAGE = 0.1
+# Payments trail orders, so new books fill up gradually. These delays, in months, are tried.
+_OPENING_DELAYS = (1e-9, 0.5, 1, 1.5, 2, 3, 4, 6)
+_MAX_STEPS = 500
 
 
 def forecast_monthly_revenue(payments: DataFrame, customers: DataFrame, start: date) -> DataFrame:
@@ -34,50 +42,58 @@ def forecast_monthly_revenue(payments: DataFrame, customers: DataFrame, start: d
     all_countries = monthly.where(ahead < 0).groupBy(ahead).agg(as_double(F.sum("revenue")))
     pooled = dict(all_countries.collect())
     history = [max(pooled.get(month, 0.0), 0.0) for month in range(min(pooled, default=0), 0)]
-    growth = _growth(history)
-    factors = [growth * share for share in _season(history)]
 
     def revenue_in(first: int, last: int) -> Column:
         return as_double(F.sum(F.when(ahead.between(first, last), F.col("revenue"))))
 
+    remembered = F.when(ahead < 0, F.col("revenue") * F.pow(F.lit(_LEVEL_MEMORY), ahead / 12))
     countries = monthly.groupBy("country").agg(
         F.min(ahead).alias("since"),
+        F.greatest(F.sum(remembered), F.lit(0.0)).alias("level"),
         revenue_in(-12, -1).alias("last_year"),
         F.array(*(revenue_in(month, month) for month in range(12))).alias("actuals"),
     )
     actuals = F.posexplode("actuals").alias("ahead", "actual")
     months = countries.where("since < 0").select("*", actuals)
-    level = F.greatest("last_year", F.lit(0.0))
+    factors = F.lit(_factors(np.array(history)).tolist())
     return months.select(
         "country",
         month_label(F.col("ahead") + first_month).alias("year_month"),
-        (level * F.get(F.lit(factors), "ahead")).alias("forecast_revenue"),
+        (F.col("level") * F.get(factors, "ahead")).alias("forecast_revenue"),
         (F.col("last_year") / 12).alias("baseline_revenue"),
         F.col("actual").alias("actual_revenue"),
     )
 
 
-def _growth(history: Sequence[float]) -> float:
-    """Next year's revenue as a multiple of the last twelve months'."""
-    if 0 < len(history) < 12:
-        return 12 / len(history)
-    year_before = sum(history[-24:-12])
-    if len(history) < 24 or year_before == 0:
-        return 1.0
-    lowest, highest = _GROWTH_LIMITS
-    return 1 + _DAMPING * (min(max(sum(history[-12:]) / year_before, lowest), highest) - 1)
-
-
-def _season(history: Sequence[float]) -> list[float]:
-    """The share of a year that falls in each of the next twelve months.
-
-    Payments trail orders, so the books' opening months look weak for no seasonal reason. The first
-    year is left out whenever another whole one remains.
-    """
-    years = max(len(history) // 12 - 1, min(len(history) // 12, 1))
-    weights = [
-        sum(_DAMPING**age * history[month - 12 * (age + 1)] for age in range(years))
-        for month in range(12)
-    ]
-    whole = sum(weights)
-    return [weight / whole if whole else 1 / 12 for weight in weights]
+def _factors(history: np.ndarray) -> np.ndarray:
+    """Each of the next twelve months as a multiple of a level, a fading sum of the past."""
+    months = np.arange(-len(history), 12)
+    trend = _TREND_YEARS * np.tanh(months / 12 / _TREND_YEARS)
+    terms = np.column_stack([np.ones(len(months)), trend, np.eye(12)[months % 12]])
+    years_ago = -months[:-12] / 12
+    weights = _PATTERN_MEMORY**years_ago
+    if not weights @ history > 0:
+        return np.zeros(12)
+    relative = history / np.average(history, weights=weights)
+
+    ramps = (-np.expm1(-(np.arange(len(history)) + 0.5) / delay) for delay in _OPENING_DELAYS)
+    fits = (_fit(relative, terms[:-12], weights, ramp) for ramp in ramps)
+    _, effects, fitted = min(fits, key=lambda fit: fit[0])
+    return np.exp(terms[-12:] @ effects) / (_LEVEL_MEMORY**years_ago @ fitted)
+
+
+def _fit(
+    revenue: np.ndarray, terms: np.ndarray, weights: np.ndarray, ramp: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Fit ``ramp × exp(terms · effects)`` by Poisson regression: the loss, effects and fit."""
+    penalty = np.diag([0, *[_SHRINKAGE] * (terms.shape[1] - 1)])
+    effects = np.zeros(terms.shape[1])
+    for _ in range(_MAX_STEPS):
+        fitted = ramp * np.exp(terms @ effects)
+        slope = terms.T @ (weights * (revenue - fitted)) - penalty @ effects
+        step = np.linalg.solve(terms.T * (weights * fitted) @ terms + penalty, slope)
+        if np.abs(step).max() < 1e-9:
+            loss = weights @ (fitted - revenue * np.log(fitted)) + effects @ penalty @ effects / 2
+            return loss, effects, fitted
+        effects += step / (1 + np.abs(step).max())
+    raise RuntimeError(f"the trend and season did not settle in {_MAX_STEPS} steps")

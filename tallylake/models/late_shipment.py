@@ -12,9 +12,6 @@ from tallylake.models.linear import fit_probability
 from tallylake.operators.joins import lookup
 from tallylake.workspace import materialize, materialize_and_measure
 
-# Orders beyond these are outliers and count as if they stood at the limit.
-_LONG_WAIT_DAYS = 30
-_MANY_LINES = 20
 # A country or month starts out with this many orders of average speed.
 _PRIOR_ORDERS = 10
 
@@ -32,7 +29,7 @@ def predict_late_shipment(
     past = described.where((F.col("orderdate") < start) & (F.col("shippeddate") < start))
 
     wait = F.datediff("shippeddate", "orderdate")
-    slowness = F.log1p(F.least(F.greatest(wait, F.lit(0)), F.lit(_LONG_WAIT_DAYS)))
+    slowness = F.log1p(F.greatest(wait, F.lit(0)))
     alike, overall = materialize_and_measure(
         past.groupBy("country", "month", "days_allowed", "lines").agg(
             F.count("*").alias("orders"),
@@ -48,7 +45,7 @@ def predict_late_shipment(
 
     features = [
         F.log1p(F.greatest("days_allowed", F.lit(0))),
-        F.col("lines"),
+        F.log1p("lines"),
         F.zeroifnull("country_effect"),
         F.get(F.lit([by_month.get(month, 0.0) for month in range(13)]), "month"),
     ]
@@ -80,7 +77,7 @@ def _describe(orders: DataFrame, order_lines: DataFrame, customers: DataFrame) -
             F.coalesce("country", F.lit("")).alias("country"),
             F.month("orderdate").alias("month"),
             F.datediff("requireddate", "orderdate").alias("days_allowed"),
-            F.least(F.zeroifnull("count"), F.lit(_MANY_LINES)).alias("lines"),
+            F.zeroifnull("count").alias("lines"),
             (F.col("shippeddate") > F.col("requireddate")).alias("shipped_late"),
         )
     )

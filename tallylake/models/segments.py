@@ -80,4 +80,4 @@ def _settled(points: DataFrame, centres: list[Point], segments: int) -> list[Poi
         if not spare and all(dist(row.mean, centres[row.segment]) <= _TOLERANCE for row in used):
             return [centres[row.segment] for row in used]
         centres = [row.mean for row in used] + ([max(spare).point] if spare else [])
-    return centres
+    raise RuntimeError(f"the segments did not settle in {_MAX_STEPS} steps")

@@ -56,6 +56,17 @@ def test_the_forecast_reports_true_actuals_and_never_learns_from_them(spark, awk
     assert full.toPandas().forecast_revenue.between(0, 1e18).all()
 
 
+def test_even_the_oldest_year_moves_the_forecast(spark):
+    payments, customers = source_tables(spark, supplied("sf0.01"), "payments", "customers")
+    times = F.when(F.col("paymentdate").between("2021-06-01", "2021-06-30"), 3).otherwise(1)
+
+    def june(paid) -> float:
+        found = forecast_monthly_revenue(paid, customers, HELD_OUT_FROM).toPandas()
+        return found.forecast_revenue[found.year_month == "2024-06"].sum()
+
+    assert june(payments.withColumn("amount", F.col("amount") * times)) > 1.1 * june(payments)
+
+
 @pytest.mark.parametrize("months", [3, 12, 30])
 def test_steady_revenue_is_forecast_to_continue_however_short_its_history(spark, months):
     rows = [(1, str(i), date(2023 - i // 12, 12 - i % 12, 1), Decimal(50)) for i in range(months)]
@@ -164,3 +175,9 @@ def test_suggestions_are_new_complete_and_better_than_best_sellers(spark, awkwar
         hits += len(eligible & later[customer])
         baseline_hits += len(baseline & later[customer])
     assert hits >= lift * baseline_hits
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tallylake.models.segments._MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        queries.customer_segments(spark, supplied("sf0.01"))
