@@ -98,19 +98,33 @@ class SlicedScan(Scan):
     """
 
     def rank_descending(self, rows: DataFrame, name: str, measure: str, row_id: str) -> DataFrame:
-        # A rank is a row's place in its group less its place in its tie, so ties may span slices.
-        order_by = [F.desc(measure), row_id]
-        sliced = self._cut(rows, order_by)
-        in_group = _Pass(_SUM, {"_in_group": F.lit(1)}, order_by)
-        in_tie = _Pass(_SUM, {"_in_tie": F.lit(1)}, [row_id])
-        placed = _scan_slices(_one_task_each(sliced), sliced, self.group_by, in_group)
-        placed = _scan_slices(placed, sliced, [*self.group_by, measure], in_tie)
-        rank = F.col("_in_group") - F.col("_in_tie") + 1
-        return placed.select(*rows.columns, rank.cast("int").alias(name))
+        sliced = _one_task_each(self._cut(rows, [F.desc(measure), row_id]))
+        sliced = sliced.withColumn(_GROUP, _group(self.group_by))
+        ties = sliced.groupBy(_GROUP, _SLICE, F.col(measure).alias("value")).count()
+        summaries = ties.groupBy(_GROUP, _SLICE).agg(
+            F.sum("count").alias("rows"), F.min(F.struct("value", "count")).alias("last_tie")
+        )
+        # A tie may span slices, so each slice is told of the rows before it and of their last tie.
+        earlier = _up_to([_GROUP], [_SLICE], -1)
+        tied = F.sum("last_tie.count").over(_up_to([_GROUP, "last_tie.value"], [_SLICE], 0))
+        carry = F.struct(
+            F.sum("rows").over(earlier).alias("rows"),
+            F.last("last_tie.value").over(earlier).alias("value"),
+            F.last("tied").over(earlier).alias("tied"),
+        )
+        summaries = summaries.repartition(_GROUP).withColumn("tied", tied)
+        before = F.col(_CARRIED)
+        carried = summaries.select(_GROUP, _SLICE, carry.alias(_CARRIED)).where(before.rows > 0)
+
+        own = F.rank().over(Window.partitionBy(_GROUP, _SLICE).orderBy(F.desc(measure)))
+        in_earlier_tie = F.when(before.value.eqNullSafe(F.col(measure)), before.tied)
+        rank = own + F.zeroifnull(before.rows) - F.zeroifnull(in_earlier_tie)
+        ranked = sliced.join(F.broadcast(carried), [_GROUP, _SLICE], "left")
+        return ranked.select(*rows.columns, rank.cast("int").alias(name))
 
     def _run(self, rows: DataFrame, step: _Pass) -> DataFrame:
         sliced = self._cut(rows, step.order_by)
-        return _scan_slices(_one_task_each(sliced), sliced, self.group_by, step).drop(_SLICE)
+        return _scan_slices(sliced, self.group_by, step).drop(_SLICE)
 
     def _cut(self, rows: DataFrame, order_by: Order) -> DataFrame:
         """Number the slices and store them, so that every later pass sees the same cuts."""
@@ -142,12 +156,14 @@ def _one_task_each(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
 
 
-def _scan_slices(
-    rows: DataFrame, stored: DataFrame, group_by: Sequence[str], step: _Pass
-) -> DataFrame:
-    """Run ``step`` over ``rows``, which are the ``stored`` slices with any columns added so far."""
-    # As a struct, a null group joins to itself. Without groups, every row is in the same one.
-    group = F.struct(*group_by) if group_by else F.isnotnull(_SLICE)
+def _group(group_by: Sequence[str]) -> Column:
+    """As a struct, a null group joins to itself. Without groups, every row is in the same one."""
+    return F.struct(*group_by) if group_by else F.isnotnull(_SLICE)
+
+
+def _scan_slices(stored: DataFrame, group_by: Sequence[str], step: _Pass) -> DataFrame:
+    """Run ``step`` over each of the ``stored`` slices, and add what the earlier ones carry in."""
+    group = _group(group_by)
     summaries = stored.groupBy(group.alias(_GROUP), _SLICE).agg(
         *(step.fold.over_slice(v, step.order_by).alias(name) for name, v in step.values.items())
     )
@@ -161,7 +177,8 @@ def _scan_slices(
         for name, own in step.within([*group_by, _SLICE]).items()
     }
     return (
-        rows.withColumn(_GROUP, group)
+        _one_task_each(stored)
+        .withColumn(_GROUP, group)
         .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
         .withColumns(corrected)
         .drop(_GROUP, _CARRIED)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 _AMPLE_BYTES_PER_CORE = 512 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,6 +20,13 @@ def occupies_all_cores(rows: DataFrame) -> bool:
     return not rows.isStreaming and _estimated_bytes(rows) >= cores * _AMPLE_BYTES_PER_CORE
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give each core a split, ahead of costly work on it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, for which PySpark has no call of its own."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
