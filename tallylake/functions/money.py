@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TALLY_TYPE = "struct<cents: decimal(38,0), rest: double>"
+
 # Below this, a double holds every cent exactly enough to recover it.
 _EXACT_BELOW = 1e13
 
@@ -45,6 +47,11 @@ def is_exact(amount: str) -> Column:
     return F.abs(F.col(amount).cast("double")) < _EXACT_BELOW
 
 
+def is_outsized(amount: str) -> Column:
+    """The opposite of :func:`is_exact` for a stored double, in a form that a scan can skip by."""
+    return (F.col(amount) >= _EXACT_BELOW) | (F.col(amount) <= -_EXACT_BELOW)
+
+
 def tally(amount: str, times: str | None = None) -> Column:
     """Aggregate ``amount``, optionally multiplied by the whole number ``times``, into a tally."""
     value = F.col(amount).cast("double")

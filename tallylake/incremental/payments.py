@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake import workspace
 from tallylake.functions.dates import year_month
 from tallylake.lake import Lake
 from tallylake.model import PAYMENTS
-from tallylake.quality.payments import latest_payments, typed_payments
+from tallylake.quality.payments import DELIVERY_ORDER, latest_payments, typed_payments
 from tallylake.reports.standard import monthly_payments
 from tallylake.sources import files
 from tallylake.sources.partitioned import PartitionedTable
-from tallylake.workspace import materialize, materialize_and_measure
 
 _REPORT = "monthly_payments"
+_RESENDS = "payment_resends"
+_KEY = list(PAYMENTS.primary_key)
 
 
 def opening_payments(payments: DataFrame) -> DataFrame:
@@ -30,7 +32,8 @@ class PaymentLedger:
     """The curated table ``payment_ledger``, partitioned by month, and the report kept from it.
 
     Each stored payment remembers which delivery it came from, so a merge can be repeated, or run
-    out of order, and an older record never undoes a correction.
+    out of order, and an older record never undoes a correction. A resend that changes no value
+    rewrites no month: it is appended to ``payment_resends``, where it outranks older records too.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -40,7 +43,9 @@ class PaymentLedger:
 
     def create(self, payments: DataFrame) -> None:
         """Start over from a snapshot of the payments."""
-        self.payments.create(_with_month(opening_payments(payments)))
+        opening = _with_month(opening_payments(payments))
+        self.lake.curated.overwrite(_RESENDS, opening.limit(0))
+        self.payments.create(opening)
         self.lake.presentation.overwrite(_REPORT, monthly_payments(self.payments.read()))
 
     def report(self) -> DataFrame:
@@ -54,28 +59,43 @@ class PaymentLedger:
         self._quarantine(unusable.select("record_id", "landed.*", "landed_at"), delivery)
 
         usable = _with_month(typed.drop("landed").dropna(subset=PAYMENTS.columns))
-        changes, found = materialize_and_measure(
-            latest_payments(usable), months=F.collect_set("year_month")
-        )
-        # A corrected date moves a payment, so the month that it leaves is affected as well.
-        known = self.payments.read().join(changes, list(PAYMENTS.primary_key), "left_semi")
-        months = {*found["months"], *known.agg(F.collect_set("year_month")).first()[0]}
-
-        # Noted first: after the merge, a restart could no longer tell which months were left.
         spark = self.lake.spark
-        stale = months | set(files.read_text(spark, self._stale_months_file).split())
-        files.write_text(spark, self._stale_months_file, " ".join(stale))
-        self.payments.merge(changes, PAYMENTS.primary_key, months, latest_payments)
+        with workspace.temporary_folder(spark) as folder:
+            differs = F.expr("(new.paymentdate, new.amount) != (old.paymentdate, old.amount)")
+            # A corrected date moves a payment, so the month that it leaves is affected as well.
+            winners, found = workspace.store(
+                self._winners(workspace.store(latest_payments(usable), f"{folder}/delivered")[0]),
+                f"{folder}/winners",
+                entered=F.collect_set(F.when(differs, F.col("new.year_month"))),
+                left=F.collect_set(F.when(differs, F.col("old.year_month"))),
+            )
+            months = {*found["entered"], *found["left"]}
+
+            # Noted first: after the merge, a restart could no longer tell which months were left.
+            stale = months | set(files.read_text(spark, self._stale_months_file).split())
+            files.write_text(spark, self._stale_months_file, " ".join(stale))
+            self.payments.merge(winners.where(differs).select(*_KEY, "new.*"), _KEY, months)
+            if not (resends := winners.where(~differs).select(*_KEY, "new.*")).isEmpty():
+                self.lake.curated.append(_RESENDS, resends)
         self._restate(stale)
         files.write_text(spark, self._stale_months_file)
 
+    def _winners(self, delivered: DataFrame) -> DataFrame:
+        """Each delivered version that is the newest of its key as ``new``, and the ``old`` one.
+
+        The ledger is scanned once, and only the rows of the delivered keys leave the scan.
+        """
+        self.lake.curated.restore(_RESENDS)
+        stored = self.payments.read().unionByName(self.lake.curated.table(_RESENDS))
+        version = F.struct(*DELIVERY_ORDER, "paymentdate", "amount", "year_month")
+        by_key = stored.join(delivered, _KEY, "left_semi").groupBy(*_KEY)
+        rivals = by_key.agg(F.max(version).alias("old"))
+        met = delivered.select(*_KEY, version.alias("new")).join(rivals, _KEY, "left")
+        return met.where("old IS NULL OR new > old")
+
     def _quarantine(self, records: DataFrame, delivery: str) -> None:
         table = PartitionedTable(self.lake.quarantine, "late_payments", "delivery")
-        records = records.withColumn("delivery", F.lit(delivery))
-        if table.exists():
-            table.replace([delivery], records)
-        else:
-            table.create(records)
+        table.replace([delivery], records.withColumn("delivery", F.lit(delivery)))
 
     def _restate(self, months: set[str]) -> None:
         zone = self.lake.presentation
@@ -84,7 +104,7 @@ class PaymentLedger:
         elif months:
             unaffected = self.report().where(~_partition(F.col("year_month")).isin(list(months)))
             restated = unaffected.unionByName(monthly_payments(self.payments.read(months)))
-            zone.overwrite(_REPORT, materialize(restated))
+            zone.overwrite(_REPORT, restated)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ class Lake:
     """The zones under one root, which may be any URI that Spark can write to.
 
     ``landing`` holds CSV snapshots, ``curated`` typed Parquet, ``presentation`` the reports,
-    ``quarantine`` what was set aside and ``source`` exact copies of the source tables. All but the
-    first are listed in catalog databases named like ``<name>_curated``.
+    ``quarantine`` what was set aside, ``archive`` the rows of dormant customers and ``source``
+    exact copies of the source tables. All but the first are listed in catalog databases named like
+    ``<name>_curated``.
     """
 
     def __init__(
@@ -41,6 +42,7 @@ class Lake:
         self.curated = self._zone("curated", curated_prefix)
         self.presentation = self._zone("presentation", presentation_prefix)
         self.quarantine = self._zone("quarantine", quarantine_prefix)
+        self.archive = self._zone("archive", "archive")
         self.source = self._zone("source", "source")
 
     @classmethod
@@ -53,12 +55,16 @@ class Lake:
 
     def restore_catalog(self) -> None:
         """Declare every stored table that this session's catalog does not know."""
-        for zone in (self.curated, self.presentation, self.quarantine, self.source):
+        for zone in (self.curated, self.presentation, self.quarantine, self.archive, self.source):
             zone.restore()
 
     def state(self, job: str) -> str:
         """Where ``job`` keeps what it needs to resume: progress records and checkpoints."""
         return f"{self.root}/state/{job}"
 
+    def state_zone(self, job: str) -> Zone:
+        """The part of a job's state that is kept as tables."""
+        return self._zone(f"state_{job}", f"state/{job}/tables")
+
     def _zone(self, role: str, prefix: str) -> Zone:
         return Zone(self.spark, f"{self.name}_{role}", f"{self.root}/{prefix}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,14 @@ from tallylake.sources.dataset import TableReader
 log = logging.getLogger(__name__)
 
 
+class PublishError(RuntimeError):
+    """Some reports could not be rebuilt. Their earlier versions are still published."""
+
+    def __init__(self, failures: Mapping[str, Exception]) -> None:
+        super().__init__(f"could not publish: {', '.join(failures)}")
+        self.failures = dict(failures)
+
+
 def publish_report(lake: Lake, report: Report, read_table: TableReader | None = None) -> DataFrame:
     """Rebuild one report, by default from the curated files, and return its published table.
 
@@ -33,7 +41,16 @@ def publish_reports(
     read_table: TableReader | None = None,
     concurrency: int = DEFAULT_CONCURRENCY,
 ) -> None:
-    """Rebuild and publish ``reports`` in full."""
-    for_each(
-        lake.spark, reports, lambda report: publish_report(lake, report, read_table), concurrency
-    )
+    """Rebuild and publish ``reports`` in full, going on past those that fail and naming them."""
+
+    def attempt(report: Report) -> Exception | None:
+        try:
+            publish_report(lake, report, read_table)
+        except Exception as error:
+            log.error("could not publish %s: %s", report.name, error)
+            return error
+        return None
+
+    errors = for_each(lake.spark, reports, attempt, concurrency)
+    if failures := {report.name: error for report, error in zip(reports, errors) if error}:
+        raise PublishError(failures) from next(iter(failures.values()))

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallylake.functions.text import sql_name, sql_string
-from tallylake.sources import files
+from tallylake.sources import files, swap
+
+_DEFINITION_FILE = "_definition.json"
 
 # Tables are written side by side, and a metastore may fail one of two racing creations.
 _DATABASE_CREATION = Lock()
+# The current database belongs to the session, which all threads share.
+_CURRENT_DATABASE = Lock()
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -31,9 +36,8 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces its whole target with Snappy Parquet."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    return writer.options(compression="snappy", partitionOverwriteMode="static")
+    """A writer of Snappy Parquet to a new folder."""
+    return rows.write.partitionBy(*partition_by).option("compression", "snappy")
 
 
 def _column_list(fields: Iterable[StructField]) -> str:
@@ -111,12 +115,13 @@ class Zone:
     def sql(self, text: str) -> DataFrame:
         """Run SQL in which bare table names mean this zone's tables."""
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(sql_name(self.database))
-        try:
-            return self.spark.sql(text)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(sql_name(self.database))
+            try:
+                return self.spark.sql(text)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def create_database(self) -> None:
         """Create the database if it is missing, in a folder that holds no table's files."""
@@ -141,14 +146,11 @@ class Zone:
         A plain table that is already declared alike is kept, and with it any grants and comments.
         """
         files.write_text(self.spark, self._definition_file(table), definition.to_json())
-        if self._is_declared_as(table, definition):
-            self.spark.catalog.refreshTable(self.qualified_name(table))
-        else:
-            self.drop(table)
-            self._create_table(table, definition)
+        self._register(table, definition)
 
     def restore(self, *tables: str) -> None:
         """Declare again those of ``tables``, by default all, that the catalog has forgotten."""
+        swap.recover(self.spark, self.folder, *tables)
         for table in tables or files.names_in(self.spark, self.folder):
             if (definition := self.definition(table)) and not self.is_declared(table):
                 self._create_table(table, definition)
@@ -160,24 +162,36 @@ class Zone:
         partition_by: Sequence[str] = (),
         hidden: Collection[str] = (),
     ) -> DataFrame:
-        """Replace a table's files and definition. ``hidden`` columns are stored, not declared."""
-        parquet_writer(clustered(rows, partition_by), partition_by).parquet(self.path(table))
+        """Replace a table's files and definition. ``hidden`` columns are stored, not declared.
+
+        The earlier table stays as it is until all ``rows`` are written, so they may come from it.
+        """
         shown = StructType([field for field in rows.schema if field.name not in hidden])
-        self.declare(table, TableDefinition(shown, partition_by))
-        return self.table(table)
+        writer = parquet_writer(clustered(rows, partition_by), partition_by)
+        return self._replace(table, TableDefinition(shown, partition_by), writer.parquet)
 
     def overwrite_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
         """Replace a table with one file for each hash bucket of ``key``.
 
         Read through the catalog, tables bucketed alike group and join on it without a shuffle.
         """
-        self.create_database()
-        self.drop(table)
         writer = parquet_writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
-        writer.saveAsTable(self.qualified_name(table), path=self.path(table))
-        definition = TableDefinition(rows.schema, bucket_by=key, buckets=buckets)
-        files.write_text(self.spark, self._definition_file(table), definition.to_json())
-        return self.table(table)
+
+        def write(stage: str) -> None:
+            # Spark writes buckets only into a table, so the stage is one for a moment.
+            staged = f"{table}_{uuid4().hex}"
+            self.create_database()
+            writer.saveAsTable(self.qualified_name(staged), path=stage)
+            self.drop(staged)
+
+        return self._replace(table, TableDefinition(rows.schema, (), key, buckets), write)
+
+    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace the rows of a table, keeping its partitions or buckets."""
+        layout = self.definition(table)
+        if layout.bucket_by:
+            return self.overwrite_bucketed(table, rows, layout.bucket_by, layout.buckets)
+        return self.overwrite(table, rows, layout.partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, creating it with ``partition_by`` if need be.
@@ -207,10 +221,28 @@ class Zone:
             for f in self.table(table).schema
         ]
         clustered(rows.select(aligned), definition.partition_by).write.insertInto(name)
+        # The rows of a stream belong to a session of their own, and the insert tells only that one.
+        self.spark.catalog.refreshTable(name)
+        return self.table(table)
+
+    def _replace(
+        self, table: str, definition: TableDefinition, write: Callable[[str], None]
+    ) -> DataFrame:
+        with swap.replacing(self.spark, self.path(table)) as stage:
+            write(stage)
+            files.write_text(self.spark, f"{stage}/{_DEFINITION_FILE}", definition.to_json())
+        self._register(table, definition)
         return self.table(table)
 
+    def _register(self, table: str, definition: TableDefinition) -> None:
+        if self._is_declared_as(table, definition):
+            self.spark.catalog.refreshTable(self.qualified_name(table))
+        else:
+            self.drop(table)
+            self._create_table(table, definition)
+
     def _definition_file(self, table: str) -> str:
-        return f"{self.path(table)}/_definition.json"
+        return f"{self.path(table)}/{_DEFINITION_FILE}"
 
     def _is_declared_as(self, table: str, definition: TableDefinition) -> bool:
         """Whether the catalog has a table without partitions or buckets that needs no change."""

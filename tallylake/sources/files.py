@@ -69,6 +69,14 @@ def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    system, path = _locate(spark, target)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, until_exit: bool = False) -> Iterator[str]:
     """A fresh path under ``parent`` for the block to fill.

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.sources import files
+from tallylake.sources import files, swap
+from tallylake.sources.single_csv import read_single_csv
 
 # Standard CSV. Spark's defaults escape with a backslash, trim padding, split quoted line breaks,
 # rewrite carriage returns and lose NUL characters, so each of these options protects some text.
@@ -37,21 +38,27 @@ class LandingZone:
         return f"{self.folder}/{table}"
 
     def write(self, table: str, rows: DataFrame) -> None:
-        """Replace the snapshot of ``table``. Binary columns land as hexadecimal text."""
+        """Replace the snapshot of ``table``, unless reading ``rows`` fails. Bytes land as hex."""
         binary = {name: F.hex(name) for name, kind in rows.dtypes if kind == "binary"}
         writer = rows.withColumns(binary).write.options(**_DIALECT, **_WRITE_OPTIONS)
         writer.option("maxRecordsPerFile", self.records_per_file)
-        writer.csv(self.path(table), mode="overwrite")
+        with swap.replacing(self.spark, self.path(table)) as stage:
+            writer.csv(stage)
 
     def read(self, table: str) -> DataFrame:
         """The snapshot as strings, named by its header; empty fields are null.
 
-        A single ``<table>.csv`` that another tool landed serves where there is no folder. All files
-        must share one header, or the read fails; see ``deliveries`` for files that do not.
+        A single ``<table>.csv`` that another tool landed serves where there is no folder, and is
+        shared among tasks. The files of a folder must have one header, or the read fails; see
+        ``deliveries`` for files that do not.
         """
+        swap.recover(self.spark, self.folder, table)
         path = self.path(table)
         if not files.exists(self.spark, path) and files.exists(self.spark, f"{path}.csv"):
-            path = f"{path}.csv"
+            return read_single_csv(self.spark, f"{path}.csv", self._scan(f"{path}.csv").columns)
+        return self._scan(path)
+
+    def _scan(self, path: str) -> DataFrame:
         reader = self.spark.read.options(**_DIALECT, **_READ_OPTIONS)
         rows = reader.csv(path, lineSep="\n")
         if rows.columns and rows.columns[-1].endswith("\r"):

@@ -8,19 +8,24 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake import workspace
 from tallylake.functions.text import sql_name, sql_string
-from tallylake.sources import files
+from tallylake.sources import files, swap
 from tallylake.sources.catalog import Zone, clustered, parquet_writer
 
 # Reduces any number of versions of each key to one row with the same columns.
 Resolver = Callable[[DataFrame], DataFrame]
 
 _ID_RANGE = "id_range"
+_NARROWEST_RANGE = 4096
+_FEWEST_RANGES = 16
+_MOST_ROWS_PER_RANGE = 1 << 20
+_MOST_SPANS = 64
 
 
 class PartitionedTable:
@@ -51,87 +56,111 @@ class PartitionedTable:
             return rows
         return rows.where(F.col(self.partition_column).isin(list(partitions)))
 
+    def partitions(self) -> list[str]:
+        """The values, as text, that have a partition. This reads no data."""
+        return list(self._folders_in(self.path))
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange shuffled rows so that they are written as few files per partition."""
         return clustered(rows, [self.partition_column])
 
     def replace(self, partitions: Collection, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``; other partitions are not touched.
+        """Make ``rows`` the whole content of ``partitions``, creating the table if need be.
 
-        The rows, which may come from this very table, are first staged inside it, and a note is
-        left of where they are. If the job dies while swapping partitions, whoever opens the table
-        next finds the note and swaps them again, so no row is ever lost.
+        The rows, which may come from this very table, are written once, to a stage inside it, and a
+        note is left of where that is. Each partition is then renamed into place. If the job dies
+        meanwhile, whoever opens the table next finds the note and goes on, so no row is ever lost.
         """
+        if not self.exists():
+            return self.create(rows)
         if not partitions:
             return
         self._recover()
+        values = [str(value) for value in partitions]
         with files.temporary_folder(self._spark, f"{self.path}/_staged") as stage:
-            rows.write.parquet(stage)
-            pending = {"stage": stage, "partitions": [str(value) for value in partitions]}
+            parquet_writer(rows, [self.partition_column]).parquet(stage)
+            folders = self._folders_in(stage)
+            if emptied := values - folders.keys():
+                stored = self._folders_in(self.path)
+                folders |= {value: stored[value] for value in emptied & stored.keys()}
+            for name in folders.values():
+                swap.mark_as_own(self._spark, f"{stage}/{name}")
+            pending = {"stage": stage, "partitions": list(folders)}
             files.write_text(self._spark, self._pending_file, json.dumps(pending))
             self._swap_in(**pending)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        partitions: Collection,
-        resolve: Resolver | None = None,
-    ) -> None:
-        """Merge one change per ``key``; ``partitions`` must hold the old and the new versions.
+    def merge(self, changes: DataFrame, key: Sequence[str], partitions: Collection) -> None:
+        """Store one change per ``key``; ``partitions`` must hold the old and the new versions.
 
-        ``resolve`` picks between a change and the stored row; without it the change wins. Stored
-        rows are only probed against the changed keys, so they are not shuffled at all while those
-        keys are few enough for Spark to broadcast.
+        Stored rows are only probed against the changed keys, so they are not shuffled at all while
+        those keys are few enough for Spark to broadcast.
         """
-        stored = self.read(partitions)
-        changed_keys = changes.select(*key)
-        if resolve:
-            rivals = stored.join(changed_keys, list(key), "left_semi")
-            changes = resolve(rivals.unionByName(changes))
-        untouched = stored.join(changed_keys, list(key), "left_anti")
+        untouched = self.read(partitions).join(changes.select(*key), list(key), "left_anti")
         self.replace(partitions, untouched.unionByName(self.clustered(changes)))
 
+    def _folders_in(self, folder: str) -> dict[str, str]:
+        prefix = f"{self.partition_column}="
+        names = (name for name in files.names_in(self._spark, folder) if name.startswith(prefix))
+        return {unquote(name.removeprefix(prefix)): name for name in names}
+
     def _recover(self) -> None:
         self.zone.restore(self.name)
         if pending := files.read_text(self._spark, self._pending_file):
             self._swap_in(**json.loads(pending))
 
     def _swap_in(self, stage: str, partitions: Sequence[str]) -> None:
-        column, table = self.partition_column, self.zone.qualified_name(self.name)
-        staged = self._spark.read.schema(self.zone.table(self.name).schema).parquet(stage)
-        rows, written = workspace.measured(staged, filled=F.collect_set(column))
-        writer = parquet_writer(rows, [column]).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-
-        clauses = {p: f"PARTITION ({sql_name(column)} = {sql_string(p)})" for p in partitions}
-        self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses.values())}")
-        # A dynamic overwrite skips partitions that get no rows, which would keep their old ones.
-        nulls = ", ".join(["NULL"] * (len(staged.columns) - 1))
-        for emptied in clauses.keys() - {str(value) for value in written()["filled"]}:
-            self._spark.sql(
-                f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'static')"
-                f" {clauses[emptied]} SELECT {nulls} WHERE false"
-            )
+        for name in self._folders_in(stage).values():
+            retired = f"{self.zone.folder}/_retired/{self.name}/{name}"
+            swap.put_in_place(self._spark, f"{stage}/{name}", f"{self.path}/{name}", retired)
+        column, table = sql_name(self.partition_column), self.zone.qualified_name(self.name)
+        if clauses := [f"PARTITION ({column} = {sql_string(value)})" for value in partitions]:
+            self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
         self._spark.catalog.refreshTable(table)
         files.write_text(self._spark, self._pending_file)
 
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Partition by runs of ``width`` consecutive ids, reusing ``count`` partitions in turn.
+    """Partition by runs of ``width`` consecutive ids.
 
     Loads mostly touch recent ids, so ranges confine a merge to few partitions, where a hash would
-    scatter it over all of them. A table keeps the ranges that it was created with.
+    scatter it over all of them. A table keeps the width that it was created with. By default that
+    is fitted to its first rows, so name one if the table starts far smaller than it will become.
     """
 
-    width: int = 1 << 20
-    count: int = 256
+    width: int | None = None
+
+    def fitted_to(self, rows: DataFrame, id_column: str) -> IdRanges:
+        """A width that cuts ``rows`` into many ranges of bounded size, whatever their outliers."""
+        if self.width:
+            return self
+        middle = F.percentile_approx(id_column, [0.25, 0.75])
+        count, quartiles = rows.agg(F.count("*"), middle).first()
+        span = 2 * (quartiles[1] - quartiles[0]) if quartiles else 0
+        ranges = max(_FEWEST_RANGES, count // _MOST_ROWS_PER_RANGE)
+        return IdRanges(max(_NARROWEST_RANGE, span // ranges))
+
+    def of(self, id_column: str) -> Column:
+        """The number of an id's range."""
+        column = sql_name(id_column)
+        return F.expr(f"{column} div {self.width} - int({column} % {self.width} < 0)")
 
     def assign(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Add the partition column, which carries these settings as its metadata."""
-        id_range = F.expr(f"int(pmod({sql_name(id_column)} div {self.width}, {self.count}))")
-        return rows.withColumn(_ID_RANGE, id_range).withMetadata(_ID_RANGE, asdict(self))
+        return rows.withColumn(_ID_RANGE, self.of(id_column)).withMetadata(_ID_RANGE, asdict(self))
+
+    def covering(self, id_column: str, numbers: Collection[int]) -> Column:
+        """A few spans of ids that hold these ranges, by which a scan of sorted files can skip."""
+        in_order = sorted(numbers)
+        gaps = [(a, b) for a, b in zip(in_order, in_order[1:]) if b > a + 1]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1]
+        ends = sorted([*in_order[:1], *(end for gap in widest for end in gap), *in_order[-1:]])
+        spans = [
+            f"{sql_name(id_column)} BETWEEN {max(first * self.width, -(2**63))}"
+            f" AND {min((last + 1) * self.width, 2**63) - 1}"
+            for first, last in zip(ends[::2], ends[1::2])
+        ]
+        return F.expr(" OR ".join(spans) or "false")
 
 
 class KeyedTable:
@@ -146,7 +175,7 @@ class KeyedTable:
         ranges: IdRanges = IdRanges(),
     ) -> None:
         self._table = PartitionedTable(zone, name, _ID_RANGE)
-        self._key = key
+        self._key = list(key)
         self._resolve = resolve
         self._ranges = ranges
 
@@ -155,29 +184,35 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``, which hold each key once."""
-        self._table.create(self._ranges.assign(rows, self._key[0]))
+        self._table.create(self._ranges.fitted_to(rows, self._key[0]).assign(rows, self._key[0]))
+
+    def ranges(self) -> IdRanges:
+        """The ranges that the table was created with."""
+        schema = self._table.zone.definition(self._table.name).schema
+        return IdRanges(**schema[_ID_RANGE].metadata)
 
     def read(self, id_ranges: Collection[int] | None = None) -> DataFrame:
-        """The table, or only the ranges that an upsert returned."""
+        """The table, or only the ranges with these numbers."""
         return self._table.read(id_ranges).drop(_ID_RANGE)
 
-    def upsert(self, changes: DataFrame) -> list[int]:
+    def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and update known ones, creating the table if need be.
 
-        Without a resolver the changes must hold each key once. Upserting the same changes again
-        alters nothing. Returns the id ranges that were touched.
+        Without a resolver the changes must hold each key once. A change that loses to the stored
+        row, or equals it, is dropped before any partition is picked, so a replay rewrites nothing.
         """
-        exists = self.exists()
-        ranges = self._ranges
-        if exists:
-            stored = self._table.zone.definition(self._table.name).schema
-            ranges = IdRanges(**stored[_ID_RANGE].metadata)
-        changes = ranges.assign(self._resolve(changes) if self._resolve else changes, self._key[0])
-
+        if self._resolve:
+            changes = self._resolve(changes)
+        touched = {"ranges": F.collect_set(_ID_RANGE)}
         with workspace.temporary_folder(changes.sparkSession) as folder:
-            changes, found = workspace.store(changes, folder, ranges=F.collect_set(_ID_RANGE))
-            if exists:
-                self._table.merge(changes, self._key, found["ranges"], self._resolve)
-            else:
-                self._table.create(changes)
-        return list(found["ranges"])
+            if not self.exists():
+                return self.create(workspace.store(changes, folder)[0])
+            changes = self.ranges().assign(changes, self._key[0])
+            changes, found = workspace.store(changes, f"{folder}/changes", **touched)
+            rivals = self._table.read(found["ranges"]).join(changes, self._key, "left_semi")
+            if self._resolve:
+                rivals, _ = workspace.store(rivals, f"{folder}/rivals")
+                changes = self._resolve(changes.unionByName(rivals))
+            news = changes.subtract(rivals.select(*changes.columns))
+            news, found = workspace.store(news, f"{folder}/news", **touched)
+            self._table.merge(news, self._key, found["ranges"])

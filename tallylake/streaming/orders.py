@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallylake import workspace
 from tallylake.lake import Lake
 from tallylake.model import CANCELLED, ORDERS
 from tallylake.operators.joins import lookup
 from tallylake.operators.versions import latest_per_key
 from tallylake.reports.standard import order_fulfillment
-from tallylake.sources.partitioned import IdRanges, KeyedTable
-from tallylake.streaming.runtime import start, start_batches
-from tallylake.streaming.state import Carried, Journal
+from tallylake.sources import files
+from tallylake.sources.partitioned import IdRanges, KeyedTable, PartitionedTable
+from tallylake.streaming.runtime import start_batches
 
 FULFILLMENT = "live_order_fulfillment"
 UNPAID_SHIPMENTS = "unpaid_shipments"
@@ -53,8 +56,9 @@ def flag_unpaid_shipments(
 
     A shipment is flagged once the payments have reached its due date. Neither stream is in date
     order, so a late payment may take a flag back, which a watermarked join could not do. The job
-    stores the days on which each customer paid and carries along the shipments not yet cleared;
-    a shipment that has been cleared is never looked at again.
+    stores the days on which each customer paid and the shipments not yet cleared. Like the result,
+    both are partitioned by ``period``, and a batch reads and rewrites only the periods near its own
+    dates. A shipment that has been cleared is never looked at again.
     """
     shipments = orders.where(F.isnotnull("shippeddate") & (F.col("status") != CANCELLED)).select(
         "ordernumber",
@@ -65,46 +69,62 @@ def flag_unpaid_shipments(
     events = shipments.unionByName(
         payments.select("customernumber", "paymentdate", "amount"), allowMissingColumns=True
     )
-    paid = Journal(lake, UNPAID_SHIPMENTS, "receipts")
-    uncleared = Carried(lake, UNPAID_SHIPMENTS, "uncleared")
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        paid.record(batch_id, _receipts(batch.where(F.isnotnull("paymentdate")), grace_days))
-        receipts = paid.read(batch_id)
-
-        # Earlier receipts have met the earlier shipments already, so only new ones need them.
-        shipped = batch.where(F.isnotnull("shippeddate")).select(*shipments.columns)
-        is_new = F.col("batch") == batch_id
-        needed = receipts.where(~is_new).join(
-            shipped.select("customernumber").distinct(), "customernumber", "left_semi"
-        )
-        relevant = needed.unionByName(receipts.where(is_new))
-        waiting = uncleared.advance(
-            batch_id, shipped, lambda rows: _not_cleared(rows, relevant, grace_days)
-        )
-        decided = F.col("due_date") <= receipts.agg(F.max("last_seen")).scalar()
-        lake.presentation.overwrite(UNPAID_SHIPMENTS, waiting.where(decided))
-
-    return start(events.writeStream.foreachBatch(match), lake, UNPAID_SHIPMENTS, every)
-
-
-def _period(day: str, grace_days: int) -> Column:
+    state = lake.state_zone(UNPAID_SHIPMENTS)
+    uncleared = PartitionedTable(state, "uncleared", "period")
+    flagged = PartitionedTable(lake.presentation, UNPAID_SHIPMENTS, "period")
+    horizon_file = f"{lake.state(UNPAID_SHIPMENTS)}/last_payment_day"
+
+    def clear(shipped: DataFrame, periods: set[int]) -> None:
+        if uncleared.exists():
+            shipped = shipped.unionByName(uncleared.read(periods)).distinct()
+        nearby = F.col("period").isin([*periods, *(period + 1 for period in periods)])
+        waiting = _not_cleared(shipped, state.table("receipts").where(nearby))
+        uncleared.replace(periods, waiting.hint("rebalance", "period"))
+
+    def flag(periods: set[int], last_day: int | None) -> None:
+        """Restate ``periods``, and those that fell due since the last payment day was noted."""
+        before = json.loads(files.read_text(lake.spark, horizon_file) or "-Infinity")
+        horizon = before if last_day is None else max(before, last_day)
+        span = grace_days + 1
+        due_from = {p: p * span + grace_days for p in map(int, uncleared.partitions())}
+        fell_due = {p for p, day in due_from.items() if before < min(horizon, day + grace_days)}
+        stale = {p for p in periods | fell_due if p in due_from and due_from[p] <= horizon}
+        flagged.replace(stale, uncleared.read(stale).where(F.unix_date("due_date") <= horizon))
+        files.write_text(lake.spark, horizon_file, json.dumps(horizon))
+
+    def match(batch: DataFrame) -> None:
+        period = _period(F.coalesce("paymentdate", "shippeddate"), grace_days)
+        with workspace.temporary_folder(lake.spark) as folder:
+            batch, found = workspace.store(
+                batch.withColumn("period", period),
+                folder,
+                shipped_in=F.collect_set(F.when(F.isnotnull("shippeddate"), F.col("period"))),
+                paid_in=F.collect_set(F.when(F.col("amount") > 0, F.col("period"))),
+                last_day=F.max(F.unix_date("paymentdate")),
+            )
+            # Receipts are only ever asked for their extremes, so a replay may append them again.
+            state.append("receipts", _receipts(batch), ["period"])
+            periods = {*found["shipped_in"], *found["paid_in"], *(p - 1 for p in found["paid_in"])}
+            clear(batch.dropna(subset="shippeddate").select(*shipments.columns, "period"), periods)
+        flag(periods, found["last_day"])
+
+    return start_batches(events, lake, UNPAID_SHIPMENTS, every, match)
+
+
+def _period(day: Column, grace_days: int) -> Column:
     """Periods exactly as long as a grace window, so that a window touches at most two."""
     return F.floor(F.unix_date(day) / (grace_days + 1))
 
 
-def _receipts(payments: DataFrame, grace_days: int) -> DataFrame:
-    """Per customer and period: the first and last day with money, and the last with any payment."""
-    paid_on = F.when(F.col("amount") > 0, F.col("paymentdate"))
-    period = _period("paymentdate", grace_days)
-    return payments.groupBy("customernumber", period.alias("period")).agg(
-        F.min(paid_on).alias("first_paid"),
-        F.max(paid_on).alias("last_paid"),
-        F.max("paymentdate").alias("last_seen"),
+def _receipts(events: DataFrame) -> DataFrame:
+    """Per customer and period: the first and the last day on which money came in."""
+    paid = events.where((F.col("amount") > 0) & F.isnotnull("paymentdate"))
+    return paid.groupBy("customernumber", "period").agg(
+        F.min("paymentdate").alias("first_paid"), F.max("paymentdate").alias("last_paid")
     )
 
 
-def _not_cleared(shipments: DataFrame, receipts: DataFrame, grace_days: int) -> DataFrame:
+def _not_cleared(shipments: DataFrame, receipts: DataFrame) -> DataFrame:
     """The shipments with no payment in their window, found by an equi-join with one match at most.
 
     A window is the tail of one period and the head of the next. It holds a payment exactly if the
@@ -118,9 +138,8 @@ def _not_cleared(shipments: DataFrame, receipts: DataFrame, grace_days: int) ->
         .agg(F.max("last_paid").alias("last_paid"), F.min("first_paid").alias("first_paid"))
     )
     cleared = F.expr("last_paid >= shippeddate OR first_paid <= due_date")
-    dated = shipments.withColumn("period", _period("shippeddate", grace_days))
     return (
-        lookup(dated, nearest, ["customernumber", "period"], "left")
+        lookup(shipments, nearest, ["customernumber", "period"], "left")
         .where(~cleared.eqNullSafe(True))
         .select(*shipments.columns)
     )

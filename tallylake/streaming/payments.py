@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallylake import workspace
 from tallylake.functions.dates import utc_date
-from tallylake.functions.money import combine, is_exact, tally, total
+from tallylake.functions.money import TALLY_TYPE, combine, is_exact, is_outsized, tally, total
 from tallylake.incremental.payments import opening_payments
 from tallylake.lake import Lake
 from tallylake.model import PAYMENTS
 from tallylake.operators.schema import enforce_schema
+from tallylake.operators.versions import latest_per_key
 from tallylake.quality.payments import DELIVERY_ORDER, typed_payments
 from tallylake.reports.standard import monthly_payments
 from tallylake.sources.partitioned import IdRanges, KeyedTable
@@ -23,6 +25,7 @@ SALES_BY_COUNTRY = "live_sales_by_country"
 LIFETIME_VALUE = "live_clv"
 LANDING_MONITOR = "landing_monitor"
 
+_CUSTOMER = "customernumber"
 _BOOKED = (*PAYMENTS.primary_key, *DELIVERY_ORDER, "amount")
 
 
@@ -104,21 +107,31 @@ def track_lifetime_value(
     """Lifetime values from the ``opening`` payments and a stream of new, resent and corrected ones.
 
     Payments are booked in a journal that only grows. A correction books the new amount and reverses
-    the old one, so it replaces an amount and never adds to it. The customers that a batch touched
-    are then summed again from the journal.
+    the old one, so it replaces an amount and never adds to it. Only a batch's own bookings are
+    summed, and added to tallies that remember their last batch, so a replay adds nothing twice.
     """
-    journal = Journal(lake, LIFETIME_VALUE, "bookings")
+    journal = Journal(lake, LIFETIME_VALUE, "bookings", _CUSTOMER)
+    tallies = KeyedTable(lake.state_zone(LIFETIME_VALUE), "tallies", [_CUSTOMER], ranges=ranges)
     report = lifetime_values(lake, ranges)
 
     def book(payments: DataFrame, batch_id: int) -> None:
-        journal.record(batch_id, _bookings(payments, journal.read(batch_id - 1)))
-        booked = journal.read(batch_id)
-        touched = booked.where(F.col("batch") == batch_id).select("customernumber").distinct()
-        report.upsert(_balances(booked).join(touched, "customernumber", "left_semi"))
+        layout = tallies.ranges()
+        with workspace.temporary_folder(lake.spark) as folder:
+            touched = F.collect_set(layout.of(_CUSTOMER))
+            arrived, found = workspace.store(payments, f"{folder}/arrived", ranges=touched)
+            nearby = layout.covering(_CUSTOMER, found["ranges"])
+            earlier = journal.read(batch_id - 1).where(nearby)
+            added = _tallies(journal.record(batch_id, _bookings(arrived, earlier)))
+            stored = tallies.read(found["ranges"]).join(added, _CUSTOMER, "left_semi")
+            updated, _ = workspace.store(_added_once(stored, added), f"{folder}/updated")
+            tallies.upsert(updated)
+            report.upsert(_valued(updated, journal.read(batch_id).where(nearby)))
 
     if not report.exists():
-        journal.record(Journal.OPENING, opening_payments(opening).selectExpr(*_BOOKED, "1 AS sign"))
-        report.create(_balances(journal.read(Journal.OPENING)))
+        bookings = opening_payments(opening).selectExpr(*_BOOKED, "1 AS sign")
+        bookings = journal.record(Journal.OPENING, bookings)
+        tallies.create(_tallies(bookings))
+        report.create(_valued(tallies.read(), bookings))
     usable = typed_payments(landed).select(*_BOOKED).dropna()
     return start(usable.writeStream.foreachBatch(book), lake, LIFETIME_VALUE, every)
 
@@ -138,17 +151,40 @@ def _bookings(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     return entries.dropna(subset=["version"]).select(*key, "version.*", "sign")
 
 
-def _balances(bookings: DataFrame) -> DataFrame:
-    """Each customer's number and sum of payments, net of reversals."""
-    # A mistyped 1e300 has to cancel against its reversal before it can swallow any other amount.
-    outsized = F.when(~is_exact("amount"), F.col("amount"))
-    return (
-        bookings.groupBy("customernumber", outsized)
-        .agg(F.sum("sign").alias("payments"), tally("amount", times="sign").alias("paid"))
-        .where(F.col("payments") > 0)
-        .groupBy("customernumber")
-        .agg(
-            F.sum("payments").alias("payment_count"),
-            total(combine("paid")).alias("customer_lifetime_value"),
-        )
+def _tallies(bookings: DataFrame) -> DataFrame:
+    """Each customer's number of payments and tally of all but the outsized, net of reversals."""
+    amount = F.when(is_exact("amount"), F.col("amount")).otherwise(0)
+    ordinary = bookings.withColumn("amount", amount)
+    return ordinary.groupBy(_CUSTOMER).agg(
+        F.sum("sign").alias("payment_count"),
+        tally("amount", times="sign").cast(TALLY_TYPE).alias("paid"),
+        F.max("batch").alias("batch"),
+    )
+
+
+def _added_once(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The sum of two tallies per customer, or the stored one if it already holds the batch."""
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        added.withColumn("is_stored", F.lit(False))
+    )
+    counted = latest_per_key(both, [_CUSTOMER, "batch"], ["is_stored"])
+    return counted.groupBy(_CUSTOMER).agg(
+        F.sum("payment_count").alias("payment_count"),
+        combine("paid").alias("paid"),
+        F.max("batch").alias("batch"),
+    )
+
+
+def _valued(tallies: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The report's rows: each tally plus the customer's outsized amounts that still stand.
+
+    A mistyped 1e300 has to cancel against its reversal before it can swallow any other amount, so
+    it never enters a tally. Such bookings are so rare that the scan for them skips nearly all.
+    """
+    outsized = bookings.where(is_outsized("amount")).groupBy(_CUSTOMER, "amount").sum("sign")
+    standing = F.sum(F.col("amount") * F.col("sum(sign)")).alias("outsized")
+    return tallies.join(outsized.groupBy(_CUSTOMER).agg(standing), _CUSTOMER, "left").select(
+        _CUSTOMER,
+        "payment_count",
+        (total("paid") + F.zeroifnull("outsized")).alias("customer_lifetime_value"),
     )

@@ -63,4 +63,4 @@ def stream_unpaid_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     streams = [stream_table(spark, data_dir, name) for name in ("src_orders", "src_payments")]
     finish(orders.flag_unpaid_shipments(lake, *streams))
-    return lake.presentation.table(orders.UNPAID_SHIPMENTS)
+    return lake.presentation.table(orders.UNPAID_SHIPMENTS).drop("period")

@@ -17,34 +17,46 @@ from tallylake.sources.files import exists
 class Journal:
     """A table to which each batch adds its rows without rewriting the others.
 
-    Every ``gather_every``-th batch also copies all earlier rows into its own folder, which keeps
-    the files few and large. The folders before it are then free, and are reused in turn.
+    Its files are sorted by ``key``, so a read of some ranges of it skips the rest. After every
+    ``gather_every`` batches their rows are copied, once and for good, into one folder of few and
+    large files. The batches' own folders are then free, and are reused in turn.
     """
 
     # The batch number for rows that are there before the stream starts.
     OPENING = -1
 
-    def __init__(self, lake: Lake, job: str, name: str, gather_every: int = 100) -> None:
+    def __init__(self, lake: Lake, job: str, name: str, key: str, gather_every: int = 100) -> None:
         self._spark = lake.spark
         self._folder = f"{lake.state(job)}/{name}"
+        self._key = key
         self._gather_every = gather_every
 
-    def record(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch's rows, replacing any that an earlier try at the batch added."""
+    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add a batch's rows, replacing any that an earlier try added; return them as stored."""
+        block, place = divmod(batch_id, self._gather_every)
+        if block > 0 and place == 0:
+            done = map(self._slot, range(batch_id - self._gather_every, batch_id))
+            gathered = self._spark.read.parquet(*done).repartitionByRange(self._key)
+            self._write(gathered, self._block(block - 1))
         rows = rows.withColumn("batch", F.lit(batch_id).cast("long"))
-        if batch_id == self._last_gathering(batch_id) and batch_id != self.OPENING:
-            rows = rows.unionByName(self.read(batch_id - 1))
-        rows.write.parquet(self._slot(batch_id), mode="overwrite")
+        if batch_id == self.OPENING:
+            return self._write(rows.repartitionByRange(self._key), self._block(self.OPENING))
+        return self._write(rows, self._slot(batch_id))
 
     def read(self, batch_id: int) -> DataFrame:
         """All rows up to and including ``batch_id``, each with the number of its ``batch``."""
-        slots = list(map(self._slot, range(self._last_gathering(batch_id), batch_id + 1)))
-        if self._last_gathering(batch_id) == self.OPENING and not exists(self._spark, slots[0]):
-            slots.pop(0)
-        return self._spark.read.parquet(*slots)
-
-    def _last_gathering(self, batch_id: int) -> int:
-        return batch_id - (batch_id - self.OPENING) % self._gather_every
+        blocks = max(batch_id, 0) // self._gather_every
+        first = self.OPENING if exists(self._spark, self._block(self.OPENING)) else 0
+        recent = range(blocks * self._gather_every, batch_id + 1)
+        folders = [*map(self._block, range(first, blocks)), *map(self._slot, recent)]
+        return self._spark.read.parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows.sortWithinPartitions(self._key).write.parquet(folder, mode="overwrite")
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def _block(self, number: int) -> str:
+        return f"{self._folder}/{'opening' if number == self.OPENING else f'gathered-{number}'}"
 
     def _slot(self, batch_id: int) -> str:
         return f"{self._folder}/{batch_id % (2 * self._gather_every)}"

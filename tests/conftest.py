@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.retainedJobs": "50",
-            "spark.ui.retainedStages": "50",
+            "spark.ui.retainedStages": "200",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -78,6 +78,24 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """The rows that the stages of a short block ``shuffled`` and ``wrote``, once it has ended."""
+    scheduler = spark.sparkContext._jsc.sc()
+
+    def stages() -> list:
+        scheduler.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        known = scheduler.statusStore().stageList(None, False, False, no_quantiles, None)
+        return [known.apply(index) for index in range(known.size())]
+
+    last, work = max((stage.stageId() for stage in stages()), default=-1), Counter()
+    yield work
+    for stage in stages():
+        if stage.stageId() > last:
+            work.update(shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table that a dataset folder holds."""
     connection = duckdb.connect()

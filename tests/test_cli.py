@@ -105,7 +105,8 @@ def test_streams_run_side_by_side_on_a_lake(spark, lake, run, dataset):
         assert run("stream", *reports, "streamed_orders", "--feed", dataset) == 0
 
     for table, query in reports.items():
-        assert_matches_definition(lake.presentation.table(table).drop("id_range"), query, dataset)
+        published = lake.presentation.table(table).drop("id_range", "period")
+        assert_matches_definition(published, query, dataset)
     curated = lake.curated.table("streamed_orders")
     assert_matches_definition(curated, streams.stream_curate_landing_files, dataset)
 

@@ -52,6 +52,13 @@ def test_a_correction_can_empty_a_month_and_is_never_undone(spark, lake, ledger,
     assert bag(quarantined) == {("?", "second"): 1}
 
 
+def test_a_resend_rewrites_nothing_and_still_outranks_an_older_correction(spark, ledger):
+    before = data_files(ledger.payments.path), bag(ledger.report())
+    ledger.merge(delivery(spark, 20, ("1", "A", "2024-01-05", "10")), "second")
+    ledger.merge(delivery(spark, 10, ("1", "A", "2024-04-01", "99")), "first")
+    assert (data_files(ledger.payments.path), bag(ledger.report())) == before
+
+
 def test_a_correction_can_date_a_payment_that_curation_left_undated(spark, lake):
     ledger = PaymentLedger(lake)
     opening = [(1, "A", None, Decimal(10)), (1, "B", None, Decimal(20))]
@@ -85,7 +92,7 @@ def test_order_loads_may_be_merged_backwards_and_twice(spark, lake, awkward_dir)
     source = read_table(spark, awkward_dir, "src_orders")
     loads = read_table(spark, awkward_dir, "order_loads").drop("source")
     older, newer = orders.in_batches(loads, 2)
-    table = orders.current_orders(lake.curated, IdRanges(width=5, count=4))
+    table = orders.current_orders(lake.curated, IdRanges(width=5))
     table.create(source.withColumn("ingest_ts", F.lit(None).cast("timestamp")))
     for batch in (newer, older, older):
         table.upsert(batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -18,10 +18,18 @@ from tallylake.sources.partitioned import IdRanges
 from tallylake.streaming import curation, orders, payments, queries
 from tallylake.streaming.runtime import finish, start_batches
 from tallylake.streaming.state import Journal
-from tests.support import arrow_table, assert_matches_definition, bag, data_files, frame, settings
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    bag,
+    data_files,
+    frame,
+    settings,
+    work_done,
+)
 
 BATCHES = 3
-RANGES = IdRanges(width=20, count=3)
+RANGES = IdRanges(width=20)
 
 
 @pytest.fixture
@@ -151,18 +159,66 @@ def test_unpaid_shipments(lake, awkward_dir, run_with_crash):
     run_with_crash(
         lambda *streams: orders.flag_unpaid_shipments(lake, *streams), "src_orders", "src_payments"
     )
-    report = lake.presentation.table(orders.UNPAID_SHIPMENTS)
+    report = lake.presentation.table(orders.UNPAID_SHIPMENTS).drop("period")
     assert_matches_definition(report, queries.stream_unpaid_shipments, awkward_dir)
 
 
+def feed(folder: Path, table: str, batch: int, rows: list) -> None:
+    (folder / f"{table}.parquet").mkdir(exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{table}.parquet/{batch}.parquet")
+
+
+def test_a_small_batch_of_payments_costs_little_after_a_long_history(spark, lake, tmp_path):
+    history = spark.range(50_000).selectExpr(
+        "id % 200 AS customernumber", "hex(id) AS checknumber", "null AS paymentdate", "1 AS amount"
+    )
+
+    def deliver(batch: int, check: str, amount: str) -> None:
+        landed_at = datetime(2025, 1, 1, tzinfo=timezone.utc)
+        feed(tmp_path, "landing_payments", batch, [(batch, "7", check, None, amount, landed_at)])
+        landed = stream_table(spark, str(tmp_path), "landing_payments")
+        finish(payments.track_lifetime_value(lake, history, landed, RANGES))
+
+    deliver(0, "new", "5")
+    with work_done(spark) as work:
+        deliver(1, "7", "3")
+
+    assert work["shuffled"] < 30 and 0 < work["wrote"] < 3 * RANGES.width
+    assert (7, 251, 257) in bag(payments.lifetime_values(lake).read())
+
+
+def test_a_late_payment_touches_only_its_own_periods_and_takes_a_flag_back(spark, lake, tmp_path):
+    days = [date(2020, 1, 1) + timedelta(n // 10) for n in range(10_000)]
+    shipped = [(n, day, day, day, "Shipped", None, n) for n, day in enumerate(days)]
+    feed(tmp_path, "src_orders", 0, shipped)
+
+    def deliver(batch: int, paid: list[tuple[int, date]]) -> None:
+        feed(tmp_path, "src_payments", batch, [(n, "A", day, Decimal(1)) for n, day in paid])
+        streams = [stream_table(spark, str(tmp_path), t) for t in ("src_orders", "src_payments")]
+        finish(orders.flag_unpaid_shipments(lake, *streams))
+
+    def flagged() -> set[int]:
+        return {row[0] for row in bag(lake.presentation.table(orders.UNPAID_SHIPMENTS))}
+
+    deliver(0, list(enumerate(days))[:9_000:2])
+    assert flagged() == set(range(1, 8_700, 2))
+    with work_done(spark) as work:
+        deliver(1, [(4_001, days[4_001])])
+    assert work["shuffled"] < 2_500 and 0 < work["wrote"] < 700
+    deliver(2, [(-1, days[-1])])
+    assert flagged() == {*range(1, 9_000, 2), *range(9_000, 9_700)} - {4_001}
+
+
 @pytest.mark.parametrize("first", [Journal.OPENING, 0])
-def test_a_journal_holds_each_batch_once_in_a_bounded_number_of_folders(spark, lake, first):
-    journal = Journal(lake, "job", "rows", gather_every=2)
+def test_a_journal_holds_each_batch_once_and_copies_it_only_once(spark, lake, first):
+    journal = Journal(lake, "job", "rows", "id", gather_every=2)
     for batch_id in sorted([*range(first, 7), 3, 4]):
         journal.record(batch_id, spark.range(1).coalesce(1))
         assert bag(journal.read(batch_id)) == {(0, n): 1 for n in range(first, batch_id + 1)}
 
-    assert len({name.split("/")[0] for name in data_files(f"{lake.state('job')}/rows")}) == 4
+    folders = {name.split("/")[0] for name in data_files(f"{lake.state('job')}/rows")}
+    assert len(list(filter(str.isdigit, folders))) == 4
+    assert spark.read.parquet(f"{lake.state('job')}/rows/gathered-*").count() == 6
 
 
 def test_one_failed_job_stops_the_endless_ones_beside_it(spark, lake, awkward_dir):

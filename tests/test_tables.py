@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallylake import Lake
 from tallylake.operators.versions import latest_per_key
+from tallylake.sources import files
 from tallylake.sources.partitioned import IdRanges, KeyedTable, PartitionedTable
-from tests.support import AS_IF_LARGE, bag, data_files, frame, physical_plan, settings
+from tests.support import AS_IF_LARGE, bag, data_files, frame, physical_plan, settings, work_done
 
 
 def test_overwrite_replaces_rows_and_definition(spark, tmp_path):
@@ -131,7 +132,7 @@ def test_upserts_touch_few_ranges_and_may_come_late_or_twice(spark, lake):
     def newest(rows):
         return latest_per_key(rows, ["id"], ["version"])
 
-    table = KeyedTable(lake.curated, "t", ["id"], newest, IdRanges(width=10, count=4))
+    table = KeyedTable(lake.curated, "t", ["id"], newest, IdRanges(width=10))
     table.upsert(versions((1, None, "first"), (11, None, "first"), (12, None, "first")))
     untouched = data_files(f"{lake.curated.path('t')}/id_range=0")
 
@@ -144,3 +145,49 @@ def test_upserts_touch_few_ranges_and_may_come_late_or_twice(spark, lake):
     expected = [(1, None, "first"), (11, 2, None), (12, 1, "late"), (-15, 2, "new")]
     assert bag(table.read()) == dict.fromkeys(expected, 1)
     assert data_files(f"{lake.curated.path('t')}/id_range=0") == untouched
+
+
+def test_recent_ids_are_written_once_and_a_replay_not_at_all(spark, lake):
+    def versions(ids, version: int):
+        return ids.withColumn("version", F.lit(version))
+
+    table = KeyedTable(lake.curated, "t", ["id"], lambda r: latest_per_key(r, ["id"], ["version"]))
+    table.create(versions(spark.range(100_000).union(spark.range(2**60, 2**60 + 1)), 1))
+    before = data_files(lake.curated.path("t"))
+    batch = versions(spark.range(99_990, 100_010), 2).union(versions(spark.range(10), 0))
+    with work_done(spark) as work:
+        table.upsert(batch)
+    after = data_files(lake.curated.path("t"))
+    table.upsert(batch)
+
+    assert 0 < work["wrote"] < 1.1 * table.ranges().width < 8_000
+    assert len({name.split("/")[0] for name in before.keys() - after.keys()}) <= 2
+    assert data_files(lake.curated.path("t")) == after
+    assert bag(table.read().select("version")) == {(1,): 99_991, (2,): 20}
+
+
+def test_spans_cover_their_ranges_however_many_and_far_apart(spark):
+    ids = [-(2**63), -1, 2**63 - 1, *range(0, 3_000, 30)]
+    rows, ranges = frame(spark, "id long", [(n,) for n in [*ids, 10**9]]), IdRanges(7)
+    assert bag(rows.select("id", ranges.of("id"))) == {(n, n // 7): 1 for n in [*ids, 10**9]}
+    assert rows.where(ranges.covering("id", [n // 7 for n in ids])).count() == len(ids)
+    assert rows.where(ranges.covering("id", [])).isEmpty()
+
+
+def test_another_runs_table_is_retired_and_a_swap_that_dies_is_finished(spark, lake, monkeypatch):
+    zone, move = lake.curated, files.move
+    spark.range(3).write.parquet(zone.path("t"))
+
+    def die_between_renames(session, source: str, target: str) -> None:
+        if target == zone.path("t"):
+            raise RuntimeError("power cut")
+        move(session, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="power cut"):
+        patched.setattr(files, "move", die_between_renames)
+        zone.overwrite("t", spark.range(5))
+    lake.restore_catalog()
+    assert zone.table("t").count() == 5
+
+    assert zone.overwrite("t", zone.table("t").limit(4)).count() == 4
+    assert spark.read.parquet(f"{zone.folder}/_retired/t/*").count() == 3
