@@ -16,7 +16,7 @@ from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.lake import Lake
 from tallylake.model import ORDER_DETAILS, ORDERS, TABLES, Table
 from tallylake.operators.schema import Coercion, Lineage, enforce_schema, stamp_lineage
-from tallylake.sources.deliveries import rejected_files, sorted_by_table, table_records
+from tallylake.sources.deliveries import sorted_by_table
 
 log = logging.getLogger(__name__)
 
@@ -71,11 +71,10 @@ class Curation:
         with sorted_by_table(deliveries, tables) as files:
 
             def curate(table: Table) -> DataFrame:
-                return self.curate_rows(table, table_records(files, table))
+                return self.curate_rows(table, files.table_records(table))
 
             def report_rejected() -> DataFrame:
-                rejected = rejected_files(files.where("rejected"), tables)
-                return self.lake.quarantine.overwrite(REJECTED_FILES, rejected)
+                return self.lake.quarantine.overwrite(REJECTED_FILES, files.rejected_files())
 
             steps = [report_rejected, *(partial(curate, table) for table in tables)]
             reported, *_ = for_each(self.lake.spark, steps, lambda step: step(), self.concurrency)

@@ -16,11 +16,12 @@ from tallylake import workspace
 from tallylake.concurrency import for_each
 from tallylake.lake import Lake
 from tallylake.model import TABLES, TABLES_BY_NAME, Field, Table
+from tallylake.operators.hierarchy import BROKEN, resolve_roots
 from tallylake.operators.joins import lookup
 from tallylake.operators.schema import Coercion, Lineage, enforce_schema, stamp_lineage
 from tallylake.operators.summary import union_all
 from tallylake.operators.versions import latest_per_key
-from tallylake.sources.deliveries import RECORD_ID, sorted_by_table, table_records
+from tallylake.sources.deliveries import RECORD_ID, SortedDeliveries, sorted_by_table
 
 ACCEPTED = "accepted"
 SUPERSEDED = "superseded"
@@ -50,13 +51,16 @@ def admit(
     every record ends up in exactly one of the two.
     """
     name, arrival = screened_name(table), ["landed_at", *record_id]
-    sound = judged.where(F.isnull("failure")).select(*arrival, *table.columns)
-    latest = latest_per_key(sound, table.primary_key, arrival)
-    admitted = lake.curated.overwrite(name, stamp_lineage(latest, lineage))
+    with workspace.temporary_folder(lake.spark) as folder:
+        judged, _ = workspace.store(judged, folder)
+        sound = judged.where(F.isnull("failure")).select(*arrival, *table.columns)
+        latest = latest_per_key(sound, table.primary_key, arrival)
+        admitted = lake.curated.overwrite(name, stamp_lineage(latest, lineage))
 
-    refused = judged.join(admitted, list(record_id), "left_anti")
-    verdict = F.coalesce("failure", F.lit(SUPERSEDED)).alias("verdict")
-    lake.quarantine.overwrite(name, refused.select(*record_id, "landed.*", "landed_at", verdict))
+        refused = judged.join(admitted, list(record_id), "left_anti")
+        verdict = F.coalesce("failure", F.lit(SUPERSEDED)).alias("verdict")
+        landed = refused.select(*record_id, "landed.*", "landed_at", verdict)
+        lake.quarantine.overwrite(name, landed)
 
 
 def verdicts(lake: Lake, table: Table, record_id: Sequence[str] = ()) -> DataFrame:
@@ -70,11 +74,11 @@ def screen_deliveries(lake: Lake, deliveries: DataFrame, lineage: Lineage) -> Da
     """Screen the files of all eight tables, parents first, and count each table's verdicts.
 
     A record fails as ``bad_<column>`` on the first column that breaks a rule, and otherwise as
-    ``unknown_<column>`` on the first required foreign key whose parent was not admitted. So a
-    refused customer takes its orders with it, and they take their lines. Optional keys, such as a
-    customer's sales rep, are not enforced. A column that a file lacks counts as null.
+    ``unknown_<column>`` on the first foreign key that is not null and whose parent was not
+    admitted. So a refused manager takes along the reps below, their customers, those customers'
+    orders and the orders' lines. A column that a file lacks counts as null.
     """
-    in_turn = TopologicalSorter({t.name: [f.parent for f in _required_links(t)] for t in TABLES})
+    in_turn = TopologicalSorter({t.name: [f.parent for f in _outward_links(t)] for t in TABLES})
     in_turn.prepare()
     with sorted_by_table(deliveries) as files:
         while ready := in_turn.get_ready():
@@ -86,23 +90,45 @@ def screen_deliveries(lake: Lake, deliveries: DataFrame, lineage: Lineage) -> Da
     return given.groupBy("table_name", "verdict").agg(F.count("*").alias("record_count"))
 
 
-def _screen(lake: Lake, files: DataFrame, table: Table, lineage: Lineage) -> None:
-    typed = typed_records(table_records(files, table, include_rejected=True), table, RECORD_ID)
+def _screen(lake: Lake, files: SortedDeliveries, table: Table, lineage: Lineage) -> None:
+    typed = typed_records(files.table_records(table, include_rejected=True), table, RECORD_ID)
     with workspace.temporary_folder(lake.spark) as folder:
-        typed, _ = workspace.store(typed, folder)
+        typed, _ = workspace.store(typed, f"{folder}/typed")
         failures = [F.when(~_keeps_rules(field), f"bad_{field.name}") for field in table.fields]
         linked = typed
-        for link in _required_links(table):
+        for link in _outward_links(table):
             parent = TABLES_BY_NAME[link.parent]
             keys = lake.curated.table(screened_name(parent)).select(*parent.primary_key)
             known = keys.toDF(link.name).withColumn(f"_has_{link.parent}", F.lit(True))
             linked = lookup(linked, known, link.name, "left", skewed_like=typed)
-            failures.append(F.when(F.isnull(f"_has_{link.parent}"), f"unknown_{link.name}"))
-        admit(lake, table, linked.withColumn("failure", F.coalesce(*failures)), RECORD_ID, lineage)
+            is_orphan = F.isnotnull(link.name) & F.isnull(f"_has_{link.parent}")
+            failures.append(F.when(is_orphan, f"unknown_{link.name}"))
+        judged = linked.select(*typed.columns, F.coalesce(*failures).alias("failure"))
+        for link in table.fields:
+            if link.parent == table.name:
+                judged = _refuse_broken_chains(judged, table, link, f"{folder}/{link.name}")
+        admit(lake, table, judged, RECORD_ID, lineage)
+
 
+def _refuse_broken_chains(judged: DataFrame, table: Table, link: Field, folder: str) -> DataFrame:
+    """Fail each record whose ``link`` to its own table leads, at any height, to a missing row.
 
-def _required_links(table: Table) -> list[Field]:
-    return [field for field in table.fields if field.parent and not field.nullable]
+    The last sound record of a key speaks for it, so the earlier ones are superseded even if it is
+    refused. Rings and rows that name themselves have all their parents, and stay.
+    """
+    [key] = table.primary_key
+    sound = judged.where(F.isnull("failure")).select(key, link.name, "landed_at", *RECORD_ID)
+    last, _ = workspace.store(latest_per_key(sound, [key], ["landed_at", *RECORD_ID]), folder)
+    chains = resolve_roots(last.select(key, link.name).toDF("node", "parent"))
+    endings = last.join(chains, F.col(key) == F.col("node")).select(*RECORD_ID, "ending")
+    ending = F.col("ending")
+    verdict = F.when(ending.isNull(), SUPERSEDED).when(ending == BROKEN, f"unknown_{link.name}")
+    traced = judged.join(endings, list(RECORD_ID), "left")
+    return traced.withColumn("failure", F.coalesce("failure", verdict)).drop("ending")
+
+
+def _outward_links(table: Table) -> list[Field]:
+    return [field for field in table.fields if field.parent not in (None, table.name)]
 
 
 def _keeps_rules(field: Field) -> Column:

@@ -1,8 +1,8 @@
-WITH
+WITH RECURSIVE
 -- include: sources/delivered_cells
 ,
 checked AS (
-    SELECT table_name,
+    SELECT table_name, file_id, record_number, any_value(landed_at) AS landed_at,
            list(if(kind = 'text', text, whole::VARCHAR) ORDER BY column_position) AS value,
            'bad_' || arg_min(column_name, column_position) FILTER (
                CASE WHEN text IS NULL THEN NOT nullable
@@ -16,11 +16,24 @@ checked AS (
     FROM typed_cells
     GROUP BY table_name, file_id, record_number
 ),
-sound AS (
-    SELECT table_name, value FROM checked WHERE failure IS NULL
-),
-customers AS (SELECT value[1] FROM sound WHERE table_name = 'customers'),
+sound AS (SELECT * FROM checked WHERE failure IS NULL),
 offices AS (SELECT value[1] FROM sound WHERE table_name = 'offices'),
+staff AS (
+    SELECT value[1] AS id, value[7] AS manager, file_id, record_number
+    FROM sound WHERE table_name = 'employees' AND value[6] IN (FROM offices)
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY landed_at DESC NULLS LAST, file_id DESC, record_number DESC) = 1
+),
+cut_off AS (
+    SELECT id FROM staff WHERE manager NOT IN (SELECT id FROM staff)
+    UNION
+    SELECT staff.id FROM staff JOIN cut_off ON staff.manager = cut_off.id
+),
+employees AS (SELECT id FROM staff WHERE id NOT IN (FROM cut_off)),
+customers AS (
+    SELECT value[1] FROM sound
+    WHERE table_name = 'customers' AND (value[12] IS NULL OR value[12] IN (FROM employees))
+),
 productlines AS (SELECT value[1] FROM sound WHERE table_name = 'productlines'),
 orders AS (
     SELECT value[1] FROM sound WHERE table_name = 'orders' AND value[7] IN (FROM customers)
@@ -34,6 +47,11 @@ judged AS (
            CASE WHEN failure IS NOT NULL THEN failure
                 WHEN table_name = 'employees' AND value[6] NOT IN (FROM offices)
                     THEN 'unknown_officecode'
+                WHEN table_name = 'employees' AND staff.id IS NULL THEN 'superseded'
+                WHEN staff.id IN (FROM cut_off) THEN 'unknown_reportsto'
+                WHEN table_name = 'customers' AND value[12] IS NOT NULL
+                     AND value[12] NOT IN (FROM employees)
+                    THEN 'unknown_salesrepemployeenumber'
                 WHEN table_name = 'products' AND value[3] NOT IN (FROM productlines)
                     THEN 'unknown_productline'
                 WHEN table_name = 'orders' AND value[7] NOT IN (FROM customers)
@@ -44,7 +62,7 @@ judged AS (
                 WHEN table_name = 'orderdetails' AND value[2] NOT IN (FROM products)
                     THEN 'unknown_productcode'
            END AS refusal
-    FROM checked
+    FROM checked LEFT JOIN staff USING (file_id, record_number)
 )
 SELECT table_name, verdict, count(*) AS record_count
 FROM (SELECT table_name,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ RECORD_ID = ("file_id", "record_number")
 # A file of more bytes than this is cut into pieces, so that several tasks can share it.
 LARGE_FILE_BYTES = 256 * 1024
 _RECORDS_PER_PIECE = 1000
+_OF_FILE = ("table_name", "landed_at", "positions")
 
 
 def read_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
@@ -68,40 +70,63 @@ def with_headers(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> Dat
 
 def rejected_files(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Each file that lacks declared columns, with their names."""
-    return (
-        with_headers(deliveries, tables)
-        .where("rejected")
-        .select("file_id", "table_name", "landed_at", F.col("missing").alias("missing_columns"))
-    )
+    return _rejections(with_headers(deliveries, tables))
+
+
+@dataclass(frozen=True)
+class SortedDeliveries:
+    """Delivered files, cut into pieces, for a job that takes one table at a time."""
+
+    _pieces: DataFrame
+
+    def table_records(self, table: Table, include_rejected: bool = False) -> DataFrame:
+        """As :func:`table_records`."""
+        own = self._pieces.where(F.col("table_name") == table.name)
+        if not include_rejected:
+            own = own.where(~F.col("rejected"))
+        return _declared_columns(_records_of(own), table)
+
+    def rejected_files(self) -> DataFrame:
+        """As :func:`rejected_files`."""
+        return _rejections(self._pieces.where("coalesce(piece_number, 0) = 0"))
 
 
 @contextmanager
-def sorted_by_table(deliveries: DataFrame, tables: Sequence[Table] = TABLES) -> Iterator[DataFrame]:
-    """The files of ``tables``, marked if ``rejected``, for a block that takes one table at a time.
+def sorted_by_table(
+    deliveries: DataFrame, tables: Sequence[Table] = TABLES
+) -> Iterator[SortedDeliveries]:
+    """Cut and spread the files of ``tables`` once, for the length of a block.
 
-    Those of several tables are copied into a folder each, so that no table reads another's text.
+    The pieces of several tables are stored in a folder each, so that no table reads another's text.
     """
     spark = deliveries.sparkSession
-    files = with_headers(deliveries, tables).select(*deliveries.columns, "rejected")
+    cut = _positioned_pieces(with_headers(deliveries, tables), "missing", "rejected")
     if len(tables) == 1:
-        yield files
+        yield SortedDeliveries(cut)
         return
     with workspace.temporary_folder(spark) as folder:
-        files.write.partitionBy("table_name", "rejected").parquet(folder)
-        yield spark.read.schema(files.schema).parquet(folder)
+        cut.write.partitionBy("table_name", "rejected").parquet(folder)
+        yield SortedDeliveries(spark.read.schema(cut.schema).parquet(folder))
 
 
 def pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each file's records as text, in at least one ``piece``, with the file's ``keep`` columns.
 
-    Text packs so well that minutes of parsing can lie in one split, or in one file. Unless the scan
-    is large enough to occupy every core regardless, the pieces are dealt out among them.
+    Text packs so well that minutes of parsing can lie in one split, or in one file, so the pieces
+    are dealt out among the cores. If the scan occupies every core regardless, only those of large
+    files are, and small files are parsed where they are read.
     """
     body = csv_text.body(F.col("csv_text"))
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    is_large = (F.octet_length("csv_text") > LARGE_FILE_BYTES).eqNullSafe(True)
     cut = F.when(is_large, csv_text.pieces(body, _RECORDS_PER_PIECE)).otherwise(F.array(body))
-    found = files.select("file_id", *keep, F.posexplode_outer(cut).alias("piece_number", "piece"))
-    return found if occupies_all_cores(files) else found.repartition("file_id", "piece_number")
+    columns = ["file_id", *keep, F.posexplode_outer(cut).alias("piece_number", "piece")]
+
+    def dealt_out(some: DataFrame) -> DataFrame:
+        return some.select(*columns).repartition("file_id", "piece_number")
+
+    if occupies_all_cores(files):
+        return files.where(~is_large).select(*columns).union(dealt_out(files.where(is_large)))
+    return dealt_out(files)
 
 
 def records(
@@ -112,16 +137,7 @@ def records(
     accepted = with_headers(deliveries, tables)
     if not include_rejected:
         accepted = accepted.where(~F.col("rejected"))
-
-    positions = F.transform("declared", lambda name: F.array_position("header", name) - 1)
-    of_file = ["table_name", "landed_at", "positions"]
-    number = F.col("piece_number") * _RECORDS_PER_PIECE + F.col("place") + 1
-    return (
-        pieces(accepted.withColumn("positions", positions.cast("array<int>")), of_file)
-        .select("*", F.posexplode(csv_text.records(F.col("piece"))).alias("place", "record"))
-        .withColumns({"record_number": number, "fields": csv_text.fields(F.col("record"))})
-        .select(*RECORD_ID, *of_file, "fields")
-    )
+    return _records_of(_positioned_pieces(accepted))
 
 
 def declared_value(index: int | str) -> Column:
@@ -134,5 +150,28 @@ def declared_value(index: int | str) -> Column:
 
 def table_records(deliveries: DataFrame, table: Table, include_rejected: bool = False) -> DataFrame:
     """One table's records: ``RECORD_ID``, ``landed_at`` and each declared column as text."""
+    return _declared_columns(records(deliveries, [table], include_rejected), table)
+
+
+def _positioned_pieces(files: DataFrame, *keep: str) -> DataFrame:
+    positions = F.transform("declared", lambda name: F.array_position("header", name) - 1)
+    return pieces(files.withColumn("positions", positions.cast("array<int>")), [*_OF_FILE, *keep])
+
+
+def _records_of(cut: DataFrame) -> DataFrame:
+    number = F.col("piece_number") * _RECORDS_PER_PIECE + F.col("place") + 1
+    return (
+        cut.select("*", F.posexplode(csv_text.records(F.col("piece"))).alias("place", "record"))
+        .withColumns({"record_number": number, "fields": csv_text.fields(F.col("record"))})
+        .select(*RECORD_ID, *_OF_FILE, "fields")
+    )
+
+
+def _declared_columns(found: DataFrame, table: Table) -> DataFrame:
     columns = [declared_value(index).alias(name) for index, name in enumerate(table.columns)]
-    return records(deliveries, [table], include_rejected).select(*RECORD_ID, "landed_at", *columns)
+    return found.select(*RECORD_ID, "landed_at", *columns)
+
+
+def _rejections(files: DataFrame) -> DataFrame:
+    missing = F.col("missing").alias("missing_columns")
+    return files.where("rejected").select("file_id", "table_name", "landed_at", missing)

@@ -19,7 +19,7 @@ from tallylake.session import shuffle_partitions
 from tallylake.sources import deliveries
 from tallylake.sources.dataset import SCHEMAS, read_table
 from tallylake.sources.landing import LandingZone
-from tests.support import AS_IF_LARGE, bag, data_files, frame, physical_plan, settings
+from tests.support import AS_IF_LARGE, bag, data_files, frame, physical_plan, settings, work_done
 
 TROUBLE = '",\n\r\\ a\0#﻿\t\U0001f682'
 TEXTS = ["".join(chars) for size in (1, 2, 3) for chars in product(TROUBLE, repeat=size)]
@@ -70,6 +70,25 @@ def test_a_single_file_from_another_tool_is_read(spark, tmp_path, line_end):
     assert (rows.columns, set(bag(rows))) == (["a", "b"], {("1", "x\ny"), ("2", "z ")})
 
 
+@pytest.mark.parametrize("part_bytes", [1_501, 20_000])
+def test_a_single_file_is_shared_among_tasks_wherever_it_is_cut(spark, tmp_path, part_bytes):
+    texts = [*TEXTS[:-1], 'a "long", text\n' * 400, "no quotes\n\n" * 500, "x" * 4_000]
+    rows = [(text, str(number), text) for number, text in enumerate(texts)]
+    with open(tmp_path / "t.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([("a", "b", "c"), (), *rows])
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(part_bytes)}):
+        found = LandingZone(spark, str(tmp_path)).read("t")
+    assert bag(found) == Counter(rows)
+    assert len(bag(found.select(F.spark_partition_id()))) > 1
+
+
+def test_a_single_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a,b\n1,"x\n2,y\n')
+    with pytest.raises(ValueError, match="never closed"):
+        LandingZone(spark, str(tmp_path)).read("t")
+
+
 def test_a_snapshot_with_mixed_headers_fails_and_does_not_shift_columns(spark, tmp_path):
     (tmp_path / "t").mkdir()
     (tmp_path / "t" / "1.csv").write_text("a,b\n1,2\n")
@@ -120,7 +139,9 @@ def test_short_long_and_empty_records_and_rejected_files(spark):
     assert (rejected.file_id, rejected.missing_columns) == (2, ["checknumber", "amount"])
 
 
-def test_a_large_file_is_parsed_by_many_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("large_scan", [False, True])
+def test_a_large_file_is_parsed_by_many_tasks(spark, monkeypatch, large_scan):
+    monkeypatch.setattr(deliveries, "occupies_all_cores", lambda _: large_scan)
     monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 10_000)
     text = "\n".join([",".join(PAYMENTS.columns), *(f"{i},A,d,5" for i in range(40_000))])
     found = deliveries.table_records(delivered(spark, "payments", text), PAYMENTS)
@@ -151,17 +172,13 @@ def test_many_small_files_in_one_split_are_parsed_by_every_task(spark):
         assert len(bag(found.select(F.spark_partition_id()))) == shuffle_partitions(spark)
 
 
-def test_a_scan_that_occupies_every_core_is_read_once_and_not_shuffled(
-    spark, awkward_dir, monkeypatch
-):
+def test_a_scan_that_occupies_every_core_shuffles_no_small_file(spark, awkward_dir, monkeypatch):
     files = read_table(spark, awkward_dir, "landing_files")
     dealt_out = bag(deliveries.table_records(files, PAYMENTS))
     monkeypatch.setattr(deliveries, "occupies_all_cores", lambda _: True)
-    in_place = deliveries.table_records(files, PAYMENTS)
-    plan = physical_plan(in_place, "simple")
-
-    assert plan.count("FileScan") == 1 and "Exchange" not in plan
-    assert bag(in_place) == dealt_out
+    with work_done(spark) as work:
+        assert bag(deliveries.table_records(files, PAYMENTS)) == dealt_out
+    assert work["shuffled"] == 0
 
 
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
