@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.lake import Lake
 from tallylake.model import CUSTOMERS, ORDERS
-from tallylake.operators.schema import Coercion, Lineage
+from tallylake.operators.schema import Lineage
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import extract_tables, require_all_landed
 from tallylake.plans.publish import publish_reports
@@ -88,14 +88,14 @@ def profile_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and curate the source tables, and count the rows that did not arrive unchanged.
+    """Land and curate the source tables as a refresh does, and count what changed on the way.
 
-    CSV cannot tell an empty string from null, so rows that hold one are expected to differ.
+    A healthy run shows only ``unchanged``, ``empty_to_null`` and ``null_to_zero``.
     """
     lake = Lake.scratch(spark)
     read_source = source_reader(spark, data_dir)
     require_all_landed(extract_tables(lake, read_source))
-    Curation(lake, coercion=Coercion(keep_null_numbers=True)).curate_snapshots()
+    Curation(lake).curate_snapshots()
     return reconcile.compare_copies(read_source, lake.curated.table)
 
 

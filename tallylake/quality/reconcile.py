@@ -6,13 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tallylake.functions.money import as_double, combine, tally, total
-from tallylake.functions.text import sql_name, sql_string
+from tallylake.functions.text import sql_array, sql_name, sql_string
 from tallylake.model import TABLES, Table
 from tallylake.operators.summary import union_all
 from tallylake.reports import standard
 from tallylake.sources.dataset import TableReader
+from tallylake.sources.deliveries import per_table
+
+# Stand in for the hashes of the values that curation is expected to change.
+_NULL, _EMPTY, _ZERO = 0, 1, 2
 
 
 def reconcile_reports(read_table: TableReader, read_report: TableReader) -> DataFrame:
@@ -49,41 +54,74 @@ def reconcile_reports(read_table: TableReader, read_report: TableReader) -> Data
 def compare_copies(
     read_source: TableReader, read_copy: TableReader, tables: Sequence[Table] = TABLES
 ) -> DataFrame:
-    """For each table with rows: how many each side has, and how many have no equal on the other.
-
-    Row counts can agree while values were mangled on the way, so whole rows are compared, in their
-    curated types. Only a 64-bit fingerprint of each row is shuffled.
-    """
+    """What became of the source's rows in a copy: a ``row_count`` per table, column and ``kind``.
 
-    def fingerprints(rows: DataFrame, table: Table, is_source: bool) -> DataFrame:
-        values = [
-            f"CAST({sql_name(field.name)} AS {field.dataType.simpleString()})"
-            for field in table.curated_schema
-        ]
-        # A hash skips nulls, so their places have to be hashed as well.
-        nulls = [f"{value} IS NULL" for value in values]
-        return rows.selectExpr(
-            f"{sql_string(table.name)} AS table_name",
-            f"xxhash64({', '.join([*values, *nulls])}) AS fingerprint",
-            f"{is_source} AS is_source",
-        )
+    Rows are matched by primary key and compared in their curated types. A column may have gone
+    ``empty_to_null`` or ``null_to_zero``, as CSV and the default curation are expected to make it,
+    or have ``changed`` in any other way. Whole rows, with a null ``column_name``, are ``lost``,
+    ``added`` (which a second row with the same key is too) or ``unchanged``. Every table has a
+    count of unchanged rows, even of none; other kinds appear only if they occur.
 
-    both_sides = union_all(
-        fingerprints(read(table.name), table, is_source)
+    Only the key and a 64-bit hash of each value are shuffled.
+    """
+    sides = union_all(
+        _hashed_rows(read(table.name), table).withColumn("is_source", F.lit(is_source))
         for table in tables
         for read, is_source in ((read_source, True), (read_copy, False))
     )
-    surplus = F.col("source") - F.col("copy")
-    return (
-        both_sides.groupBy("table_name", "fingerprint")
-        .agg(F.count_if("is_source").alias("source"), F.count_if(~F.col("is_source")).alias("copy"))
-        .groupBy("table_name")
-        .agg(
-            F.sum("source").alias("source_rows"),
-            F.sum("copy").alias("copied_rows"),
-            F.sum(F.greatest(surplus, F.lit(0))).alias("only_in_source"),
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("only_in_copy"),
+    is_source, surplus = F.col("is_source"), F.col("surplus")
+    matched = sides.groupBy("table_name", "key").agg(
+        F.sum(F.when(is_source, -1).otherwise(1)).alias("surplus"),
+        F.min(F.when(is_source, F.col("cells"))).alias("source"),
+        F.min(F.when(~is_source, F.col("cells"))).alias("copy"),
+    )
+    names = per_table(tables, lambda table: sql_array(map(sql_string, table.columns)))
+
+    def finding(column: Column, kind: Column, rows: Column) -> Column:
+        counted = rows.cast("long").alias("row_count")
+        return F.struct(column.cast("string").alias("column_name"), kind.alias("kind"), counted)
+
+    def of_cell(was: Column, index: Column) -> Column:
+        now = F.get("copy", index)
+        kind = (
+            F.when((was == _EMPTY) & (now == _NULL), "empty_to_null")
+            .when((was == _NULL) & (now == _ZERO), "null_to_zero")
+            .when(was != now, "changed")
         )
+        return finding(F.get(names, index), kind, F.lit(1))
+
+    whole_row, unchanged = F.lit(None), F.lit("unchanged")
+    as_before = F.array(finding(whole_row, unchanged, F.lit(1)))
+    of_values = F.when(F.col("source") == F.col("copy"), as_before)
+    of_values = F.coalesce(of_values, F.transform("source", of_cell), F.array())
+    imbalance = F.when(surplus < 0, "lost").when(surplus > 0, "added")
+    of_count = finding(whole_row, imbalance, F.abs(surplus))
+    findings = matched.select("table_name", F.inline(F.array_append(of_values, of_count)))
+    every_table = sides.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([table.name for table in tables])), whole_row, unchanged, F.lit(0)
+    )
+    findings = findings.dropna(subset="kind").union(every_table)
+    by_kind = findings.groupBy("table_name", "column_name", "kind")
+    return by_kind.agg(F.sum("row_count").alias("row_count"))
+
+
+def _hashed_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """Each row's ``table_name``, its ``key`` as text, and a code for each of its ``cells``."""
+    cells = []
+    for field in table.curated_schema:
+        value = f"CAST({sql_name(field.name)} AS {field.dataType.simpleString()})"
+        cases = [f"WHEN {value} IS NULL THEN {_NULL}"]
+        if isinstance(field.dataType, StringType):
+            cases.append(f"WHEN {value} = '' THEN {_EMPTY}")
+        if isinstance(field.dataType, NumericType):
+            cases.append(f"WHEN {value} = 0 THEN {_ZERO}")
+        cells.append(f"CASE {' '.join(cases)} ELSE xxhash64({value}) END")
+    # An empty key arrives as null like any other empty text, and is still the same row's.
+    key = (f"nullif(string({sql_name(name)}), '')" for name in table.primary_key)
+    return rows.selectExpr(
+        f"{sql_string(table.name)} AS table_name",
+        f"{sql_array(key)} AS key",
+        f"{sql_array(cells)} AS cells",
     )
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake import Lake, Lineage, model
 from tallylake.analytics.receivables import payment_allocation
 from tallylake.plans import inventory
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import ExtractError, extract_tables
-from tallylake.plans.publish import publish_report
+from tallylake.plans.publish import PublishError, publish_report, publish_reports
 from tallylake.plans.refresh import Refresh, latest_run
 from tallylake.quality.reconcile import compare_copies, reconcile_reports
 from tallylake.reports.standard import LIFETIME_VALUE, ORDER_FULFILLMENT, REPORTS, SALES_BY_COUNTRY
@@ -98,10 +99,47 @@ def test_reconciling_exposes_a_doubled_report_and_a_mangled_copy(unbroken, sourc
     gaps = {row.report: row.source_total - row.dropped_total - row.report_total for row in rows}
     assert [report for report, gap in gaps.items() if abs(gap) > 0.005] == ["clv"]
 
-    cancelled = source("orders").where("status = 'Cancelled'").count()
-    mangled = source("orders").replace("Cancelled", "Cancelled ")
-    [found] = compare_copies(source, lambda _: mangled, [model.ORDERS]).collect()
-    assert found.only_in_source == found.only_in_copy == cancelled > 0
+
+def test_verification_tells_expected_changes_from_each_kind_of_damage(source, unbroken):
+    def damaged(table: str):
+        rows = unbroken.curated.table(table)
+        first = rows.orderBy(*model.TABLES_BY_NAME[table].primary_key).limit(1)
+        if table == "orders":
+            return rows.exceptAll(first).union(first.withColumn("status", F.lit("Mangled")))
+        return {"payments": rows.exceptAll(first), "offices": rows.union(first)}.get(table, rows)
+
+    expected = F.col("kind").isin("unchanged", "empty_to_null", "null_to_zero")
+    assert set(bag(compare_copies(source, damaged).where(~expected))) == {
+        ("orders", "status", "changed", 1),
+        ("payments", None, "lost", 1),
+        ("offices", None, "added", 1),
+    }
+
+
+def test_every_published_row_is_listed_with_its_key_label_and_measure(unbroken):
+    listed = bag(inventory.published_rows(unbroken))
+    assert listed.total() == sum(unbroken.presentation.table(r.name).count() for r in REPORTS)
+    for product in bag(unbroken.presentation.table("product_perf")):
+        assert ("product_perf", *product) in listed
+
+
+def test_a_read_that_fails_partway_leaves_the_last_snapshot_and_report(lake, source):
+    def failing(table: str):
+        rows = source(table)
+        return rows.union(rows.where(F.assert_true(F.isnull("amount")).isNull()))
+
+    extract_tables(lake, source, ["payments"])
+    publish_reports(lake, [LIFETIME_VALUE], source)
+
+    def stored() -> tuple:
+        zone = lake.presentation
+        return bag(lake.landing.read("payments")), bag(zone.table("clv")), zone.definition("clv")
+
+    before = stored()
+    assert extract_tables(lake, failing, ["payments"])[0].error
+    with pytest.raises(PublishError, match="clv"):
+        publish_reports(lake, [LIFETIME_VALUE], failing)
+    assert stored() == before and all(before)
 
 
 def test_a_failed_extract_lands_the_rest_and_curates_nothing(lake, source):
