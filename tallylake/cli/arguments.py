@@ -59,6 +59,10 @@ def build_parser() -> ArgumentParser:
     add = command(commands.analyze, _lake)
     add("analyses", nargs="+", choices=list(ANALYSES), metavar="NAME", help="any of: %(choices)s")
     add("--as-of", type=date.fromisoformat, default=date.today(), help="models predict from here")
+    add("--screened", action="store_true", help="read the tables that screen admitted")
+
+    add = command(commands.archive, _lake)
+    add("--cutoff", type=date.fromisoformat, required=True, help="no trade since is dormant")
 
     add = command(commands.sql, _lake, _output)
     add("text", help="Spark SQL in which bare names mean the published tables")

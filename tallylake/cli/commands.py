@@ -13,6 +13,7 @@ from tallylake.lake import Lake
 from tallylake.model import PAYMENTS, TABLES_BY_NAME, Table
 from tallylake.operators.schema import Coercion, Lineage
 from tallylake.plans.analyze import publish_analyses
+from tallylake.plans.archive import archive_dormant
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import extract_tables
 from tallylake.plans.publish import publish_reports
@@ -118,7 +119,12 @@ def stream(args: Namespace) -> None:
 
 def analyze(args: Namespace) -> None:
     """Run analyses or models on the curated tables and publish their results."""
-    publish_analyses(_lake(args), args.analyses, args.as_of)
+    publish_analyses(_lake(args), args.analyses, args.as_of, args.screened)
+
+
+def archive(args: Namespace) -> None:
+    """Move customers who stopped trading, with their orders and payments, to the archive."""
+    archive_dormant(_lake(args), args.cutoff)
 
 
 def sql(args: Namespace) -> None:

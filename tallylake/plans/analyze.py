@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.analytics import (
     customers,
@@ -21,9 +22,11 @@ from tallylake.analytics import (
 )
 from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.lake import Lake
-from tallylake.model import ORDER_DETAILS, TABLES_BY_NAME
+from tallylake.model import MONEY, ORDER_DETAILS, TABLES_BY_NAME, Table
 from tallylake.models import customer_value, forecast, late_shipment, recommend, segments
+from tallylake.operators.constraints import key_violations
 from tallylake.quality import integrity, payments
+from tallylake.quality.screening import screened_name
 from tallylake.reports import ranking
 from tallylake.sources.dataset import TableReader
 
@@ -71,29 +74,63 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
 _TABLE_PARAMETERS = {**TABLES_BY_NAME, "order_lines": ORDER_DETAILS}
 
 
+class UnsoundTablesError(ValueError):
+    """The curated tables break rules without which the analyses would be silently wrong."""
+
+
 def build_analysis(name: str, read_table: TableReader, as_of: date) -> DataFrame:
     """Compute one analysis, giving it the tables that its parameters are named after.
 
     A model learns from what happened before ``as_of`` and predicts what follows.
     """
     analysis = ANALYSES[name]
-    parameters = inspect.signature(analysis).parameters
-    tables = {
-        parameter: read_table(table.name).select(*table.columns)
-        for parameter, table in _TABLE_PARAMETERS.items()
-        if parameter in parameters
-    }
-    return analysis(**tables, start=as_of) if "start" in parameters else analysis(**tables)
+    inputs = {p: read_table(t.name).select(*t.columns) for p, t in _inputs(name).items()}
+    if "start" in inspect.signature(analysis).parameters:
+        inputs["start"] = as_of
+    return analysis(**inputs)
 
 
 def publish_analyses(
-    lake: Lake, names: Sequence[str], as_of: date, concurrency: int = DEFAULT_CONCURRENCY
+    lake: Lake,
+    names: Sequence[str],
+    as_of: date,
+    screened: bool = False,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> None:
-    """Rebuild the named analyses from the curated zone and declare them for SQL."""
+    """Rebuild the named analyses from the curated zone and declare them for SQL.
+
+    The analyses rely on the source's primary keys and on money in whole cents. Curated deliveries
+    promise neither, so the curated tables are checked first, and nothing is published from unsound
+    ones. With ``screened`` the tables that screening admitted are read instead.
+    """
+
+    def read_table(table: str) -> DataFrame:
+        return lake.curated.table(screened_name(TABLES_BY_NAME[table]) if screened else table)
 
     def publish(name: str) -> None:
-        lake.presentation.overwrite(name, build_analysis(name, lake.curated.table, as_of))
+        lake.presentation.overwrite(name, build_analysis(name, read_table, as_of))
         log.info("published %s", name)
 
     lake.curated.restore()
+    if not screened:
+        tables = {table for name in names for table in _inputs(name).values()}
+        found = for_each(lake.spark, tables, lambda t: _faults(read_table(t.name), t), concurrency)
+        if faults := sorted(fault for some in found for fault in some):
+            raise UnsoundTablesError(f"{'; '.join(faults)}; analyze the screened tables instead")
     for_each(lake.spark, dict.fromkeys(names), publish, concurrency)
+
+
+def _inputs(name: str) -> dict[str, Table]:
+    parameters = inspect.signature(ANALYSES[name]).parameters
+    return {name: table for name, table in _TABLE_PARAMETERS.items() if name in parameters}
+
+
+def _faults(rows: DataFrame, table: Table) -> list[str]:
+    faults = []
+    if keys := key_violations(rows, table.primary_key).count():
+        faults.append(f"{table.name} has {keys} repeated or missing keys")
+    for name in (field.name for field in table.fields if field.kind == MONEY):
+        booked = F.col(name).try_cast(MONEY.source_type).cast("double")
+        if values := rows.where(~booked.eqNullSafe(F.col(name))).count():
+            faults.append(f"{table.name}.{name} has {values} values that the source could not hold")
+    return faults

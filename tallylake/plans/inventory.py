@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallylake.concurrency import for_each
+from tallylake.functions.money import as_double, line_value, money
 from tallylake.functions.text import sql_name, sql_string
 from tallylake.lake import Lake
 from tallylake.model import TABLES, Table
 from tallylake.operators.summary import describe_columns, union_all
+from tallylake.plans.archive import ARCHIVED_TABLES
 from tallylake.plans.refresh import CURATED, LANDING, PRESENTATION, Refresh
 from tallylake.reports import standard
 from tallylake.sources.catalog import Zone
@@ -43,15 +45,49 @@ def landed_columns(lake: Lake, tables: Sequence[Table] = TABLES) -> DataFrame:
     return described.withColumnRenamed("row_count", "record_count")
 
 
-def curated_columns(lake: Lake, rejected: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """Rows, nulls and a control total of every curated column, and its table's rejected files."""
+def control_totals(lake: Lake, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """Rows, nulls and a control total of every curated column."""
     stored = {t.name: lake.curated.table(t.name).select(*t.columns) for t in tables}
+    return describe_columns(stored, _control_total).drop("column_position")
+
+
+def curated_columns(lake: Lake, rejected: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """The control totals, each with the number of its table's rejected files."""
     rejections = rejected.groupBy("table_name").agg(F.count("*").alias("rejected_files"))
-    return (
-        describe_columns(stored, _control_total)
-        .drop("column_position")
-        .join(rejections, "table_name", "left")
-        .fillna(0, ["rejected_files"])
+    totals = control_totals(lake, tables).join(rejections, "table_name", "left")
+    return totals.fillna(0, ["rejected_files"])
+
+
+def archived_tables(lake: Lake) -> DataFrame:
+    """The rows and the money of each table that archiving divides, on either side."""
+    values = {
+        "customers": money("creditlimit"),
+        "orderdetails": line_value(),
+        "payments": money("amount"),
+    }
+
+    def summarize(layer: str, zone: Zone, table: str) -> DataFrame:
+        total = as_double(F.sum(values[table])) if table in values else F.lit(None).cast("double")
+        labels = [F.lit(layer).alias("layer"), F.lit(table).alias("table_name")]
+        counts = [F.count("*").alias("row_count"), total.alias("money_total")]
+        return zone.table(table).agg(*labels, *counts)
+
+    zones = {CURATED: lake.curated, "archive": lake.archive}
+    return union_all(summarize(*side, t.name) for side in zones.items() for t in ARCHIVED_TABLES)
+
+
+def cash_totals(lake: Lake) -> DataFrame:
+    """The rows and the sum of the landed payments, and of each published report on them."""
+    reports = [report for report in standard.REPORTS if "payments" in report.inputs]
+    stored = [("payments", lake.landing.read("payments"), "amount")]
+    stored += [(r.name, lake.presentation.table(r.name), r.measure) for r in reports]
+    return union_all(
+        rows.selectExpr(
+            f"{sql_string(name)} AS table_name",
+            "count(*) AS row_count",
+            f"{_exact_sum(amount)} AS amount_total",
+        )
+        for name, rows, amount in stored
     )
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tallylake import model
+from tallylake.concurrency import for_each
 from tallylake.lake import Lake
 from tallylake.operators.schema import Coercion, Lineage, enforce_schema
 from tallylake.plans import inventory
+from tallylake.plans.archive import ARCHIVED_TABLES, archive_dormant
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import extract_tables, require_all_landed
 from tallylake.plans.publish import publish_reports
@@ -23,6 +25,8 @@ from tallylake.sources.deliveries import table_records
 # Queries that return lineage columns stamp a fixed instant, so that their results repeat.
 FIXED_LINEAGE = Lineage(datetime(2025, 4, 1, tzinfo=timezone.utc))
 
+DORMANT_SINCE = date(2023, 1, 1)
+
 CUSTOMER_SERVICE_SQL = """
 SELECT clv.customernumber,
        clv.customer_lifetime_value,
@@ -95,6 +99,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stored_tables(lake)
 
 
+def archive_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move customers who stopped trading to the archive, and count both sides afterwards."""
+    lake, read_source = Lake.scratch(spark), source_reader(spark, data_dir)
+    for_each(spark, ARCHIVED_TABLES, lambda t: lake.curated.overwrite(t.name, read_source(t.name)))
+    archive_dormant(lake, DORMANT_SINCE)
+    return inventory.archived_tables(lake)
+
+
 def reload_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load typed copies of the source tables, reload them in place, and describe each column."""
     zone = Lake.scratch(spark).source

@@ -2,14 +2,38 @@
 
 from __future__ import annotations
 
-from tallylake import model
+from datetime import date
+
+import pytest
+
+from tallylake import Lineage, model
 from tallylake.cli import main
-from tests.support import bag
+from tallylake.plans.analyze import UnsoundTablesError, publish_analyses
+from tallylake.plans.curate import Curation
+from tallylake.quality.integrity import foreign_key_violations
+from tallylake.quality.screening import screen_deliveries
+from tallylake.sources.dataset import read_table
+from tests.support import bag, supplied
 
 RECORDS = {
     model.PRODUCT_LINES: ["Boats,,,"],
     model.PRODUCTS: ["P1,Skiff,Boats,1:10,Yard,Oak,5,1,2", "P2,Tug,Boats,1:10,Yard,Tin,32768,1,2"],
-    model.CUSTOMERS: ["1,Shop,L,F,5,Lane,,Town,,,Ay,999,", "2,Mart,L,F,5,Lane,,,,,Ay,,"],
+    model.OFFICES: ["X,Town,5,Lane,,,Ay,1,NA"],
+    model.EMPLOYEES: [
+        "1,Head,F,x1,e,X,,Boss",
+        "2,Own boss,F,x1,e,X,2,Rep",
+        "3,No office,F,x1,e,Y,1,Boss",
+        "4,Below three,F,x1,e,X,3,Boss",
+        "5,Moved since,F,x1,e,X,1,Rep",
+        "5,Below four,F,x1,e,X,4,Rep",
+    ],
+    model.CUSTOMERS: [
+        "1,No rep,L,F,5,Lane,,Town,,,Ay,,",
+        "2,No city,L,F,5,Lane,,,,,Ay,,",
+        "3,Unknown rep,L,F,5,Lane,,Town,,,Ay,999,",
+        "4,Refused rep,L,F,5,Lane,,Town,,,Ay,5,",
+        "5,Admitted rep,L,F,5,Lane,,Town,,,Ay,2.0,",
+    ],
     model.ORDERS: [
         "10,2025-01-02,2025-01-09,,On Hold,,1",
         "10.0,2025-01-02,2025-01-09,2025-01-05,Shipped,,1",
@@ -30,8 +54,14 @@ def test_refusals_cascade_and_the_last_sound_record_of_a_key_wins(lake, tmp_path
     main(["screen", "--root", lake.root, "--name", lake.name, "--deliveries", inbox])
 
     assert capsys.readouterr().out.splitlines() == [
-        "customers accepted: 1",
+        "customers accepted: 2",
         "customers bad_city: 1",
+        "customers unknown_salesrepemployeenumber: 2",
+        "employees accepted: 2",
+        "employees superseded: 1",
+        "employees unknown_officecode: 1",
+        "employees unknown_reportsto: 2",
+        "offices accepted: 1",
         "orderdetails accepted: 1",
         "orderdetails unknown_ordernumber: 1",
         "orderdetails unknown_productcode: 1",
@@ -47,3 +77,16 @@ def test_refusals_cascade_and_the_last_sound_record_of_a_key_wins(lake, tmp_path
     assert bag(admitted.select("ordernumber", "status")) == {(10, "Shipped"): 1}
     refused = lake.quarantine.table("screened_orders").where("verdict = 'bad_shippeddate'")
     assert bag(refused.select("record_number", "shippeddate")) == {(3, "2025-02-30"): 1}
+
+
+def test_deliveries_can_be_analysed_only_once_screened_and_then_hold_no_orphan(spark, lake):
+    deliveries = read_table(spark, supplied("sf0.1"), "landing_files")
+    Curation(lake).curate_deliveries(deliveries, [model.ORDER_DETAILS, model.PRODUCTS])
+    with pytest.raises(UnsoundTablesError, match=r"priceeach has \d+ values.*products has \d+ rep"):
+        publish_analyses(lake, ["product_ranking"], date.max)
+
+    screen_deliveries(lake, deliveries, Lineage())
+    assert not bag(foreign_key_violations(lambda table: lake.curated.table(f"screened_{table}")))
+    publish_analyses(lake, ["product_ranking"], date.max, screened=True)
+    ranked = bag(lake.presentation.table("product_ranking").select("productcode"))
+    assert set(ranked.values()) == {1}
