@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
@@ -22,6 +24,23 @@ ESTIMATES = {
     "recommend_products",
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+QUERY_PROPERTY = "tests.query"
+
+
+@contextmanager
+def written_plans(spark):
+    """The plan of everything that is written meanwhile, by query. Threads inherit the property."""
+    plans, frame_type = defaultdict(list), type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def recording_writer(rows):
+        query = spark.sparkContext.getLocalProperty(QUERY_PROPERTY)
+        plans[query].append(physical_plan(rows, "simple"))
+        return writer(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(recording_writer))
+        yield plans
 
 
 @pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
@@ -39,10 +58,11 @@ def runs(request, spark, awkward_dir, empty_dir):
     ]
 
     def run(name: str):
+        spark.sparkContext.setLocalProperty(QUERY_PROPERTY, name)
         result = QUERIES[name](spark, data_dir)
-        return physical_plan(result), result.toArrow()
+        return "".join([*written[name], physical_plan(result)]), result.toArrow()
 
-    with settings(spark, overrides):
+    with settings(spark, overrides), written_plans(spark) as written:
         pool = ThreadPoolExecutor(6)
         yield data_dir, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
@@ -55,6 +75,8 @@ def test_query_returns_what_its_definition_states(runs, name):
 
     assert "Physical Plan" in plan
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    if name == "full_refresh":
+        assert "FileScan csv" in plan and "Join" in plan
     if name not in ESTIMATES:
         assert_same_table(result, duck(data_dir).sql(definition(QUERIES[name])).to_arrow_table())
 
