@@ -24,6 +24,7 @@ from tallylake.llm.workers import map_rows, per_row
 from tallylake.operators.ordered import Scan, scan_groups
 
 _ROLE_MARKERS = {"system": "[SYS]", "user": "[INST]", "assistant": "[/INST]"}
+_ENCODED_TURN = "struct<ids: array<int>, mask: array<boolean>>"
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
     " formatted_chars long, n_tokens long, loss_tokens long"
@@ -34,8 +35,8 @@ _DIGESTS = (
 class Template:
     """A turn is its role's marker, its text and ``end``.
 
-    A role without a marker is spelled out between the two markers of ``other_role``. The loss covers
-    the texts of ``trained_role`` and, with ``train_on_end``, the marker that ends them.
+    A role without a marker is spelled out between the two markers of ``other_role``. The loss
+    covers the texts of ``trained_role`` and, with ``train_on_end``, the marker that ends them.
     """
 
     roles: Mapping[str, str] = field(default_factory=_ROLE_MARKERS.copy)
@@ -75,7 +76,8 @@ class Template:
 
     @cached_property
     def _lookalike(self) -> re.Pattern:
-        return re.compile("|".join(rf"{re.escape(m[0])}\\*{re.escape(m[1:])}" for m in self.markers))
+        forms = (rf"{re.escape(marker[0])}\\*{re.escape(marker[1:])}" for marker in self.markers)
+        return re.compile("|".join(forms))
 
 
 @dataclass(frozen=True)
@@ -102,16 +104,19 @@ class ChatFormat:
         """
         spark = turns.sparkSession
         shared = spark.sparkContext.broadcast(self)
-        encoded_turn = "struct<ids: array<int>, mask: array<boolean>>"
+
+        def encode(role: str | None, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+            return shared.value.encode(role, text)
 
         def placed(rows: DataFrame, scan: Scan) -> DataFrame:
-            encoded = per_row(spark, lambda *t: shared.value.encode(*t), encoded_turn, "role", "text")
+            encoded = per_row(spark, encode, _ENCODED_TURN, "role", "text")
             rows = rows.withColumn("text", encoded).select("conv_id", "turn", "role", "text.*")
             order = [F.asc_nulls_last("turn"), "role", "ids"]
             return scan.running_totals(rows, order, end=F.size("ids"))
 
         turns = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
-        rows = scan_groups(turns, ["conv_id"], placed).withColumn("start", F.col("end") - F.size("ids"))
+        rows = scan_groups(turns, ["conv_id"], placed)
+        rows = rows.withColumn("start", F.col("end") - F.size("ids"))
         parts = rows.groupBy("conv_id", F.floor(F.col("start") / part_tokens)).agg(
             F.min("start").alias("start"),
             F.count("*").alias("n_turns"),
@@ -127,7 +132,8 @@ class ChatFormat:
 
         Per ``conv_id``: ``n_turns``; ``turns_sha256``, of each role and text followed by a line
         break; ``loss_chars`` and ``loss_sha256``, of the unescaped text under the mask;
-        ``formatted_chars``, ``n_tokens`` and ``loss_tokens``. A conversation is streamed row by row.
+        ``formatted_chars``, ``n_tokens`` and ``loss_tokens``. A conversation is streamed row by
+        row.
         """
         shared = formatted.sparkSession.sparkContext.broadcast(self)
 
@@ -165,7 +171,7 @@ class ChatFormat:
         return np.array([self.encoder.vocabulary_size + self.template.markers.index(marker)], "i4")
 
     def _segments(self, ids: np.ndarray, cuts: np.ndarray = ()) -> Iterator[tuple[int, str]]:
-        """The start and the text of each marker and each run between markers or further ``cuts``."""
+        """The start and text of each marker, and of each run between markers or ``cuts``."""
         first_reserved = self.encoder.vocabulary_size
         markers = np.flatnonzero(ids >= first_reserved)
         bounds = sorted({0, len(ids), *markers, *(markers + 1), *cuts})

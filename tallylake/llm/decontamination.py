@@ -52,7 +52,9 @@ class Limits:
     shard_bytes: int = 4 * 1024 * 1024
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
     """Judge each row of ``docs`` (``doc_id``, ``text``) by ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``longest_match`` (the most hit words in a row that
@@ -82,14 +84,15 @@ def _judged(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> tuple[Data
 
     Each shard but the last stores only its hits. The last takes those in as it goes.
     """
-    finding, digest, earlier = (unused_name(docs, stem) for stem in ("finding", "digest", "earlier"))
+    finding, digest, earlier = (unused_name(docs, s) for s in ("finding", "digest", "earlier"))
     docs = docs.withColumn(digest, F.sha2("text", 256))
     shards = _shards(benchmark, limits)
     shard, stored = next(shards), []
     for following in shards:
         hits = docs.select(digest, _findings(docs, shard, limits).alias(finding))
         hit = F.col(finding).dropFields("cut_text").alias(finding)
-        stored.append(materialize(hits.where(F.col(finding).n_hit > 0).select(digest, hit).distinct()))
+        hits = hits.where(F.col(finding).n_hit > 0).select(digest, hit)
+        stored.append(materialize(hits.distinct()))
         shard = following
     if not stored:
         return docs.drop(digest).withColumn(finding, _findings(docs, shard, limits)), finding

@@ -135,7 +135,8 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
     blank = (points < ord("a")) | ((points > ord("z")) & (points < 128))
-    points = np.where(blank, np.uint32(ord(" ")), points)[np.append(True, ~(blank[1:] & blank[:-1]))]
+    repeats_blank = np.append(False, blank[1:] & blank[:-1])
+    points = np.where(blank, np.uint32(ord(" ")), points)[~repeats_blank]
     hashes = [points * _MULTIPLIER]
     for last in range(1, _LONGEST_NGRAM):
         hashes.append((hashes[-1][:-1] + points[last:]) * _MULTIPLIER)

@@ -58,7 +58,8 @@ _SPELLINGS = {
 
 # A line that states a copyright, with any "all rights reserved" on the line below it.
 _COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright[ \t:]*+(?:©|\(c\)|[0-9]{4}|[\[<{])|©|\(c\)[ \t]*+[0-9]{4})"
+    r"(?m)^[^\p{L}\p{N}\n©(]*+"
+    r"(?:copyright[ \t:]*+(?:©|\(c\)|[0-9]{4}|[\[<{])|©|\(c\)[ \t]*+[0-9]{4})"
     r".*+(?:\r?\n[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$)?"
 )
 _TOKEN = r"[\p{L}\p{N}]++|[&\n]"
@@ -102,9 +103,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     is not in ``CATEGORIES`` counts as the least restrictive. Other columns are ignored.
     """
     known = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = known.select("licence", "category", _unbroken(canonical_lines(F.col("text"))).alias("unit"))
-    known = known.where((F.col("unit") != "") & F.col("licence").isNotNull())
-    digests = materialize(known.select(F.sha2("unit", 256).alias("digest"), "licence", "category").distinct())
+    known = known.select("licence", "category", _digest(canonical_lines(F.col("text"))))
+    known = known.where(F.isnotnull("licence") & (F.col("digest") != _digest(F.lit(""))))
+    digests = materialize(known.distinct())
 
     lines = F.col("lines")
     canonical = docs.select(
@@ -112,20 +113,19 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
     whole_first = F.concat(F.array(lines), F.split(lines, r"\n\n+"), F.split(lines, "\n"))
     units = canonical.select("key", F.posexplode(F.array_distinct(whole_first)).alias("at", "unit"))
-    hashed = units.select(
-        "key", (F.col("at") == 0).alias("whole"), F.sha2(_unbroken(F.col("unit")), 256).alias("digest")
-    )
+    hashed = units.select("key", (F.col("at") == 0).alias("whole"), _digest(F.col("unit")))
 
     whole, matched = F.col("whole"), F.col("licence").isNotNull()
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    strictest = F.max(F.struct(strictness, "category"))["category"]
     found = lookup(hashed, digests, "digest", "left").where(whole | matched).groupBy("key")
     return found.agg(
         F.max(F.when(whole, F.col("digest"))).alias("canonical_sha256"),
         F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.coalesce(F.max(F.struct(strictness, "category"))["category"], F.lit(UNKNOWN)).alias("category"),
+        F.coalesce(strictest, F.lit(UNKNOWN)).alias("category"),
         F.bool_or(whole & matched).alias("is_licence_text"),
     ).select("key.doc_id", "canonical_sha256", "licences", "category", "is_licence_text")
 
 
-def _unbroken(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"), F.lit(""))
+def _digest(lines: Column) -> Column:
+    return F.sha2(F.replace(lines, F.lit("\n")), 256).alias("digest")

@@ -2,7 +2,8 @@
 
 The update is FTRL-Proximal with elastic-net penalties (McMahan et al., "Ad click prediction", KDD
 2013). Shards of the sample learn side by side, and Spark averages what they learned after each
-epoch (McDonald et al., "Distributed training strategies for the structured perceptron", NAACL 2010).
+epoch (McDonald et al., "Distributed training strategies for the structured perceptron", NAACL
+2010).
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ class Ftrl:
     def fit(self, sample: Sample, example: ExampleMaker, buckets: int, classes: int) -> np.ndarray:
         """A float32 weight for each bucket and class. Most are zero; all are without examples."""
         if buckets * classes > MAX_WEIGHTS:
-            raise ValueError(f"{classes} classes of {buckets} weights each are too many to broadcast")
+            raise ValueError(f"{classes} times {buckets} weights are too many to broadcast")
         spark = sample.rows.sparkSession
         ship_library(spark)
         shard = F.pmod("lot", F.lit(sample.shards)).cast("int")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.pruned_graph import BATCH, NO_NODE, PrunedGraph
@@ -74,8 +74,8 @@ class GraphIndex:
                 }
             )
 
-        dealt = vectors.distinct().withColumn("shard", _dealt(shards)).repartitionById(shards, "shard")
-        nodes = _by_length(dealt, "shard").applyInArrow(build_shard, _NODES)
+        dealt = vectors.distinct().withColumn("shard", _dealt(shards))
+        nodes = _by_length(dealt, "shard", shards).applyInArrow(build_shard, _NODES)
         return cls(materialize(nodes), shards)
 
     def search(
@@ -106,7 +106,7 @@ class GraphIndex:
             matches = _matches(rows, k, max(beam, 2 * k), exclude_own_id)
             return pa.Table.from_struct_array(pa.array(list(matches), _MATCH))
 
-        found = _by_length(tasks.repartitionById(self.shards * blocks, "task"), "task").applyInArrow(
+        found = _by_length(tasks, "task", self.shards * blocks).applyInArrow(
             search_shard, "query_id long, vec_id long, score double"
         )
         once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
@@ -130,8 +130,10 @@ def _each_of(ways: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))
 
 
-def _by_length(rows: DataFrame, key: str):
-    return rows.withColumn("dimensions", F.size("embedding")).groupBy(key, "dimensions")
+def _by_length(rows: DataFrame, task: str, tasks: int) -> GroupedData:
+    """Place ``rows`` by the number of their task, and group each task's by length of vector."""
+    placed = rows.repartitionById(tasks, task)
+    return placed.withColumn("dimensions", F.size("embedding")).groupBy(task, "dimensions")
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -145,7 +147,7 @@ def _scaled(vectors: np.ndarray, shard: np.ndarray) -> np.ndarray:
 
 
 def _matches(rows: pa.Table, k: int, beam: int, exclude_own_id: bool) -> Iterator[tuple]:
-    """The best ``(query_id, vec_id, score)`` among the nodes of ``rows`` for each of its queries."""
+    """The best ``(query_id, vec_id, score)`` among the nodes in ``rows`` for each query in it."""
     is_query = pc.is_valid(rows["query_id"])
     queries, nodes = rows.filter(is_query), rows.filter(pc.invert(is_query)).sort_by("node")
     if not len(nodes):

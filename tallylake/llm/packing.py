@@ -1,10 +1,11 @@
 """Pack documents into training sequences of fixed capacity, by bulk-synchronous best fit.
 
 Each superstep range-sorts the waiting pieces together with the gaps left in open sequences, largest
-first, and sweeps over them. A piece takes its successor: the smallest gap that holds it and is still
-free. Where pieces want the same gap their rank decides, and the loser takes the next one. Every
-slice of the order is swept by its own task. Pieces that find nothing there are sent, by their rank,
-to the nearest earlier slices with gaps to spare, so the outcome is that of one sweep over all.
+first, and sweeps over them. A piece takes its successor: the smallest gap that holds it and is
+still free. Where pieces want the same gap their rank decides, and the loser takes the next one.
+Every slice of the order is swept by its own task. Pieces that find nothing there are sent, by their
+rank, to the nearest earlier slices with gaps to spare, so the outcome is that of one sweep over
+all.
 
 A superstep opens only as many sequences as are certain to be needed, and a gap takes as many pieces
 as are certain to fit. The number of supersteps therefore depends on the mix of lengths, hardly on
@@ -21,7 +22,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.columns import unused_name
@@ -42,8 +43,8 @@ def cut_documents(
     """Tokenize each row, add ``end_id``, and cut only what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` (the ids before it), ``length`` and ``ids``
-    (little-endian unsigned 32-bit integers). A null or empty text is the end id alone. Repeated rows
-    and rows without an id are cut like any other, and other columns are ignored.
+    (little-endian unsigned 32-bit integers). A null or empty text is the end id alone. Repeated
+    rows and rows without an id are cut like any other, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     end = end_id.to_bytes(ID_BYTES, "little")
@@ -62,10 +63,10 @@ def cut_documents(
 def pack(pieces: DataFrame, capacity: int = 2048, slice_rows: int = 250_000) -> DataFrame:
     """Give each row of ``pieces`` a ``sequence_id`` and an ``offset``, by its ``length``.
 
-    Offsets in a sequence are gapless from 0. Other columns are kept, but for any that have those two
-    names. Rows of equal length are interchangeable, a row with a null length or less than 1 is given
-    no sequence, and a length above ``capacity`` is an error. A task sweeps about ``slice_rows``
-    rows, which does not change how full the sequences get.
+    Offsets in a sequence are gapless from 0. Other columns are kept, but for any that have those
+    two names. Rows of equal length are interchangeable, a row with a null length or less than 1 is
+    given no sequence, and a length above ``capacity`` is an error. A task sweeps about
+    ``slice_rows`` rows, which does not change how full the sequences get.
     """
     pieces = pieces.drop("sequence_id", "offset")
     key = unused_name(pieces, "piece")
@@ -109,7 +110,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _rows(source: DataFrame, kind: int, key, size) -> DataFrame:
+def _rows(source: DataFrame, kind: int, key: Column, size: Column) -> DataFrame:
     return source.select(F.lit(kind).alias("kind"), key.alias("id"), size.cast("int").alias("size"))
 
 
@@ -183,7 +184,7 @@ def _superstep(rows: DataFrame, slices: int, capacity: int) -> tuple[DataFrame,
 
     routes = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(transfers)))
     kind, place = F.col("kind"), F.col("place")
-    in_route = (F.col("slice") == F.col("origin")) & (place >= F.col("first")) & (place < F.col("end"))
+    in_route = F.expr("slice = origin AND place >= first AND place < end")
     is_leftover = (kind == _WAITING) | (F.col("seats") > 0)
     routed = swept.where(is_leftover).join(routes, in_route & (kind == _WAITING), "left")
     tasks = max(number for number, _, _ in census.leftovers) + 1

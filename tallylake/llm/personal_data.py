@@ -13,10 +13,11 @@ nothing. Copies of a text add no evidence, since only distinct identifiers count
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import unicode_lower
@@ -60,9 +61,9 @@ class Bootstrap:
     """How far to generalise from the seeds.
 
     The confidence of a pattern is the summed confidence of its identifiers of one kind, over the
-    number of all its identifiers plus ``doubt``. From ``min_confidence`` on it is trusted, and hands
-    its confidence to its identifiers. ``generations`` limits how many such steps may lie between a
-    seed and a find, which keeps the meaning of a kind from drifting.
+    number of all its identifiers plus ``doubt``. From ``min_confidence`` on it is trusted, and
+    hands its confidence to its identifiers. ``generations`` limits how many such steps may lie
+    between a seed and a find, which keeps the meaning of a kind from drifting.
     """
 
     min_confidence: float = 0.7
@@ -102,7 +103,8 @@ class Bootstrap:
         suspect = F.coalesce(F.col("text").rlike(_MAY_HOLD_ANY), F.lit(False))
         planned = docs.where(suspect).withColumn(key, document_key()).join(plans, key, "left")
         redacted = planned.withColumn(edited, F.when(F.isnotnull(plan), _edited(F.col(plan))))
-        return with_text(redacted, F.col(edited)).drop(key, plan, edited).union(docs.where(~suspect))
+        redacted = with_text(redacted, F.col(edited)).drop(key, plan, edited)
+        return redacted.union(docs.where(~suspect))
 
     def _spans(self, docs: DataFrame, seeds: DataFrame | None) -> DataFrame:
         mentions = materialize(_mentions(docs))
@@ -117,7 +119,8 @@ class Bootstrap:
             sure = sure.union(edges.select("value", F.try_element_at(kinds, F.col("pattern"))))
         known = self._spread(edges, sure.dropna().withColumn("confidence", F.lit(1.0)))
 
-        ruled = mentions.where(by_rule).withColumns({"by_rule": F.lit(True), "confidence": F.lit(1.0)})
+        certain = {"by_rule": F.lit(True), "confidence": F.lit(1.0)}
+        ruled = mentions.where(by_rule).withColumns(certain)
         discovered = lookup(mentions.where(~by_rule).drop("kind", "patterns"), known, "value")
         return ruled.drop("patterns").unionByName(discovered.withColumn("by_rule", F.lit(False)))
 
@@ -158,7 +161,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
         F.struct(F.lit(kind).cast("string").alias("kind"), F.lit(regex).alias("regex"))
         for kind, regex in [*RULES.items(), (None, _CANDIDATE)]
     ]
-    texts = docs.select(document_key().alias("key"), "text").where(F.col("text").rlike(_MAY_HOLD_ANY))
+    suspects = docs.where(F.col("text").rlike(_MAY_HOLD_ANY))
+    texts = suspects.select(document_key().alias("key"), "text")
     searched = texts.select("*", F.inline(F.array(*searches))).where(F.regexp_like("text", "regex"))
     steps = F.arrays_zip(
         F.split("text", F.col("regex")).alias("gap"),
@@ -182,10 +186,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
     touches = (ruled_until > F.col("start")) | (ruled_from < F.col("end"))
     valid = placed.where(_is_valid(F.col("kind"), F.col("value"))).withColumn("touches", touches)
     kept = valid.where(by_rule | ~F.coalesce("touches", F.lit(False)))
-    return kept.select("key", "kind", "start", "end", "value", _patterns(F.col("context")).alias("patterns"))
+    patterns = _patterns(F.col("context")).alias("patterns")
+    return kept.select("key", "kind", "start", "end", "value", patterns)
 
 
-def _before_in_document(*order: Column | str):
+def _before_in_document(*order: Column | str) -> WindowSpec:
     return Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -223,7 +228,7 @@ def _patterns(context: Column) -> Column:
 
 def _edited(plan: Column) -> Column:
     """``text`` under a plan of edits. It is cut as UTF-32, where an offset needs no search."""
-    byte_order_mark = F.lit("﻿".encode("utf-32-be"))
+    byte_order_mark = F.lit(codecs.BOM_UTF32_BE)
 
     def spliced(wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -232,7 +237,8 @@ def _edited(plan: Column) -> Column:
 
         def up_to(edit: Column) -> Column:
             label = F.concat(F.lit("<"), edit.kind, F.lit(">"))
-            return F.when(edit.start >= edit.resume, F.concat(between(edit.resume, edit.start), label))
+            kept = between(edit.resume, edit.start)
+            return F.when(edit.start >= edit.resume, F.concat(kept, label))
 
         body = F.array_join(F.transform(plan.edits, up_to), "")
         return F.concat(body, between(plan.tail, F.length("text")))

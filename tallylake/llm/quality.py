@@ -118,7 +118,8 @@ def _sentence_ends(words: Words) -> float:
 
 
 def _distinct_triples(words: Words) -> float:
-    triples = (words.hashes[:-2] * _MULTIPLIER + words.hashes[1:-1]) * _MULTIPLIER + words.hashes[2:]
+    pairs = words.hashes[:-2] * _MULTIPLIER + words.hashes[1:-1]
+    triples = pairs * _MULTIPLIER + words.hashes[2:]
     return (1 + np.count_nonzero(np.diff(np.sort(triples)))) / len(triples)
 
 

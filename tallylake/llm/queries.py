@@ -105,6 +105,6 @@ def _listed(spans: Column) -> Column:
     def sortable(span: Column) -> Column:
         place = F.array_position(F.lit(list(RULES)), span.kind)
         label = F.concat_ws(":", span.kind, span.start, span.end).alias("label")
-        return F.struct((place == 0).alias("other"), place.alias("place"), span.kind, span.start, label)
+        return F.struct(place == 0, place, span.kind, span.start, label)
 
     return F.array_join(F.sort_array(F.transform(spans, sortable))["label"], ",")

@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -56,7 +56,7 @@ class SimHash:
     max_sample: int = 2_000_000
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``fingerprint`` (a signed long) and ``component_id`` for each row of ``docs``.
+        """``doc_id``, ``fingerprint`` (a signed long) and ``component_id`` for each row.
 
         The component is the least id that links lead to; null if no document of the group has one.
         Repeated rows each get a row, and other columns are ignored.
@@ -101,19 +101,21 @@ class SimHash:
         """Each row's ``key`` and ``fingerprint``; each fingerprint's ``first`` key; and the key of
         the ``leader`` of each fingerprint that has copies or links."""
         fingerprint = per_row(docs.sparkSession, self.fingerprint, "long", "text")
-        prints = materialize(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
+        prints = materialize(docs.select(document_key(), fingerprint).toDF("key", "fingerprint"))
 
-        def least(key: str):
+        def least(key: str) -> Column:
             return F.min(F.struct(F.col(key).doc_id.isNull(), F.col(key).alias("key")))["key"]
 
         by_print = prints.groupBy("fingerprint")
-        distinct = materialize(by_print.agg(least("key").alias("first"), F.count("*").alias("rows")))
+        copies = F.count("*").alias("rows")
+        distinct = materialize(by_print.agg(least("key").alias("first"), copies))
         components = connected_components(self._search(distinct, _spanning_stars))
         labelled = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
         shared = labelled.where(F.col("component").isNotNull() | (F.col("rows") > 1))
         shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
         leaders = shared.groupBy("component").agg(least("first").alias("leader"))
-        return prints, distinct, lookup(shared, leaders, "component").select("fingerprint", "leader")
+        led = lookup(shared, leaders, "component")
+        return prints, distinct, led.select("fingerprint", "leader")
 
     def _search(
         self, distinct: DataFrame, condense: Callable[[Iterable[Pair]], Iterable[Pair]]
@@ -153,7 +155,8 @@ def _dealt(points: np.ndarray, boundaries: VantageTree, reach: int) -> pa.Record
     shards = np.concatenate([np.full(len(at), shard, np.int32) for shard, at in sent])
     positions = np.concatenate([at for _, at in sent])
     visits = (homes[positions] != shards).astype(np.int32)
-    return pa.record_batch({"shard": shards, "is_visitor": visits, "fingerprint": points[positions]})
+    columns = {"shard": shards, "is_visitor": visits, "fingerprint": points[positions]}
+    return pa.record_batch(columns)
 
 
 def _pairs_in_shards(rows: Iterator[tuple], reach: int) -> Iterator[Pair]:
@@ -177,7 +180,7 @@ def _pairs_in_shards(rows: Iterator[tuple], reach: int) -> Iterator[Pair]:
 
 
 def _spanning_stars(pairs: Iterable[Pair]) -> Iterator[Pair]:
-    """Links that connect the same nodes as ``pairs``, at most one per node for each forest grown."""
+    """Links that connect the same nodes as ``pairs``: one per node of each forest grown."""
     parents: dict[int, int] = {}
 
     def root(node: int) -> int:

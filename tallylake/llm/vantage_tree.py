@@ -56,7 +56,9 @@ class VantageTree:
             pending.append((node.inside, positions[distance <= node.radius + reach]))
             pending.append((node.outside, positions[distance > node.radius - reach]))
 
-    def _grow(self, points: np.ndarray, leaf_size: int, random: np.random.Generator) -> _Split | int:
+    def _grow(
+        self, points: np.ndarray, leaf_size: int, random: np.random.Generator
+    ) -> _Split | int:
         if len(points) <= leaf_size:
             self.leaves += 1
             return self.leaves - 1

@@ -76,7 +76,10 @@ def map_rows(
 
 
 def rows_of(columns: Iterable[pa.Array]) -> Iterator[tuple]:
-    """Arrow columns as Python rows. A list of plain numbers arrives as a numpy array."""
+    """Arrow columns as Python rows.
+
+    A list of plain numbers arrives as a numpy array, and a byte that is not UTF-8 as U+FFFD.
+    """
     columns = list(columns)
     for first in range(0, len(columns[0]), _ROWS_AT_ONCE):
         yield from zip(*(_values(column.slice(first, _ROWS_AT_ONCE)) for column in columns))
@@ -87,7 +90,11 @@ def _values(column: pa.Array) -> Iterable:
         return column.to_numpy(zero_copy_only=False)
     if pa.types.is_integer(column.type) and not column.null_count:
         return column.to_numpy().tolist()
-    return column.to_pylist()
+    try:
+        return column.to_pylist()
+    except UnicodeDecodeError:
+        raw = column.cast(pa.large_binary()).to_pylist()
+        return [None if text is None else text.decode(errors="replace") for text in raw]
 
 
 def _arrays_of(values: Iterable, arrow_type: pa.DataType) -> Iterator[pa.Array]:

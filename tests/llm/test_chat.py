@@ -19,6 +19,7 @@ from tests.support import bag, frame
 TURNS = SCHEMAS["conversations"]
 FRAGMENTS = [*Template().markers, "<", "[", "\\", "/s>", "INST]", "<|endoftext|>", " ", "\n", "é😀"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join) | st.text()
+ROLES = st.sampled_from(["user", "assistant"]) | TRICKY
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def read_back(chat: ChatFormat, formatted) -> Counter:
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(turns=st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | TRICKY, TRICKY), min_size=1))
+@given(turns=st.lists(st.tuples(ROLES, TRICKY), min_size=1))
 def test_no_text_or_role_can_forge_a_turn(chat, turns):
     ids = np.concatenate([chat.encode(*turn)[0] for turn in turns])
     assert list(chat.template.parse(chat.render(ids))) == turns

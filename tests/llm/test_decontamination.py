@@ -62,7 +62,8 @@ def test_findings_match_brute_force_however_the_benchmark_is_sharded(spark, shar
         with_clashes(frame(spark, ITEMS, items), "end"),
         Limits(window=5, shard_bytes=shard_bytes),
     )
-    listed = found.selectExpr("doc_id", "n_words", "n_hit", "concat_ws(',', item_ids)", "contaminated")
+    counts = ["doc_id", "n_words", "n_hit"]
+    listed = found.selectExpr(*counts, "concat_ws(',', item_ids)", "contaminated")
     assert bag(listed) == Counter((key, *brute_force(text, items, 5)) for key, text in docs)
 
 

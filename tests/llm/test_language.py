@@ -53,7 +53,7 @@ def test_odd_texts(spark, model):
     assert Counter(row[:2] for row in guesses) == Counter(
         [(1, "und"), (2, "und"), (3, "und"), (4, "fr"), (4, "fr"), (None, "ru")]
     )
-    assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in guesses)
+    assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score in guesses)
     assert bag(model.keep_identified(docs)) == Counter((*row, *["mine"] * 3) for row in rows[3:])
     assert model.keep_identified(docs, languages=["ru"]).count() == 1
 
@@ -82,12 +82,13 @@ def test_the_l1_penalty_holds_weak_features_at_zero():
 
 def test_a_sample_is_bounded_and_holds_a_text_once(spark):
     rows = [(f"text {n}", "big") for n in range(500)] + [("copy", "small")] * 10
-    drawn = Sample.draw(frame(spark, "text string, stratum string", rows), {"big": 100, "small": 10}, 20)
+    strata = frame(spark, "text string, stratum string", rows)
+    drawn = Sample.draw(strata, {"big": 100, "small": 10}, per_stratum=20)
     assert bag(drawn.rows.select("stratum")) == {("big",): 20, ("small",): 1}
 
 
 def test_held_out_labels_are_never_learned(spark, training):
-    rows = [(n, text, "xx" if zlib.crc32(b"%d" % n) % 3 == 1 else lang) for n, text, lang in training]
+    rows = [(n, t, "xx" if zlib.crc32(b"%d" % n) % 3 == 1 else lang) for n, t, lang in training]
     assert "xx" not in queries.language_model(frame(spark, DOCS, rows[:30])).languages
 
 

@@ -39,7 +39,8 @@ def test_every_known_text_is_recognised_as_itself(spark, catalogue):
 
 
 def test_only_differences_without_meaning_are_ignored(spark, catalogue):
-    mit, bsd = (next(r.text for r in catalogue if r.licence == name) for name in ("MIT", "BSD-3-Clause"))
+    full_texts = {row.licence: row.text for row in reversed(catalogue)}
+    mit, bsd = full_texts["MIT"], full_texts["BSD-3-Clause"]
     same = [
         textwrap.fill(mit, 30).upper().replace('"', "”"),
         "# Copyright (c) 2020 Example Ltd\r\n" + textwrap.indent(mit, "# ").replace("\n", "\r\n"),
@@ -82,6 +83,6 @@ def test_the_query_finds_the_supplied_notices_without_python(spark):
     found = queries.document_licences(spark, supplied("sf0.01"))
     assert not re.search("Python|Arrow|Pandas|RDD", physical_plan(found, "simple"))
     assert dict(found.select("doc_id", "licences").collect()) == {
-        row["doc_id"]: ",".join(sorted({NOTICES.get(x, "") for x in row["text"].split("\n")} - {""}))
+        row["doc_id"]: ",".join(sorted(map(NOTICES.get, NOTICES.keys() & row["text"].split("\n"))))
         for row in supplied_rows("documents")
     }

@@ -20,7 +20,8 @@ from tests.support import bag, frame, supplied
 def fills(packed: DataFrame, capacity: int) -> list[int]:
     """How full each sequence is, once its pieces are seen to lie end to end."""
     ends = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    placed = packed.select("sequence_id", "offset", "length").collect()
+    for sequence, offset, length in sorted(placed):
         assert offset == ends[sequence]
         ends[sequence] += length
     assert max(ends.values()) <= capacity
@@ -59,7 +60,8 @@ def test_slices_pack_exactly_as_one_sweep_and_about_as_well_as_sequential_best_f
 
 
 def test_tiny_pieces_fill_a_sequence_at_once(spark):
-    assert fills(pack(lengths_frame(spark, [1] * 5_000), slice_rows=2_000), 2048) == [904, 2048, 2048]
+    packed = pack(lengths_frame(spark, [1] * 5_000), slice_rows=2_000)
+    assert fills(packed, 2048) == [904, 2048, 2048]
 
 
 def test_odd_documents_are_cut_and_assembled_without_loss(spark):

@@ -81,7 +81,7 @@ def test_copies_add_no_evidence_but_given_seeds_and_seed_patterns_do(spark):
 def test_redaction_of_odd_rows(spark):
     runs = "a" * 300_000 + " " + "1 " * 150_000 + "x@" + "b-" * 50_000
     cases = [
-        (1, "﻿😀 a@example.com, é 10.0.0.1", "﻿😀 <email>, é <ip>"),
+        (1, "\ufeff😀 a@example.com, é 10.0.0.1", "\ufeff😀 <email>, é <ip>"),
         (1, "reused id b@example.com.", "reused id <email>."),
         (2, "me@10.0.0.1.example+1 555 0100 100!", "<email><phone>!"),
         (2, "me@10.0.0.1.example+1 555 0100 100!", "<email><phone>!"),
@@ -108,7 +108,8 @@ def test_every_row_gets_a_result(spark):
 
 
 def test_the_query_on_the_supplied_documents(spark):
-    found = {row.doc_id: row for row in queries.personal_data_spans(spark, supplied("sf0.01")).collect()}
+    result = queries.personal_data_spans(spark, supplied("sf0.01"))
+    found = {row.doc_id: row for row in result.collect()}
     for doc in supplied_rows("documents"):
         row, spans = found.pop(doc["doc_id"]), plain_spans(doc["text"])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]

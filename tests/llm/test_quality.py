@@ -51,7 +51,7 @@ def test_odd_rows(spark, model):
     long = prose(random.Random(9), 100_000)
     docs = texts(spark, [(1, None), (2, ""), (3, "\t"), (None, long), (None, long)])
     scored = model.score(with_clashes(docs, "score", "keep"))
-    expected = {(1, True, False): 1, (2, True, False): 1, (3, True, False): 1, (None, False, True): 2}
+    expected = Counter([*((key, True, False) for key in (1, 2, 3)), *[(None, False, True)] * 2])
     assert bag(scored.selectExpr("doc_id", "score = 0", "keep")) == expected
 
 

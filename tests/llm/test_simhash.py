@@ -60,7 +60,7 @@ def test_groups_match_brute_force(spark, docs):
     with settings(spark, AS_IF_LARGE):
         rows = with_clashes(texts(spark, docs), "fingerprint", "key")
         found = bag(SimHash(shard_size=20).groups(rows))
-    unsigned = Counter({(key, value % 2**64, leader): n for (key, value, leader), n in found.items()})
+    unsigned = Counter((key, value % 2**64, leader) for key, value, leader in found.elements())
     assert unsigned == plain_groups(docs)
     assert len({value for _, value, _ in found}) > len({leader for _, _, leader in found}) + 10
 
