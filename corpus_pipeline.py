@@ -19,6 +19,7 @@ from tallylake.llm.personal_data import Bootstrap
 from tallylake.llm.queries import language_model, packing_manifest
 from tallylake.llm.simhash import SimHash
 from tallylake.llm.tables import read_table
+from tallylake.operators.sizing import spread_if_small
 from tallylake.workspace import materialize
 
 
@@ -63,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, spread_if_small(docs), sf_dir))
     return docs
 
 
