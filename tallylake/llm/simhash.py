@@ -26,7 +26,7 @@ from tallylake.llm.vantage_tree import VantageTree, hamming
 from tallylake.llm.workers import map_rows, per_row, ship_library
 from tallylake.operators.components import connected_components
 from tallylake.operators.joins import lookup
-from tallylake.workspace import materialize
+from tallylake.workspace import materialize, materialize_and_measure
 
 Pair = tuple[int, int]
 
@@ -61,21 +61,33 @@ class SimHash:
         The component is the least id that links lead to; null if no document of the group has one.
         Repeated rows each get a row, and other columns are ignored.
         """
-        prints, _, leaders = self._grouped(docs)
+        prints, leaders = self._grouped(docs)
         rows = lookup(prints, leaders, "fingerprint", "left")
         leader = F.coalesce("leader", "key")
         return rows.select("key.doc_id", "fingerprint", leader.doc_id.alias("component_id"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Keep exactly one row of each group, with all its columns: the one with the least id."""
-        _, distinct, leaders = self._grouped(docs)
-        alone = distinct.join(leaders, "fingerprint", "left_anti").select("first")
+        """Keep exactly one row of each group, with all its columns: the one with the least id.
+
+        The texts meet only the keys that go, in one join. If a row that stays is itself repeated,
+        a second scan brings one of its copies back.
+        """
+        prints, leaders = self._grouped(docs)
         key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-        keepers = alone.union(leaders.select("leader").distinct()).toDF(key)
-        # Spark thins repeated rows out before the shuffle, which the join then reuses.
+        members = lookup(prints, leaders, "fingerprint").groupBy("key", "leader").count()
+        leads = F.col("key") == F.col("leader")
+        surplus, found = materialize_and_measure(
+            members.where(~leads | (F.col("count") > 1)).select("key", leads).toDF(key, "leads"),
+            repeated=F.count_if("leads"),
+        )
+        keyed = docs.withColumn(key, document_key())
+        kept = keyed.join(surplus, key, "left_anti").drop(key)
+        if not found["repeated"]:
+            return kept
+        # Spark keeps only each task's first copy ahead of the window's shuffle.
         number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-        once = docs.withColumn(key, document_key()).withColumn(copy, number).where(F.col(copy) == 1)
-        return once.join(keepers, key, "left_semi").drop(key, copy)
+        copies = keyed.join(surplus.where("leads"), key, "left_semi").withColumn(copy, number)
+        return kept.union(copies.where(F.col(copy) == 1).drop(key, copy))
 
     def pairs(self, fingerprints: DataFrame) -> DataFrame:
         """Every linked pair ``a < b`` among the distinct values of a ``fingerprint`` column."""
@@ -97,9 +109,9 @@ class SimHash:
             shingles += len(some)
         return np.packbits(2 * ones > shingles).view(np.int64).item()
 
-    def _grouped(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Each row's ``key`` and ``fingerprint``; each fingerprint's ``first`` key; and the key of
-        the ``leader`` of each fingerprint that has copies or links."""
+    def _grouped(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row's ``key`` and ``fingerprint``, and the key of the ``leader`` of each fingerprint
+        that has copies or links."""
         fingerprint = per_row(docs.sparkSession, self.fingerprint, "long", "text")
         prints = materialize(docs.select(document_key(), fingerprint).toDF("key", "fingerprint"))
 
@@ -115,7 +127,7 @@ class SimHash:
         shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
         leaders = shared.groupBy("component").agg(least("first").alias("leader"))
         led = lookup(shared, leaders, "component")
-        return prints, distinct, led.select("fingerprint", "leader")
+        return prints, led.select("fingerprint", "leader")
 
     def _search(
         self, distinct: DataFrame, condense: Callable[[Iterable[Pair]], Iterable[Pair]]
