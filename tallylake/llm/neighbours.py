@@ -24,6 +24,8 @@ from tallylake.llm.pruned_graph import BATCH, NO_NODE, PrunedGraph
 from tallylake.llm.workers import ship_library
 from tallylake.workspace import materialize
 
+_SMALLEST_SHARD = 8192
+_NARROWEST_BEAM = 96
 _NODES = (
     "shard int, node int, vec_ids array<long>, embedding array<double>, edges array<int>,"
     " is_entry boolean"
@@ -37,24 +39,29 @@ class GraphIndex:
 
     nodes: DataFrame
     shards: int
+    shard_size: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
-        shard_size: int = 8192,
+        shard_components: int = 2**22,
         degree: int = 24,
         beam: int = 48,
         alpha: float = 1.2,
     ) -> GraphIndex:
         """Index every row of ``vectors`` (``vec_id``, ``embedding``).
 
-        A task holds about ``shard_size`` vectors. Every query visits every shard, so use the
-        largest size that a worker's memory allows.
+        The vectors of a shard have about ``shard_components`` numbers in all, or fewer if that
+        would leave cores idle. Every query visits every shard, so use the largest size that a
+        worker's memory allows.
         """
         ship_library(vectors.sparkSession)
         vectors = _usable(vectors)
-        shards = max(1, math.ceil(vectors.count() / shard_size))
+        count, components = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        worth_a_core = min(cores, math.ceil(count / _SMALLEST_SHARD))
+        shards = max(worth_a_core, math.ceil((components or 1) / shard_components))
 
         def build_shard(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
@@ -76,13 +83,13 @@ class GraphIndex:
 
         dealt = vectors.distinct().withColumn("shard", _dealt(shards))
         nodes = _by_length(dealt, "shard", shards).applyInArrow(build_shard, _NODES)
-        return cls(materialize(nodes), shards)
+        return cls(materialize(nodes), shards, count // shards)
 
     def search(
         self,
         queries: DataFrame,
         k: int = 10,
-        beam: int = 96,
+        beam: int | None = None,
         block_size: int = 50_000,
         exclude_own_id: bool = True,
     ) -> DataFrame:
@@ -90,8 +97,10 @@ class GraphIndex:
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the distance in double
         precision. Ties go to the smaller id. A query gets fewer rows only if there are fewer
-        candidates. A task holds one shard and about ``block_size`` queries.
+        candidates. A task holds one shard and about ``block_size`` queries. By default the ``beam``
+        grows with the root of the shards' size, which keeps recall level.
         """
+        beam = max(2 * k, beam or max(_NARROWEST_BEAM, math.isqrt(self.shard_size)))
         queries = _usable(queries)
         blocks = max(1, math.ceil(queries.count() / block_size))
         asked = queries.distinct().select(
@@ -103,7 +112,7 @@ class GraphIndex:
         tasks = meetings.withColumn("task", F.col("shard") * blocks + F.col("block"))
 
         def search_shard(rows: pa.Table) -> pa.Table:
-            matches = _matches(rows, k, max(beam, 2 * k), exclude_own_id)
+            matches = _matches(rows, k, beam, exclude_own_id)
             return pa.Table.from_struct_array(pa.array(list(matches), _MATCH))
 
         found = _by_length(tasks, "task", self.shards * blocks).applyInArrow(

@@ -42,7 +42,7 @@ def test_recall_over_shards_and_blocks_with_clusters_and_a_hot_vector(spark):
     points[1::3] = points[1]
     points[2::9] = points[2] + rng.normal(0, 0.01, points[2::9].shape)
     vectors = frame(spark, VECTORS, list(enumerate(points.tolist())))
-    index = GraphIndex.build(vectors, shard_size=1_500)
+    index = GraphIndex.build(vectors, shard_components=1_500 * 32)
     found = tuples(index.search(vectors.where("vec_id % 50 = 0"), block_size=40).toArrow())
     assert index.nodes.selectExpr("explode(vec_ids)").distinct().count() == len(points)
     assert recall(found, points, range(0, 3_000, 50)) >= 0.98
