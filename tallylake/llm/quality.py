@@ -152,7 +152,7 @@ class QualityModel:
         cls,
         docs: DataFrame,
         labellers: Sequence[Labeller] = LABELLERS,
-        max_examples: int = 12_000,
+        max_examples: int = 6_000,
         optimiser: Ftrl = Ftrl(rate=2.0, smoothing=0.5, l1=0.05),
     ) -> QualityModel:
         """Learn from the ``text`` of ``docs`` alone.
