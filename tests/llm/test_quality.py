@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallylake.llm import queries
-from tallylake.llm.label_model import LabelModel
+from tallylake.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from tallylake.llm.quality import QualityModel
 from tests.llm.corpus import prose, supplied_rows, texts, with_clashes
 from tests.support import bag, supplied
@@ -32,9 +32,9 @@ def model(spark) -> QualityModel:
 def test_accuracies_are_recovered_from_agreement_alone():
     rng = np.random.default_rng(0)
     accuracies = np.array([0.95, 0.85, 0.7, 0.6, 0.5])
-    truth = np.where(rng.random((40_000, 1)) < 0.8, 1, -1)
-    votes = np.where(rng.random((40_000, 5)) < accuracies, truth, -truth)
-    votes *= rng.random(votes.shape) < 0.7
+    is_good = rng.random((40_000, 1)) < 0.8
+    votes = np.where((rng.random((40_000, 5)) < accuracies) == is_good, GOOD, BAD)
+    votes[rng.random(votes.shape) >= 0.7] = ABSTAIN
     fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert fitted.accuracies == pytest.approx(accuracies, abs=0.02)
     assert fitted.good_share == pytest.approx(0.8, abs=0.02)
