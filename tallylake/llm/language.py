@@ -29,11 +29,15 @@ _LETTER = regex.compile(r"\p{L}")
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A weight for each hashed n-gram and language. Its size does not depend on the corpus."""
+    """A weight for each hashed n-gram and language. Its size does not depend on the corpus.
+
+    Common languages are thinned out for training, and ``log_priors`` give them their share back.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
     weights: np.ndarray
+    log_priors: np.ndarray | float = 0.0
     temperature: float = 1.0
 
     @classmethod
@@ -65,7 +69,9 @@ class LanguageModel:
             _BUCKETS,
             len(languages),
         )
-        return cls(languages, idf, weights)._calibrated(sample.rows.where(set_aside))
+        thinning = [max(1, sizes[language] / examples_per_language) for language in languages]
+        model = cls(languages, idf, weights, np.log(thinning))
+        return model._calibrated(sample.rows.where(set_aside))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score``, its probability, for each row of ``docs``.
@@ -90,7 +96,7 @@ class LanguageModel:
         """The likeliest language of one text, and its probability."""
         if not self.languages or not _LETTER.search(text or ""):
             return UNDETERMINED, 0.0
-        chances = softmax(self._logits(text) / self.temperature)
+        chances = softmax(self._logits(text) / self.temperature + self.log_priors)
         return self.languages[chances.argmax()], float(chances.max())
 
     def _logits(self, text: str) -> np.ndarray:
@@ -145,7 +151,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _tf_idf(text: str, idf: np.ndarray) -> Features:
     buckets, counts = ngram_counts(text)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf.take(buckets)
+    values = counts.astype(np.float32) * idf.take(buckets)
     return buckets, values / np.sqrt(values @ values)
 
 
