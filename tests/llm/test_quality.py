@@ -37,7 +37,7 @@ def test_accuracies_are_recovered_from_agreement_alone():
     votes[rng.random(votes.shape) >= 0.7] = ABSTAIN
     fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert fitted.accuracies == pytest.approx(accuracies, abs=0.02)
-    assert fitted.good_share == pytest.approx(0.8, abs=0.02)
+    assert fitted.shares[GOOD] == pytest.approx(0.8, abs=0.02)
 
 
 def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):
