@@ -25,7 +25,7 @@ from tallylake.llm.workers import ship_library
 from tallylake.workspace import materialize
 
 _SMALLEST_SHARD = 8192
-_NARROWEST_BEAM = 96
+_NARROWEST_BEAM = 128
 _NODES = (
     "shard int, node int, vec_ids array<long>, embedding array<double>, edges array<int>,"
     " is_entry boolean"
@@ -46,8 +46,8 @@ class GraphIndex:
         cls,
         vectors: DataFrame,
         shard_components: int = 2**22,
-        degree: int = 24,
-        beam: int = 48,
+        degree: int = 32,
+        beam: int = 64,
         alpha: float = 1.2,
     ) -> GraphIndex:
         """Index every row of ``vectors`` (``vec_id``, ``embedding``).
@@ -100,7 +100,7 @@ class GraphIndex:
         candidates. A task holds one shard and about ``block_size`` queries. By default the ``beam``
         grows with the root of the shards' size, which keeps recall level.
         """
-        beam = max(2 * k, beam or max(_NARROWEST_BEAM, math.isqrt(self.shard_size)))
+        beam = max(2 * k, beam or max(_NARROWEST_BEAM, 2 * math.isqrt(self.shard_size)))
         queries = _usable(queries)
         blocks = max(1, math.ceil(queries.count() / block_size))
         asked = queries.distinct().select(
