@@ -7,9 +7,9 @@ Every slice of the order is swept by its own task. Pieces that find nothing ther
 rank, to the nearest earlier slices with gaps to spare, so the outcome is that of one sweep over
 all.
 
-A superstep opens only as many sequences as are certain to be needed, and a gap takes as many pieces
-as are certain to fit. The number of supersteps therefore depends on the mix of lengths, hardly on
-the number of documents. Only counts per length and per slice are collected.
+A superstep opens only as many sequences as its longer pieces are certain to need, and a gap takes
+as many pieces as are certain to fit. The number of supersteps therefore depends on the mix of
+lengths, hardly on the number of documents. Only counts per length and per slice are collected.
 """
 
 from __future__ import annotations
@@ -138,15 +138,16 @@ class _Census:
         return census
 
     def sequences_needed(self) -> int:
-        """A lower bound on the sequences that must still be opened.
+        """The sequences that the pieces over half as long as the longest are certain to need.
 
         Pieces of some size or more fit only gaps of that size or more, and what exceeds those gaps,
-        in tokens or in number, needs new sequences.
+        in tokens or in number, needs new sequences. Shorter pieces open none yet: they are worth
+        more as filling for the gaps to come.
         """
         capacity = len(self.gaps) - 1
         sizes = np.arange(capacity + 1)
-        needed = 0
-        for size in np.flatnonzero(self.waiting):
+        needed, present = 0, np.flatnonzero(self.waiting)
+        for size in present[2 * present > present[-1]]:
             waiting, gaps, larger = self.waiting[size:], self.gaps[size:], sizes[size:]
             tokens = int((waiting - gaps) @ larger)
             pieces = int(waiting.sum() - gaps @ (larger // size))
