@@ -46,7 +46,7 @@ def forecast_monthly_revenue(payments: DataFrame, customers: DataFrame, start: d
     def revenue_in(first: int, last: int) -> Column:
         return as_double(F.sum(F.when(ahead.between(first, last), F.col("revenue"))))
 
-    remembered = F.when(ahead < 0, F.col("revenue") * F.pow(F.lit(_LEVEL_MEMORY), ahead / 12))
+    remembered = F.when(ahead < 0, F.col("revenue") * F.pow(F.lit(_LEVEL_MEMORY), -ahead / 12))
     countries = monthly.groupBy("country").agg(
         F.min(ahead).alias("since"),
         F.greatest(F.sum(remembered), F.lit(0.0)).alias("level"),
