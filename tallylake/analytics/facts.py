@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import line_value
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import HotKeys, lookup
 from tallylake.workspace import materialize
 
 _REP = "salesrepemployeenumber"
@@ -38,8 +38,9 @@ def order_line_fact(
 
     lines = order_lines.select("ordernumber", "productcode", "quantityordered", "priceeach")
     costs = products.select("productcode", "productline", "buyprice")
-    costed = lookup(lines, costs, "productcode", "left")
-    return lookup(costed, headers, "ordernumber", "left", skewed_like=lines).select(
+    hot = HotKeys(lines, "productcode", "ordernumber")
+    costed = lookup(lines, costs, "productcode", "left", skewed_like=hot)
+    return lookup(costed, headers, "ordernumber", "left", skewed_like=hot).select(
         "ordernumber",
         "productcode",
         "quantityordered",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import HotKeys, lookup
 from tallylake.workspace import materialize, materialize_and_measure
 
 
@@ -54,8 +54,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = lookup(edges, leaders.toDF("a", "leader_a"), "a")
-    both = lookup(half, leaders.toDF("b", "leader_b"), "b", skewed_like=edges)
+    hot = HotKeys(edges, "a", "b")
+    half = lookup(edges, leaders.toDF("a", "leader_a"), "a", skewed_like=hot)
+    both = lookup(half, leaders.toDF("b", "leader_b"), "b", skewed_like=hot)
     return both.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
 
 

@@ -7,12 +7,13 @@ for joins that must keep every row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.sizing import fits_broadcast
-from tallylake.operators.skew import hot_key_test
+from tallylake.operators.skew import hot_key_tests
 from tallylake.session import shuffle_partitions
 
 # A key is salted if it alone would fill a shuffle partition, or holds one row in this many.
@@ -21,12 +22,28 @@ _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
+class HotKeys:
+    """The hot values of several ``keys`` of one table, probed together when first asked for."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]) -> None:
+        self._rows = rows
+        self._keys = [[key] if isinstance(key, str) else list(key) for key in keys]
+
+    def test(self, key: list[str]) -> Column | None:
+        return self._tests[self._keys.index(key)]
+
+    @cached_property
+    def _tests(self) -> list[Column | None]:
+        one_in = max(_ALWAYS_HOT_ONE_IN, shuffle_partitions(self._rows.sparkSession))
+        return hot_key_tests(self._rows, self._keys, one_in)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     key: str | Sequence[str],
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to each row of ``dimension``; the result equals a plain join's.
 
@@ -35,15 +52,17 @@ def lookup(
     are copied to meet them.
 
     Finding the hot keys evaluates ``facts``. If that is costly, pass a cheaper frame with the same
-    spread of ``key``, such as the table they were scanned from, as ``skewed_like``.
+    spread of ``key``, such as the table they were scanned from, as ``skewed_like``. Several
+    lookups from one table can share a single probe by passing the same :class:`HotKeys`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps rows of the facts only, so it cannot be {how!r}")
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension) or fits_broadcast(facts):
         return facts.join(dimension, key, how)
-    one_in = max(_ALWAYS_HOT_ONE_IN, shuffle_partitions(facts.sparkSession))
-    is_hot = hot_key_test(facts if skewed_like is None else skewed_like, key, one_in)
+    if not isinstance(skewed_like, HotKeys):
+        skewed_like = HotKeys(facts if skewed_like is None else skewed_like, key)
+    is_hot = skewed_like.test(key)
     if is_hot is None:
         return facts.join(dimension, key, how)
     return salted_join(facts, dimension, key, is_hot, how)

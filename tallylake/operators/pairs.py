@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import HotKeys, lookup
 from tallylake.session import shuffle_partitions
 from tallylake.workspace import materialize, materialize_and_measure
 
@@ -54,8 +54,9 @@ def _numbered_items(entries: DataFrame, min_baskets: int) -> DataFrame:
 def _named(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Put the items back in place of their numbers, the lesser first."""
     described = items.select("number", F.struct("item", "count"))
-    half = lookup(pairs, described.toDF("item_a", "one"), "item_a")
-    both = lookup(half, described.toDF("item_b", "other"), "item_b", skewed_like=pairs)
+    hot = HotKeys(pairs, "item_a", "item_b")
+    half = lookup(pairs, described.toDF("item_a", "one"), "item_a", skewed_like=hot)
+    both = lookup(half, described.toDF("item_b", "other"), "item_b", skewed_like=hot)
     a, b = F.least("one", "other"), F.greatest("one", "other")
     named = both.select(a["item"], b["item"], "baskets", a["count"], b["count"])
     return named.toDF(*_PAIR, "baskets", "baskets_a", "baskets_b")

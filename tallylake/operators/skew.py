@@ -18,11 +18,22 @@ def hot_key_test(rows: DataFrame, key: Sequence[str], one_in: int) -> Column | N
     estimated from a probe of the key columns; they only decide how work is divided, never which
     rows come out. The condition applies to any frame that has the key columns.
     """
+    return hot_key_tests(rows, [key], one_in)[0]
+
+
+def hot_key_tests(
+    rows: DataFrame, keys: Sequence[Sequence[str]], one_in: int
+) -> list[Column | None]:
+    """:func:`hot_key_test` for each of several ``keys``, from a single pass over ``rows``."""
     # Equal values hash alike only if their types agree, so other frames' keys are cast to these.
-    typed_key = [F.col(f.name).try_cast(f.dataType) for f in rows.select(*key).schema]
-    fingerprint = F.xxhash64(*typed_key)
-    probe = rows.select(fingerprint.alias("fingerprint")).sample(_PROBE_FRACTION, seed=0)
-    sightings = probe.groupBy("fingerprint").count()
-    seen, probed = F.col("count"), sightings.agg(F.sum("count")).scalar()
+    fingerprints = [
+        F.xxhash64(*(F.col(f.name).try_cast(f.dataType) for f in rows.select(*key).schema))
+        for key in keys
+    ]
+    probe = rows.select(F.array(*fingerprints).alias("all")).sample(_PROBE_FRACTION, seed=0)
+    sighted = probe.select(F.posexplode("all").alias("key", "fingerprint"))
+    sightings = sighted.groupBy("key", "fingerprint").count()
+    seen, probed = F.col("count"), sightings.agg(F.sum("count") / len(keys)).scalar()
     hot = sightings.where((seen >= _MIN_SIGHTINGS) & (seen * one_in > probed)).collect()
-    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+    values = [[row.fingerprint for row in hot if row.key == key] for key in range(len(keys))]
+    return [column.isin(found) if found else None for column, found in zip(fingerprints, values)]

@@ -17,7 +17,7 @@ from tallylake.concurrency import for_each
 from tallylake.lake import Lake
 from tallylake.model import TABLES, TABLES_BY_NAME, Field, Table
 from tallylake.operators.hierarchy import BROKEN, resolve_roots
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import HotKeys, lookup
 from tallylake.operators.schema import Coercion, Lineage, enforce_schema, stamp_lineage
 from tallylake.operators.summary import union_all
 from tallylake.operators.versions import latest_per_key
@@ -95,12 +95,12 @@ def _screen(lake: Lake, files: SortedDeliveries, table: Table, lineage: Lineage)
     with workspace.temporary_folder(lake.spark) as folder:
         typed, _ = workspace.store(typed, f"{folder}/typed")
         failures = [F.when(~_keeps_rules(field), f"bad_{field.name}") for field in table.fields]
-        linked = typed
+        linked, hot = typed, HotKeys(typed, *(link.name for link in _outward_links(table)))
         for link in _outward_links(table):
             parent = TABLES_BY_NAME[link.parent]
             keys = lake.curated.table(screened_name(parent)).select(*parent.primary_key)
             known = keys.toDF(link.name).withColumn(f"_has_{link.parent}", F.lit(True))
-            linked = lookup(linked, known, link.name, "left", skewed_like=typed)
+            linked = lookup(linked, known, link.name, "left", skewed_like=hot)
             is_orphan = F.isnotnull(link.name) & F.isnull(f"_has_{link.parent}")
             failures.append(F.when(is_orphan, f"unknown_{link.name}"))
         judged = linked.select(*typed.columns, F.coalesce(*failures).alias("failure"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallylake.operators import hierarchy
 from tallylake.operators.components import connected_components
 from tallylake.operators.constraints import key_violations
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import HotKeys, lookup
 from tallylake.operators.ordered import Scan, SlicedScan, scan_groups
 from tallylake.operators.pairs import frequent_pairs
 from tests.support import AS_IF_LARGE, bag, frame, physical_plan, settings
@@ -48,6 +48,15 @@ def test_a_salted_lookup_equals_a_plain_join_and_is_balanced(large, skewed, how)
     assert busiest_task_share(salted) < 0.22 and busiest_task_share(plain) > 0.33
 
 
+def test_one_probe_finds_the_hot_values_of_each_key(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS a", "7 + id % 2 AS b")
+    hot = HotKeys(rows, "id", "a", "b")
+
+    assert hot.test(["id"]) is None
+    assert set(bag(rows.where(hot.test(["a"])).select("a"))) == {(7,)}
+    assert rows.where(~hot.test(["b"])).isEmpty()
+
+
 def test_a_small_dimension_is_left_for_spark_to_broadcast(spark, skewed):
     plan = physical_plan(lookup(skewed, spark.range(500).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
