@@ -100,7 +100,7 @@ class ChatFormat:
 
         A null role or text is empty, rows without a ``conv_id`` form one conversation, and a null
         turn comes last. Rows that share a turn are all kept, ordered by role and then by their ids.
-        Other columns are ignored, and no turns give no rows.
+        A text is never cut, other columns are ignored, and no turns give no rows.
         """
         spark = turns.sparkSession
         shared = spark.sparkContext.broadcast(self)

@@ -63,7 +63,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side, and texts are read whole. Repeated documents
     each get a row. Items that share an id are listed once, and one without an id causes hits but is
-    not listed. An empty benchmark hits nothing. Other columns are ignored.
+    not listed. An empty benchmark hits nothing, and no documents give no rows. Other columns are
+    ignored.
     """
     judged, finding = _judged(docs.select("doc_id", "text"), benchmark, limits)
     return judged.select("doc_id", f"{finding}.*")

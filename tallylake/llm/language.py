@@ -78,7 +78,8 @@ class LanguageModel:
 
         Only the text counts, and all of it. A null text, one without a letter, and any text before
         a model that had nothing to learn from is ``und`` with a score of 0. A tie goes to the
-        language that sorts first. Repeated rows each get a row.
+        language that sorts first. Repeated rows each get a row, an empty table gives none, and
+        other columns are ignored.
         """
         return docs.select("doc_id", self._guess(docs).alias("guess")).select("doc_id", "guess.*")
 

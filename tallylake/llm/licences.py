@@ -100,7 +100,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Texts are read whole; null and empty ones match nothing. Rows with the same id and text give one
     row. A text that the catalogue lists under several licences gets them all, and a category that
-    is not in ``CATEGORIES`` counts as the least restrictive. Other columns are ignored.
+    is not in ``CATEGORIES`` counts as the least restrictive. Other columns are ignored, and an
+    empty table gives no rows.
     """
     known = known_licences(docs.sparkSession) if catalogue is None else catalogue
     known = known.select("licence", "category", _digest(canonical_lines(F.col("text"))))

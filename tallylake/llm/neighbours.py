@@ -5,7 +5,8 @@ blocks to every shard, where a beam search proposes nodes and exact distances ra
 
 Vectors that are null, empty or zero, hold a null or non-finite component, or lack an id take no
 part. Vectors of different lengths are never compared. Repeated rows count once, and an id with
-several vectors is as near as the nearest of them. Other columns are ignored.
+several vectors is as near as the nearest of them. Other columns are ignored, and without vectors or
+queries nothing is found.
 """
 
 from __future__ import annotations

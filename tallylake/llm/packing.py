@@ -65,8 +65,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, slice_rows: int = 250_000) ->
 
     Offsets in a sequence are gapless from 0. Other columns are kept, but for any that have those
     two names. Rows of equal length are interchangeable, a row with a null length or less than 1 is
-    given no sequence, and a length above ``capacity`` is an error. A task sweeps about
-    ``slice_rows`` rows, which does not change how full the sequences get.
+    given no sequence, and a length above ``capacity`` is an error. An empty table stays empty. A
+    task sweeps about ``slice_rows`` rows, which does not change how full the sequences get.
     """
     pieces = pieces.drop("sequence_id", "offset")
     key = unused_name(pieces, "piece")

@@ -7,8 +7,9 @@ is trusted when most of its distinct identifiers are known to be of one kind. It
 its others, which no rule would find, and they for further patterns. See Pantel and Pennacchiotti,
 "Espresso", ACL 2006.
 
-Texts are read whole, and offsets count code points from 0 with the end exclusive. A null text holds
-nothing. Copies of a text add no evidence, since only distinct identifiers count.
+Texts are read whole, and offsets count code points from 0 with the end exclusive. A null or empty
+text holds nothing, and an empty table gives no rows. A value claimed equally by two kinds gets the
+one that sorts last. Copies of a text add no evidence, since only distinct identifiers count.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -62,13 +64,13 @@ class Bootstrap:
 
     The confidence of a pattern is the summed confidence of its identifiers of one kind, over the
     number of all its identifiers plus ``doubt``. From ``min_confidence`` on it is trusted, and
-    hands its confidence to its identifiers. ``generations`` limits how many such steps may lie
-    between a seed and a find, which keeps the meaning of a kind from drifting.
+    hands its confidence to its identifiers. Confidence fades with every such generation, and they
+    go on until no further pattern is trusted, unless ``generations`` sets a number.
     """
 
     min_confidence: float = 0.7
     doubt: float = 2.0
-    generations: int = 5
+    generations: int | None = None
     seed_patterns: Mapping[str, str] = field(default_factory=SEED_PATTERNS.copy)
 
     def find(self, docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
@@ -128,7 +130,7 @@ class Bootstrap:
         """Score patterns and identifiers in turn; return ``value``, ``kind`` and ``confidence``."""
         degrees = edges.groupBy("pattern").agg((F.count("*") + self.doubt).alias("weight"))
         known, trusted_before = materialize(_likeliest_kinds(seeds)), 0
-        for _ in range(self.generations):
+        for _ in islice(count(), self.generations):
             support = lookup(edges, known, "value").groupBy("pattern", "kind")
             scored = support.agg(F.sum("confidence").alias("support")).join(degrees, "pattern")
             # Rounded, so that the order of summing cannot tip a pattern over the threshold.

@@ -158,7 +158,8 @@ class QualityModel:
         """Learn from the ``text`` of ``docs`` alone.
 
         Accuracies are estimated from the votes on all documents. The scorer is fitted on at most
-        ``max_examples`` distinct texts.
+        ``max_examples`` distinct texts. Blank and null texts teach nothing, and a model that saw no
+        others scores every text 0.5.
         """
         if not 0 < len(labellers) <= _MAX_LABELLERS:
             raise ValueError(f"give between 1 and {_MAX_LABELLERS} labellers")

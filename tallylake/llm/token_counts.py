@@ -27,7 +27,8 @@ def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """One row of counts per row of ``docs``: ``doc_id``, its group and its measures.
 
     A null or empty text is a document of no tokens, a null source or language is a group of its
-    own, and repeated rows each count. Texts are counted whole, and other columns are ignored.
+    own, and repeated rows each count. Texts are counted whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
@@ -87,7 +88,8 @@ class TokenRollup:
         """Add signed ``changes`` unless the batch is already in; return whether they were added.
 
         The arguments suit ``foreachBatch``. Batches may come in any order, so a total is negative
-        while a delete is ahead of its insert. A null measure counts as zero.
+        while a delete is ahead of its insert. A null measure counts as zero, and an empty batch is
+        committed like any other.
         """
         done = self.batches()
         if str(batch_id) in done:

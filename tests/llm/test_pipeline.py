@@ -65,5 +65,22 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path, docu
     assert bag(packed.where("piece = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("simhash_near_dedup", [1, 3, None]),
+        ("benchmark_decontamination", [1, 2, 3, 3, None]),
+        ("pii", [1, 2, 3, 3, None]),
+        ("best_fit_packing", [1, 2, 3, 3, *[None] * 49]),
+    ],
+)
+def test_a_later_stage_copes_with_odd_rows_by_itself(spark, tmp_path, name, ids):
+    rows = [(1, None, None), (2, "", "en"), *[(3, "twice", "en")] * 2, (None, "a " * 100_000, "en")]
+    folder = write_corpus(tmp_path, rows)
+    docs = with_clashes(read_table(spark, folder, "documents"), "leads", "offset", "_plan")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == Counter()
