@@ -26,28 +26,44 @@ from tallylake.workspace import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in no language more likely than not.
 
-    The languages are learned from ``lang``. Where that is null throughout, nothing is kept.
+    The languages are learned from ``lang``. A row without one is judged like any other, but where
+    it is null throughout, nothing is kept. A tie between two languages stays, and so do repeated
+    rows.
     """
     return language_model(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, with the least id, of each group of repeated rows, copies and near copies.
+
+    Null and empty texts form one group. A null id counts as greatest, and the hash of the text
+    breaks a tie between equal ids.
+    """
     return SimHash().deduplicate(docs)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are a twentieth benchmark or more, and cut its passages from the rest."""
+    """Drop documents that are a twentieth benchmark or more, and cut its passages from the rest.
+
+    Null and empty texts stay as they are, and repeated rows share one fate.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with the name of its kind. No document is dropped."""
+    """Replace personal data with the name of its kind. No row is dropped, even if repeated.
+
+    Null and empty texts stay as they are, and overlapping finds are replaced as one.
+    """
     return Bootstrap().redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place among sequences of 2,048 tokens."""
+    """One row per piece of a document, with its place among sequences of 2,048 tokens.
+
+    A null or empty text is one end token. Repeated rows are each packed, pieces of equal length are
+    interchangeable, and only ``doc_id`` is carried over.
+    """
     return packing_manifest(docs)
 
 
