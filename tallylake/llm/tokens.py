@@ -8,7 +8,7 @@ import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,13 @@ ID_BYTES = 4
 _WORD_BREAK = re.compile(r" (?=\S)")
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 40
-_PROBE = " It's  a  test, of the \n\n Word 12 345\tbreaks.\n 'll é ́x ... \n"
+_PROBE = " It's  a  test, of the. \n\n Word 12 345\tbreaks.\n 'll é \u0301x ... \n"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+# Letters, then perhaps a few marks other than an apostrophe, and the first word of the next line.
+_PLAIN_WORD = re.compile(
+    rf"([{_LATIN_LETTERS}]+)([!-&(-/:-@]{{0,3}}\n?)((?<=\n)[{_LATIN_LETTERS}]+)?"
+)
+_PLAIN_PROBES = (_LATIN_LETTERS + _LATIN_LETTERS[::-1], "Word,", "word?!", "Word.\nNext", "a\nb")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -88,7 +94,7 @@ class Encoder:
 
     @cached_property
     def _words(self) -> _WordMemory:
-        return _WordMemory(self._encode)
+        return _WordMemory(self._tokenizer, self._encode)
 
     @cached_property
     def _splits_at_spaces(self) -> bool:
@@ -98,19 +104,45 @@ class Encoder:
 
 
 class _WordMemory(dict):
-    """The ids of a word with the space before it.
+    """The ids that each word has after a space.
 
-    When full it forgets its newest quarter, since the common words are the ones met first.
+    When full it forgets its newest quarter, since the common words are the ones met first. A new
+    plain word goes straight to the tokenizer's model, prepared letter by letter, provided that the
+    tokenizer is seen to treat such words that way.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], bytes]) -> None:
+        def prepared(text: str) -> str:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return " ".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+        self._encode, self._marks, self._model = encode, cache(encode), tokenizer.model
+        self._space = prepared(" a")[:-1]
+        self._forms = {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
+        letters = _PLAIN_PROBES[0]
+        self._shortcut = prepared(letters) == letters.translate(self._forms)
+        self._shortcut &= all(self[word] == encode(f" {word}") for word in _PLAIN_PROBES)
+        self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(f" {word}")
+        plain = self._shortcut and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self._encode(f" {word}")
+        elif not plain[2]:
+            ids = self._from_model(self._space, word)
+        else:
+            stem, marks, next_line = plain.groups()
+            ids = self[stem] + self._marks(marks)
+            if next_line:
+                # Such pairs of words hardly ever recur, so they are not remembered.
+                return ids + (self._from_model("", next_line) if self._space else self[next_line])
         if len(self) >= _REMEMBERED_WORDS:
             for _ in range(_REMEMBERED_WORDS // 4):
                 self.popitem()
         if len(word) <= _LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
+
+    def _from_model(self, prefix: str, letters: str) -> bytes:
+        tokens = self._model.tokenize(prefix + letters.translate(self._forms))
+        return b"".join([token.id.to_bytes(ID_BYTES, "little") for token in tokens])

@@ -19,7 +19,7 @@ DOCS = "doc_id long, text string, lang string, source string"
 COUNTS = (
     "source string, lang string, tokenizer_version string, n_docs long, n_tokens long, n_bytes long"
 )
-FRAGMENTS = [*" \n\t\xa0\x1c\x85'.é́Σ中1", "  ", " ", "'s", "ab", "The", "<|endoftext|>", "😀"]
+FRAGMENTS = [*" \n\t\xa0\x1c\x85'.,!µÉé́Σ中1", "  ", " ", "'s", "ab", "The", "<|endoftext|>", "😀"]
 
 
 @cache
@@ -33,6 +33,7 @@ def loaded(name: str) -> tuple[Encoder, Tokenizer]:
 def test_remembering_words_changes_no_id(name, text):
     encoder, plain = loaded(name)
     assert encoder.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert encoder._splits_at_spaces and encoder._words._shortcut
 
 
 def test_the_memory_of_words_is_bounded(monkeypatch):
@@ -55,6 +56,13 @@ def test_every_row_is_counted_whole(spark):
     assert count_tokens(frame(spark, DOCS, []), encoder).count() == 0
 
 
+def test_a_byte_that_is_not_utf8_counts_as_a_replacement_character(spark):
+    encoder, plain = loaded("byte_bpe_50k.json")
+    # The text is corrupted for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text, 'en' AS lang, 'a' AS source")
+    assert count_tokens(docs, encoder).first().n_tokens == len(plain.encode("a\ufffd"))
+
+
 def test_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path))
     one, two = ("a", "en", "v1", 1, 10, 40), ("a", "en", "v1", 1, 5, 20)
