@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallylake import workspace
 from tallylake.functions.text import sql_name, sql_string
+from tallylake.model import BIGINT
 from tallylake.sources import files, swap
 from tallylake.sources.catalog import Zone, clustered, parquet_writer
 
@@ -25,7 +26,9 @@ _ID_RANGE = "id_range"
 _NARROWEST_RANGE = 4096
 _FEWEST_RANGES = 16
 _MOST_ROWS_PER_RANGE = 1 << 20
+_REACH = 1 << 16
 _MOST_SPANS = 64
+_LEAST_ID, _GREATEST_ID = BIGINT.bounds
 
 
 class PartitionedTable:
@@ -124,26 +127,33 @@ class IdRanges:
     """Partition by runs of ``width`` consecutive ids.
 
     Loads mostly touch recent ids, so ranges confine a merge to few partitions, where a hash would
-    scatter it over all of them. A table keeps the width that it was created with. By default that
-    is fitted to its first rows, so name one if the table starts far smaller than it will become.
+    scatter it over all of them. A table keeps the ranges that it was created with. By default the
+    width is fitted to its first rows, so name one if the table starts far smaller than it will
+    become. Ids that lie very many ranges from the ``middle`` one share the two outermost, so stray
+    ids cannot each make a partition.
     """
 
     width: int | None = None
+    middle: int = 0
 
     def fitted_to(self, rows: DataFrame, id_column: str) -> IdRanges:
-        """A width that cuts ``rows`` into many ranges of bounded size, whatever their outliers."""
-        if self.width:
-            return self
-        middle = F.percentile_approx(id_column, [0.25, 0.75])
-        count, quartiles = rows.agg(F.count("*"), middle).first()
-        span = 2 * (quartiles[1] - quartiles[0]) if quartiles else 0
+        """Ranges around ``rows`` that are many and of bounded size, whatever their outliers."""
+        quartiles = F.percentile_approx(id_column, [0.25, 0.5, 0.75])
+        count, found = rows.agg(F.count("*"), quartiles).first()
+        low, median, high = found or (0, 0, 0)
         ranges = max(_FEWEST_RANGES, count // _MOST_ROWS_PER_RANGE)
-        return IdRanges(max(_NARROWEST_RANGE, span // ranges))
+        width = self.width or max(_NARROWEST_RANGE, 2 * (high - low) // ranges)
+        return IdRanges(width, median // width)
 
     def of(self, id_column: str) -> Column:
         """The number of an id's range."""
-        column = sql_name(id_column)
-        return F.expr(f"{column} div {self.width} - int({column} % {self.width} < 0)")
+        column, (lowest, highest) = sql_name(id_column), self._outermost
+        number = f"{column} div {self.width} - int({column} % {self.width} < 0)"
+        return F.expr(f"least(greatest({number}, {lowest}L), {highest}L)")
+
+    @property
+    def _outermost(self) -> tuple[int, int]:
+        return max(self.middle - _REACH, _LEAST_ID), min(self.middle + _REACH, _GREATEST_ID)
 
     def assign(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Add the partition column, which carries these settings as its metadata."""
@@ -155,11 +165,12 @@ class IdRanges:
         gaps = [(a, b) for a, b in zip(in_order, in_order[1:]) if b > a + 1]
         widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1]
         ends = sorted([*in_order[:1], *(end for gap in widest for end in gap), *in_order[-1:]])
-        spans = [
-            f"{sql_name(id_column)} BETWEEN {max(first * self.width, -(2**63))}"
-            f" AND {min((last + 1) * self.width, 2**63) - 1}"
-            for first, last in zip(ends[::2], ends[1::2])
-        ]
+        lowest, highest = self._outermost
+        spans = []
+        for first, last in zip(ends[::2], ends[1::2]):
+            start = _LEAST_ID if first == lowest else max(first * self.width, _LEAST_ID)
+            end = _GREATEST_ID if last == highest else (last + 1) * self.width - 1
+            spans.append(f"{sql_name(id_column)} BETWEEN {start}L AND {min(end, _GREATEST_ID)}L")
         return F.expr(" OR ".join(spans) or "false")
 
 

@@ -167,10 +167,11 @@ def test_recent_ids_are_written_once_and_a_replay_not_at_all(spark, lake):
 
 
 def test_spans_cover_their_ranges_however_many_and_far_apart(spark):
-    ids = [-(2**63), -1, 2**63 - 1, *range(0, 3_000, 30)]
-    rows, ranges = frame(spark, "id long", [(n,) for n in [*ids, 10**9]]), IdRanges(7)
-    assert bag(rows.select("id", ranges.of("id"))) == {(n, n // 7): 1 for n in [*ids, 10**9]}
-    assert rows.where(ranges.covering("id", [n // 7 for n in ids])).count() == len(ids)
+    numbers = {n: n // 7 for n in [-1, *range(0, 3_000, 30)]}
+    numbers |= {-(2**63): -(2**16), 2**40: 2**16, 2**63 - 1: 2**16}
+    rows, ranges = frame(spark, "id long", [(n,) for n in [*numbers, 70_000]]), IdRanges(7)
+    assert dict(rows.select("id", ranges.of("id")).collect()) == numbers | {70_000: 10_000}
+    assert rows.where(ranges.covering("id", set(numbers.values()))).count() == len(numbers)
     assert rows.where(ranges.covering("id", [])).isEmpty()
 
 
