@@ -99,8 +99,8 @@ class ChatFormat:
         further rows, each with the number of tokens before it as its ``start``.
 
         A null role or text is empty, rows without a ``conv_id`` form one conversation, and a null
-        turn comes last. Rows that share a turn are all kept, ordered by role and then by their ids.
-        A text is never cut, other columns are ignored, and no turns give no rows.
+        turn comes last. Rows that share a turn are all kept, ordered by role and then by the MD5 of
+        their text. A text is never cut, other columns are ignored, and no turns give no rows.
         """
         spark = turns.sparkSession
         shared = spark.sparkContext.broadcast(self)
@@ -110,8 +110,10 @@ class ChatFormat:
 
         def placed(rows: DataFrame, scan: Scan) -> DataFrame:
             encoded = per_row(spark, encode, _ENCODED_TURN, "role", "text")
-            rows = rows.withColumn("text", encoded).select("conv_id", "turn", "role", "text.*")
-            order = [F.asc_nulls_last("turn"), "role", "ids"]
+            tie = F.struct(F.coalesce("role", F.lit("")), F.md5(F.coalesce("text", F.lit(""))))
+            rows = rows.select("conv_id", "turn", tie.alias("tie"), encoded.alias("encoded"))
+            rows = rows.select("conv_id", "turn", "tie", "encoded.*")
+            order = [F.asc_nulls_last("turn"), "tie"]
             return scan.running_totals(rows, order, end=F.size("ids"))
 
         turns = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
