@@ -17,7 +17,7 @@ from __future__ import annotations
 import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import count, islice
+from itertools import count, islice, starmap
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ RULES = {
     "card": r"[0-9](?:[ -]?[0-9]){15,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# A rule takes two numbers that stand side by side for one, and refuses it. These forms do not.
+_STRICT_FORMS = {
+    "card": r"[0-9](?<![0-9]{2})[0-9]{15,}+",
+    "phone": r"\+[0-9]{1,3} ?\([0-9]{1,4}\) ?[0-9]++(?:-[0-9]++)++",
+}
 # Patterns that name what follows them. Their identifiers are seeds too. ":" stands for "=" as well.
 SEED_PATTERNS = {
     "account number:": "account",
@@ -77,12 +82,12 @@ class Bootstrap:
         """``doc_id`` and ``spans`` for each row of ``docs``, repeated ones included.
 
         A span has ``start``, ``end``, ``kind``, ``by_rule`` and ``confidence``, and spans are in
-        that order. Those of different rules may overlap. ``seeds`` may add known identifiers, as
+        that order. They may overlap. ``seeds`` may add known identifiers, as
         ``value`` and ``kind``. Other columns are ignored.
         """
         span = F.struct("start", "end", "kind", "by_rule", "confidence")
         by_document = self._spans(docs, seeds).groupBy("key")
-        spans = by_document.agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        spans = by_document.agg(F.sort_array(F.collect_set(span)).alias("spans"))
         rows = docs.select("doc_id", document_key().alias("key")).join(spans, "key", "left")
         return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
@@ -110,10 +115,10 @@ class Bootstrap:
 
     def _spans(self, docs: DataFrame, seeds: DataFrame | None) -> DataFrame:
         mentions = materialize(_mentions(docs))
-        by_rule = F.col("kind").isNotNull()
+        has_form = F.col("kind").isNotNull()
         edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
         edges = materialize(edges)
-        sure = mentions.where(by_rule).select("value", "kind")
+        sure = mentions.where(has_form).select("value", "kind")
         if seeds is not None:
             sure = sure.union(seeds.select("value", "kind"))
         if self.seed_patterns:
@@ -121,10 +126,9 @@ class Bootstrap:
             sure = sure.union(edges.select("value", F.try_element_at(kinds, F.col("pattern"))))
         known = self._spread(edges, sure.dropna().withColumn("confidence", F.lit(1.0)))
 
-        certain = {"by_rule": F.lit(True), "confidence": F.lit(1.0)}
-        ruled = mentions.where(by_rule).withColumns(certain)
-        discovered = lookup(mentions.where(~by_rule).drop("kind", "patterns"), known, "value")
-        return ruled.drop("patterns").unionByName(discovered.withColumn("by_rule", F.lit(False)))
+        places = mentions.drop("patterns")
+        discovered = lookup(places.where(~has_form).drop("kind"), known, "value")
+        return places.where(has_form).withColumn("confidence", F.lit(1.0)).unionByName(discovered)
 
     def _spread(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """Score patterns and identifiers in turn; return ``value``, ``kind`` and ``confidence``."""
@@ -154,15 +158,17 @@ def _likeliest_kinds(claims: DataFrame) -> DataFrame:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """The valid matches of the rules and, with a null ``kind``, the candidates that touch none.
+    """The valid matches ``by_rule``, and the strict forms and candidates that touch none of them.
 
+    A candidate has no ``kind`` yet.
     Splitting a text at its matches gives the stretches between them, and a running total of the
     lengths of both gives the offsets.
     """
-    searches = [
-        F.struct(F.lit(kind).cast("string").alias("kind"), F.lit(regex).alias("regex"))
-        for kind, regex in [*RULES.items(), (None, _CANDIDATE)]
-    ]
+    def search(kind: str | None, regex: str) -> Column:
+        by_rule = F.lit(regex == RULES.get(kind)).alias("by_rule")
+        return F.struct(F.lit(kind).alias("kind"), by_rule, F.lit(regex).alias("regex"))
+
+    searches = starmap(search, [*RULES.items(), *_STRICT_FORMS.items(), (None, _CANDIDATE)])
     suspects = docs.where(F.col("text").rlike(_MAY_HOLD_ANY))
     texts = suspects.select(document_key().alias("key"), "text")
     searched = texts.select("*", F.inline(F.array(*searches))).where(F.regexp_like("text", "regex"))
@@ -170,26 +176,26 @@ def _mentions(docs: DataFrame) -> DataFrame:
         F.split("text", F.col("regex")).alias("gap"),
         F.regexp_extract_all("text", "regex", 0).alias("value"),
     )
-    matches = searched.select("key", "kind", F.posexplode(steps).alias("number", "step")).select(
-        "key",
-        "kind",
+    of_search = ["key", "kind", "by_rule"]
+    matches = searched.select(*of_search, F.posexplode(steps).alias("number", "step")).select(
+        *of_search,
         "number",
         "step.value",
         (F.length("step.gap") + F.length("step.value")).alias("stride"),
         F.right("step.gap", F.lit(_CONTEXT_CHARS)).alias("context"),
     )
     matches = matches.dropna(subset="value").distinct().repartition("key")
-    end = F.sum("stride").over(Window.partitionBy("key", "kind").orderBy("number")).cast("int")
+    end = F.sum("stride").over(Window.partitionBy(*of_search).orderBy("number")).cast("int")
     placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
 
-    by_rule = F.col("kind").isNotNull()
+    by_rule = F.col("by_rule")
     ruled_until = F.max(F.when(by_rule, F.col("end"))).over(_before_in_document("start", ~by_rule))
     ruled_from = F.min(F.when(by_rule, F.col("start"))).over(_before_in_document(F.desc("start")))
     touches = (ruled_until > F.col("start")) | (ruled_from < F.col("end"))
     valid = placed.where(_is_valid(F.col("kind"), F.col("value"))).withColumn("touches", touches)
     kept = valid.where(by_rule | ~F.coalesce("touches", F.lit(False)))
     patterns = _patterns(F.col("context")).alias("patterns")
-    return kept.select("key", "kind", "start", "end", "value", patterns)
+    return kept.select(*of_search, "start", "end", "value", patterns)
 
 
 def _before_in_document(*order: Column | str) -> WindowSpec:

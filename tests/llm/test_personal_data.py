@@ -86,6 +86,7 @@ def test_redaction_of_odd_rows(spark):
         (2, "me@10.0.0.1.example+1 555 0100 100!", "<email><phone>!"),
         (2, "me@10.0.0.1.example+1 555 0100 100!", "<email><phone>!"),
         (None, "4111 1111 1111 1111", "<card>"),
+        (None, "+1 (202) 555-0100 4111111111111111 10.0.0.1", "<phone> <card> <ip>"),
         (3, "In 1999, 300.1.1.1", None),
         (4, None, None),
         (5, "", None),
