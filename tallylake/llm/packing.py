@@ -15,9 +15,11 @@ lengths, hardly on the number of documents. Only counts per length and per slice
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,10 @@ from tallylake.workspace import materialize
 
 # The kinds of row in a sweep. At equal sizes a gap sorts before the pieces that fill it exactly.
 _GAP, _WAITING, _PLACED = 0, 1, 2
-# ``seats`` is how many more pieces a gap may take in this superstep. ``place`` is the rank of a
-# leftover gap or piece in its slice, or the offset of a placed piece in its sequence.
-_SWEPT = "kind int, id long, size int, seats int, slice int, place long, sequence_id long"
+# ``seats`` is how many more pieces a gap may take in this superstep. A slice's leftovers form
+# numbered lots. ``place`` is the rank of a leftover, or the offset of a piece in its sequence.
+_SWEPT = "kind int, id long, size int, seats int, lot long, place long, sequence_id long"
+_LOTS_PER_SLICE = 64
 
 
 def cut_documents(
@@ -73,7 +76,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, slice_rows: int = 250_000) ->
     pieces = materialize(pieces.withColumn(key, F.monotonically_increasing_id()))
     size = F.least(F.col("length"), F.lit(capacity + 1))
     state = _rows(pieces.where(F.col("length") > 0), _WAITING, F.col(key), size)
-    census = _Census.of(state.withColumns({"seats": F.lit(0), "slice": F.lit(0)}), capacity)
+    census = _Census.of(state.withColumns({"seats": F.lit(0), "lot": F.lit(0)}), capacity)
 
     sweeps, opened = [], 0
     while census.waiting.any():
@@ -116,7 +119,7 @@ def _rows(source: DataFrame, kind: int, key: Column, size: Column) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class _Census:
-    """The number of ``gaps`` and of ``waiting`` pieces of each size, and each slice's leftovers."""
+    """The number of ``gaps`` and of ``waiting`` pieces of each size, and each lot's leftovers."""
 
     gaps: np.ndarray
     waiting: np.ndarray
@@ -125,7 +128,7 @@ class _Census:
     @classmethod
     def of(cls, swept: DataFrame, capacity: int) -> _Census:
         kind = F.col("kind")
-        groups = swept.where(kind != _PLACED).groupingSets([["size"], ["slice"]], "size", "slice")
+        groups = swept.where(kind != _PLACED).groupingSets([["size"], ["lot"]], "size", "lot")
         counts = groups.agg(F.count_if(kind == _GAP), F.count_if(kind == _WAITING), F.sum("seats"))
         census = cls(np.zeros(capacity + 1, np.int64), np.zeros(capacity + 1, np.int64), [])
         for size, number, gaps, waiting, seats in counts.collect():
@@ -154,24 +157,24 @@ class _Census:
             needed = max(needed, -(-tokens // capacity), -(-pieces // int(capacity // size)))
         return needed
 
-    def transfers(self) -> list[dict[str, int]]:
-        """Which ranks of each slice's leftover pieces go to which slice: two per slice at most.
+    def routes(self) -> list[tuple[int, int, int, int, int]]:
+        """Where leftovers meet: a lot, a kind, a range of places and a task. Three a lot at most.
 
-        This is the sweep once more, with whole slices in the place of gaps and pieces.
+        This is the sweep once more, with whole lots in the place of gaps and pieces.
         """
-        transfers, spare = [], []
-        for number, waiting, seats in sorted(self.leftovers):
+        routes, spare, tasks = [], [], {}
+        for lot, waiting, seats in sorted(self.leftovers):
             first = 0
             while first < waiting and spare:
-                target, free = spare.pop()
-                taken = min(free, waiting - first)
-                transfers.append(dict(origin=number, first=first, end=first + taken, target=target))
+                host, free = spare.pop()
+                taken, task = min(free, waiting - first), tasks.setdefault(host, len(tasks))
+                routes.append((lot, _WAITING, first, first + taken, task))
                 first += taken
                 if free > taken:
-                    spare.append((target, free - taken))
+                    spare.append((host, free - taken))
             if seats:
-                spare.append((number, seats))
-        return transfers
+                spare.append((lot, seats))
+        return routes + [(host, _GAP, 0, sys.maxsize, task) for host, task in tasks.items()]
 
 
 def _superstep(rows: DataFrame, slices: int, capacity: int) -> tuple[DataFrame, _Census]:
@@ -179,19 +182,16 @@ def _superstep(rows: DataFrame, slices: int, capacity: int) -> tuple[DataFrame,
     order = [F.desc("size"), "kind", "id"]
     swept = _swept(rows.repartitionByRange(slices, *order).sortWithinPartitions(*order), capacity)
     census = _Census.of(swept, capacity)
-    transfers = census.transfers()
-    if not transfers:
+    if not (routes := census.routes()):
         return swept, census
 
-    routes = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(transfers)))
-    kind, place = F.col("kind"), F.col("place")
-    in_route = F.expr("slice = origin AND place >= first AND place < end")
-    is_leftover = (kind == _WAITING) | (F.col("seats") > 0)
-    routed = swept.where(is_leftover).join(routes, in_route & (kind == _WAITING), "left")
-    tasks = max(number for number, _, _ in census.leftovers) + 1
-    met = routed.repartitionById(tasks, F.coalesce("target", "slice").cast("int"))
-    again = _swept(met.sortWithinPartitions("kind", "slice", "place"), capacity)
-    swept = swept.where(~is_leftover).union(again)
+    table = pa.table(list(zip(*routes)), names=["from_lot", "of_kind", "first", "end", "task"])
+    route_table = F.broadcast(rows.sparkSession.createDataFrame(table))
+    on_route = F.expr("lot = from_lot AND kind = of_kind AND place >= first AND place < end")
+    tasks = 1 + max(task for *_, task in routes)
+    met = swept.join(route_table, on_route).repartitionById(tasks, F.col("task").cast("int"))
+    again = _swept(met.sortWithinPartitions("kind", "lot", "place"), capacity)
+    swept = swept.join(route_table, on_route, "left_anti").union(again)
     return swept, _Census.of(swept, capacity)
 
 
@@ -202,20 +202,24 @@ def _swept(slices: DataFrame, capacity: int) -> DataFrame:
 
 def _sweep(rows: Iterator[tuple], capacity: int) -> Iterator[tuple]:
     """Stack the gaps as they come, so that the top one is always the next piece's successor."""
-    number = TaskContext.get().partitionId()
-    gaps, unmatched = [], 0
-    for kind, key, size, seats in rows:
+    lot = TaskContext.get().partitionId() * _LOTS_PER_SLICE
+    gaps, unmatched, swept = [], 0, 0
+    for swept, (kind, key, size, seats) in enumerate(rows, 1):
         if kind == _GAP:
             gaps.append((key, size, seats))
         elif not gaps:
-            yield _WAITING, key, size, 0, number, unmatched, None
+            yield _WAITING, key, size, 0, lot, unmatched, None
             unmatched += 1
         else:
             sequence, room, seats = gaps.pop()
-            yield _PLACED, key, size, 0, number, capacity - room, sequence
+            yield _PLACED, key, size, 0, lot, capacity - room, sequence
             if seats > 1:
                 gaps.append((sequence, room - size, seats - 1))
             elif room > size:
-                yield _GAP, sequence, room - size, 0, number, None, None
-    for place, gap in enumerate(gaps):
-        yield _GAP, *gap, number, place, None
+                yield _GAP, sequence, room - size, 0, lot, None, None
+
+    # Small pieces may find hundreds of seats in a gap, so lots are cut by seats and not by gaps.
+    lot_seats = max(swept, math.ceil(sum(seats for *_, seats in gaps) / _LOTS_PER_SLICE))
+    seats_before = accumulate((seats for *_, seats in gaps), initial=0)
+    for place, (gap, before) in enumerate(zip(gaps, seats_before)):
+        yield _GAP, *gap, lot + before // lot_seats, place, None
