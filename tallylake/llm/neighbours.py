@@ -28,7 +28,7 @@ from tallylake.workspace import materialize
 _SMALLEST_SHARD = 8192
 _NARROWEST_BEAM = 128
 _NODES = (
-    "shard int, node int, vec_ids array<long>, embedding array<double>, edges array<int>,"
+    "shard int, node int, vec_ids array<long>, embedding {vector_type}, edges array<int>,"
     " is_entry boolean"
 )
 _MATCH = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -36,7 +36,10 @@ _MATCH = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """A stored table of graph ``nodes``. Equal vectors of a shard share one node."""
+    """A stored table of graph ``nodes``. Equal vectors of a shard share one node.
+
+    Vectors are stored in the precision that they came in.
+    """
 
     nodes: DataFrame
     shards: int
@@ -59,7 +62,11 @@ class GraphIndex:
         """
         ship_library(vectors.sparkSession)
         vectors = _usable(vectors)
-        count, components = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+        sizes = vectors.agg(F.count("*"), F.count_distinct("vec_id"), F.sum(F.size("embedding")))
+        count, ids, components = sizes.first()
+        # Only where an id recurs can a row be repeated, and need a shuffle of its own to thin out.
+        if ids < count:
+            vectors = vectors.distinct()
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         worth_a_core = min(cores, math.ceil(count / _SMALLEST_SHARD))
         shards = max(worth_a_core, math.ceil((components or 1) / shard_components))
@@ -76,14 +83,15 @@ class GraphIndex:
                     "shard": rows["shard"][: len(points)],
                     "node": nodes,
                     "vec_ids": pa.ListArray.from_arrays(offsets, members),
-                    "embedding": list(points.astype(np.float64)),
+                    "embedding": list(points),
                     "edges": list(graph.edges),
                     "is_entry": np.isin(nodes, graph.entries),
                 }
             )
 
-        dealt = vectors.distinct().withColumn("shard", _dealt(shards))
-        nodes = _by_length(dealt, "shard", shards).applyInArrow(build_shard, _NODES)
+        dealt = vectors.withColumn("shard", _dealt(shards))
+        schema = _NODES.format(vector_type=dict(vectors.dtypes)["embedding"])
+        nodes = _by_length(dealt, "shard", shards).applyInArrow(build_shard, schema)
         return cls(materialize(nodes), shards, count // shards)
 
     def search(
@@ -119,7 +127,8 @@ class GraphIndex:
         found = _by_length(tasks, "task", self.shards * blocks).applyInArrow(
             search_shard, "query_id long, vec_id long, score double"
         )
-        once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        by_query = found.repartition("query_id")
+        once = by_query.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         ranked = once.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
@@ -167,7 +176,7 @@ def _matches(rows: pa.Table, k: int, beam: int, exclude_own_id: bool) -> Iterato
     graph = PrunedGraph(_scaled(points, points), _matrix(nodes["edges"]), entries)
     for first in range(0, len(queries), BATCH):
         some = queries.slice(first, BATCH)
-        vectors = _matrix(some["embedding"])
+        vectors = _matrix(some["embedding"]).astype(np.float64)
         beams = graph.search(_scaled(vectors, points), beam)
         for query_id, vector, found in zip(some["query_id"].to_pylist(), vectors, beams):
             found = found[found != NO_NODE]
