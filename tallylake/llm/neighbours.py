@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.pruned_graph import BATCH, NO_NODE, PrunedGraph
@@ -94,6 +94,18 @@ class GraphIndex:
         nodes = _by_length(dealt, "shard", shards).applyInArrow(build_shard, schema)
         return cls(materialize(nodes), shards, count // shards)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> GraphIndex:
+        """The index that :meth:`save` wrote to ``folder``."""
+        nodes = spark.read.parquet(folder)
+        last_shard, count = nodes.agg(F.max("shard"), F.sum(F.size("vec_ids"))).first()
+        shards = (last_shard or 0) + 1
+        return cls(nodes, shards, (count or 0) // shards)
+
+    def save(self, folder: str) -> None:
+        """Keep the index in a new ``folder``, so that later jobs need not build it again."""
+        self.nodes.write.parquet(folder)
+
     def search(
         self,
         queries: DataFrame,
@@ -109,6 +121,7 @@ class GraphIndex:
         candidates. A task holds one shard and about ``block_size`` queries. By default the ``beam``
         grows with the root of the shards' size, which keeps recall level.
         """
+        ship_library(queries.sparkSession)
         beam = max(2 * k, beam or max(_NARROWEST_BEAM, 2 * math.isqrt(self.shard_size)))
         queries = _usable(queries)
         blocks = max(1, math.ceil(queries.count() / block_size))

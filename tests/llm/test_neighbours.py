@@ -70,6 +70,19 @@ def test_an_empty_index_finds_nothing(spark):
     assert index.search(frame(spark, VECTORS, [(0, [1.0])])).count() == 0
 
 
+@pytest.mark.parametrize(("element", "dtype"), [("float", "f4"), ("double", "f8"), ("byte", "i1")])
+def test_a_saved_index_keeps_the_precision_and_measures_in_double(spark, tmp_path, element, dtype):
+    points = np.random.default_rng(2).uniform(-120, 120, (200, 8)).astype(dtype)
+    rows = list(enumerate(points.tolist()))
+    vectors = frame(spark, f"vec_id long, embedding array<{element}>", rows)
+    GraphIndex.build(vectors, shard_components=100 * 8).save(str(tmp_path / "index"))
+    index = GraphIndex.load(spark, str(tmp_path / "index"))
+    assert (index.shards, index.shard_size) == (2, 100)
+    assert dict(index.nodes.dtypes)["embedding"] == dict(vectors.dtypes)["embedding"]
+    found = tuples(index.search(vectors.where("vec_id % 20 = 0")).toArrow())
+    assert recall(found, points, range(0, 200, 20)) == 1
+
+
 def test_recall_on_the_supplied_embeddings(spark):
     points = np.array([row["embedding"] for row in supplied_rows("embeddings", "sf0.1")])
     found = tuples(queries.nearest_neighbours(spark, supplied("sf0.1")).toArrow())
