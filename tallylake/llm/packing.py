@@ -186,7 +186,8 @@ def _superstep(rows: DataFrame, slices: int, capacity: int) -> tuple[DataFrame,
         return swept, census
 
     table = pa.table(list(zip(*routes)), names=["from_lot", "of_kind", "first", "end", "task"])
-    route_table = F.broadcast(rows.sparkSession.createDataFrame(table))
+    # Spark broadcasts the routes while they are within its threshold, and joins by lot beyond it.
+    route_table = rows.sparkSession.createDataFrame(table)
     on_route = F.expr("lot = from_lot AND kind = of_kind AND place >= first AND place < end")
     tasks = 1 + max(task for *_, task in routes)
     met = swept.join(route_table, on_route).repartitionById(tasks, F.col("task").cast("int"))

@@ -14,7 +14,7 @@ from tallylake.llm import queries
 from tallylake.llm.packing import assemble_sequences, cut_documents, pack
 from tallylake.llm.tokens import Encoder, vocabulary_file
 from tests.llm.corpus import supplied_rows, texts, with_clashes
-from tests.support import bag, frame, supplied
+from tests.support import AS_IF_LARGE, bag, frame, settings, supplied
 
 
 def fills(packed: DataFrame, capacity: int) -> list[int]:
@@ -59,9 +59,11 @@ def test_slices_pack_exactly_as_one_sweep_and_about_as_well_as_sequential_best_f
     assert len(fills(sliced, 64)) <= 1.01 * best_fit_decreasing(lengths, 64)
 
 
-def test_tiny_pieces_fill_a_sequence_at_once(spark):
-    packed = pack(lengths_frame(spark, [1] * 5_000), slice_rows=2_000)
-    assert fills(packed, 2048) == [904, 2048, 2048]
+@pytest.mark.parametrize("chosen", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_tiny_pieces_fill_a_sequence_at_once(spark, chosen):
+    with settings(spark, chosen):
+        packed = pack(lengths_frame(spark, [1] * 5_000), slice_rows=2_000)
+        assert fills(packed, 2048) == [904, 2048, 2048]
 
 
 def test_odd_documents_are_cut_and_assembled_without_loss(spark):
