@@ -63,7 +63,6 @@ _COPYRIGHT_LINE = (
     r".*+(?:\r?\n[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$)?"
 )
 _TOKEN = r"[\p{L}\p{N}]++|[&\n]"
-_CATALOGUE = ("licence", "category", "text")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -72,12 +71,25 @@ def known_licences(spark: SparkSession) -> DataFrame:
     It has short licences in full, standard file headers, and common one-line notices. Add rows for
     any other text that should be recognised.
     """
-    folder = package_files(__package__) / "licence_texts"
-    entries = []
-    for row in csv.DictReader((folder / "catalogue.csv").read_text("utf-8").splitlines()):
-        row["text"] = (folder / row["file"]).read_text("utf-8") if row["file"] else row["notice"]
-        entries.append(F.struct(*(F.lit(row[name]).alias(name) for name in _CATALOGUE)))
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    rows = _listed("catalogue.csv")
+    for row in rows:
+        row["text"] = _resource(row["file"]) if row["file"] else row["notice"]
+    return _literal_rows(spark, rows, ("licence", "category", "text"))
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """``licence``, ``category`` and ``digest`` of the built-in catalogue and of long licences.
+
+    The long ones, such as the GPL, are listed only by the canonical digest of their published text.
+    """
+    long_ones = _literal_rows(spark, _listed("digests.csv"), ("licence", "category", "digest"))
+    return catalogue_digests(known_licences(spark)).union(long_ones)
+
+
+def catalogue_digests(catalogue: DataFrame) -> DataFrame:
+    """``licence``, ``category`` and ``digest`` of each named entry whose ``text`` has any words."""
+    known = catalogue.select("licence", "category", _digest(canonical_lines(F.col("text"))))
+    return known.where(F.isnotnull("licence") & (F.col("digest") != _digest(F.lit(""))))
 
 
 def canonical_lines(text: Column) -> Column:
@@ -103,9 +115,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     is not in ``CATEGORIES`` counts as the least restrictive. Other columns are ignored, and an
     empty table gives no rows.
     """
-    known = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = known.select("licence", "category", _digest(canonical_lines(F.col("text"))))
-    known = known.where(F.isnotnull("licence") & (F.col("digest") != _digest(F.lit(""))))
+    known = known_digests(docs.sparkSession) if catalogue is None else catalogue_digests(catalogue)
     digests = materialize(known.distinct())
 
     lines = F.col("lines")
@@ -130,3 +140,16 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n")), 256).alias("digest")
+
+
+def _resource(name: str) -> str:
+    return (package_files(__package__) / "licence_texts" / name).read_text("utf-8")
+
+
+def _listed(name: str) -> list[dict[str, str]]:
+    return list(csv.DictReader(_resource(name).splitlines()))
+
+
+def _literal_rows(spark: SparkSession, rows: list[dict], names: tuple[str, ...]) -> DataFrame:
+    entries = (F.struct(*(F.lit(row[name]).alias(name) for name in names)) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))

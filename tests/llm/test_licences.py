@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -55,6 +56,16 @@ def test_only_differences_without_meaning_are_ignored(spark, catalogue):
     ]
 
 
+def test_a_long_licence_is_known_by_its_listed_digest(spark):
+    """If this fails after a change to the canonical form, work all listed digests out anew."""
+    published = (Path(__file__).parent / "licence_texts" / "cc0-1.0.txt").read_text("utf-8")
+    reflowed = "(c) 2021 Example\n" + textwrap.fill(published, 200).replace("License", "LICENCE")
+    assert scanned(spark, [published, reflowed, published.replace("irrevocably", "")]) == [
+        *[(["CC0-1.0"], "public_domain", True)] * 2,
+        (["CC0-1.0"], "public_domain", False),
+    ]
+
+
 def test_lines_and_paragraphs_count_and_the_strictest_terms_win(spark, catalogue):
     header = textwrap.fill(next(row.text for row in catalogue if row.licence == "MPL-2.0"), 50)
     cases = [
