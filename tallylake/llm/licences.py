@@ -108,7 +108,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Returns ``doc_id``, ``canonical_sha256`` (of the whole text), ``licences`` (sorted, each once),
     ``category`` (the most restrictive among them, or ``unknown``) and ``is_licence_text`` (whether
-    the document is nothing but a known text).
+    the document is nothing but a known text). The lines of such a text are not judged apart, since
+    a licence may quote other notices.
 
     Texts are read whole; null and empty ones match nothing. Rows with the same id and text give one
     row. A text that the catalogue lists under several licences gets them all, and a category that
@@ -128,14 +129,21 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     whole, matched = F.col("whole"), F.col("licence").isNotNull()
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
-    strictest = F.max(F.struct(strictness, "category"))["category"]
+    match = F.when(matched, F.struct(strictness, "category", "licence", "whole"))
     found = lookup(hashed, digests, "digest", "left").where(whole | matched).groupBy("key")
-    return found.agg(
+    summaries = found.agg(
         F.max(F.when(whole, F.col("digest"))).alias("canonical_sha256"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.coalesce(strictest, F.lit(UNKNOWN)).alias("category"),
+        F.collect_set(match).alias("matches"),
         F.bool_or(whole & matched).alias("is_licence_text"),
-    ).select("key.doc_id", "canonical_sha256", "licences", "category", "is_licence_text")
+    )
+    binding = F.filter("matches", lambda one: one.whole == F.col("is_licence_text"))
+    return summaries.select(
+        "key.doc_id",
+        "canonical_sha256",
+        F.sort_array(F.array_distinct(binding.licence)).alias("licences"),
+        F.coalesce(F.array_max(binding).category, F.lit(UNKNOWN)).alias("category"),
+        "is_licence_text",
+    )
 
 
 def _digest(lines: Column) -> Column:

@@ -80,6 +80,15 @@ def test_lines_and_paragraphs_count_and_the_strictest_terms_win(spark, catalogue
     ]
 
 
+def test_a_notice_that_a_known_text_quotes_does_not_count(spark):
+    quoting = "Do as you like. Never write:\nAll rights reserved."
+    rows = [("Open", "permissive", quoting), ("Closed", "proprietary", "All rights reserved.")]
+    assert scanned(spark, [quoting, f"Mine. {quoting}"], frame(spark, CATALOGUE, rows)) == [
+        (["Open"], "permissive", True),
+        (["Closed"], "proprietary", False),
+    ]
+
+
 def test_odd_rows_and_an_odd_catalogue(spark):
     rows = [("A", "copyleft", "Terms"), ("B", None, "terms!"), ("C", "x", "..."), ("D", "x", None)]
     with settings(spark, AS_IF_LARGE):
