@@ -24,7 +24,7 @@ from tallylake.llm.workers import map_rows, per_row
 from tallylake.operators.ordered import Scan, scan_groups
 
 _ROLE_MARKERS = {"system": "[SYS]", "user": "[INST]", "assistant": "[/INST]"}
-_ENCODED_TURN = "struct<ids: array<int>, mask: array<boolean>>"
+_SHORT_IDS = 2**16
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
     " formatted_chars long, n_tokens long, loss_tokens long"
@@ -104,13 +104,18 @@ class ChatFormat:
         """
         spark = turns.sparkSession
         shared = spark.sparkContext.broadcast(self)
+        # Ids that fit two bytes cross the shuffle so, the upper half of them as negative numbers.
+        short = self.encoder.vocabulary_size + len(self.template.markers) <= _SHORT_IDS
+        turn_type = f"struct<ids: array<{'smallint' if short else 'int'}>, mask: array<boolean>>"
 
         def encode(role: str | None, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-            return shared.value.encode(role, text)
+            ids, mask = shared.value.encode(role, text)
+            return ids.astype(np.int16) if short else ids, mask
 
         def placed(rows: DataFrame, scan: Scan) -> DataFrame:
-            encoded = per_row(spark, encode, _ENCODED_TURN, "role", "text")
-            tie = F.struct(F.coalesce("role", F.lit("")), F.md5(F.coalesce("text", F.lit(""))))
+            encoded = per_row(spark, encode, turn_type, "role", "text")
+            text_digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+            tie = F.struct(F.coalesce("role", F.lit("")), text_digest)
             rows = rows.select("conv_id", "turn", tie.alias("tie"), encoded.alias("encoded"))
             rows = rows.select("conv_id", "turn", "tie", "encoded.*")
             order = [F.asc_nulls_last("turn"), "tie"]
@@ -125,6 +130,8 @@ class ChatFormat:
             F.sort_array(F.collect_list(F.struct("start", "ids", "mask"))).alias("turns"),
         )
         ids, mask = F.flatten("turns.ids"), F.flatten("turns.mask")
+        if short:
+            ids = F.transform(ids, lambda token: token.cast("int").bitwiseAND(_SHORT_IDS - 1))
         return parts.select(
             "conv_id", "start", "n_turns", ids.alias("input_ids"), mask.alias("loss_mask")
         )

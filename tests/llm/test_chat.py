@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from tallylake.llm.chat import ChatFormat, Template
 from tallylake.llm.tables import SCHEMAS
@@ -79,6 +81,17 @@ def test_odd_rows_round_trip(spark, chat):
     assert not read_back(chat, chat.format(frame(spark, TURNS, [])))
 
 
+@pytest.mark.parametrize("vocabulary_size", [2**16 - 6, 2**16 - 5])
+def test_ids_come_back_whole_on_either_side_of_two_bytes(spark, tmp_path, vocabulary_size):
+    words = {f"w{n}": n for n in range(vocabulary_size)}
+    Tokenizer(WordLevel(words, unk_token="w0")).save(str(tmp_path / "words.json"))
+    turns = [(1, 0, "user", "w32767"), (1, 1, "assistant", "w32768")]
+    formatted = ChatFormat.load(str(tmp_path / "words.json")).format(frame(spark, TURNS, turns))
+    end, user, assistant = (vocabulary_size + place for place in (0, 4, 5))
+    assert formatted.first().input_ids == [user, 32767, end, assistant, 32768, end]
+    assert dict(formatted.dtypes)["input_ids"] == "array<int>"
+
+
 def test_a_huge_conversation_comes_in_bounded_parts(spark, chat):
     turns = [(["user", "assistant"][n % 2], f"turn {n}") for n in range(3_000)]
     rows = [(1, n, *turn) for n, turn in enumerate(turns)][::-1] + [(2, 0, "user", "hi")]
