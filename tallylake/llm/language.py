@@ -22,6 +22,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _MAX_LANGUAGES = MAX_WEIGHTS // _BUCKETS
 # Two to the 32nd over the golden ratio, the usual multiplier for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_POINTS_AT_ONCE = 65_536
 _CALIBRATE_ONE_IN = 5
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 _LETTER = regex.compile(r"\p{L}")
@@ -86,7 +87,13 @@ class LanguageModel:
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.5, languages: list[str] | None = None
     ) -> DataFrame:
-        """The rows, unchanged, that are likely enough in one of ``languages``; by default, any."""
+        """The rows, unchanged, that are likely enough in one of ``languages``; by default, any.
+
+        A model that had nothing to learn from has no ground to reject a text with a letter. It
+        keeps all of those, unless particular ``languages`` are asked for.
+        """
+        if not self.languages and languages is None:
+            return docs.where(F.col("text").rlike(_LETTER.pattern))
         name = unused_name(docs, "guess")
         guess = F.col(name)
         wanted = guess.lang_pred.isin(list(self.languages if languages is None else languages))
@@ -138,16 +145,28 @@ def best_temperature(scores: np.ndarray, truth: np.ndarray) -> float:
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the n-grams of ``text``, and how often each occurs.
 
-    The text is lower-cased, and every run of ASCII characters other than letters is one space.
+    The text is lower-cased, and every run of ASCII characters other than letters is one space. A
+    long text is hashed a stretch at a time, which gives the same counts in far less memory.
     """
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
     blank = (points < ord("a")) | ((points > ord("z")) & (points < 128))
     repeats_blank = np.append(False, blank[1:] & blank[:-1])
     points = np.where(blank, np.uint32(ord(" ")), points)[~repeats_blank]
+    if len(points) <= _POINTS_AT_ONCE:
+        return np.unique(_buckets_from(points, 0), return_counts=True)
+    stretches = range(0, len(points), _POINTS_AT_ONCE)
+    counts = sum(np.bincount(_buckets_from(points, at), minlength=_BUCKETS) for at in stretches)
+    used = np.flatnonzero(counts)
+    return used, counts[used]
+
+
+def _buckets_from(points: np.ndarray, first: int) -> np.ndarray:
+    """The bucket of each n-gram that starts in the stretch of code points from ``first`` on."""
+    points = points[first : first + _POINTS_AT_ONCE + _LONGEST_NGRAM - 1]
     hashes = [points * _MULTIPLIER]
     for last in range(1, _LONGEST_NGRAM):
         hashes.append((hashes[-1][:-1] + points[last:]) * _MULTIPLIER)
-    return np.unique(np.concatenate(hashes) >> (32 - _BUCKET_BITS), return_counts=True)
+    return np.concatenate([some[:_POINTS_AT_ONCE] for some in hashes]) >> (32 - _BUCKET_BITS)
 
 
 def _tf_idf(text: str, idf: np.ndarray) -> Features:

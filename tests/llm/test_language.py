@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallylake.llm import queries
+from tallylake.llm import language, queries
 from tallylake.llm.language import LanguageModel, best_temperature, ngram_counts
 from tallylake.llm.linear import Ftrl, Sample, softmax
 from tests.llm.corpus import SYLLABLES, prose, supplied_rows, texts, with_clashes
@@ -66,6 +66,21 @@ def test_ties_and_nothing_to_learn_from(spark, model):
     assert not bag(blank.identify(texts(spark, [])))
 
 
+def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    docs = frame(spark, DOCS, [(1, "words", None), (2, "12 !", None), (3, None, None)])
+    blank = LanguageModel.train(docs)
+    assert bag(blank.keep_identified(docs)) == {(1, "words", None): 1}
+    assert not bag(blank.keep_identified(docs, languages=["en"]))
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 3, 7, 64])
+def test_counting_in_stretches_loses_no_ngram_at_their_borders(monkeypatch, stretch):
+    text = prose(random.Random(7), 60, "fr") + " 12, " + prose(random.Random(8), 9, "ru")
+    whole = dict(zip(*ngram_counts(text)))
+    monkeypatch.setattr(language, "_POINTS_AT_ONCE", stretch)
+    assert dict(zip(*ngram_counts(text))) == whole
+
+
 def test_calibration_recovers_the_temperature_behind_the_labels():
     rng = np.random.default_rng(0)
     scores = rng.normal(0, 4, (5_000, 3))
