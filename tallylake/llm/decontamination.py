@@ -31,7 +31,8 @@ _FOLDED = bytes(c if c >= 128 or chr(c).isalnum() else ord(" ") for c in bytes(r
 _WORD = re.compile(rb"[^ ]+")
 _FINDING = (
     "struct<n_words: long, n_hit: long, longest_match: long, item_ids: array<string>,"
-    " spans: array<struct<start: long, end: long>>, contaminated: boolean, cut_text: string>"
+    " spans: array<struct<start: long, end: long>>, contaminated: boolean, cut_text: string,"
+    " cut_leaks: boolean>"
 )
 
 
@@ -66,28 +67,41 @@ def find_contamination(
     not listed. An empty benchmark hits nothing, and no documents give no rows. Other columns are
     ignored.
     """
-    judged, finding = _judged(docs.select("doc_id", "text"), benchmark, limits)
-    return judged.select("doc_id", f"{finding}.*")
+    judged, finding = _judged(docs.select("doc_id", "text"), _divided(benchmark, limits), limits)
+    return judged.select("doc_id", f"{finding}.*").drop("cut_leaks")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """``docs`` without the contaminated ones, and with the hit spans cut out of the others.
 
+    A cut can bring the words on its two sides together into a new window. Such a document goes too,
+    so no word of the result is hit.
+
     All columns are kept. A document without hits, a null text included, is left exactly as it is.
     """
-    judged, finding = _judged(docs, benchmark, limits)
-    kept = judged.where(~F.col(finding).contaminated)
-    return with_text(kept, F.col(finding).cut_text).drop(finding)
-
-
-def _judged(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> tuple[DataFrame, str]:
+    parts = _divided(benchmark, limits)
+    judged, finding = _judged(docs, parts, limits)
+    found = F.col(finding)
+    kept = with_text(judged.where(~found.contaminated & ~found.cut_leaks), found.cut_text)
+    if len(parts) == 1:
+        return kept.drop(finding)
+    # Only the last shard has seen the cut texts, so they alone go past the others once more.
+    was_cut = unused_name(docs, "was_cut")
+    kept = materialize(kept.withColumn(was_cut, found.n_hit > 0).drop(finding))
+    again, finding = _judged(kept.where(F.col(was_cut)), parts[:-1], limits)
+    sound = again.where(F.col(finding).n_hit == 0).drop(finding)
+    return kept.where(~F.col(was_cut)).union(sound).drop(was_cut)
+
+
+def _judged(docs: DataFrame, parts: list[DataFrame], limits: Limits) -> tuple[DataFrame, str]:
     """``docs`` with a column of findings, and its name.
 
-    Each shard but the last stores only its hits. The last takes those in as it goes.
+    Each shard but the last stores only its hits. The last takes those in as it goes, and tells in
+    ``cut_leaks`` whether one of its own windows occurs in the cut text.
     """
     finding, digest, earlier = (unused_name(docs, s) for s in ("finding", "digest", "earlier"))
     docs = docs.withColumn(digest, F.sha2("text", 256))
-    shards = _shards(benchmark, limits)
+    shards = (_Shard(list(map(tuple, part.collect())), limits.window) for part in parts)
     shard, stored = next(shards), []
     for following in shards:
         hits = docs.select(digest, _findings(docs, shard, limits).alias(finding))
@@ -103,20 +117,18 @@ def _judged(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> tuple[Data
     return judged.drop(digest, earlier), finding
 
 
-def _shards(benchmark: DataFrame, limits: Limits) -> Iterator[_Shard]:
-    """The items in one or more shards, each measured before it is fetched."""
+def _divided(benchmark: DataFrame, limits: Limits) -> list[DataFrame]:
+    """The items of each of one or more shards, measured before any is fetched."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
     size = F.octet_length("text")
     total = items.agg(F.sum(size)).first()[0] or 0
     if total <= limits.shard_bytes:
-        parts = [items]
-    else:
-        order = [F.xxhash64("item_id", "text")]
-        placed = materialize(SlicedScan().running_totals(items.distinct(), order, end=size))
-        number = F.floor((F.col("end") - 1) / limits.shard_bytes)
-        numbers = placed.select(number).distinct().collect()
-        parts = [placed.where(number == row[0]).drop("end") for row in numbers]
-    return (_Shard(list(map(tuple, part.collect())), limits.window) for part in parts)
+        return [items]
+    order = [F.xxhash64("item_id", "text")]
+    placed = materialize(SlicedScan().running_totals(items.distinct(), order, end=size))
+    number = F.floor((F.col("end") - 1) / limits.shard_bytes)
+    numbers = placed.select(number).distinct().collect()
+    return [placed.where(number == row[0]).drop("end") for row in numbers]
 
 
 def _findings(docs: DataFrame, shard: _Shard, limits: Limits, *earlier_hits: str) -> Column:
@@ -130,12 +142,14 @@ def _findings(docs: DataFrame, shard: _Shard, limits: Limits, *earlier_hits: str
             item_ids.update(hit["item_ids"])
             longest = max(longest, hit["longest_match"])
         if not spans:
-            return len(words), 0, 0, [], [], False, None
+            return len(words), 0, 0, [], [], False, None, False
         spans = _merged(spans)
         n_hit = sum(end - start for start, end in spans)
         contaminated = n_hit >= limits.coverage * len(words)
         listed = sorted(item_ids - {None})
-        return len(words), n_hit, longest, listed, spans, contaminated, _cut(text, spans)
+        cut = _cut(text, spans)
+        leaks = not contaminated and bool(shared.value.search(_words(cut))[0])
+        return len(words), n_hit, longest, listed, spans, contaminated, cut, leaks
 
     return per_row(docs.sparkSession, judge, _FINDING, "text", *earlier_hits)
 

@@ -89,6 +89,21 @@ def test_contaminated_documents_go_and_lesser_leaks_are_cut_out(spark):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("shard_bytes", [Limits().shard_bytes, len(ITEM)])
+def test_a_cut_that_joins_a_new_passage_takes_the_document_out(spark, shard_bytes):
+    other, filler = ITEM.replace("q", "r"), "x " * 500
+
+    def nested(outer: str, inner: str) -> str:
+        return filler + " ".join([*outer.split()[:10], inner, *outer.split()[10:]])
+
+    rows = [(1, nested(ITEM, other)), (2, nested(other, ITEM)), (3, filler + other), (4, None)]
+    docs = with_clashes(texts(spark, [*rows, rows[2]]), "_was_cut")
+    items = frame(spark, ITEMS, [(1, ITEM), (2, other)])
+    kept = decontaminate(docs, items, Limits(shard_bytes=shard_bytes))
+    assert kept.columns == docs.columns
+    assert bag(kept) == {(3, filler, "mine"): 2, (4, None, "mine"): 1}
+
+
 def test_empty_tables(spark):
     assert decontaminate(texts(spark, [(1, ITEM)]), frame(spark, ITEMS, [])).count() == 1
     assert not bag(find_contamination(texts(spark, []), frame(spark, ITEMS, [(1, ITEM)])))
