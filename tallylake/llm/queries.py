@@ -9,7 +9,7 @@ from tallylake.llm.decontamination import find_contamination
 from tallylake.llm.language import LanguageModel
 from tallylake.llm.licences import scan_licences
 from tallylake.llm.neighbours import GraphIndex
-from tallylake.llm.packing import cut_documents, pack
+from tallylake.llm.packing import assemble_sequences, cut_documents, pack
 from tallylake.llm.personal_data import RULES, Bootstrap
 from tallylake.llm.quality import QualityModel
 from tallylake.llm.simhash import SimHash
@@ -91,8 +91,16 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Pack ``docs``, keeping a checksum of each piece's ids in place of the ids themselves."""
-    pieces = cut_documents(docs, Encoder.load(vocabulary_file(PACKING_VOCABULARY)))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Pack ``docs``, and return the token ids of each sequence with the documents in it."""
+    return assemble_sequences(pack(_pieces(docs)))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_documents(docs, Encoder.load(vocabulary_file(PACKING_VOCABULARY)))
 
 
 def _held_out() -> Column:

@@ -24,6 +24,10 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the corpus, with its declared schema."""
-    return spread_if_small(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+    return spread_if_small(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
