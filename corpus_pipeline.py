@@ -4,21 +4,24 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 that the stage before it kept. All but the last return the columns that they were given, so extra
 columns pass through whatever their names, and an empty table stays empty. Texts are read whole.
 
-Run it as ``python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``, or with ``spark-submit``.
+To store the cleaned texts and the sequences, run ``python corpus_pipeline.py CORPUS OUTPUT``, or
+hand the same to ``spark-submit``. ``--resume`` finishes a run that stopped.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake import build_session
 from tallylake.llm.decontamination import decontaminate
 from tallylake.llm.personal_data import Bootstrap
-from tallylake.llm.queries import language_model, packing_manifest
+from tallylake.llm.queries import language_model, packing_manifest, training_sequences
 from tallylake.llm.simhash import SimHash
-from tallylake.llm.tables import read_table
+from tallylake.llm.steps import StepFolder
+from tallylake.llm.tables import read_table, table_path
 from tallylake.operators.sizing import spread_if_small
 from tallylake.workspace import materialize
 
@@ -26,9 +29,9 @@ from tallylake.workspace import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in no language more likely than not.
 
-    The languages are learned from ``lang``. A row without one is judged like any other, but where
-    it is null throughout, nothing is kept. A tie between two languages stays, and so do repeated
-    rows.
+    The languages are learned from ``lang``. A row without one is judged like any other, and where
+    it is null throughout, every text with a letter stays. A tie between two languages stays, and so
+    do repeated rows.
     """
     return language_model(docs).keep_identified(docs)
 
@@ -84,9 +87,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def write_training_data(
+    spark: SparkSession, corpus: str, output: str, resume: bool = False
+) -> dict[str, DataFrame]:
+    """Store under ``output`` what each cleaning stage kept, and the packed ``sequences``.
+
+    Where :func:`run` only places the pieces, these tables hold the texts and the token ids, and
+    outlast the application. They are returned by name. With ``resume``, the stages that an earlier
+    run over the same files finished are not run again.
+    """
+    inputs = [table_path(corpus, name) for name in ("documents", "benchmark")]
+    steps = StepFolder.open(spark, output, inputs, resume)
+    docs, tables = read_table(spark, corpus, "documents"), {}
+    for name, stage in STAGES[:-1]:
+        docs = tables[name] = steps.step(name, partial(stage, spark, spread_if_small(docs), corpus))
+    tables["sequences"] = steps.step("sequences", partial(training_sequences, docs))
+    return tables
+
+
+def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the result")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for each stage's texts and for the sequences")
+    parser.add_argument("--resume", action="store_true", help="finish a run that stopped")
+    arguments = vars(parser.parse_args())
+    for name, rows in write_training_data(build_session(), **arguments).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
