@@ -5,11 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallylake.llm.queries import PACKING_VOCABULARY
 from tallylake.llm.tables import SCHEMAS, read_table
+from tallylake.llm.tokens import vocabulary_file
 from tallylake.workspace import materialize
 from tests.llm.corpus import prose, with_clashes
 from tests.support import arrow_table, bag
@@ -82,5 +86,32 @@ def test_a_later_stage_copes_with_odd_rows_by_itself(spark, tmp_path, name, ids)
     assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
 
 
+def test_a_stopped_run_is_resumed_and_its_sequences_hold_the_cleaned_texts(
+    spark, tmp_path, documents, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    stages, output = corpus_pipeline.STAGES, str(tmp_path / "output")
+    folder, stopping = write_corpus(tmp_path, documents), [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.write_training_data(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    tables = corpus_pipeline.write_training_data(spark, folder, output, resume=True)
+
+    cleaned = tables["pii"].select("doc_id", "text").collect()
+    assert Counter(key for key, _ in cleaned) == Counter([*range(30), 301, 400, None])
+    tokenizer, expected = Tokenizer.from_file(vocabulary_file(PACKING_VOCABULARY)), Counter()
+    for key, text in cleaned:
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        expected.update((key, *ids[at : at + 2048]) for at in range(0, len(ids), 2048))
+    assert expected == Counter(
+        (key, *piece.tolist())
+        for row in tables["sequences"].collect()
+        for key, piece in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    )
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == Counter()
