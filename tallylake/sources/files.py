@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+# What one task copies into a joined file: whole pages, so that no two machines write to the same.
+STRETCH_BYTES = 16 * 1024 * 1024
+
 
 def _locate(spark: SparkSession, uri: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
@@ -77,6 +83,74 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Join the files ``parts``, in order, into the new file ``target`` in the same folder.
+
+    On a mounted file system many tasks each copy a stretch. HDFS moves the blocks of the parts and
+    copies nothing. A store that allows neither is sent the bytes as one stream.
+    """
+    system, path = _locate(spark, target)
+    listed = (system.getFileStatus(_locate(spark, part)[1]) for part in parts)
+    filled = [status for status in listed if status.getLen()]
+    sources = [status.getPath() for status in filled]
+    if filled and _is_mounted(system):
+        sizes = {status.getPath().toUri().getPath(): status.getLen() for status in filled}
+        _copy_in_stretches(spark, sizes, system.makeQualified(path).toUri().getPath())
+        return
+    system.create(path, False).close()
+    if not _joined_by_store(spark, system, sources, path):
+        _copy_as_stream(system, sources, path)
+
+
+def _is_mounted(system) -> bool:
+    return system.getUri().getScheme() == "file"
+
+
+def _copy_in_stretches(spark: SparkSession, sizes: Mapping[str, int], target: str) -> None:
+    """Every byte has a fixed place in ``target``, so a task may safely be run again."""
+    stretches, end = defaultdict(list), 0
+    for part, size in sizes.items():
+        start, end = end, end + size
+        for offset in range(start - start % STRETCH_BYTES, end, STRETCH_BYTES):
+            first, last = max(start, offset), min(end, offset + STRETCH_BYTES)
+            stretches[offset].append((part, first - start, last - first))
+
+    # Nested, so that it is sent by value and the executors need not have this library.
+    def copy(stretch: tuple[int, list[tuple[str, int, int]]]) -> None:
+        offset, pieces = stretch
+        with open(target, "r+b") as whole:
+            whole.seek(offset)
+            for part, position, length in pieces:
+                with open(part, "rb") as source:
+                    source.seek(position)
+                    if whole.write(source.read(length)) != length:
+                        raise OSError(f"{part} is shorter than when it was listed")
+
+    with open(target, "xb") as whole:
+        whole.truncate(end)
+    spark.sparkContext.parallelize(list(stretches.items()), len(stretches)).foreach(copy)
+
+
+def _joined_by_store(spark: SparkSession, system, sources: Sequence, target) -> bool:
+    """Have the store attach ``sources`` to the empty ``target``; tell whether it was able to."""
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    paths = spark.sparkContext._gateway.new_array(path_class, len(sources))
+    for index, source in enumerate(sources):
+        paths[index] = source
+    try:
+        system.concat(target, paths)
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True
+
+
+def _copy_as_stream(system, sources: Sequence, target) -> None:
+    with closing(system.create(target, True)) as whole:
+        for source in sources:
+            with closing(system.open(source)) as part:
+                part.transferTo(whole)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, until_exit: bool = False) -> Iterator[str]:
     """A fresh path under ``parent`` for the block to fill.

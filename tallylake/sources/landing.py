@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.sources import files, swap
@@ -22,6 +22,11 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"multiLine": True, "enforceSchema": False}
 
 
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    binary = {name: F.hex(name) for name, kind in rows.dtypes if kind == "binary"}
+    return rows.withColumns(binary).write.options(**_DIALECT, **_WRITE_OPTIONS)
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """CSV snapshots under ``folder``.
@@ -39,12 +44,26 @@ class LandingZone:
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Replace the snapshot of ``table``, unless reading ``rows`` fails. Bytes land as hex."""
-        binary = {name: F.hex(name) for name, kind in rows.dtypes if kind == "binary"}
-        writer = rows.withColumns(binary).write.options(**_DIALECT, **_WRITE_OPTIONS)
-        writer.option("maxRecordsPerFile", self.records_per_file)
+        writer = _csv_writer(rows).option("maxRecordsPerFile", self.records_per_file)
         with swap.replacing(self.spark, self.path(table)) as stage:
             writer.csv(stage)
 
+    def write_single_file(self, table: str, rows: DataFrame) -> None:
+        """Land a new table as the one file ``<table>.csv``, which appears only when complete.
+
+        Many tasks write the records, and their files are then joined behind one header.
+        """
+        path = self.path(table)
+        if files.exists(self.spark, path) or files.exists(self.spark, f"{path}.csv"):
+            raise FileExistsError(f"{table} is already landed in {self.folder}")
+        with files.temporary_folder(self.spark, f"{self.folder}/_staged") as stage:
+            _csv_writer(rows.limit(0)).csv(stage)
+            [header] = self._csv_files(stage)
+            _csv_writer(rows).csv(stage, mode="append", header=False)
+            records = [part for part in self._csv_files(stage) if part != header]
+            files.concatenate(self.spark, [header, *records], f"{stage}/whole")
+            files.move(self.spark, f"{stage}/whole", f"{path}.csv")
+
     def read(self, table: str) -> DataFrame:
         """The snapshot as strings, named by its header; empty fields are null.
 
@@ -58,6 +77,10 @@ class LandingZone:
             return read_single_csv(self.spark, f"{path}.csv", self._scan(f"{path}.csv").columns)
         return self._scan(path)
 
+    def _csv_files(self, folder: str) -> list[str]:
+        names = files.names_in(self.spark, folder)
+        return [f"{folder}/{name}" for name in names if name.endswith(".csv")]
+
     def _scan(self, path: str) -> DataFrame:
         reader = self.spark.read.options(**_DIALECT, **_READ_OPTIONS)
         rows = reader.csv(path, lineSep="\n")

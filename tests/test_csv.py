@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from datetime import date
 from itertools import product
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,53 @@ def test_a_single_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
         LandingZone(spark, str(tmp_path)).read("t")
 
 
+@pytest.mark.parametrize("store", ["mounted", "joins files", "streams only"])
+def test_many_tasks_land_the_same_single_file_as_one(spark, tmp_path, monkeypatch, store):
+    texts = frame(spark, "a string, b binary", [(text, b"\x00\xff") for text in TEXTS])
+    rows = texts.where(F.spark_partition_id() > 0).union(texts)
+    LandingZone(spark, str(tmp_path / "one")).write("t", rows.coalesce(1))
+    [expected] = (tmp_path / "one" / "t").glob("*.csv")
+
+    root = f"file:{tmp_path}"
+    monkeypatch.setattr("tallylake.sources.files.STRETCH_BYTES", 20_011)
+    if store == "joins files":
+        # Hadoop's raw local file system stands in for HDFS, as it has the same call to join files.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        raw = hadoop.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).getRawFileSystem()
+        monkeypatch.setattr("tallylake.sources.files._locate", lambda _, u: (raw, hadoop.Path(u)))
+        monkeypatch.setattr("tallylake.sources.files._is_mounted", lambda _: False)
+        monkeypatch.delattr("tallylake.sources.files._copy_as_stream")
+    elif store == "streams only":
+        name = f"store{uuid4().hex}"
+        spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./lake", root)
+        root = f"viewfs://{name}/lake"
+
+    LandingZone(spark, f"{root}/by many").write_single_file("t", rows)
+    assert list(data_files(tmp_path / "by many")) == ["t.csv"]
+    assert (tmp_path / "by many" / "t.csv").read_bytes() == expected.read_bytes()
+
+
+def test_a_single_file_without_rows_has_its_header(spark, tmp_path):
+    LandingZone(spark, str(tmp_path)).write_single_file("t", frame(spark, "a string, b int", []))
+    assert (tmp_path / "t.csv").read_text() == "a,b\n"
+
+
+def test_a_failed_read_lands_no_single_file(spark, tmp_path):
+    rows = spark.range(8, numPartitions=4).where(F.assert_true(F.col("id") < 7, "lost").isNull())
+    with pytest.raises(Exception, match="lost"):
+        LandingZone(spark, str(tmp_path)).write_single_file("t", rows)
+    assert not (tmp_path / "t.csv").exists()
+
+
+@pytest.mark.parametrize("land", [LandingZone.write, LandingZone.write_single_file])
+def test_a_single_file_is_refused_for_a_table_that_is_already_landed(spark, tmp_path, land):
+    landing = LandingZone(spark, str(tmp_path))
+    land(landing, "t", spark.range(2))
+    with pytest.raises(FileExistsError):
+        landing.write_single_file("t", spark.range(5))
+    assert bag(landing.read("t")) == {("0",): 1, ("1",): 1}
+
+
 def test_a_snapshot_with_mixed_headers_fails_and_does_not_shift_columns(spark, tmp_path):
     (tmp_path / "t").mkdir()
     (tmp_path / "t" / "1.csv").write_text("a,b\n1,2\n")
