@@ -3,68 +3,105 @@
 A task that starts in the middle of such a file cannot tell whether it is inside quotes. In standard
 CSV that depends only on whether an odd number of quotes came before. So the file is read as plain
 lines, each part counts its quotes, and the counts of the earlier parts settle how each one starts.
+
+A record that spans lines runs from one *odd* line, which has an odd number of quotes, to the next.
+Only the parts that such a record touches are shuffled and sorted; elsewhere each line is a record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions import csv_text
 from tallylake.workspace import materialize
 
+# A task sorts one part at a time, so this bounds its memory however large Spark's splits are.
+PART_LINES = 250_000
+
+_PART = ["split", "stretch"]
+
 
 def read_single_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The records after the header as the strings ``columns``. An empty field is null.
 
-    The size of a part is Spark's ``spark.sql.files.maxPartitionBytes``, and changes no result.
+    A part is at most ``PART_LINES`` lines of one split of ``spark.sql.files.maxPartitionBytes``.
+    Neither size changes a result.
     """
     text = F.col("value")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_block_start").alias("part"),
+            F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
             (quotes % 2).alias("odd"),
             text,
         )
     )
-    parts = _parts(lines, path)
-    homes = spark.sql(f"FROM VALUES {', '.join(parts)} AS t (part, home, head_end, head_home)")
-    home = F.when(F.col("line") <= F.col("head_end"), F.col("head_home")).otherwise(F.col("home"))
-    at_home = lines.join(F.broadcast(homes), "part").select(*lines.columns, home.alias("home"))
-
-    in_order = Window.partitionBy("home").orderBy("part", "line")
-    starts_record = (F.sum("odd").over(in_order) - F.col("odd")) % 2 == 0
-    numbered = (
-        at_home.repartitionById(len(parts), "home")
-        .withColumn("starts", starts_record.cast("int"))
-        .withColumn("record", F.sum("starts").over(in_order))
-    )
-    own_lines = F.sort_array(F.collect_list(F.struct("part", "line", text)))["value"]
-    records = numbered.groupBy("home", "record").agg(F.array_join(own_lines, "\n").alias("value"))
+    records = _records(lines.withColumn("stretch", F.expr(f"line DIV {PART_LINES}")), path)
     unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    body = records.where("home > 0 OR record > 1").select(unterminated.alias("value"))
+    body = records.select(unterminated.alias("value"))
     # Exploding keeps a record from being split again for each of its columns.
     split = body.where(text != "").select(F.explode(F.array(csv_text.fields(text))).alias("fields"))
     values = (csv_text.value(f"get(fields, {index})") for index in range(len(columns)))
     return split.select(*values).toDF(*columns)
 
 
-def _parts(lines: DataFrame, path: str) -> list[str]:
-    """A SQL row for each part: its offset and number and, if it opens in the middle of a record,
-    the line on which that ends and the number of the part in which it began."""
+def _records(lines: DataFrame, path: str) -> DataFrame:
+    """The text of each record after the header, and the ``line`` on which it starts."""
+    parts = _parts(lines)
+    records = lines.select("line", "value")
+    if rows := _homes(parts, path):
+        names = ", ".join([*_PART, "home", "head_end", "head_home"])
+        homes = F.broadcast(lines.sparkSession.sql(f"FROM VALUES {', '.join(rows)} AS t ({names})"))
+        home = F.expr("if(line <= head_end, head_home, home)")
+        at_home = lines.join(homes, _PART).select(*lines.columns, home.alias("home"))
+        # Given a single partition, Spark would run both sides of the union in the same task.
+        records = _joined(at_home.repartitionById(max(len(rows), 2), "home"))
+        if len(rows) < len(parts):
+            records = records.union(lines.join(homes, _PART, "left_anti").select("line", "value"))
+    return records.where(F.col("line") != parts[0].first_line) if parts else records
+
+
+def _parts(lines: DataFrame) -> list[Row]:
+    """A row of counts for each part, in the order of the file."""
     first_odd = F.min(F.when(F.col("odd") == 1, F.col("line")))
-    counted = lines.groupBy("part").agg(F.sum("odd"), F.coalesce(first_odd, F.max("line")))
+    counted = lines.groupBy(*_PART).agg(
+        F.min("line").alias("first_line"),
+        F.sum("odd").alias("odd_lines"),
+        F.coalesce(first_odd, F.max("line")).alias("head_end"),
+    )
+    return sorted(counted.collect())
+
+
+def _homes(parts: Sequence[Row], path: str) -> list[str]:
+    """A SQL row for each part with lines to join: its key, its number among those and, if it opens
+    inside a record, the line on which that ends and the number of the part in which it began."""
     rows, open_since = [], None
-    for number, (offset, odd_lines, head_end) in enumerate(sorted(counted.collect())):
-        inside = open_since is not None
-        head = f"{head_end}L, {open_since}" if inside else "-1L, -1"
-        rows.append(f"({offset}L, {number}, {head})")
-        if odd_lines:
-            open_since = number if (inside + odd_lines) % 2 else None
+    for part in parts:
+        inside, number = open_since is not None, len(rows)
+        if inside or part.odd_lines:
+            head = f"{part.head_end}L, {open_since}" if inside else "-1L, -1"
+            rows.append(f"({part.split}L, {part.stretch}L, {number}, {head})")
+        if part.odd_lines:
+            open_since = number if (inside + part.odd_lines) % 2 else None
     if open_since is not None:
         raise ValueError(f"{path} is not standard CSV: it has a quote that is never closed")
-    return rows or ["(0L, 0, -1L, -1)"]
+    return rows
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """The records that the lines of each ``home`` make up. No home begins inside a record."""
+    in_order = Window.partitionBy("home").orderBy("split", "line")
+    counted = lines.withColumn("odd_before", F.sum("odd").over(in_order) - F.col("odd"))
+    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
+    own_lines = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    spanning = (
+        counted.where(~is_whole)
+        .groupBy("home", F.expr("odd_before DIV 2"))
+        .agg(own_lines.alias("own"))
+        .select(F.expr("own[0].line AS line"), F.array_join("own.value", "\n").alias("value"))
+    )
+    return counted.where(is_whole).select("line", "value").union(spanning)

@@ -84,6 +84,40 @@ def test_a_single_file_is_shared_among_tasks_wherever_it_is_cut(spark, tmp_path,
     assert len(bag(found.select(F.spark_partition_id()))) > 1
 
 
+@pytest.mark.parametrize("broken_at", [(), (0,), (2_500, 4_999)])
+def test_only_the_parts_with_a_quoted_line_break_are_shuffled(spark, tmp_path, broken_at):
+    rows = [(str(n), "x\n\ny" if n in broken_at else 'a "b", c') for n in range(5_000)]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}), work_done(spark) as work:
+        assert bag(LandingZone(spark, str(tmp_path)).read("t")) == Counter(rows)
+    assert work["shuffled"] < 50 + 500 * len(broken_at)
+
+
+def test_a_large_split_is_sorted_a_part_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallylake.sources.single_csv.PART_LINES", 101)
+    (tmp_path / "t.csv").write_text("a,b\n" + '1,"x\ny"\n' * 500)
+
+    found = LandingZone(spark, str(tmp_path)).read("t")
+    assert bag(found) == {("1", "x\ny"): 500}
+    assert max(bag(found.select(F.spark_partition_id())).values()) <= 51
+
+
+@pytest.mark.parametrize("part_lines", [1, 3, 100])
+@pytest.mark.parametrize("header", ["a,b", '"a\n\na",b'])
+def test_a_single_file_keeps_null_repeated_and_ragged_records(
+    spark, tmp_path, monkeypatch, header, part_lines
+):
+    monkeypatch.setattr("tallylake.sources.single_csv.PART_LINES", part_lines)
+    records = [",", "", '"",', "a,b", "1", "2,3,4", '"x\n5,6\ny","\n\n""z"""', ',"\n"']
+    (tmp_path / "t.csv").write_text("\n".join([header, *records, *records]))
+
+    expected = [(None, None), (None, None), ("a", "b"), ("1", None), ("2", "3")]
+    expected += [("x\n5,6\ny", '\n\n"z"'), (None, "\n")]
+    assert bag(LandingZone(spark, str(tmp_path)).read("t").toDF("a", "b")) == Counter(expected * 2)
+
+
 def test_a_single_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
     (tmp_path / "t.csv").write_text('a,b\n1,"x\n2,y\n')
     with pytest.raises(ValueError, match="never closed"):
