@@ -17,8 +17,15 @@ from tallylake.operators.summary import describe_columns, union_all
 from tallylake.plans.archive import ARCHIVED_TABLES
 from tallylake.plans.refresh import CURATED, LANDING, PRESENTATION, Refresh
 from tallylake.reports import standard
+from tallylake.session import side_session
 from tallylake.sources.catalog import Zone
 
+# Only Spark's second Parquet reader can answer a count from the footers of the files.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 # The column that identifies a row of each report, and the one that describes it, if any.
 _ROW_KEYS_AND_LABELS = {
     standard.SALES_BY_COUNTRY: ("country", None),
@@ -121,13 +128,14 @@ def stored_tables(lake: Lake) -> DataFrame:
 
 def refresh_attempts(refresh: Refresh) -> DataFrame:
     """The rows of every finished curated table and report, and the attempt that wrote them."""
-    zones = {CURATED: refresh.lake.curated, PRESENTATION: refresh.lake.presentation}
-    counted = union_all(
-        _count(zones[layer].table(table), layer, table, f"{attempt} AS attempt")
-        for (layer, table), attempt in refresh.progress().finished.items()
-        if layer in zones
-    )
-    return counted.select("layer", "table_name", "attempt", "row_count")
+    attempts = refresh.progress().finished
+    counts = _footer_counts(refresh.lake, [key for key in attempts if key[0] != LANDING])
+    rows = [
+        f"({sql_string(layer)}, {sql_string(table)}, {attempts[layer, table]}, {count}L)"
+        for (layer, table), count in counts.items()
+    ]
+    columns = "layer, table_name, attempt, row_count"
+    return refresh.lake.spark.sql(f"FROM VALUES {', '.join(rows)} AS t ({columns})")
 
 
 def published_rows(lake: Lake) -> DataFrame:
@@ -143,9 +151,23 @@ def published_rows(lake: Lake) -> DataFrame:
     )
 
 
-def _count(rows: DataFrame, layer: str, table: str, extra: str) -> DataFrame:
+def _footer_counts(lake: Lake, tables: Sequence[tuple[str, str]]) -> dict[tuple[str, str], int]:
+    """The rows in the files of each ``(layer, table)``. The tasks read only Parquet footers."""
+    zones = {CURATED: lake.curated, PRESENTATION: lake.presentation}
+    session = side_session(lake.spark, _FROM_FOOTERS)
+
+    def count(layer: str, table: str) -> DataFrame:
+        reader = session.read.schema(zones[layer].table(table).schema)
+        return _count(reader.parquet(zones[layer].path(table)), layer, table)
+
+    counted = union_all(count(*key) for key in tables).collect()
+    # Spark adds up the counts of the files, which gives null for a table without rows.
+    return {(row.layer, row.table_name): row.row_count or 0 for row in counted}
+
+
+def _count(rows: DataFrame, layer: str, table: str, *extra: str) -> DataFrame:
     labels = [f"{sql_string(layer)} AS layer", f"{sql_string(table)} AS table_name"]
-    return rows.selectExpr(*labels, "count(*) AS row_count", extra)
+    return rows.selectExpr(*labels, "count(*) AS row_count", *extra)
 
 
 def _exact_sum(number: str) -> str:

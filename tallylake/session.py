@@ -38,6 +38,14 @@ def build_session(
     return spark
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which no other job gets to see."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -80,7 +80,7 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """The rows that the stages of a short block ``shuffled`` and ``wrote``, once it has ended."""
+    """The rows that a short block ``read``, ``shuffled`` and ``wrote``, once it has ended."""
     scheduler = spark.sparkContext._jsc.sc()
 
     def stages() -> list:
@@ -94,6 +94,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     for stage in stages():
         if stage.stageId() > last:
             work.update(shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+            work.update(read=stage.inputRecords())
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallylake.plans.refresh import Refresh, latest_run
 from tallylake.quality.reconcile import compare_copies, reconcile_reports
 from tallylake.reports.standard import LIFETIME_VALUE, ORDER_FULFILLMENT, REPORTS, SALES_BY_COUNTRY
 from tallylake.sources.dataset import source_reader
-from tests.support import bag, data_files, physical_plan, supplied
+from tests.support import bag, data_files, frame, physical_plan, settings, supplied, work_done
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,26 @@ def unbroken(spark, source, tmp_path_factory) -> Lake:
     return lake
 
 
+@pytest.fixture(scope="module")
+def odd_refresh(spark, tmp_path_factory) -> Refresh:
+    """A finished refresh of made-up rows with null and repeated keys, and of four empty tables."""
+    paid = {"customernumber": 1, "checknumber": "A", "amount": Decimal("0.10")}
+    made_up = {
+        "customers": [{"customernumber": 1, "country": "Peru"}] * 2 + [{"country": ""}],
+        "orders": [{"ordernumber": 7, "comments": 'a "b",\n\nc'}] * 1_000 + [{}],
+        "orderdetails": [{}] * 2,
+        "payments": [paid] * 3_000 + [{"amount": Decimal("5.00")}, {}],
+    }
+
+    def read(table: str):
+        return frame(spark, model.TABLES_BY_NAME[table].source_schema, made_up.get(table, []))
+
+    lake = Lake(spark, str(tmp_path_factory.mktemp("odd")), name="odd")
+    refresh = Refresh(lake, read, order_buckets=2)
+    refresh.run()
+    return refresh
+
+
 def contents(lake: Lake) -> dict:
     curated = {t.name: bag(lake.curated.table(t.name).drop("ingest_ts")) for t in model.TABLES}
     return curated | {r.name: bag(lake.presentation.table(r.name)) for r in REPORTS}
@@ -185,6 +206,30 @@ def test_a_stopped_refresh_resumes_without_redoing_or_doubling(lake, source, unb
     assert data_files(lake.root) == complete
 
 
+def test_the_attempts_are_listed_without_reading_the_rows_again(spark, odd_refresh):
+    configured = spark.conf.getAll
+    with work_done(spark) as work:
+        listed = inventory.refresh_attempts(odd_refresh)
+        counts = dict(listed.select("table_name", "row_count").collect())
+
+    filled = {"customers": 3, "orders": 1_001, "orderdetails": 2, "payments": 3_002}
+    filled |= {"sales_by_country": 2, "monthly_revenue": 1, "clv": 2, "order_fulfillment": 1_001}
+    assert counts == {table.name: 0 for table in (*model.TABLES, *REPORTS)} | filled
+    assert work["read"] <= len(data_files(odd_refresh.lake.root))
+    assert listed.sparkSession is spark and spark.conf.getAll == configured
+
+
+def test_the_attempts_count_the_rows_that_are_stored_and_not_those_once_written(lake, source):
+    refresh, orders = Refresh(lake, source), source("orders")
+    lake.curated.overwrite("orders", orders, partition_by=["status"])
+    refresh.progress().record("curated", "orders")
+    lake.curated.append("orders", orders)
+
+    doubled = ("curated", "orders", 1, 2 * orders.count())
+    with settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert bag(inventory.refresh_attempts(refresh)) == {doubled: 1}
+
+
 def test_curation_can_append_and_partition(lake, source):
     extract_tables(lake, source, ["orders"])
     for _ in range(2):
