Stop reading tables again to count them after a full refresh

Symptom: full_refresh parses all landed CSV files a second time, and steps through all curated tables again, only to count their rows.
Evidence: On 0.06 GB those 16 scans were 13,424,056 of the 36,490,275 rows read, and eight more jobs read the CSV headers for them.
Fix: Count records while they are landed; LandingZone.write and Refresh.run now return the counts. The inventory uses them, and counts curated rows from the Parquet footers. A table landed by an earlier attempt is still parsed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 840 -> 751 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 4.34 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3195 -> 2738 s, shuffle 1.01 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 45.92 -> 26.77 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 766 -> 724 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 4.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -16,10 +16,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """How the extract of one table went. ``error`` is None if the table landed."""
+    """How the extract of one table went: its ``error``, or else how many ``records`` landed."""
 
     table: str
     error: Exception | None = None
+    records: int | None = None
 
 
 class ExtractError(RuntimeError):
@@ -33,12 +34,12 @@ class ExtractError(RuntimeError):
 def extract_table(lake: Lake, read_table: TableReader, table: str) -> Outcome:
     """Replace one table's snapshot. A failure is logged and returned, not raised."""
     try:
-        lake.landing.write(table, read_table(table))
+        records = lake.landing.write(table, read_table(table))
     except Exception as error:
         log.error("could not land %s: %s", table, error)
         return Outcome(table, error)
     log.info("landed %s", table)
-    return Outcome(table)
+    return Outcome(table, records=records)
 
 
 def extract_tables(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,21 +109,30 @@ def typed_columns(zone: Zone, tables: Sequence[Table] = TABLES) -> DataFrame:
     )
 
 
-def stored_tables(lake: Lake) -> DataFrame:
-    """The rows of every table in the three layers, and the total of each report's measure."""
-    readers = {
-        LANDING: lake.landing.read,
-        CURATED: lake.curated.table,
-        PRESENTATION: lake.presentation.table,
-    }
+def stored_tables(lake: Lake, landed: Mapping[str, int] | None = None) -> DataFrame:
+    """The rows of every table in the three layers, and the total of each report's measure.
+
+    ``landed`` has the records that were counted while writing, as :meth:`Refresh.run` returns them.
+    Any other landed table is parsed in order to count it.
+    """
+
+    def records(table: str) -> int:
+        return landed[table] if landed and table in landed else lake.landing.read(table).count()
 
-    def summarize(entry: tuple[str, str, str]) -> DataFrame:
-        layer, table, measure = entry
-        return _count(readers[layer](table), layer, table, f"{measure} AS measure_total")
+    def summarize(report: standard.Report) -> DataFrame:
+        total = f"{_exact_sum(report.measure)} AS measure_total"
+        return _count(lake.presentation.table(report.name), PRESENTATION, report.name, total)
 
-    entries = [(layer, t.name, "double(NULL)") for layer in (LANDING, CURATED) for t in TABLES]
-    entries += [(PRESENTATION, r.name, _exact_sum(r.measure)) for r in standard.REPORTS]
-    return union_all(for_each(lake.spark, entries, summarize))
+    names = [table.name for table in TABLES]
+    counts = {(LANDING, name): n for name, n in zip(names, for_each(lake.spark, names, records))}
+    counts |= _footer_counts(lake, [(CURATED, name) for name in names])
+    rows = [
+        f"({sql_string(layer)}, {sql_string(table)}, {count}L, double(NULL))"
+        for (layer, table), count in counts.items()
+    ]
+    columns = "layer, table_name, row_count, measure_total"
+    tables = lake.spark.sql(f"FROM VALUES {', '.join(rows)} AS t ({columns})")
+    return union_all([tables, *map(summarize, standard.REPORTS)])
 
 
 def refresh_attempts(refresh: Refresh) -> DataFrame:

@@ -95,8 +95,8 @@ def curate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, curate and publish everything, and count what each layer then holds."""
     lake = Lake.scratch(spark)
-    Refresh(lake, source_reader(spark, data_dir)).run()
-    return inventory.stored_tables(lake)
+    landed = Refresh(lake, source_reader(spark, data_dir)).run()
+    return inventory.stored_tables(lake, landed)
 
 
 def archive_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:

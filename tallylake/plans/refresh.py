@@ -68,8 +68,11 @@ class Refresh:
     order_buckets: int | None = None
     concurrency: int = DEFAULT_CONCURRENCY
 
-    def run(self) -> None:
-        """Make one attempt. A layer starts only when the one before it is complete."""
+    def run(self) -> dict[str, int]:
+        """Make one attempt. A layer starts only when the one before it is complete.
+
+        Return the number of records of each table that this attempt landed.
+        """
         progress = self.progress()
         spark = self.lake.spark
 
@@ -95,6 +98,7 @@ class Refresh:
         for_each(spark, progress.remaining(PRESENTATION, REPORTS), publish, self.concurrency)
         if progress.finished:
             self.lake.restore_catalog()
+        return {outcome.table: outcome.records for outcome in landed}
 
     def progress(self) -> Progress:
         """Which tables this refresh has finished, and in which attempt."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.sources import files, swap
 from tallylake.sources.single_csv import read_single_csv
+from tallylake.workspace import measured
 
 # Standard CSV. Spark's defaults escape with a backslash, trim padding, split quoted line breaks,
 # rewrite carriage returns and lose NUL characters, so each of these options protects some text.
@@ -42,11 +43,16 @@ class LandingZone:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Replace the snapshot of ``table``, unless reading ``rows`` fails. Bytes land as hex."""
+    def write(self, table: str, rows: DataFrame) -> int:
+        """Replace the snapshot of ``table``, unless reading ``rows`` fails. Bytes land as hex.
+
+        Return the number of records written, which CSV files tell only by being parsed again.
+        """
+        rows, written = measured(rows, records=F.count("*"))
         writer = _csv_writer(rows).option("maxRecordsPerFile", self.records_per_file)
         with swap.replacing(self.spark, self.path(table)) as stage:
             writer.csv(stage)
+        return written()["records"]
 
     def write_single_file(self, table: str, rows: DataFrame) -> None:
         """Land a new table as the one file ``<table>.csv``, which appears only when complete.

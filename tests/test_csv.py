@@ -64,6 +64,13 @@ def test_landing_replaces_the_snapshot_and_bounds_its_files(spark, tmp_path):
     assert (landing.read("t").count(), len(data_files(tmp_path))) == (25, 3)
 
 
+def test_landing_tells_how_many_records_it_wrote(spark, lake):
+    ids = spark.range(25)
+    none_left = ids.where("id < 0").distinct()
+    for rows, count in [(ids, 25), (ids.orderBy(-ids.id), 25), (ids.limit(0), 0), (none_left, 0)]:
+        assert lake.landing.write("t", rows) == lake.landing.read("t").count() == count
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_single_file_from_another_tool_is_read(spark, tmp_path, line_end):
     (tmp_path / "t.csv").write_bytes(line_end.join(["a,b", '1,"x\ny"', "2,z ", ""]).encode())

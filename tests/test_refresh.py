@@ -14,6 +14,7 @@ from tallylake.plans import inventory
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import ExtractError, extract_tables
 from tallylake.plans.publish import PublishError, publish_report, publish_reports
+from tallylake.plans.queries import full_refresh
 from tallylake.plans.refresh import Refresh, latest_run
 from tallylake.quality.reconcile import compare_copies, reconcile_reports
 from tallylake.reports.standard import LIFETIME_VALUE, ORDER_FULFILLMENT, REPORTS, SALES_BY_COUNTRY
@@ -230,6 +231,29 @@ def test_the_attempts_count_the_rows_that_are_stored_and_not_those_once_written(
         assert bag(inventory.refresh_attempts(refresh)) == {doubled: 1}
 
 
+def test_a_full_refresh_reads_no_table_again_only_to_count_it(spark):
+    with work_done(spark) as work:
+        listed = full_refresh(spark, supplied("sf0.001")).collect()
+
+    sizes = {row.table_name: row.row_count for row in listed}
+    one_pass = sum(sizes[table.name] for table in model.TABLES)
+    reports = sum(sizes[table] for report in REPORTS for table in (*report.inputs, report.name))
+    headers_and_footers = 50
+    assert work["read"] <= 2 * one_pass + reports + headers_and_footers
+
+
+def test_rows_counted_while_landing_are_those_that_read_back(lake, odd_refresh):
+    refresh = Refresh(lake, odd_refresh.read_table)
+    landed = refresh.run()
+    listed = bag(inventory.stored_tables(lake, landed))
+
+    assert listed == bag(inventory.stored_tables(lake))
+    for layer in ("landing", "curated"):
+        assert {(layer, "orders", 1_001, None), (layer, "offices", 0, None)} <= set(listed)
+    assert ("presentation", "sales_by_country", 2, 605.0) in listed
+    assert refresh.run() == {}
+
+
 def test_curation_can_append_and_partition(lake, source):
     extract_tables(lake, source, ["orders"])
     for _ in range(2):
