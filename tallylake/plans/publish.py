@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.lake import Lake
+from tallylake.model import PAYMENTS
 from tallylake.operators.schema import LINEAGE_COLUMNS
-from tallylake.reports.standard import REPORTS, Report
+from tallylake.reports.standard import (
+    LIFETIME_VALUE,
+    REPORTS,
+    SALES_BY_COUNTRY,
+    Report,
+    customer_tallies,
+)
 from tallylake.sources.dataset import TableReader
 
 log = logging.getLogger(__name__)
@@ -35,6 +44,23 @@ def publish_report(lake: Lake, report: Report, read_table: TableReader | None =
     return published
 
 
+@contextmanager
+def shared_payments(lake: Lake, reports: Sequence[Report]) -> Iterator[TableReader]:
+    """A reader of the curated files with which ``reports`` sum each customer's payments only once.
+
+    Spark finds the kept sums in the plan of each report. They are held on disk, for the block only.
+    """
+    if not {SALES_BY_COUNTRY, LIFETIME_VALUE} <= set(reports):
+        yield lake.curated.read
+        return
+    payments = lake.curated.read(PAYMENTS.name)
+    paid = customer_tallies(payments).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield lambda table: payments if table == PAYMENTS.name else lake.curated.read(table)
+    finally:
+        paid.unpersist()
+
+
 def publish_reports(
     lake: Lake,
     reports: Sequence[Report] = REPORTS,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from tallylake.concurrency import DEFAULT_CONCURRENCY, for_each
 from tallylake.lake import Lake
@@ -12,7 +13,7 @@ from tallylake.model import TABLES, Table
 from tallylake.operators.schema import Coercion, Lineage
 from tallylake.plans.curate import Curation
 from tallylake.plans.extract import Outcome, extract_table, require_all_landed
-from tallylake.plans.publish import publish_report
+from tallylake.plans.publish import publish_report, shared_payments
 from tallylake.reports.standard import REPORTS, Report
 from tallylake.sources import files
 from tallylake.sources.dataset import TableReader
@@ -86,8 +87,8 @@ class Refresh:
             self.curate_table(table)
             progress.record(CURATED, table.name)
 
-        def publish(report: Report) -> None:
-            publish_report(self.lake, report)
+        def publish(read_curated: TableReader, report: Report) -> None:
+            publish_report(self.lake, report, read_curated)
             progress.record(PRESENTATION, report.name)
 
         if progress.remaining(PRESENTATION, REPORTS):
@@ -95,7 +96,9 @@ class Refresh:
         landed = for_each(spark, progress.remaining(LANDING, TABLES), land, self.concurrency)
         require_all_landed(landed)
         for_each(spark, progress.remaining(CURATED, TABLES), curate, self.concurrency)
-        for_each(spark, progress.remaining(PRESENTATION, REPORTS), publish, self.concurrency)
+        reports = progress.remaining(PRESENTATION, REPORTS)
+        with shared_payments(self.lake, reports) as read_curated:
+            for_each(spark, reports, partial(publish, read_curated), self.concurrency)
         if progress.finished:
             self.lake.restore_catalog()
         return {outcome.table: outcome.records for outcome in landed}

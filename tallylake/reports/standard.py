@@ -17,12 +17,17 @@ from tallylake.functions.dates import month_label, month_number
 from tallylake.functions.money import combine, tally, total
 
 
+def customer_tallies(payments: DataFrame) -> DataFrame:
+    """``paid``, the tally of all payments, for each customer number that has any."""
+    return payments.groupBy("customernumber").agg(tally("amount").alias("paid"))
+
+
 def sales_by_country(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Payments by the customer's country. Payments of unknown customers drop out.
 
     Payments are summed per customer before the join, so the biggest customer is one row there.
     """
-    paid = payments.groupBy("customernumber").agg(tally("amount").alias("paid"))
+    paid = customer_tallies(payments)
     return (
         paid.join(customers.select("customernumber", "country"), "customernumber")
         .groupBy("country")
@@ -46,8 +51,8 @@ def monthly_revenue(payments: DataFrame) -> DataFrame:
 
 def customer_lifetime_value(payments: DataFrame) -> DataFrame:
     """All that each customer has paid so far, net of refunds, with no forecast or discounting."""
-    paid = total(tally("amount"))
-    return payments.groupBy("customernumber").agg(paid.alias("customer_lifetime_value"))
+    value = total("paid").alias("customer_lifetime_value")
+    return customer_tallies(payments).select("customernumber", value)
 
 
 def product_performance(order_lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -254,6 +254,18 @@ def test_rows_counted_while_landing_are_those_that_read_back(lake, odd_refresh):
     assert refresh.run() == {}
 
 
+def test_a_refresh_sums_each_customers_payments_once(spark, lake, odd_refresh):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with work_done(spark) as work:
+        landed = Refresh(lake, odd_refresh.read_table).run()
+
+    by_reports = work["read"] - sum(landed.values())
+    assert (by_reports - landed["orders"]) // landed["payments"] == 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert bag(lake.presentation.table("clv")) == {(1, 300.0): 1, (0, 5.0): 1}
+    assert bag(lake.presentation.table("sales_by_country")) == {("Peru", 600.0): 1, (None, 5.0): 1}
+
+
 def test_curation_can_append_and_partition(lake, source):
     extract_tables(lake, source, ["orders"])
     for _ in range(2):
